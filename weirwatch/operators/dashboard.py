@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirwatch.functions.numbers import finite
-from weirwatch.functions.times import instant
+from weirwatch.functions.times import instant, utc_month
 from weirwatch.operators.features import TARGET
 
 # The value from which each colour applies, highest first. Anything lower is green.
@@ -25,8 +26,15 @@ def band(name: str, bands: Mapping[str, float]) -> Column:
 
 
 def _in_range(readings: DataFrame, start: datetime, end: datetime | None = None) -> DataFrame:
-    since = readings.where(F.col("sample_time") >= instant(start))
-    return since.where(F.col("sample_time") <= instant(end)) if end else since
+    """The readings in the range. Of a table published by month, other months are not even listed."""
+    time, month = F.col("sample_time"), F.col("sample_month")
+    by_month = "sample_month" in readings.columns
+    for compare, bound in ((operator.ge, start), (operator.le, end)):
+        if bound:
+            readings = readings.where(compare(time, instant(bound)))
+        if bound and by_month:
+            readings = readings.where(compare(month, utc_month(instant(bound))))
+    return readings
 
 
 def _top(rows: DataFrame, count: int, *order: Column) -> DataFrame:
@@ -36,7 +44,7 @@ def _top(rows: DataFrame, count: int, *order: Column) -> DataFrame:
 
 
 def value_series(
-    readings: DataFrame, start: datetime, end: datetime | None, determinand: str = TARGET
+    readings: DataFrame, start: datetime, end: datetime | None = None, determinand: str = TARGET
 ) -> DataFrame:
     """One determinand's readings in time order, each with its colour."""
     points = _in_range(readings, start, end).where(F.col("determinand") == determinand)
@@ -44,7 +52,7 @@ def value_series(
     return values.select("*", band("value", SERIES_BANDS)).orderBy("sample_time")
 
 
-def series_legends(readings: DataFrame, start: datetime, end: datetime | None) -> DataFrame:
+def series_legends(readings: DataFrame, start: datetime, end: datetime | None = None) -> DataFrame:
     """Count, sum, mean, maximum and last value of each determinand's series."""
     value = F.col("value")
     last = F.max(F.when(value.isNotNull(), F.struct("sample_time", "id", "value")))
@@ -63,15 +71,16 @@ def series_legends(readings: DataFrame, start: datetime, end: datetime | None) -
     )
 
 
-def violation_count(readings: DataFrame, start: datetime) -> DataFrame:
+def violation_count(readings: DataFrame, start: datetime, end: datetime | None = None) -> DataFrame:
     """The number of readings whose stored flag is set, with its colour."""
-    flagged = _in_range(readings, start).where("violation").agg(F.count("*").alias("violation_count"))
-    return flagged.select("*", band("violation_count", VIOLATION_BANDS))
+    flagged = _in_range(readings, start, end).where("violation")
+    counted = flagged.agg(F.count("*").alias("violation_count"))
+    return counted.select("*", band("violation_count", VIOLATION_BANDS))
 
 
-def record_count(readings: DataFrame, start: datetime) -> DataFrame:
+def record_count(readings: DataFrame, start: datetime, end: datetime | None = None) -> DataFrame:
     """The number of readings."""
-    return _in_range(readings, start).agg(F.count("*").alias("record_count"))
+    return _in_range(readings, start, end).agg(F.count("*").alias("record_count"))
 
 
 def hourly_series(hours: DataFrame, start: datetime, determinand: str = TARGET) -> DataFrame:
@@ -81,17 +90,21 @@ def hourly_series(hours: DataFrame, start: datetime, determinand: str = TARGET)
     return points.orderBy("window_start")
 
 
-def top_determinands(readings: DataFrame, start: datetime, count: int = 10) -> DataFrame:
+def top_determinands(
+    readings: DataFrame, start: datetime, end: datetime | None = None, count: int = 10
+) -> DataFrame:
     """The determinands with the highest mean. Those without any value come first."""
     mean = F.avg(finite("value")).alias("avg_value")
-    means = _in_range(readings, start).groupBy("determinand").agg(mean)
+    means = _in_range(readings, start, end).groupBy("determinand").agg(mean)
     top = _top(means, count, F.desc_nulls_first("avg_value"), F.asc_nulls_last("determinand"))
     return top.select("*", band("avg_value", MEAN_BANDS))
 
 
-def recent_records(readings: DataFrame, start: datetime, count: int = 50) -> DataFrame:
+def recent_records(
+    readings: DataFrame, start: datetime, end: datetime | None = None, count: int = 50
+) -> DataFrame:
     """The newest readings beside their forecast, with the flag as YES or NO."""
-    shown = _in_range(readings, start).select(
+    shown = _in_range(readings, start, end).select(
         "id",
         "sample_time",
         "sampling_point",

@@ -10,7 +10,6 @@ from weirwatch import schemas
 from weirwatch.jobs import training
 from weirwatch.operators import accuracy, features, online
 from weirwatch.operators.events import decode_predictions
-from weirwatch.plans.series import target_readings
 from weirwatch.sources.folders import Folder, publish, scratch_folder
 from weirwatch.sources.keyed_table import readings_table
 from weirwatch.sources.models import ForestStore
@@ -22,6 +21,10 @@ HELD_OUT_FROM = datetime(2025, 4, 1)
 BACKTEST_MONTHS = tuple(date(2025, month, 1) for month in range(1, 7))
 
 
+def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "stored_readings").where(features.is_target())
+
+
 def _served(job: Forecast, data_dir: str, work: Folder) -> DataFrame:
     """Stream the enriched feed through a forecast stage, and decode what it publishes."""
     job.run(replay_table(work.spark, data_dir, "enriched_messages", work), work / "progress")
@@ -88,7 +91,7 @@ def forest_batch_training(
 ) -> DataFrame:
     """Train the forest on the readings before ``split``, and forecast the later ones."""
     work = scratch_folder(spark, "batch-training")
-    rows = features.training_rows(target_readings(spark, data_dir))
+    rows = features.training_rows(_targets(spark, data_dir))
     tested = training.train_and_test(rows, split, ForestStore(work / "models"), work)
     return tested.select("id", "value", "baseline_value", "predicted_value")
 
@@ -98,7 +101,7 @@ def forest_station_forecast(
 ) -> DataFrame:
     """As :func:`forest_batch_training`, from each station's own previous value."""
     work = scratch_folder(spark, "station-training")
-    rows = features.station_training_rows(target_readings(spark, data_dir))
+    rows = features.station_training_rows(_targets(spark, data_dir))
     tested = training.train_and_test(rows, split, ForestStore(work / "models"), work)
     return tested.select("id", "value", "prev_value", "baseline_value", "predicted_value")
 
@@ -114,7 +117,7 @@ def forest_by_determinand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay half a year of monthly retraining, against the mean and the previous value."""
-    rows = features.training_rows(target_readings(spark, data_dir))
+    rows = features.training_rows(_targets(spark, data_dir))
     return training.backtest(rows, BACKTEST_MONTHS, scratch_folder(spark, "backtest"))
 
 

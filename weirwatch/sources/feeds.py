@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,11 +127,11 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def open_feed(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> Feed:
-    """The feed at ``kafka://<servers>/<topic>``, or in the folder at any other address."""
+def open_feed(spark: SparkSession, address: str) -> Feed:
+    """The topic at ``kafka://<servers>/<topic>[?<option>=<value>&...]``, or else a folder."""
     if not address.startswith("kafka://"):
         return FolderFeed(Folder(spark, address))
-    servers, _, topic = address.removeprefix("kafka://").partition("/")
-    if not servers or not topic:
-        raise ValueError(f"expected kafka://<servers>/<topic>, not {address}")
-    return KafkaFeed(spark, servers, topic, options or {})
+    parts = urlsplit(address)
+    if not parts.netloc or not parts.path.strip("/"):
+        raise ValueError("a Kafka address must have the form kafka://<servers>/<topic>")
+    return KafkaFeed(spark, parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))

@@ -4,6 +4,7 @@ Parquet has no ``MERGE``, and rewriting a large table for every micro-batch is o
 So a batch is collapsed to one row per key and committed as a patch, and reading lays the patches
 over the last snapshot. Once they have grown heavy they are folded into a new snapshot::
 
+    merge                        how writes to one key combine
     snapshots/version-N/rows     one row per key
     snapshots/version-N/about    which patches that includes
     patches/<writer>/batch-N     one row per key that the batch wrote
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from weirwatch import schemas
 from weirwatch.operators.merge import Merge, OnConflict, readings_merge
-from weirwatch.sources.folders import Folder, Numbered, read_parquet
+from weirwatch.sources.folders import Folder, Numbered, read_parquet, read_published
 
 
 @dataclass(frozen=True)
@@ -78,6 +79,7 @@ class KeyedTable:
 
         A ``batch`` that this writer has applied before is skipped. Without one, it is the next.
         """
+        self._check_merge()
         patches = self._patches(writer)
         patch = patches.next() if batch is None else patches[batch]
         patch.commit(lambda draft: self.merge.collapse(writes).write.parquet(draft.path))
@@ -101,6 +103,12 @@ class KeyedTable:
             self._fold(contents)
         return self
 
+    def _check_merge(self) -> None:
+        """The first upsert settles how the table merges, since each way keeps its own stamps."""
+        (self.folder / "merge").write_json({"on_conflict": self.merge.on_conflict.value})
+        if (settled := _settled_merge(self.folder)) is not self.merge.on_conflict:
+            raise ValueError(f"the table in {self.folder.path} merges by '{settled.value}'")
+
     def _contents(self) -> _Contents:
         version, snapshot, last_batches = self._snapshots.last_number(), [], {}
         if version is not None:
@@ -146,11 +154,25 @@ class KeyedTable:
         self._snapshots[version].commit(write)
 
 
+def _settled_merge(folder: Folder) -> OnConflict:
+    note = folder / "merge"
+    return OnConflict(note.read_json()["on_conflict"]) if note.exists() else OnConflict.FILL
+
+
 def readings_table(folder: Folder, on_conflict: OnConflict = OnConflict.FILL) -> KeyedTable:
     """The table of current readings, with their verdicts, violation details and forecasts."""
     return KeyedTable(folder, readings_merge(on_conflict, schemas.DETAILED_READING))
 
 
+def read_readings(folder: Folder) -> DataFrame:
+    """The readings at a location: a table that the jobs keep, a published copy, or plain Parquet."""
+    if (folder / "snapshots").exists() or (folder / "patches").exists():
+        return readings_table(folder, _settled_merge(folder)).read()
+    if Numbered(folder, "version").numbers():
+        return read_published(folder, schemas.STORED_READING)
+    return read_parquet(folder.spark, schemas.STORED_READING, [folder])
+
+
 def hourly_table(folder: Folder) -> KeyedTable:
     """The table of metrics per determinand and hour. Writing a count of 0 removes the hour."""
     merge = Merge(schemas.HOURLY_METRICS, tuple(schemas.HOUR.names))

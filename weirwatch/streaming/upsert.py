@@ -82,7 +82,7 @@ class LiveTotals(Upsert):
     def _movement(self, writes: DataFrame, batch: Batch) -> dict[str, int]:
         stored = self._merge.conform(self.writer.table.read_stamped())
         before = batch.keep(stored.join(writes.select("id").distinct(), "id", "left_semi"))
-        after = self._merge.combine(before.unionByName(self._merge.stamp(writes)))
+        after = self._merge.overlay(before, self._merge.collapse(writes))
         uncounted = stored if batch.number == 0 else stored.limit(0)
         gained, lost = (
             dashboard.totals(rows, self._start).first().asDict()
