@@ -134,10 +134,19 @@ def publish_enriched(spark, rows, feed, output):
 
 
 @command
-def backfill(spark, export, table, output, limits=None, single_line=False):
-    """Load an export straight into a readings table."""
+def backfill(spark, export, output, limits=None, single_line=False):
+    """Load an export straight into the table <output>/readings."""
     lines = _export_lines(spark, export, single_line)
-    reading_jobs.backfill(lines, read_limits(spark, limits), table, output)
+    reading_jobs.backfill(lines, read_limits(spark, limits), output)
+
+
+@command
+def start_table(spark, readings, table):
+    """Start a table for the streams to upsert into, from existing readings."""
+    if table.folder.names():
+        raise SystemExit(f"{table.folder.path} is not empty")
+    reading_jobs.validate_readings(readings)
+    table.create(readings)
 
 
 @command

@@ -29,7 +29,8 @@ def _decoded(messages: DataFrame, layout: T.StructType) -> DataFrame:
     """The messages with the members of ``layout`` as further columns, all null if unreadable."""
     times = [field.name for field in layout if field.dataType == schemas.TIME]
     on_wire = {field.name: field.dataType for field in layout} | dict.fromkeys(times, schemas.TEXT)
-    parsed = with_parsed(messages, "event", F.col("payload"), schemas.record(**on_wire))
+    event = schemas.record(**on_wire)
+    parsed = with_parsed(messages, "event", F.col("payload"), event, non_finite=True)
     columns = parsed.select(*messages.columns, "event.*")
     return columns.withColumns({name: parse_time(name) for name in times})
 

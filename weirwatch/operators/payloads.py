@@ -12,24 +12,26 @@ from weirwatch import schemas
 from weirwatch.functions.json_text import has_unquoted_values, quote_values
 from weirwatch.operators.execution import compute_once
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_broken",
-}
 
-
-def with_parsed(rows: DataFrame, name: str, json: Column, kind: T.DataType) -> DataFrame:
+def with_parsed(
+    rows: DataFrame, name: str, json: Column, kind: T.DataType, non_finite: bool = False
+) -> DataFrame:
     """Add ``name``: the text read as ``kind``, or null unless it is exactly one such JSON value.
 
     ``from_json`` stops after the first value and ignores what follows. Read inside an envelope,
-    trailing text shows up as a second value, a syntax error or a missing end mark.
+    trailing text shows up as a second value, a syntax error or a missing end mark. With
+    ``non_finite``, NaN and the infinities pass for numbers.
     """
+    options = {
+        "allowSingleQuotes": False,
+        "allowNonNumericNumbers": non_finite,
+        "columnNameOfCorruptRecord": "_broken",
+    }
     envelope = F.concat(F.lit('{"_values":['), json, F.lit('],"_ended":true}'))
     layout = schemas.record(_values=T.ArrayType(kind), _ended=schemas.FLAG, _broken=schemas.TEXT)
     read = F.col(name)
     whole = read["_ended"] & read["_broken"].isNull() & (F.size(read["_values"]) == 1)
-    parsed = compute_once(rows, name, F.from_json(envelope, layout, _STRICT))
+    parsed = compute_once(rows, name, F.from_json(envelope, layout, options))
     return parsed.withColumn(name, F.when(whole, F.get(read["_values"], 0)))
 
 

@@ -1,6 +1,6 @@
 """The results of :mod:`weirwatch.plans.ingest` in DuckDB SQL."""
 
-from weirwatch.plans.shared_sql import ENRICHED, RAW, READING_COLUMNS, finite
+from weirwatch.plans.shared_sql import ENRICHED, RAW, READING_COLUMNS, finite, graded
 from weirwatch.schemas import EXPORT_HEADER
 
 _SPACE = r"[\s\x{0b}\x{85}\p{Z}]*"
@@ -227,6 +227,21 @@ SELECT msg_no, coalesce(sampling_point, id) AS msg_key, id, {", ".join(READING_C
 FROM {readings(_FIELDS_AND_PAYLOAD, "msg_no, payload")}
 """
 
+_LEGACY_FIELDS = rf"""(
+    SELECT * REPLACE (
+        {_first("@id")} AS id,
+        {_first("sample.samplingPoint.label", "sampling_point")} AS sampling_point,
+        regexp_replace({_first("sample.sampleDateTime", "sampleDateTime")}, '^.{{8,9}}$', '')
+            AS time_text)
+    FROM {_FIELDS_AND_PAYLOAD})"""
+
+LEGACY_READINGS = f"""
+SELECT id, sampling_point, sample_time, determinand, value, unit, latitude, longitude, region,
+    CASE WHEN limit_value IS NOT NULL THEN coalesce(severity > 1, false) END AS violation
+FROM {graded(readings(_LEGACY_FIELDS, "msg_no"), "legacy_limit")}
+WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY msg_no DESC) = 1
+"""
+
 INGEST_QUALITY_PROFILE = f"""
 SELECT {SENDER} AS producer_region, count(*) AS row_count,
     count(*) FILTER (coalesce(source_id, '') = '') AS no_id,

@@ -41,3 +41,9 @@ METRICS_ROLLUP = " UNION ALL ".join(
     FROM {STORED} WHERE {USABLE} GROUP BY ALL"""
     for grain in ("hour", "day", "month")
 )
+
+EXACT_ACTIVE_STATIONS = f"""
+SELECT producer_region, sample_time::DATE AS sample_day, count(*) AS message_count,
+    count(DISTINCT sampling_point) AS station_count
+FROM {ENRICHED} WHERE sample_time IS NOT NULL AND sampling_point IS NOT NULL GROUP BY ALL
+"""

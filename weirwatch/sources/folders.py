@@ -153,6 +153,11 @@ def publish(rows: DataFrame, folder: Folder, *partition_by: str) -> DataFrame:
     return folder.spark.read.schema(rows.schema).parquet(version.path).select(*rows.columns)
 
 
+def is_published(folder: Folder) -> bool:
+    """Whether :func:`publish` has completed a version in ``folder``."""
+    return bool(Numbered(folder, "version").numbers())
+
+
 def read_published(folder: Folder, schema: T.StructType) -> DataFrame:
     """The newest version that :func:`publish` completed in ``folder``."""
     versions = Numbered(folder, "version")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from weirwatch import schemas
 from weirwatch.operators.merge import Merge, OnConflict, readings_merge
-from weirwatch.sources.folders import Folder, Numbered, read_parquet, read_published
+from weirwatch.sources.folders import Folder, Numbered, is_published, read_parquet, read_published
 
 
 @dataclass(frozen=True)
@@ -168,9 +168,9 @@ def read_readings(folder: Folder) -> DataFrame:
     """The readings at a location: a table that the jobs keep, a published copy, or plain Parquet."""
     if (folder / "snapshots").exists() or (folder / "patches").exists():
         return readings_table(folder, _settled_merge(folder)).read()
-    if Numbered(folder, "version").numbers():
-        return read_published(folder, schemas.STORED_READING)
-    return read_parquet(folder.spark, schemas.STORED_READING, [folder])
+    if is_published(folder):
+        return read_published(folder, schemas.DETAILED_READING)
+    return read_parquet(folder.spark, schemas.DETAILED_READING, [folder])
 
 
 def hourly_table(folder: Folder) -> KeyedTable:
