@@ -29,18 +29,16 @@ def parse_time(text: Column | str, unpadded_dates: bool = True) -> Column:
     reach it, each completed to a full time with a zone. ``unpadded_dates`` allows a bare date
     such as "2025-1-3".
     """
+    text = column(text)
     notations = {
-        _TO_SECOND: "$0Z",
-        f"{_TO_SECOND}(?:{_ZONE})": "$0",
-        _TO_MINUTE: "$0:00Z",
-        f"({_TO_MINUTE})({_ZONE})": "$1:00$2",
-        _DATE if unpadded_dates else _PADDED_DATE: "$0T00:00:00Z",
-        _COMPACT: "$1-$2-$3T$4:$5:$6Z",
+        _TO_SECOND: F.concat(text, F.lit("Z")),
+        f"{_TO_SECOND}(?:{_ZONE})": text,
+        _TO_MINUTE: F.concat(text, F.lit(":00Z")),
+        f"{_TO_MINUTE}(?:{_ZONE})": F.regexp_replace(text, f"(?:{_ZONE})$", ":00$0"),
+        _DATE if unpadded_dates else _PADDED_DATE: F.concat(text, F.lit("T00:00:00Z")),
+        _COMPACT: F.regexp_replace(text, _COMPACT, "$1-$2-$3T$4:$5:$6Z"),
     }
-    completed = [
-        F.when(column(text).rlike(rf"\A{notation}\z"), F.regexp_replace(text, notation, full))
-        for notation, full in notations.items()
-    ]
+    completed = (F.when(text.rlike(rf"\A{pattern}\z"), full) for pattern, full in notations.items())
     time = F.coalesce(*completed).try_cast("timestamp")
     first = F.lit("0001-01-01T00:00:00Z").cast("timestamp")
     last = F.lit("9999-12-31T23:59:59.999999Z").cast("timestamp")

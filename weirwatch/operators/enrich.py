@@ -12,6 +12,7 @@ from weirwatch.functions.numbers import parse_coordinate, parse_number, parse_wh
 from weirwatch.functions.regions import grid_cell, producer_region
 from weirwatch.functions.text import first_filled
 from weirwatch.functions.times import parse_time
+from weirwatch.operators.execution import compute_once
 from weirwatch.operators.export import record_payload
 from weirwatch.operators.geodesy import with_lat_lon
 from weirwatch.operators.payloads import with_members, with_rejection_reason
@@ -117,19 +118,26 @@ def _record_station() -> Column:
 
 
 def _readings(fields: DataFrame, carried: list[str], unpadded_dates: bool) -> DataFrame:
-    grid = fields.withColumns(
+    # A stage each: in one projection the generated method would be too long for the JIT compiler.
+    timed = compute_once(fields, "sample_time", parse_time("time_text", unpadded_dates))
+    numbers = F.struct(
+        parse_number("result_text").alias("value"),
+        parse_whole_number("easting_text").alias("easting"),
+        parse_whole_number("northing_text").alias("northing"),
+    )
+    grid = compute_once(timed, "numbers", numbers).withColumns(
         {"east": parse_coordinate("easting_text"), "north": parse_coordinate("northing_text")}
     )
     return with_lat_lon(grid, F.col("east"), F.col("north")).select(
         *carried,
         "id",
         "sampling_point",
-        parse_time("time_text", unpadded_dates).alias("sample_time"),
+        "sample_time",
         "determinand",
-        parse_number("result_text").alias("value"),
+        "numbers.value",
         "unit",
-        parse_whole_number("easting_text").alias("easting"),
-        parse_whole_number("northing_text").alias("northing"),
+        "numbers.easting",
+        "numbers.northing",
         "latitude",
         "longitude",
         F.coalesce("sampling_point", grid_cell("east", "north")).alias("region"),

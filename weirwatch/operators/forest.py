@@ -20,6 +20,25 @@ MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 500_000
 
 
+class TreeEnsemble(RandomForestRegressionModel):
+    """MLlib's forest model, without a Python wrapper for each of its trees.
+
+    PySpark builds those as a side effect whenever a model is trained or loaded. For 200 trees that
+    takes longer than the training itself, and nothing here looks at single trees.
+    """
+
+    trees = None
+
+    @classmethod
+    def load(cls, path: str) -> TreeEnsemble:
+        return cls(RandomForestRegressionModel.read()._jread.load(path))
+
+
+class _Learner(RandomForestRegressor):
+    def _create_model(self, java_model) -> TreeEnsemble:
+        return TreeEnsemble(java_model)
+
+
 @dataclass(frozen=True)
 class ForestSettings:
     """The forest's shape, and the fewest rows worth training on."""
@@ -36,7 +55,7 @@ class ForestSettings:
 class Forest:
     """A trained forest with the profile of its training set, which holds its feature scaling."""
 
-    model: RandomForestRegressionModel
+    model: TreeEnsemble
     profile: TrainingProfile
 
     @classmethod
@@ -56,7 +75,7 @@ class Forest:
         )
         columns = [*FEATURES, "value"]
         placed = rows.select(*columns).repartition(tasks, *columns).sortWithinPartitions(*columns)
-        learner = RandomForestRegressor(
+        learner = _Learner(
             featuresCol="_vector",
             labelCol="value",
             predictionCol="_output",

@@ -25,9 +25,6 @@ DATUM_SHIFT = (446.448, -125.157, 542.060)
 DATUM_SCALE = 1 - 20.4894e-6
 DATUM_ROTATION = (0.1502, 0.2470, 0.8421)
 
-# Each refinement divides the error by 200 or more, so five leave less than 1e-14 radians.
-_FOOTPOINT_REFINEMENTS = 5
-
 
 def _eccentricity_squared(ellipsoid: tuple[float, float]) -> float:
     major, minor = ellipsoid
@@ -46,22 +43,26 @@ def _staged(rows: DataFrame, stages: Iterable[Mapping[str, str]]) -> DataFrame:
 def _footpoint_stages() -> list[dict[str, str]]:
     """Solve for ``_foot``, the latitude at which the central meridian reaches ``_north``.
 
-    The meridian arc is proportional to the latitude plus three small sine terms, so the latitude
-    is the fixed point of the arc minus those terms.
+    The meridian arc is proportional to the latitude plus three small sine terms. Lagrange's
+    reversion of that series gives the latitude directly, to 1e-13 radians and without iterating.
     """
     major, minor = AIRY_1830
     n = (major - minor) / (major + minor)
     linear = 1 + n + 5 / 4 * (n**2 + n**3)
-    sines = {
-        2: -(3 * (n + n**2) + 21 / 8 * n**3) / (2 * linear),
-        4: 15 / 8 * (n**2 + n**3) / (2 * linear),
-        6: -35 / 24 * n**3 / (2 * linear),
+    a = -(3 * (n + n**2) + 21 / 8 * n**3) / (2 * linear)
+    b = 15 / 8 * (n**2 + n**3) / (2 * linear)
+    c = -35 / 24 * n**3 / (2 * linear)
+    reverted = {
+        2: -a - a * b + a**3 / 2,
+        4: -b + a**2 - 2 * a * c + 4 * a**2 * b - 4 / 3 * a**4,
+        6: -c + 3 * a * b - 3 / 2 * a**3,
+        8: 2 * b**2 + 4 * a * c - 8 * a**2 * b + 8 / 3 * a**4,
     }
     origin = math.radians(ORIGIN_LATITUDE)
-    origin_arc = origin + sum(size * math.sin(k * origin) for k, size in sines.items())
+    origin_arc = origin + sum(size * math.sin(k * origin) for k, size in ((2, a), (4, b), (6, c)))
     arc = f"{origin_arc}D + (_north - ({ORIGIN_NORTHING})) / {minor * GRID_SCALE * linear}D"
-    terms = " + ".join(f"{size}D * sin({k} * _foot)" for k, size in sines.items())
-    return [{"_arc": arc, "_foot": arc}] + [{"_foot": f"_arc - ({terms})"}] * _FOOTPOINT_REFINEMENTS
+    terms = " + ".join(f"{size}D * sin({k} * _arc)" for k, size in reverted.items())
+    return [{"_arc": arc}, {"_foot": f"_arc + {terms}"}]
 
 
 def with_lat_lon(rows: DataFrame, easting: Column, northing: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from enum import Enum
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,12 +88,13 @@ class Merge:
 
     def combine(self, stamped: DataFrame) -> DataFrame:
         """Reduce stamped rows to one per key."""
-        return stamped.groupBy(*self.keys).agg(
-            *(
-                F.expr(f"{'min' if stamp == _FIRST_WRITE else 'max'}_by({name}, {stamp}) AS {name}")
-                for name, stamp in self._decided_by.items()
-            )
-        )
+
+        def winner(name: str, stamp: str) -> Column:
+            pick = "min" if stamp == _FIRST_WRITE else "max"
+            chosen = f"{pick}({stamp})" if name == stamp else f"{pick}_by({name}, {stamp})"
+            return F.expr(f"{chosen} AS {name}")
+
+        return stamped.groupBy(*self.keys).agg(*starmap(winner, self._decided_by.items()))
 
     def collapse(self, writes: DataFrame) -> DataFrame:
         """The net effect of ``writes``: one stamped row per key."""
@@ -117,7 +119,7 @@ class Merge:
 
         kept = old.join(new, same_key, "left").selectExpr(
             *(f"old.{key} AS {key}" for key in self.keys),
-            *(winner(name, stamp) for name, stamp in self._decided_by.items()),
+            *starmap(winner, self._decided_by.items()),
         )
         return kept.unionByName(new.join(old, same_key, "left_anti"))
 

@@ -11,6 +11,7 @@ on the row alone, and a task that is run again finds the same rows.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -19,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weirwatch.operators.execution import compute_once
+
 SLICE = "_slice"
 ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 32_768
@@ -55,13 +58,16 @@ def row_number() -> Running:
 
 @dataclass(frozen=True)
 class Series:
-    """Rows with their slice number, forming one series per value of the ``by`` columns."""
+    """Rows with their slice number, forming one series per value of the ``by`` columns.
+
+    ``cuts`` holds the place of the last row of each slice, and ``place`` is the type of a place.
+    """
 
     rows: DataFrame
     by: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: Column
-    cut_count: int
+    cuts: list[dict]
+    place: T.StructType
 
     @classmethod
     def cut(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Series:
@@ -75,27 +81,30 @@ class Series:
         slices = min(MAX_SLICES, max(2 * cores, math.ceil(row_count / ROWS_PER_SLICE)))
         sample_size = max(1, min(row_count, slices * SAMPLES_PER_SLICE))
         stride = math.ceil(sample_size / slices)
-        cuts, cut_count = (
+        (cuts,) = (
             places.sample(sample_size / max(row_count, 1), seed=0)
             .agg(F.sort_array(F.collect_set("place")).alias("sample"))
-            .selectExpr(f"filter(sample, (place, i) -> i % {stride} = {stride - 1}) AS cuts")
-            .select(F.to_json("cuts"), F.size("cuts"))
+            .selectExpr(f"to_json(filter(sample, (place, i) -> i % {stride} = {stride - 1}))")
             .first()
         )
-        literal = F.from_json(F.lit(cuts), T.ArrayType(places.schema["place"].dataType))
-        uncut = cls(rows, tuple(by), tuple(order), literal, cut_count)
+        uncut = cls(rows, tuple(by), tuple(order), json.loads(cuts), places.schema[0].dataType)
         return replace(uncut, rows=uncut._sliced(rows))
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Number each row by the cuts that lie before it, found by binary search."""
-        steps = [1 << bit for bit in reversed(range(max(1, self.cut_count.bit_length())))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            beyond = F.get(self.cuts, passed + step - 1) < F.col("_place")
-            return F.when(beyond, passed + step).otherwise(passed)
+    def _literal(self, cuts: list[dict], names: Sequence[str]) -> Column:
+        """Some fields of some cuts, as a constant array."""
+        kind = T.ArrayType(T.StructType([self.place[name] for name in names]))
+        chosen = [{name: cut.get(name) for name in names} for cut in cuts]
+        return F.from_json(F.lit(json.dumps(chosen)), kind)
 
-        placed = rows.withColumn("_place", _place(rows, [*self.by, *self.order]))
-        return placed.withColumn(SLICE, F.aggregate(F.lit(steps), F.lit(0), advance)).drop("_place")
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Number each row by the cuts before it: a binary search that gains one bit per stage."""
+        place = _place(rows, self.place.names)
+        search, node = rows.withColumns({"_place": place, "_node": F.lit(0)}), F.col("_node")
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            level = self._literal(self.cuts[(1 << bit) - 1 :: 2 << bit], self.place.names)
+            beyond = F.when(F.get(level, node) < F.col("_place"), 1).otherwise(0)
+            search = search.withColumn("_node", 2 * node + beyond)
+        return compute_once(search, SLICE, node).drop("_place", "_node")
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Series:
         """Apply a step that keeps all rows and their series, order and slice columns."""
@@ -108,16 +117,15 @@ class Series:
 
     def slice_end(self, name: str) -> Column:
         """An order column's value in the row that ends the slice; a time is in microseconds."""
-        return F.get(self.cuts, SLICE)[name]
+        return F.get(self._literal(self.cuts, [name])[name], SLICE)
 
     @property
     def runs_on(self) -> Column:
         """Whether the row belongs to the one series of its slice that can go on in the next."""
-        last = F.get(self.cuts, SLICE)
-        runs_on = last.isNotNull()
-        for name in self.by:
-            runs_on &= last[name].eqNullSafe(_comparable(self.rows, name))
-        return runs_on
+        if not self.by:
+            return F.col(SLICE) < len(self.cuts)
+        last_series = F.get(self._literal(self.cuts, self.by), SLICE)
+        return last_series.eqNullSafe(_place(self.rows, self.by))
 
     @property
     def within_slice(self) -> WindowSpec:

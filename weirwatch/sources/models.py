@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
-from pyspark.ml.regression import RandomForestRegressionModel
-
 from weirwatch.operators.features import TrainingProfile
-from weirwatch.operators.forest import Forest
+from weirwatch.operators.forest import Forest, TreeEnsemble
 from weirwatch.sources.folders import Folder, Numbered
 
 
@@ -40,7 +38,7 @@ class ForestStore:
         """One version. The last one loaded stays in memory."""
         if not self._loaded or self._loaded[0] != version:
             saved = self._versions[version]
-            model = RandomForestRegressionModel.load((saved / "trees").path)
+            model = TreeEnsemble.load((saved / "trees").path)
             profile = TrainingProfile(**(saved / "profile.json").read_json())
             self._loaded = version, Forest(model, profile)
         return self._loaded[1]

@@ -20,6 +20,12 @@ TABLES = {
     "determinand_limits": schemas.LIMIT,
 }
 
+# Tables of unparsed text, which cost far more to parse than to shuffle. Spark's usual splits give
+# work to every core only from SPLIT_BYTES per core; below that, TASK_BYTES is worth a task.
+UNPARSED = ("export_lines", "raw_messages")
+SPLIT_BYTES = 16 << 20
+TASK_BYTES = 128 << 10
+
 # Session setting: the bytes of Parquet that one micro-batch of a replay takes.
 BATCH_BYTES = "spark.weirwatch.replay.batchBytes"
 DEFAULT_BATCH_BYTES_PER_CORE = 128 << 20
@@ -32,7 +38,17 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> Folder:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables."""
-    return spark.read.schema(TABLES[name]).parquet(table_location(spark, data_dir, name).path)
+    source = table_location(spark, data_dir, name)
+    return _spread(spark.read.schema(TABLES[name]).parquet(source.path), name, source)
+
+
+def _spread(rows: DataFrame, name: str, source: Folder) -> DataFrame:
+    """Deal a small table of unparsed text out to the cores. Large tables are never shuffled here."""
+    if name not in UNPARSED:
+        return rows
+    size, cores = source.size(), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // TASK_BYTES)
+    return rows.repartition(tasks, rows.columns[0]) if 1 < tasks and size < cores * SPLIT_BYTES else rows
 
 
 def write_in_order(rows: DataFrame, folder: Folder, file_count: int) -> list[Folder]:
@@ -60,8 +76,9 @@ def replay_table(
     reader = spark.readStream.schema(TABLES[name])
     if batches == 1:
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
-        return reader.parquet(f"{source.path[:-1]}[t]" if source.is_file() else source.path)
-    files_per_batch = min(cores, math.ceil(size / batches / (1 << 20)))
+        path = f"{source.path[:-1]}[t]" if source.is_file() else source.path
+        return _spread(reader.parquet(path), name, source)
+    files_per_batch = min(cores, math.ceil(size / batches / TASK_BYTES))
     ordered = work / f"replay-of-{name}"
     write_in_order(read_table(spark, data_dir, name), ordered, batches * files_per_batch)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(ordered.path)
