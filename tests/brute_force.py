@@ -45,9 +45,9 @@ class OnlineModel:
         return before, self.weight * self.x + self.intercept
 
 
-def online_forecasts(messages):
+def online_forecasts(messages, model=None):
     """The target messages with the shared model's ``prev_value`` and ``predicted_value``."""
-    model, newest, forecasts = OnlineModel(), None, []
+    model, newest, forecasts = model or OnlineModel(), None, []
     for row in targets(messages):
         previous = newest["value"] if newest else 0.0
         _, predicted = model.learn(row["sample_time"], previous)

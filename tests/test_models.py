@@ -67,6 +67,17 @@ def test_online_model_per_determinand(spark, request, source):
     assert_same_rows(forecasts.online_model_by_determinand(spark, data_dir), expected)
 
 
+def test_a_warm_start_carries_on_from_the_stored_history(spark, odd, odd_tables):
+    model = brute_force.OnlineModel()
+    history = filter(brute_force.is_usable, odd["stored_readings"])
+    for row in sorted(history, key=lambda row: (row["sample_time"], row["id"])):
+        if row["determinand"] == "BOD ATU":
+            model.learn(row["sample_time"], row["value"])
+    served = forecasts.warm_online_forecast_stream(spark, odd_tables)
+    expected = brute_force.online_forecasts(odd["enriched_messages"], model)
+    assert_same_rows(served, only(expected, *served.columns))
+
+
 def test_retrained_forest_fits_its_rows(spark, sql, tables):
     rows, shown = rows_of(forecasts.forest_retrain(spark, tables)), ["id", "value", "prev_value"]
     assert_same_rows(only(rows, *shown), sql(series_sql.TRAINING_FEATURES, tables).select(shown))
@@ -149,6 +160,11 @@ def test_constant_labels_are_forecast_exactly(stored):
     assert set(column(rows_of(Forest.train(rows, SMALL).predict(rows)), "predicted_value")) == {0.1}
 
 
+def test_absurd_values_do_not_stop_training(stored):
+    rows = features.training_rows(stored.replace(77.0, 1.5e308).where(features.is_target()))
+    assert_within_labels(rows_of(Forest.train(rows, SMALL).predict(rows)), "predicted_value")
+
+
 def test_determinands_below_the_gate_are_reported(spark, work, stored, odd_tables):
     awkward = "B/O*D [%]"
     limits = read_table(spark, odd_tables, "determinand_limits").replace("BOD ATU", awkward)

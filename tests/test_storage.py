@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from weirwatch import schemas
 from weirwatch.jobs import readings
 from weirwatch.jobs.hourly import refresh_hours
 from weirwatch.operators import dashboard, merge, metrics
+from weirwatch.operators.execution import concurrently
 from weirwatch.operators.merge import OnConflict
 from weirwatch.sources import feeds, folders
 from weirwatch.sources.database import ReadingsDatabase
@@ -67,6 +69,25 @@ def test_a_missing_table_is_empty_and_a_failed_batch_leaves_no_trace(spark, work
     assert [row.value for row in table.read().collect()] == [1.0] * 20
 
 
+def test_superseded_folders_are_no_longer_read(spark, work):
+    table = replace(readings_table(work), compaction=Compaction(patch_count=2))
+    for number in range(5):
+        table.upsert(writes(spark, [{"write_no": number, "id": f"m{number}"}]), "job")
+    unneeded = [folder.path for folder in table.superseded()]
+    assert len(unneeded) == 5 and table.read().count() == 5
+    assert not any(path in file for path in unneeded for file in table.read().inputFiles())
+
+
+def test_writers_that_race_for_the_next_number_all_get_one(spark, work):
+    entries = folders.Numbered(work, "batch")
+
+    def add(writer):
+        return entries.add(lambda draft: (draft / "note").write_json({"writer": writer}))
+
+    numbers = concurrently(spark, *(partial(add, writer) for writer in range(40)))
+    assert [(entries[n] / "note").read_json()["writer"] for n in numbers] == list(range(40))
+
+
 def test_a_table_keeps_one_way_of_merging(spark, work):
     batch = writes(spark, [{"write_no": 1, "id": "a"}])
     readings_table(work, OnConflict.REPLACE).upsert(batch, "job")
@@ -118,7 +139,7 @@ def test_rechecking_twice_finds_nothing_more(spark, work, stored, odd_tables):
     limits = read_table(spark, odd_tables, "determinand_limits")
     changed = readings.recheck_flags(stored, limits, work).count()
     assert (work / "reports/recheck/run-00000000").read_json() == {"flags_changed": changed}
-    corrected = read_readings(work / "readings")
+    corrected = folders.read_published(work / "readings", schemas.STORED_READING)
     assert_same_rows(corrected.drop("violation"), stored.drop("violation"))
     assert changed and readings.recheck_flags(corrected, limits, work).isEmpty()
 

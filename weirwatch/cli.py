@@ -14,15 +14,18 @@ from weirwatch import schemas
 from weirwatch.functions.regions import PRODUCER_REGIONS
 from weirwatch.jobs import publishing, training
 from weirwatch.jobs import readings as reading_jobs
+from weirwatch.jobs.hourly import refresh_hours
 from weirwatch.operators import dashboard, features
 from weirwatch.operators.events import decode_readings
 from weirwatch.operators.export import split_lines
+from weirwatch.operators.merge import OnConflict
+from weirwatch.operators.online import DETERMINAND_MODEL
 from weirwatch.plans.catalog import QUERIES
 from weirwatch.session import build_session
 from weirwatch.sources.database import SETTINGS_PREFIX, ReadingsDatabase
 from weirwatch.sources.exports import read_export_files
 from weirwatch.sources.feeds import open_feed
-from weirwatch.sources.folders import Folder, publish, scratch_folder
+from weirwatch.sources.folders import Folder, publish, read_published, scratch_folder
 from weirwatch.sources.keyed_table import hourly_table, read_readings, readings_table
 from weirwatch.sources.limits import read_limits
 from weirwatch.sources.models import ForestStore
@@ -71,6 +74,8 @@ OPTIONS = {
     "end": {"type": datetime.fromisoformat, "help": "end of the range; by default open"},
     "delay_hours": {"type": float, "help": "how long an hour stays open for late messages"},
     "seconds": {"type": float, "help": "length of the run"},
+    "on_conflict": {"type": OnConflict, "help": "fill, replace or ignore a stored id's row"},
+    "warm_start": {"help": "output folder of train-online, to start the online model from"},
     "panel": {"choices": PANELS},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: " + ", ".join(QUERIES)},
     "data": {"help": "folder of the input tables"},
@@ -84,7 +89,8 @@ LOCATIONS = {
     "progress": Folder,
     "table": lambda spark, path: readings_table(Folder(spark, path)),
     "readings": lambda spark, path: read_readings(Folder(spark, path)),
-    "hours": lambda spark, path: hourly_table(Folder(spark, path)).read(),
+    "hours": lambda spark, path: hourly_table(Folder(spark, path)),
+    "warm_start": lambda spark, path: read_published(Folder(spark, path), DETERMINAND_MODEL),
     "models": lambda spark, path: ForestStore(Folder(spark, path)),
 }
 
@@ -103,6 +109,10 @@ def _export_lines(spark: SparkSession, path: str, single_line: bool) -> DataFram
     return read_export_files(spark, path, scratch_folder(spark, "export"), not single_line)
 
 
+def _queue(reader, path: str) -> DataFrame:
+    return reader.schema(schemas.PENDING_WRITE).parquet(path)
+
+
 def _serve(job, stream: DataFrame, progress: Folder, interval: str | None) -> None:
     if interval:
         await_all(job.start(stream, progress, interval))
@@ -149,6 +159,30 @@ def start_table(spark, readings, table):
     table.create(readings)
 
 
+@command
+def merge_writes(spark, readings, writes, output, on_conflict=OnConflict.FILL):
+    """Apply queued writes to readings in one go, giving the table <output>/readings."""
+    reading_jobs.merge_writes(readings, _queue(spark.read, writes), output, on_conflict)
+
+
+@command
+def recheck(spark, readings, output, limits=None):
+    """Set every reading's flag anew under the limits, giving the table <output>/readings."""
+    reading_jobs.recheck_flags(readings, read_limits(spark, limits), output)
+
+
+@command
+def publish_table(spark, readings, output):
+    """Validate readings and publish a copy laid out for reads by time and determinand."""
+    reading_jobs.publish_for_reading(readings, output)
+
+
+@command
+def refresh_hourly(spark, readings, writes, hours):
+    """Replace the hours of the hourly table that queued writes to the readings change."""
+    refresh_hours(readings, _queue(spark.read, writes), hours)
+
+
 @command
 def monitor(spark, source, output, progress, limits=None, models=None, interval=None):
     """Run preprocessing, rules and forecasts on the raw feed."""
@@ -176,11 +210,19 @@ def violations(spark, source, table, output, progress, limits=None, feed=None, i
 
 @command
 def forecast(
-    spark, source, output, progress, models=None, table=None, feed=None, interval=None,
+    spark,
+    source,
+    output,
+    progress,
+    models=None,
+    table=None,
+    feed=None,
+    interval=None,
     determinand=features.TARGET,
+    warm_start=None,
 ):
     """Forecast the enriched feed with the newest forest, or else with the online model."""
-    job = Forecast(output, models, table, feed, determinand)
+    job = Forecast(output, models, table, feed, determinand, warm_start)
     _serve(job, decode_readings(source), progress, interval)
 
 
@@ -238,15 +280,13 @@ def counters(spark, source, output, progress, limits=None, interval=None):
 @command
 def upsert(spark, writes, table, output, progress, interval=None):
     """Merge queued writes into a readings table."""
-    queue = spark.readStream.schema(schemas.PENDING_WRITE).parquet(writes)
-    _serve(Upsert(output, table), queue, progress, interval)
+    _serve(Upsert(output, table), _queue(spark.readStream, writes), progress, interval)
 
 
 @command
 def live_totals(spark, writes, table, start, output, progress, interval=None):
     """Merge queued writes into a readings table, and report its totals after every batch."""
-    queue = spark.readStream.schema(schemas.PENDING_WRITE).parquet(writes)
-    _serve(LiveTotals(output, table, start), queue, progress, interval)
+    _serve(LiveTotals(output, table, start), _queue(spark.readStream, writes), progress, interval)
 
 
 @command
@@ -255,8 +295,7 @@ def sync_database(spark, readings, writes, output):
     database = ReadingsDatabase.from_session(spark)
     if database is None:
         raise SystemExit(f"set {SETTINGS_PREFIX}url, and any user and password beside it")
-    queue = spark.read.schema(schemas.PENDING_WRITE).parquet(writes)
-    reading_jobs.sync_database(readings, queue, database, output)
+    reading_jobs.sync_database(readings, _queue(spark.read, writes), database, output)
 
 
 @command
@@ -272,6 +311,12 @@ def train(spark, readings, split, models, output, determinand=features.TARGET):
     training.train_and_test(rows, split, models, output)
 
 
+@command
+def train_online(spark, readings, output):
+    """Replay readings through one online model per determinand, and save their states."""
+    training.train_online_models(readings, output)
+
+
 @command
 def throughput(spark, source, output, progress, seconds=60.0, interval="2 seconds"):
     """Measure how fast the raw feed is consumed and parsed."""
@@ -287,7 +332,7 @@ def show_panel(spark, panel, readings, start=None, end=None):
 @command
 def show_hours(spark, hours, start=None, determinand=features.TARGET):
     """Show the dashboard's hourly panel."""
-    dashboard.hourly_series(hours, start or _an_hour_ago(), determinand).show(SHOWN_ROWS)
+    dashboard.hourly_series(hours.read(), start or _an_hour_ago(), determinand).show(SHOWN_ROWS)
 
 
 @command

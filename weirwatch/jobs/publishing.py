@@ -41,15 +41,17 @@ def publish_by_region(
     """Send the records of ``regions`` to the raw feed, each region's in time order.
 
     ``lines`` is a split export, whose rejected lines are set aside under ``output``. A ``limit``
-    other than 0 sends only that many per region. In the feed the regions take turns.
+    other than 0 sends only that many per region. The regions take turns in numbering their
+    messages, so each can also be sent by a job of its own.
     """
     if unknown := set(regions) - set(PRODUCER_REGIONS):
         raise ValueError(f"unknown regions {sorted(unknown)}; choose from {PRODUCER_REGIONS}")
     now, region = instant(published_at or datetime.now(timezone.utc)), F.col("producer_region")
-    turn = F.array_position(F.lit(list(PRODUCER_REGIONS)), region)
+    turn, turns = F.array_position(F.lit(list(PRODUCER_REGIONS)), region), len(PRODUCER_REGIONS)
+    turns_taken = (feed.last_msg_no() + turns - 1) // turns
     stamps = {"_producer_region": region, "_producer_timestamp": F.concat(iso_text(now), F.lit("+00:00"))}
     columns = {
-        "msg_no": feed.last_msg_no() + (F.col("send_no") - 1) * len(PRODUCER_REGIONS) + turn,
+        "msg_no": (turns_taken + F.col("send_no") - 1) * turns + turn,
         "received_at": now,
         "msg_key": F.coalesce("point_notation", "point_ref", "source_id"),
         "payload": export.record_payload(**stamps),

@@ -11,6 +11,6 @@ log = logging.getLogger(__name__)
 
 def report(output: Folder, job: str, **figures) -> dict:
     """Log the figures of one run, keep them as JSON under ``reports/<job>``, and return them."""
-    Numbered(output / "reports" / job, "run").next().write_json(figures)
+    Numbered(output / "reports" / job, "run").add(lambda draft: draft.write_json(figures))
     log.info("%s: %s", job, figures)
     return figures

@@ -1,6 +1,6 @@
-"""Training, testing and saving forecasting forests.
+"""Training, testing and saving the forecast's models.
 
-Each job first writes its feature table, so the many passes of training read that table instead of
+Each forest job first writes its feature table, so the many passes of training read that table instead of
 ordering the history again.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from weirwatch.functions.times import instant, utc_month
 from weirwatch.jobs.reporting import report
-from weirwatch.operators import features, rules
+from weirwatch.operators import features, online, rules
 from weirwatch.operators.accuracy import rmse
 from weirwatch.operators.compliance import in_limit_unit
 from weirwatch.operators.execution import concurrently
@@ -163,3 +163,9 @@ def backtest(
             rmse("predicted_value").alias("forest_rmse"),
         )
     )
+
+
+def train_online_models(readings: DataFrame, folder: Folder) -> DataFrame:
+    """Replay the history through one online model per determinand, and publish their states."""
+    history = features.history_series(features.usable_readings(readings))
+    return publish(online.fit(history, "value"), folder)

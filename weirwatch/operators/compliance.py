@@ -17,6 +17,9 @@ from weirwatch.operators.series import Running, Series
 
 LIMIT_UNIT = "mg/l"
 
+# How many of another unit make one mg/L. Micro is written as its own sign, as Greek mu or as u.
+UNITS_PER_MG = {"g/l": 1e-3, "\u00b5g/l": 1e3, "\u03bcg/l": 1e3, "ug/l": 1e3, "ng/l": 1e6}
+
 # Ranks are right to one part in this many.
 PERCENTILE_ACCURACY = 1_000
 
@@ -193,3 +196,18 @@ def limit_coverage(readings: DataFrame, limits: DataFrame) -> DataFrame:
             (has_limit & ~in_limit_unit("unit")).alias("unit_suspect"),
         )
     )
+
+
+def unit_conversion_impact(readings: DataFrame, limits: DataFrame) -> DataFrame:
+    """For readings in another unit of concentration: violations as judged, and once converted."""
+    factors = F.map_from_arrays(F.lit(list(UNITS_PER_MG)), F.lit(list(UNITS_PER_MG.values())))
+    per_mg = F.try_element_at(factors, ascii_lower("unit"))
+    converted = rules.breaks_limit(F.col("value") / per_mg, F.col("current_limit"))
+    return (
+        rules.checked_readings(readings.where(per_mg.isNotNull()), limits)
+        .groupBy("determinand", "unit")
+        .agg(
+            *_tally("checked_count", "critical_count"),
+            F.count_if(converted).alias("converted_critical_count"),
+        )
+    )

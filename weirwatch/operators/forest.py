@@ -10,6 +10,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirwatch.functions.numbers import finite
 from weirwatch.operators.features import FEATURES, MIN_TRAINING_ROWS, TrainingProfile
 
 MODEL_NAME = "random_forest"
@@ -96,6 +97,7 @@ class Forest:
 
 
 def _with_vector(rows: DataFrame, profile: TrainingProfile) -> DataFrame:
-    scaled = profile.standardised()
+    # One absurd reading can overflow a feature's scale. That feature then carries no information.
+    scaled = {name: F.coalesce(finite(z), F.lit(0.0)) for name, z in profile.standardised().items()}
     assembler = VectorAssembler(inputCols=list(scaled), outputCol="_vector")
     return assembler.transform(rows.withColumns(scaled)).drop(*scaled)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # Semi-major and semi-minor axes in metres.
 AIRY_1830 = (6377563.396, 6356256.909)
 WGS84 = (6378137.0, 6356752.314245)
+EARTH_RADIUS_KM = 6371.0088
 
 # The British National Grid: scale on the central meridian, true origin in degrees and in metres.
 GRID_SCALE = 0.9996012717
@@ -125,3 +126,11 @@ def shift_to_wgs84(rows: DataFrame) -> DataFrame:
         },
     ]
     return _staged(rows, stages)
+
+
+def distance_km(first: tuple[str, str], second: tuple[str, str]) -> Column:
+    """The great-circle distance between two pairs of latitude and longitude columns."""
+    (lat1, lon1), (lat2, lon2) = (map(F.radians, point) for point in (first, second))
+    north, east = (F.pow(F.sin(angle / 2), 2) for angle in (lat2 - lat1, lon2 - lon1))
+    haversine = north + F.cos(lat1) * F.cos(lat2) * east
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.abs(haversine), F.lit(1.0))))

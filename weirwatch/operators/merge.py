@@ -7,6 +7,7 @@ table, and a write that is delivered again can never undo a newer one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 from itertools import starmap
@@ -20,6 +21,22 @@ from weirwatch import schemas
 _FIRST_WRITE, _LAST_WRITE = "_first_write", "_last_write"
 
 
+def _key_hash(keys: Sequence[str], side: str = "") -> Column:
+    """Leads the keys in joins and groupings, to speed up their sorts.
+
+    Spark sorts by the first eight bytes of the first key before it compares rows, and measurement
+    ids all start alike.
+    """
+    return F.xxhash64(*(side + key for key in keys))
+
+
+def _same_key(keys: Sequence[str], null_keys: bool = False) -> Column:
+    """The join condition between rows aliased ``old`` and ``new``."""
+    equals = "<=>" if null_keys else "="
+    same = F.expr(" AND ".join(f"old.{key} {equals} new.{key}" for key in keys))
+    return (_key_hash(keys, "old.") == _key_hash(keys, "new.")) & same
+
+
 class OnConflict(Enum):
     """What a write does to a key that already has a row."""
 
@@ -36,7 +53,7 @@ class Merge:
     """How the writes to one table combine.
 
     ``set_once`` columns keep the value of their key's first write. Set ``null_keys`` if null is a
-    key like any other; that costs the join one more shuffle.
+    key like any other.
     """
 
     schema: T.StructType
@@ -94,7 +111,8 @@ class Merge:
             chosen = f"{pick}({stamp})" if name == stamp else f"{pick}_by({name}, {stamp})"
             return F.expr(f"{chosen} AS {name}")
 
-        return stamped.groupBy(*self.keys).agg(*starmap(winner, self._decided_by.items()))
+        groups = stamped.groupBy(_key_hash(self.keys).alias("_hash"), *self.keys)
+        return groups.agg(*starmap(winner, self._decided_by.items())).drop("_hash")
 
     def collapse(self, writes: DataFrame) -> DataFrame:
         """The net effect of ``writes``: one stamped row per key."""
@@ -107,8 +125,7 @@ class Merge:
         a small set of changes and leave the wide stored rows where they are.
         """
         old, new = self.conform(stored).alias("old"), changes.alias("new")
-        equals = "<=>" if self.null_keys else "="
-        same_key = F.expr(" AND ".join(f"old.{key} {equals} new.{key}" for key in self.keys))
+        same_key = _same_key(self.keys, self.null_keys)
 
         def winner(name: str, stamp: str) -> str:
             if stamp == _FIRST_WRITE:
@@ -165,8 +182,8 @@ def before_and_after(stored: DataFrame, writes: DataFrame, columns: list[str]) -
     new = with_id(writes).groupBy("id").agg(*map(_newest_filled, columns))
     old = stored.select("id", F.struct(*columns).alias("before"))
     after = F.struct(*(F.expr(f"coalesce({name}, before.{name}) AS {name}") for name in columns))
-    return new.join(old, "id", "left").select(
-        "id", F.col("before").isNull().alias("is_new"), "before", after.alias("after")
+    return new.alias("new").join(old.alias("old"), _same_key(["id"]), "left").select(
+        "new.id", F.col("before").isNull().alias("is_new"), "before", after.alias("after")
     )
 
 

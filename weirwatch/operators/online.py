@@ -37,6 +37,7 @@ MOMENTS = schemas.record(
     n=schemas.LONG, anchor=schemas.LONG, rest=schemas.DOUBLE, squares=schemas.DOUBLE
 )
 STATE = schemas.record(moments=MOMENTS, weight=schemas.DOUBLE, intercept=schemas.DOUBLE)
+DETERMINAND_MODEL = schemas.record(determinand=schemas.TEXT, state=STATE)
 
 
 def _moments(*fields: Column) -> Column:

@@ -1,4 +1,4 @@
-"""What is missing, repeated or late in the incoming data."""
+"""What is missing, repeated, late or misplaced in the data."""
 
 from __future__ import annotations
 
@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch import schemas
-from weirwatch.functions.numbers import parse_coordinate, parse_number
+from weirwatch.functions.numbers import GRID_EXTENT_METRES, is_finite, parse_coordinate, parse_number
 from weirwatch.functions.regions import producer_region
 from weirwatch.functions.text import is_blank
-from weirwatch.functions.times import SECOND, parse_time
+from weirwatch.functions.times import HOUR, SECOND, parse_time
+from weirwatch.operators.geodesy import distance_km, shift_to_wgs84, with_lat_lon
+from weirwatch.operators.series import Running, Series
 
 # Ranks are right to one part in this many.
 DELAY_ACCURACY = 10_000
 
+_GRID = ("easting", "northing")
+
 
 def delivery_profile(records: DataFrame) -> DataFrame:
     """Per producer region: how many export records lack a cell, or have one that is unreadable."""
@@ -64,3 +68,43 @@ def arrival_delays(messages: DataFrame) -> DataFrame:
             F.max(delay).alias("max_delay"),
         )
     )
+
+
+def sampling_gaps(readings: DataFrame) -> DataFrame:
+    """Per station: how often and how recently it was sampled, and its longest pause.
+
+    Of equally long pauses the latest is given. A station that was sampled once has none.
+    """
+    visits = readings.select("sampling_point", "sample_time").dropna().distinct()
+    series = Series.cut(visits, ["sampling_point"], ["sample_time"])
+    rows = series.running(gap_start=Running(F.max, F.col("sample_time"))).rows
+    hours = (F.unix_micros("sample_time") - F.unix_micros("gap_start")) / HOUR
+    longest = F.max(F.struct(hours.alias("hours"), "gap_start"))
+    return rows.groupBy("sampling_point").agg(
+        F.count("*").alias("visit_count"),
+        F.max("sample_time").alias("last_time"),
+        longest["hours"].alias("longest_gap_hours"),
+        longest["gap_start"].alias("longest_gap_start"),
+    )
+
+
+def position_offsets(readings: DataFrame) -> DataFrame:
+    """Per station: how many kilometres its stored positions lie from its grid coordinates.
+
+    Stations seldom move, so readings are counted per position before anything is converted.
+    """
+    on_grid = [F.col(name).between(-GRID_EXTENT_METRES, GRID_EXTENT_METRES) for name in _GRID]
+    positions = (
+        readings.where(F.col("sampling_point").isNotNull() & on_grid[0] & on_grid[1])
+        .where(is_finite("latitude") & is_finite("longitude"))
+        .withColumnsRenamed({"latitude": "stored_latitude", "longitude": "stored_longitude"})
+        .groupBy("sampling_point", *_GRID, "stored_latitude", "stored_longitude")
+        .count()
+    )
+    located = shift_to_wgs84(with_lat_lon(positions, *map(F.col, _GRID)))
+    offset = distance_km(("latitude", "longitude"), ("stored_latitude", "stored_longitude"))
+    return located.groupBy("sampling_point").agg(
+        F.sum("count").alias("reading_count"),
+        (F.sum(offset * F.col("count")) / F.sum("count")).alias("mean_offset_km"),
+        F.max(offset).alias("max_offset_km"),
+    )

@@ -73,9 +73,17 @@ def online_forecast_by_station_stream(spark: SparkSession, data_dir: str) -> Dat
 
 def online_model_by_determinand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored history through one online model per determinand, and save their states."""
-    usable = features.usable_readings(read_table(spark, data_dir, "stored_readings"))
-    states = online.fit(features.history_series(usable), "value")
-    return online.describe(publish(states, scratch_folder(spark, "online-models")))
+    stored = read_table(spark, data_dir, "stored_readings")
+    states = training.train_online_models(stored, scratch_folder(spark, "online-models"))
+    return online.describe(states)
+
+
+def warm_online_forecast_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`online_forecast_stream`, but the model starts out trained on the stored history."""
+    work = scratch_folder(spark, "warm-online-forecast")
+    states = training.train_online_models(_targets(spark, data_dir), work / "online-models")
+    forecasts = _served(Forecast(work, warm_start=states), data_dir, work)
+    return forecasts.select("msg_no", "id", "value", "prev_value", *schemas.PREDICTION.names)
 
 
 def forest_retrain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,3 +103,8 @@ def stored_flag_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
 def limit_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that escape the check through their label, or are compared in the wrong unit."""
     return compliance.limit_coverage(*_and_limits(spark, data_dir, "stored_readings"))
+
+
+def unit_conversion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many violations in µg/L and similar units would remain once converted to mg/L."""
+    return compliance.unit_conversion_impact(*_and_limits(spark, data_dir, "stored_readings"))

@@ -119,3 +119,12 @@ FROM (
     FROM stored_readings LEFT JOIN determinand_limits USING (determinand) GROUP BY ALL
 ) labels
 """
+
+UNIT_CONVERSION_IMPACT = f"""
+SELECT determinand, unit, count(*) AS checked_count, {_CRITICAL} AS critical_count,
+    count(*) FILTER (value / per_mg / limit_value >= 1) AS converted_critical_count
+FROM {_CHECKED} JOIN (
+    VALUES ('', 1e-3), ('[\u00b5\u03bcuU]', 1e3), ('[nN]', 1e6)
+) prefixes (prefix, per_mg) ON regexp_full_match(unit, prefix || '[gG]/[lL]')
+GROUP BY determinand, unit
+"""

@@ -1,6 +1,6 @@
 """The results of :mod:`weirwatch.plans.readings` in DuckDB SQL."""
 
-from weirwatch.plans.ingest_sql import EXPORT_CSV_SCAN, SENDER, readings
+from weirwatch.plans.ingest_sql import EXPORT_CSV_SCAN, GRID_TO_WGS84, SENDER, readings
 from weirwatch.plans.shared_sql import (
     DATA_COLUMNS,
     PENDING,
@@ -94,3 +94,32 @@ SELECT determinand, count(*) AS reading_count, count(*) FILTER (violation) AS fl
 FROM {merged(*(f"(SELECT * REPLACE ({_FINITE}) FROM {table})" for table in (STORED, PENDING)))}
 GROUP BY determinand
 """
+
+STATION_SAMPLING_GAPS = f"""
+SELECT sampling_point, count(*) AS visit_count, max(sample_time) AS last_time,
+    max(hours) AS longest_gap_hours,
+    first(gap_start ORDER BY hours DESC NULLS LAST, gap_start DESC) AS longest_gap_start
+FROM (
+    SELECT *, lag(sample_time) OVER (PARTITION BY sampling_point ORDER BY sample_time) AS gap_start,
+        (epoch_us(sample_time) - epoch_us(gap_start)) / 3600e6 AS hours
+    FROM (SELECT DISTINCT sampling_point, sample_time FROM {STORED})
+    WHERE sampling_point IS NOT NULL AND sample_time IS NOT NULL)
+GROUP BY sampling_point
+"""
+
+STATION_POSITION_AUDIT = f"""
+WITH lab_rows AS (
+    SELECT id AS row_no, easting::VARCHAR AS easting, northing::VARCHAR AS northing
+    FROM stored_readings
+), offsets AS (
+    SELECT sampling_point, 2 * 6371.0088 * asin(sqrt(
+        sin(radians(s.latitude - g.latitude) / 2) ^ 2
+        + sin(radians(s.longitude - g.longitude) / 2) ^ 2
+            * cos(radians(s.latitude)) * cos(radians(g.latitude)))) AS km
+    FROM stored_readings s JOIN ({GRID_TO_WGS84}) g ON g.row_no = s.id
+    WHERE sampling_point IS NOT NULL AND isfinite(s.latitude + s.longitude + g.latitude)
+)
+SELECT sampling_point, count(*) AS reading_count, avg(km) AS mean_offset_km,
+    max(km) AS max_offset_km
+FROM offsets GROUP BY sampling_point
+"""

@@ -54,8 +54,8 @@ class FolderFeed:
         subfolders = {f"by_{name.lstrip('_')}": F.col(name) for name in group_by}
         if subfolders:
             messages = messages.withColumns(subfolders).sortWithinPartitions(*subfolders, "msg_no")
-        target = self.batches.next() if batch is None else self.batches[batch]
-        target.commit(lambda draft: messages.write.partitionBy(list(subfolders)).parquet(draft.path))
+        writer = messages.write.partitionBy(list(subfolders))
+        self.batches.add(lambda draft: writer.parquet(draft.path), batch)
 
     def last_msg_no(self) -> int:
         """The greatest ``msg_no`` of the newest batch that has any messages, else 0."""

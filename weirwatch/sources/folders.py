@@ -6,10 +6,12 @@ so the file system must rename atomically, as it must for streaming checkpoints.
 
 from __future__ import annotations
 
+import itertools
 import json
 import tempfile
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -30,9 +32,12 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def _class(self, name: str):
+        return getattr(self.spark._jvm, name)
+
     @cached_property
     def _location(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._class("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _system(self):
@@ -62,7 +67,11 @@ class Folder:
         """The visible entries in sorted order; none if the folder is missing."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._location))
+        # Joined in the JVM, because every call from Python to an entry is a message to the JVM.
+        entries = self._system.listStatus(self._location)
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._class("scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.split("\n") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def create(self) -> Folder:
@@ -74,38 +83,42 @@ class Folder:
         """Set the time by which a file stream orders this file."""
         self._system.setTimes(self._location, millis, -1)
 
-    def move_to(self, target: Folder) -> None:
-        """Rename to ``target``. If another writer got there first, its output stands."""
-        if not target.exists() and not self._system.rename(self._location, target._location):
+    def move_to(self, target: Folder) -> bool:
+        """Rename to ``target``. If another writer got there first, stay put and return False."""
+        if target.exists():
+            return False
+        if not self._system.rename(self._location, target._location):
             if not target.exists():
                 raise OSError(f"could not move {self.path} to {target.path}")
+            return False
+        # Renaming onto a folder that appeared at the last moment moves this one inside it.
+        inside = target / self._location.getName()
+        return not (inside.exists() and inside.move_to(self))
+
+    def draft(self, write: Callable[[Folder], None]) -> Folder:
+        """Have ``write`` fill a new hidden entry of this folder."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        write(draft)
+        return draft
 
     def commit(self, write: Callable[[Folder], None]) -> None:
-        """Have ``write`` fill this path. If the path exists the work was done before, and is skipped."""
+        """Have ``write`` fill this path. If the path exists, that was done before and is skipped."""
         if not self.exists():
-            draft = self.parent() / f"_draft-{uuid.uuid4().hex}"
-            write(draft)
-            draft.move_to(self)
+            self.parent().draft(write).move_to(self)
 
     def write_json(self, content: dict) -> None:
         """Commit a small JSON document at this path."""
 
         def write(draft: Folder) -> None:
-            stream = self._system.create(draft._location, False)
-            try:
+            with closing(self._system.create(draft._location, False)) as stream:
                 stream.write(json.dumps(content).encode())
-            finally:
-                stream.close()
 
         self.commit(write)
 
     def read_json(self) -> dict:
         """The small JSON document at this path."""
-        stream = self._system.open(self._location)
-        try:
+        with closing(self._system.open(self._location)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
 
 @dataclass(frozen=True)
@@ -114,6 +127,7 @@ class Numbered:
 
     folder: Folder
     label: str
+    first: int = 0
 
     def __getitem__(self, number: int) -> Folder:
         return self.folder / f"{self.label}-{number:08d}"
@@ -127,9 +141,14 @@ class Numbered:
         """The greatest complete number, if any."""
         return max(self.numbers(), default=None)
 
-    def next(self) -> Folder:
-        """Where the next entry goes."""
-        return self[max(self.numbers(), default=-1) + 1]
+    def add(self, write: Callable[[Folder], None], number: int | None = None) -> int:
+        """Commit entry ``number`` unless it exists, or else the next free one; return its number."""
+        if number is not None:
+            self[number].commit(write)
+            return number
+        draft = self.folder.draft(write)
+        free = itertools.count(max(self.numbers(), default=self.first - 1) + 1)
+        return next(number for number in free if draft.move_to(self[number]))
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -148,8 +167,8 @@ def read_parquet(spark: SparkSession, schema: T.StructType, folders: list[Folder
 
 def publish(rows: DataFrame, folder: Folder, *partition_by: str) -> DataFrame:
     """Write ``rows`` as the folder's next version, which takes over whole, and read it back."""
-    version = Numbered(folder, "version").next()
-    version.commit(lambda draft: rows.write.partitionBy(list(partition_by)).parquet(draft.path))
+    versions, writer = Numbered(folder, "version"), rows.write.partitionBy(list(partition_by))
+    version = versions[versions.add(lambda draft: writer.parquet(draft.path))]
     return folder.spark.read.schema(rows.schema).parquet(version.path).select(*rows.columns)
 
 
@@ -181,9 +200,8 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows of one batch."""
-        self.batches[batch].commit(
-            lambda draft: rows.select(*self.schema.names).write.parquet(draft.path)
-        )
+        writer = rows.select(*self.schema.names).write
+        self.batches.add(lambda draft: writer.parquet(draft.path), batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before one."""

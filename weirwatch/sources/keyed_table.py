@@ -80,9 +80,8 @@ class KeyedTable:
         A ``batch`` that this writer has applied before is skipped. Without one, it is the next.
         """
         self._check_merge()
-        patches = self._patches(writer)
-        patch = patches.next() if batch is None else patches[batch]
-        patch.commit(lambda draft: self.merge.collapse(writes).write.parquet(draft.path))
+        patches, changes = self._patches(writer), self.merge.collapse(writes)
+        patch = patches[patches.add(lambda draft: changes.write.parquet(draft.path), batch)]
         contents = self._contents()
         if self._is_heavy(contents):
             self._fold(contents)
@@ -103,6 +102,19 @@ class KeyedTable:
             self._fold(contents)
         return self
 
+    def superseded(self) -> list[Folder]:
+        """The folders that new reads no longer need, for a retention job to clear in due course."""
+        contents = self._contents()
+        snapshots = [self._snapshots[n] for n in self._snapshots.numbers() if n < contents.version]
+        # Each writer's last patch stays, so that its numbering carries on.
+        earlier = (
+            self._patches(writer)[number]
+            for writer, last in contents.last_batches.items()
+            for number in self._patches(writer).numbers()
+            if number < last
+        )
+        return snapshots + [patch for patch in earlier if patch not in contents.patches]
+
     def _check_merge(self) -> None:
         """The first upsert settles how the table merges, since each way keeps its own stamps."""
         (self.folder / "merge").write_json({"on_conflict": self.merge.on_conflict.value})

@@ -16,7 +16,7 @@ class ForestStore:
     """
 
     def __init__(self, folder: Folder):
-        self._versions = Numbered(folder, "version")
+        self._versions = Numbered(folder, "version", first=1)
         self._loaded: tuple[int, Forest] | None = None
 
     def versions(self) -> list[int]:
@@ -30,9 +30,7 @@ class ForestStore:
             forest.model.save((draft / "trees").path)
             (draft / "profile.json").write_json(asdict(forest.profile))
 
-        version = version or max(self.versions(), default=0) + 1
-        self._versions[version].commit(write)
-        return version
+        return self._versions.add(write, version)
 
     def load(self, version: int) -> Forest:
         """One version. The last one loaded stays in memory."""

@@ -22,7 +22,6 @@ from weirwatch.sources.models import ForestStore
 from weirwatch.streaming.job import Batch, StreamJob
 from weirwatch.streaming.upsert import TableWriter
 
-SHARED_MODEL = schemas.record(determinand=schemas.TEXT, state=online.STATE)
 SERVED_ROW = schemas.record(schemas.FEATURES, msg_no=schemas.LONG, value=schemas.DOUBLE)
 
 
@@ -31,14 +30,14 @@ def forest_forecasts(rows: DataFrame, model: Forest) -> DataFrame:
     return model.predict(rows.drop(SLICE)).withColumn("predicted_model", F.lit(forest.MODEL_NAME))
 
 
-def online_forecasts(arrivals: Series, batch: Batch) -> DataFrame:
+def online_forecasts(arrivals: Series, batch: Batch, states: DataFrame | None = None) -> DataFrame:
     """Add the two prediction columns from the job's one online model, kept in the batch's memory.
 
     The model learns ``prev_value``, so a forecast never depends on the value that it forecasts.
+    Before its first batch it is taken from ``states``, if given.
     """
-    states = None
     if saved := batch.memory.get("online_model"):
-        model = F.from_json(F.lit(saved), SHARED_MODEL).alias("model")
+        model = F.from_json(F.lit(saved), online.DETERMINAND_MODEL).alias("model")
         states = batch.rows.sparkSession.range(1, numPartitions=1).select(model).select("model.*")
     learned = batch.keep(online.learn(arrivals, "prev_value", batch.keep, states))
     final = learned.groupBy("determinand").agg(online.last_state())
@@ -54,7 +53,8 @@ class Forecast(StreamJob):
     """Publishes a forecast per target message and, given a table, upserts it there.
 
     Each batch is served by the newest forest in ``models``, so a retraining job can replace the
-    forest while this one runs. As long as there is none, the online model serves and learns.
+    forest while this one runs. As long as there is none, the online model serves and learns,
+    from nothing or from its state in ``warm_start``, a table of saved states per determinand.
     """
 
     name = "forecast"
@@ -68,9 +68,10 @@ class Forecast(StreamJob):
         table: KeyedTable | None = None,
         feed: Feed | None = None,
         determinand: str = features.TARGET,
+        warm_start: DataFrame | None = None,
     ):
         super().__init__(output)
-        self.models, self.determinand = models, determinand
+        self.models, self.determinand, self.warm_start = models, determinand, warm_start
         self.writer = table and TableWriter(table, self)
         self.feed = feed or FolderFeed(output / "predictions")
 
@@ -89,7 +90,7 @@ class Forecast(StreamJob):
         """Add the two prediction columns to a batch's target messages, which have their features."""
         if self.models and (newest := self.models.newest()):
             return batch.keep(forest_forecasts(arrivals.rows, newest))
-        return online_forecasts(arrivals, batch)
+        return online_forecasts(arrivals, batch, self.warm_start)
 
     @staticmethod
     def _arrivals(targets: DataFrame, batch: Batch) -> Series:
