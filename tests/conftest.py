@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": java_options,
-            # Results must not depend on the zone, so use one with a half-hour offset and summer time.
+            # Results must not depend on the zone, so use an awkward one with summer time.
             "spark.sql.session.timeZone": "America/St_Johns",
             # Tiny Arrow batches make the scans carry their state from batch to batch.
             "spark.sql.execution.arrow.maxRecordsPerBatch": "7",

@@ -31,9 +31,9 @@ def write_rows(path, rows, schema):
 
 
 def _plain(value):
-    if isinstance(value, datetime):
-        return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
-    return value
+    if not isinstance(value, datetime):
+        return value
+    return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
 
 
 def rows_of(result):

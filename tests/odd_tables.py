@@ -1,4 +1,4 @@
-"""Small input tables full of ties, nulls, hot keys and non-finite numbers, made up for the tests."""
+"""Input tables made up for the tests: small, and full of ties, nulls, hot keys and NaN."""
 
 import json
 import random
@@ -11,20 +11,29 @@ from weirwatch.sources.tables import TABLES
 
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=timezone.utc)
 STATIONS = ["HUB"] * 5 + ["A", "a", "A ", "Ünter Weir", "\U0001f30a", "\uff5e", "", None]
-DETERMINANDS = ["BOD ATU"] * 8 + ["Oil", "Oil", "oil", "Oil ", "Zero", "Negative", "pH/x=1", "", None]
+DETERMINANDS = ["BOD ATU"] * 8 + ["Oil"] * 2
+DETERMINANDS += ["oil", "Oil ", "Zero", "Negative", "pH/x=1", "", None]
 VALUES = [0.0, -3.5, 4.25, 8.0, 10.0, 15.0, 16.0, 20.0, 20.5, 31.0, 77.0, NAN, INF, -INF, None]
-LIMITS = [("BOD ATU", 20.0, 20.0), ("Oil", 10.0, None), ("Zero", 0.0, 0.0), ("Negative", -1.0, -1.0)]
-
-TIME_TEXTS = [
-    *("2025-07-01T10:00:00", "2025-07-01 10:00", "2025-7-2", "20250703T081500", "2025-07-09"),
-    *("2025-07-01T10:00:00.25+01:00", "2025-07-04T23:30Z", "2025-02-30", "now", " 2025-07-01", "", None),
+LIMITS = [
+    ("BOD ATU", 20.0, 20.0),
+    ("Oil", 10.0, None),
+    ("Zero", 0.0, 0.0),
+    ("Negative", -1.0, -1.0),
 ]
+
+TIME_TEXTS = ["2025-07-01T10:00:00", "2025-07-01 10:00", "2025-7-2", "20250703T081500"]
+TIME_TEXTS += ["2025-07-09", "2025-07-01T10:00:00.25+01:00", "2025-07-04T23:30Z"]
+TIME_TEXTS += ["2025-02-30", "now", " 2025-07-01", "", None]
 NUMBER_TEXTS = ["4.10", "20", "25.5", " 16 ", "1,240", "4.1e+00", "<0.5", "NaN", "7d", "", None]
 COORDINATE_TEXTS = ["480000", "240000.7", "-15000.9", "0", "412,000", "9e9", "north", "", None]
 
 
 def _time(pick):
-    edges = [NEW_YEAR, NEW_YEAR - timedelta(microseconds=1), NEW_YEAR + timedelta(days=89, hours=12)]
+    edges = [
+        NEW_YEAR,
+        NEW_YEAR - timedelta(microseconds=1),
+        NEW_YEAR + timedelta(days=89, hours=12),
+    ]
     spread = at(days=pick.randrange(-3, 20), minutes=pick.choice([0, 0, 30, 59.5]))
     return pick.choice([*edges, at(), at(), at(), at(days=-21000), None, *[spread] * 10])
 
@@ -80,10 +89,21 @@ def _line(pick):
 
 
 def _payload(pick):
-    short = "id ref code sampling_point sample_time determinand result unit easting northing".split()
+    short = ["id", "ref", "code", "sampling_point", "sample_time", "determinand", "result"]
+    short += ["unit", "easting", "northing"]
     keys = pick.choice([schemas.EXPORT_HEADER] * 4 + [short])
     payload = json.dumps({**dict(zip(keys, _cells(pick))), "_producer_region": "AN"})
-    damaged = [None, " \n", "{}", "null", "17", "no json", f"[{payload}]", payload[:-1], payload + "x"]
+    damaged = [
+        None,
+        " \n",
+        "{}",
+        "null",
+        "17",
+        "no json",
+        f"[{payload}]",
+        payload[:-1],
+        payload + "x",
+    ]
     return pick.choice([*damaged, *[payload] * 50])
 
 
@@ -97,7 +117,12 @@ def odd_rows(seed=7):
     def write(number):
         filled = {name: value for name, value in _reading(pick).items() if pick.random() < 0.8}
         writer = pick.choice(["rules", "forecast", "other", None])
-        return {"write_no": 10 * number, "queued_at": _time(pick) or at(), "writer": writer, **filled}
+        return {
+            "write_no": 10 * number,
+            "queued_at": _time(pick) or at(),
+            "writer": writer,
+            **filled,
+        }
 
     writes = [write(number) for number in range(200)]
     return {

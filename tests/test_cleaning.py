@@ -27,10 +27,9 @@ def records(spark, *coordinates, **cells):
 
 
 def test_numbers(spark):
-    numbers = {
-        **{" 12 ": 12.0, "\u00a012\t": 12.0, "\u200312\n": 12.0, "1,234.5": 1234.5, "12,5": 125.0},
-        **{"1E3": 1000.0, ".5": 0.5, "5.": 5.0, "+3": 3.0, "-0.25": -0.25, ", 7": 7.0, "1e-999": 0.0},
-    }
+    numbers = {" 12 ": 12.0, "\u00a012\t": 12.0, "\u200312\n": 12.0}
+    numbers |= {"1,234.5": 1234.5, "12,5": 125.0, ", 7": 7.0}
+    numbers |= {"1E3": 1000.0, ".5": 0.5, "5.": 5.0, "+3": 3.0, "-0.25": -0.25, "1e-999": 0.0}
     others = [None, "", " ", "null", "None", "NaN", "inf", "Infinity", "1e999", "<0.5", "1d", "1f"]
     others += ["0x1p3", "1_000", "3 mg/L", "1 2", ".", "e3", "1e", "--1", "\u0661\u0662", "\u200b1"]
     assert_maps(spark, parse_number, {**numbers, **dict.fromkeys(others)})
@@ -38,7 +37,9 @@ def test_numbers(spark):
 
 def test_whole_numbers_are_cut_toward_zero_and_must_fit(spark):
     expected = {"-1.9": -1, "412,000": 412000, "2147483647.9": 2**31 - 1, "-2147483648.9": -(2**31)}
-    assert_maps(spark, parse_whole_number, {**expected, "2147483648": None, "1e300": None, "x": None})
+    assert_maps(
+        spark, parse_whole_number, {**expected, "2147483648": None, "1e300": None, "x": None}
+    )
 
 
 def test_times(spark):
@@ -72,7 +73,11 @@ def test_calendar_is_in_utc(spark, text):
     rows = with_calendar(frame(spark, [{"sample_time": time}], schemas.MEASUREMENT))
     buckets = {"hour_start": hour_start("sample_time"), "month_start": utc_month("sample_time")}
     (row,) = rows_of(rows.withColumns(buckets))
-    assert (row["hour"], row["day_of_week"], row["month"]) == (time.hour, time.weekday(), time.month)
+    assert (row["hour"], row["day_of_week"], row["month"]) == (
+        time.hour,
+        time.weekday(),
+        time.month,
+    )
     assert row["unix_time"] == time.timestamp()
     assert row["hour_start"] == time.replace(minute=0, second=0, microsecond=0)
     assert row["month_start"] == time.date().replace(day=1)
@@ -108,7 +113,9 @@ def test_region_is_the_station_or_else_the_cell(spark):
     pairs = [("480000", "249999.9"), ("-15000.9", "5"), ("-0.5", "5"), ("412,000", "5"), ("", "5")]
     cells = [row.region for row in assign_regions(records(spark, *pairs, point_label="")).collect()]
     assert cells == ["E480000_N240000", "E-20000_N0", "E0_N0", None, None]
-    named = assign_regions(records(spark, ("1", "1"), point_label=" ", point_notation="AN-1")).first()
+    named = assign_regions(
+        records(spark, ("1", "1"), point_label=" ", point_notation="AN-1")
+    ).first()
     assert (named.sampling_point, named.grid_cell, named.region) == (" ", "E0_N0", " ")
 
 

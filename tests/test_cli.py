@@ -1,11 +1,10 @@
 """The command line, from a CSV file to a dashboard panel."""
 
-import csv
-
 import pytest
 
 from tests.helpers import by_key
-from weirwatch import cli, schemas
+from weirwatch import cli
+from weirwatch.operators.export import HEADER_LINE
 from weirwatch.sources.keyed_table import read_readings
 
 
@@ -16,12 +15,11 @@ def run(command, **options):
 
 @pytest.fixture
 def export(tmp_path):
-    records = [
-        [f"m{n}", "", "AN-1", "Weir", f"2025-07-0{n}T10:00", "BOD ATU", 8 * n, "mg/L", 480000, 240000]
+    lines = [
+        f"m{n},,AN-1,Weir,2025-07-0{n}T10:00,BOD ATU,{8 * n},mg/L,480000,240000"
         for n in range(1, 5)
     ]
-    with open(tmp_path / "export.csv", "w", newline="") as file:
-        csv.writer(file).writerows([list(schemas.EXPORT_HEADER), *records])
+    (tmp_path / "export.csv").write_text("\n".join([HEADER_LINE, *lines]))
     return tmp_path / "export.csv"
 
 
@@ -46,7 +44,13 @@ def test_backfill_feeds_every_panel(spark, tmp_path, export, capsys):
     run("backfill", export=export, output=tmp_path / "out")
     run("start-table", readings=tmp_path / "out/readings", table=tmp_path / "table")
     for panel in cli.PANELS:
-        run("show-panel", panel=panel, readings=tmp_path / "table", start="2025-07-01", end="2025-07-04")
+        run(
+            "show-panel",
+            panel=panel,
+            readings=tmp_path / "table",
+            start="2025-07-01",
+            end="2025-07-04",
+        )
     shown = capsys.readouterr().out
     assert "m3" in shown and "m4" not in shown
 

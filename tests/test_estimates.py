@@ -25,12 +25,15 @@ def assert_percentile(estimate, values, share, slack):
 
 def test_arrival_delays(spark, data_dir):
     groups = defaultdict(list)
-    for row in rows_of(read_table(spark, data_dir, "enriched_messages").dropna(subset="sample_time")):
-        groups[row["producer_region"]].append((row["received_at"] - row["sample_time"]).total_seconds())
+    for row in rows_of(read_table(spark, data_dir, "enriched_messages")):
+        if row["sample_time"] is not None:
+            delay = row["received_at"] - row["sample_time"]
+            groups[row["producer_region"]].append(delay.total_seconds())
     rows = by_key(metrics.arrival_delay_percentiles(spark, data_dir), "producer_region")
     assert rows.keys() == groups.keys()
     for region, delays in groups.items():
-        assert (rows[region]["message_count"], rows[region]["max_delay"]) == (len(delays), max(delays))
+        assert rows[region]["message_count"] == len(delays)
+        assert rows[region]["max_delay"] == max(delays)
         for percent in (50, 90, 99):
             assert_percentile(rows[region][f"p{percent}_delay"], delays, percent / 100, 0.001)
 

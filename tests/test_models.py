@@ -91,7 +91,9 @@ def test_forests_beat_the_mean_on_later_readings(spark, tables):
     held_out = read_table(spark, tables, "stored_readings").where(features.is_target())
     held_out = held_out.where("sample_time >= '2025-04-01T00:00:00Z'")
     assert_same_rows(only(overall, "id", "value"), held_out.select("id", "value"))
-    assert_same_rows(only(by_station, "id", "baseline_value"), only(overall, "id", "baseline_value"))
+    assert_same_rows(
+        only(by_station, "id", "baseline_value"), only(overall, "id", "baseline_value")
+    )
     assert rmse(overall, "predicted_value") < rmse(overall, "baseline_value")
     assert rmse(by_station, "predicted_value") <= 0.95 * rmse(by_station, "baseline_value")
 
@@ -112,10 +114,14 @@ def test_backtest_beats_the_mean_over_all_months(spark, sql, tables):
     assert column(months, "month_start") == [date(2025, month, 1) for month in range(1, 7)]
     rows = rows_of(sql(f"FROM ({series_sql.TRAINING_FEATURES}) ORDER BY unix_time", tables))
     for month in months:
-        earlier, tested = rows[: month["train_rows"]], rows[month["train_rows"] :][: month["test_rows"]]
-        assert set(column(tested, "month")) == {month["month_start"].month} != {earlier[-1]["month"]}
+        earlier = rows[: month["train_rows"]]
+        tested = rows[month["train_rows"] :][: month["test_rows"]]
+        assert set(column(tested, "month")) == {month["month_start"].month}
+        assert earlier[-1]["month"] != month["month_start"].month
         mean = statistics.mean(column(earlier, "value"))
-        assert month["mean_rmse"] == pytest.approx(rmse([{**row, "m": mean} for row in tested], "m"))
+        assert month["mean_rmse"] == pytest.approx(
+            rmse([{**row, "m": mean} for row in tested], "m")
+        )
         assert month["last_value_rmse"] == pytest.approx(rmse(tested, "prev_value"))
     gains = (row["test_rows"] * (row["mean_rmse"] ** 2 - row["forest_rmse"] ** 2) for row in months)
     assert sum(gains) > 0
@@ -145,7 +151,8 @@ def test_a_failed_gate_keeps_the_served_model(work, stored):
     models = ForestStore(work / "models")
     assert training.retrain(stored, models, work, window=60, settings=SMALL).count() == 60
     assert training.retrain(stored, models, work, window=49, settings=SMALL).isEmpty()
-    assert models.versions() == [1] and ForestStore(work / "models").newest().profile.row_count == 60
+    assert models.versions() == [1]
+    assert ForestStore(work / "models").newest().profile.row_count == 60
 
 
 def test_training_does_not_depend_on_partitioning_and_survives_saving(work, stored):
@@ -156,7 +163,9 @@ def test_training_does_not_depend_on_partitioning_and_survives_saving(work, stor
 
 
 def test_constant_labels_are_forecast_exactly(stored):
-    rows = features.training_rows(stored.withColumn("value", F.lit(0.1)).where(features.is_target()))
+    rows = features.training_rows(
+        stored.withColumn("value", F.lit(0.1)).where(features.is_target())
+    )
     assert set(column(rows_of(Forest.train(rows, SMALL).predict(rows)), "predicted_value")) == {0.1}
 
 
@@ -168,9 +177,12 @@ def test_absurd_values_do_not_stop_training(stored):
 def test_determinands_below_the_gate_are_reported(spark, work, stored, odd_tables):
     awkward = "B/O*D [%]"
     limits = read_table(spark, odd_tables, "determinand_limits").replace("BOD ATU", awkward)
-    training.train_per_determinand(stored.replace("BOD ATU", awkward), limits, work / "m", work, SMALL)
+    training.train_per_determinand(
+        stored.replace("BOD ATU", awkward), limits, work / "m", work, SMALL
+    )
     report = (work / "reports/train_per_determinand/run-00000000").read_json()
-    assert report["trained"] == [awkward] and report["below_gate"].keys() == {"Oil", "Zero", "Negative"}
+    assert report["trained"] == [awkward]
+    assert report["below_gate"].keys() == {"Oil", "Zero", "Negative"}
     assert training.determinand_models(work / "m", awkward).newest()
 
 
@@ -181,7 +193,9 @@ def test_a_running_stream_picks_up_a_newly_saved_forest(spark, work, tmp_path, s
         query.processAllAvailable()
 
     job = Forecast(work, ForestStore(work / "models"))
-    stream = spark.readStream.schema(schemas.ENRICHED_MESSAGE).parquet((work / "input").create().path)
+    stream = spark.readStream.schema(schemas.ENRICHED_MESSAGE).parquet(
+        (work / "input").create().path
+    )
     (query,) = job.start(stream, work / "progress", "0.1 seconds")
     try:
         deliver("first", odd["enriched_messages"][:300])
@@ -190,4 +204,5 @@ def test_a_running_stream_picks_up_a_newly_saved_forest(spark, work, tmp_path, s
     finally:
         query.stop()
     for batch, model in enumerate(["online_sgd", "random_forest"]):
-        assert set(column(rows_of(decode_predictions(job.feed.read(batch))), "predicted_model")) == {model}
+        served = rows_of(decode_predictions(job.feed.read(batch)))
+        assert set(column(served, "predicted_model")) == {model}

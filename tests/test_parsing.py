@@ -79,17 +79,57 @@ def test_dead_letter_reasons(spark):
     reasons = {
         "empty": [None, "", " \t\r\n"],
         "malformed": [
-            *("link down", '{"@id":"a"', "{'@id':'a'}", '{"@id":"a"} x', '{"@id":"a"}{"@id":"b"}'),
-            *('{"@id":"a"},{"@id":"b"}', '{"@id":"a"}]', '{"@id":"a"}}', '{"@id":"a",}', "nul", "\u00a0"),
-            *('{"@id":"a","n":NaN}', '{"@id":"a","n":01}', '{"@id":"a","t":"\t"}', '{"@id":"\\x"}'),
-            *('{"@id":"a"},"b":1', "[1,]", "1 2", '{"@id":"a"} // note'),
+            "link down",
+            '{"@id":"a"',
+            "{'@id':'a'}",
+            '{"@id":"a"} x',
+            '{"@id":"a"}{"@id":"b"}',
+            '{"@id":"a"},{"@id":"b"}',
+            '{"@id":"a"}]',
+            '{"@id":"a"}}',
+            '{"@id":"a",}',
+            "nul",
+            " ",
+            '{"@id":"a","n":NaN}',
+            '{"@id":"a","n":01}',
+            '{"@id":"a","t":"\t"}',
+            '{"@id":"\\x"}',
+            '{"@id":"a"},"b":1',
+            '{"@id":"a"}],"b":[1',
+            "[1,]",
+            "1 2",
+            '{"@id":"a"} // note',
+        ],
+        "not_object": [
+            "[]",
+            '[{"@id":"a"}]',
+            "null",
+            " null\n",
+            '"x"',
+            '""',
+            "17",
+            "-1.5e3",
+            "true",
+        ],
+        "no_id": [
+            "{}",
+            '{"@id":"","id":null}',
+            '{"ID":"a"}',
+            '{"x":{"id":"a"}}',
+            '{"id":"a","id":null}',
+        ],
+        None: [
+            '{"@id":" "}',
+            ' {"id":0}\n',
+            '{"\\u0040id":"a"}',
+            '{"@id":null,"id":false}',
+            '{"id":[]}',
         ],
-        "not_object": ["[]", '[{"@id":"a"}]', "null", " null\n", '"x"', '""', "17", "-1.5e3", "true"],
-        "no_id": ["{}", '{"@id":"","id":null}', '{"ID":"a"}', '{"x":{"id":"a"}}', '{"id":"a","id":null}'],
-        None: ['{"@id":" "}', ' {"id":0}\n', '{"\\u0040id":"a"}', '{"@id":null,"id":false}', '{"id":[]}'],
     }
     expected = {payload: reason for reason, payloads in reasons.items() for payload in payloads}
-    found = {row.payload: row.reason for row in enrich.dead_letters(messages(spark, expected)).collect()}
+    found = {
+        row.payload: row.reason for row in enrich.dead_letters(messages(spark, expected)).collect()
+    }
     assert found == {payload: reason for payload, reason in expected.items() if reason}
 
 
@@ -119,18 +159,21 @@ def test_long_and_deep_payloads_are_read_whole(spark):
     assert (rows[0]["id"], rows[0]["unit"], rows[1]["id"]) == ("5", long_text, "5")
 
 
+KEYS = st.sampled_from(["k", "a.b", '"'])
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False)
     | st.text('ab"\\{}[]:, \n水', max_size=6),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from(["k", "a.b"]), inner),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(KEYS, inner),
     max_leaves=6,
 )
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.dictionaries(st.sampled_from(["k", "a.b", '"']), JSON_VALUES), min_size=15))
+@given(st.lists(st.dictionaries(KEYS, JSON_VALUES), min_size=15))
 def test_members_equal_those_of_pythons_parser(spark, objects):
-    parsed = with_members(messages(spark, map(json.dumps, objects)), "m", F.col("payload"), ["k", "a.b"])
+    parsed = with_members(
+        messages(spark, map(json.dumps, objects)), "m", F.col("payload"), ["k", "a.b"]
+    )
     for number, row in by_key(parsed, "msg_no").items():
         for key, text in row["m"].items():
             value = objects[number].get(key)

@@ -37,7 +37,9 @@ def test_running_aggregates_equal_a_plain_window(spark):
     window = Window.partitionBy("key").orderBy("rank")
     before = window.rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.withColumns({"n": F.row_number().over(window), "top": F.max("id").over(before)})
-    sliced = Series.cut(rows, ["key"], ["rank"]).running(n=row_number(), top=Running(F.max, F.col("id")))
+    sliced = Series.cut(rows, ["key"], ["rank"]).running(
+        n=row_number(), top=Running(F.max, F.col("id"))
+    )
     assert_same_rows(sliced.rows.drop(SLICE), expected)
 
 
@@ -102,7 +104,8 @@ def test_previous_as_known_equals_a_search_of_all_pairs(spark, times):
             if other["place"] == row["place"] and other["sample_time"] < row["sample_time"]
         ]
         time, _, value = max(known, default=(None, None, None))
-        assert (found[row["msg_no"]]["prev_time"], found[row["msg_no"]]["prev_value"]) == (time, value)
+        answer = found[row["msg_no"]]
+        assert (answer["prev_time"], answer["prev_value"]) == (time, value)
 
 
 @pytest.mark.parametrize("times", ARRIVALS.values(), ids=ARRIVALS)
@@ -117,6 +120,18 @@ def test_parallel_learning_equals_learning_row_by_row(spark, times):
         assert outputs == pytest.approx(model.learn(row["sample_time"], row["value"]), 1e-9, 1e-9)
 
 
+def test_results_stand_when_every_cached_block_has_to_be_computed_again(spark):
+    rows = frame(spark, messages(ARRIVALS["shuffled with ties"]), PLACED).repartition(3)
+
+    def results(keep):
+        learned = online.learn(features.arrival_series(rows, "place"), "value", keep)
+        return learned.drop("state"), previous.previous_as_known(rows, rows.limit(0), keep)
+
+    with caching() as keep:
+        for cached, recomputed in zip(results(keep), results(lambda unkept: unkept)):
+            assert_same_rows(recomputed, cached)
+
+
 def test_readings_at_one_time_do_not_see_each_other(spark):
     points = [("a", 1, 1.0), ("b", 2, None), ("c", 2, 2.0), ("d", 2, 2.5), ("e", 3, 3.0)]
     rows = [

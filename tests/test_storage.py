@@ -1,5 +1,6 @@
 """Folders, keyed tables, feeds and the database."""
 
+import re
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.helpers import assert_same_rows, at, frame, rows_of
+from tests.helpers import INF, NAN, assert_same_rows, at, frame, rows_of
 from weirwatch import schemas
 from weirwatch.jobs import readings
 from weirwatch.jobs.hourly import refresh_hours
@@ -48,7 +49,8 @@ def test_table_ignores_order_repeats_and_compaction(spark, work, odd, odd_tables
     table = replace(readings_table(work, on_conflict), compaction=Compaction(patch_count=3))
     table.clone(table_location(spark, odd_tables, "stored_readings"))
     queue = odd["pending_writes"]
-    for writer, part in zip("ababa", [queue[150:], queue[:70], queue[::2], queue[70:150], queue[:30]]):
+    parts = [queue[150:], queue[:70], queue[::2], queue[70:150], queue[:30]]
+    for writer, part in zip("ababa", parts):
         table.upsert(writes(spark, part), writer)
     assert (work / "snapshots").names() == ["version-00000000", "version-00000001"]
     assert_same_rows(read_readings(work).select(*COLUMNS), expected_table(odd, on_conflict))
@@ -115,9 +117,11 @@ def test_published_readings_come_back_whole_and_time_ranges_skip_months(work, st
         readings.publish_for_reading(stored, work)
     published, start = read_readings(work), datetime(2025, 7, 2)
     assert_same_rows(published.select(*COLUMNS), stored)
-    assert_same_rows(dashboard.record_count(published, start), dashboard.record_count(stored, start))
+    assert_same_rows(
+        dashboard.record_count(published, start), dashboard.record_count(stored, start)
+    )
     dashboard.record_count(published, start).explain("formatted")
-    assert ">= 2025-07-01)" in capsys.readouterr().out.partition("PartitionFilters")[2].split("\n")[0]
+    assert re.search(r"PartitionFilters: .*>= 2025-07-01\)", capsys.readouterr().out)
 
 
 def test_invalid_readings_are_not_published(work, stored):
@@ -154,9 +158,7 @@ def test_refreshed_hourly_table_equals_a_rebuilt_one(work, stored, pending):
 
 def test_database_holds_the_merged_table_also_after_a_second_sync(spark, work, stored, pending):
     database = ReadingsDatabase(spark, "jdbc:derby:memory:twice;create=true", connections=2)
-    finite = [
-        rows.replace([float("nan"), float("inf"), float("-inf")], None) for rows in (stored, pending)
-    ]
+    finite = [rows.replace([NAN, INF, -INF], None) for rows in (stored, pending)]
     queue = [{**row, "inserted_at": row["queued_at"]} for row in rows_of(finite[1])]
     expected = brute_force.merged(rows_of(finite[0]), queue, COLUMNS)
     for _ in range(2):
@@ -201,7 +203,8 @@ def test_kafka_records_keep_each_keys_order_both_ways(spark):
     sent = feeds.to_kafka_records(frame(spark, rows, schemas.MESSAGE)).collect()
     layout = "key binary, value binary, partition int, offset long, timestamp timestamp"
     records = [
-        (key.encode(), value.encode(), ord(key), offset, at()) for offset, (key, value) in enumerate(sent)
+        (key.encode(), value.encode(), ord(key), offset, at())
+        for offset, (key, value) in enumerate(sent)
     ]
     received = feeds.from_kafka_records(spark.createDataFrame(records, layout))
     assert received.dtypes == frame(spark, [], schemas.MESSAGE).dtypes

@@ -1,4 +1,4 @@
-"""Every stream job gives its one-pass result although it is cut into batches, crashed and resumed."""
+"""Every stream job gives its one-pass result when cut into batches, crashed and resumed."""
 
 import json
 from datetime import timedelta
@@ -21,7 +21,7 @@ from weirwatch.plans import (
     readings_sql,
     series_sql,
 )
-from weirwatch.sources.keyed_table import readings_table
+from weirwatch.plans.inputs import copy_of_stored
 from weirwatch.sources.models import ForestStore
 from weirwatch.sources.tables import BATCH_BYTES, TABLES, read_table, replay_table, table_location
 from weirwatch.streaming import metrics
@@ -44,8 +44,8 @@ def limits(spark, odd_tables):
 
 
 @pytest.fixture
-def table(spark, work, odd_tables):
-    return readings_table(work / "readings").clone(table_location(spark, odd_tables, "stored_readings"))
+def table(work, odd_tables):
+    return copy_of_stored(work, odd_tables)
 
 
 @pytest.fixture
@@ -102,17 +102,22 @@ def rough_run(work, odd, deliver, monkeypatch):
 
 
 def as_writes(messages):
-    return [{**row, "write_no": row["msg_no"], "inserted_at": row["received_at"]} for row in messages]
+    return [
+        {**row, "write_no": row["msg_no"], "inserted_at": row["received_at"]} for row in messages
+    ]
 
 
 def monitored_table(sql, data_dir, columns):
     """What the whole monitor should store, from the enriched rows that SQL states."""
     enriched = f"""
-        SELECT e.*, received_at, coalesce(current_limit > 0 AND value >= current_limit, false) AS violation
+        SELECT e.*, received_at,
+            coalesce(current_limit > 0 AND value >= current_limit, false) AS violation
         FROM ({ingest_sql.PREPROCESS_STREAM}) e JOIN raw_messages USING (msg_no)
         LEFT JOIN determinand_limits USING (determinand)"""
     messages = rows_of(sql(enriched, data_dir))
-    return brute_force.merged([], as_writes(messages + brute_force.online_forecasts(messages)), columns)
+    return brute_force.merged(
+        [], as_writes(messages + brute_force.online_forecasts(messages)), columns
+    )
 
 
 def test_preprocess(rough_run, work, sql, odd_tables):
@@ -128,14 +133,18 @@ def test_violations(rough_run, work, limits, table, sql, odd, odd_tables):
     job = rough_run(lambda: Violations(work, limits, table), "enriched_messages")
     events = decode_violations(job.feed.read())
     assert events.where("NOT msg_key <=> sampling_point").isEmpty()
-    assert_same_rows(events.drop("received_at", "msg_key"), sql(limits_sql.VIOLATION_STREAM, odd_tables))
+    assert_same_rows(
+        events.drop("received_at", "msg_key"), sql(limits_sql.VIOLATION_STREAM, odd_tables)
+    )
     checks = by_key(sql(limits_sql.LIMIT_CHECK, odd_tables), "msg_no")
     graded = [
         {**row, **checks[row["msg_no"]], "violation": checks[row["msg_no"]]["is_violation"]}
         for row in brute_force.only(odd["enriched_messages"], *schemas.ENRICHED_MESSAGE.names)
     ]
     columns = schemas.DETAILED_READING.names
-    assert_same_rows(table.read(), brute_force.merged(odd["stored_readings"], as_writes(graded), columns))
+    assert_same_rows(
+        table.read(), brute_force.merged(odd["stored_readings"], as_writes(graded), columns)
+    )
     unnamed = {row["msg_no"] for row in graded if row["id"] is None}
     assert by_key(job.writer.quarantine.read(), "write_no").keys() == unnamed
 
@@ -148,7 +157,9 @@ def test_rule_counters(rough_run, work, limits, sql, odd_tables):
 
 def test_upsert(rough_run, work, table, sql, odd, odd_tables):
     job = rough_run(lambda: Upsert(work, table), "pending_writes")
-    assert_same_rows(table.read().drop("violations"), sql(readings_sql.STATE_UPSERT_STREAM, odd_tables))
+    assert_same_rows(
+        table.read().drop("violations"), sql(readings_sql.STATE_UPSERT_STREAM, odd_tables)
+    )
     unnamed = sum(row.get("id") is None for row in odd["pending_writes"])
     assert job.writer.quarantine.read().count() == unnamed
 
@@ -169,7 +180,9 @@ def test_hourly_metrics_and_their_feed(rough_run, work, sql, odd_tables):
     assert_same_rows(job.table.read(), expected)
     updates = [json.loads(row.payload) for row in job.feed.read().orderBy("msg_no").collect()]
     current = {(row["determinand"], row["window_start"]): row for row in updates}
-    in_text = [{**row, "window_start": f"{row['window_start']:%Y-%m-%dT%H:%M:%S}"} for row in expected]
+    in_text = [
+        {**row, "window_start": f"{row['window_start']:%Y-%m-%dT%H:%M:%S}"} for row in expected
+    ]
     assert_same_rows(list(current.values()), in_text)
 
 
@@ -190,10 +203,13 @@ def test_a_watermark_drops_late_messages_but_is_not_moved_by_a_mistyped_year(del
 
 
 def test_closing_hourly_metrics(rough_run, work, sql, odd_tables):
-    job = rough_run(lambda: metrics.ClosingHourlyMetrics(work, timedelta(days=1)), "enriched_messages")
+    job = rough_run(
+        lambda: metrics.ClosingHourlyMetrics(work, timedelta(days=1)), "enriched_messages"
+    )
     expected = rows_of(sql(metrics_sql.HOURLY_METRICS_CUTOFF_STREAM, odd_tables))
     assert_same_rows(job.table.read(), expected)
-    assert len(by_key(job.late.messages.read(), "msg_no")) == sum(row["late_count"] for row in expected)
+    set_aside = by_key(job.late.messages.read(), "msg_no")
+    assert len(set_aside) == sum(row["late_count"] for row in expected)
 
 
 def test_station_status(rough_run, work, limits, sql, odd_tables):
@@ -223,7 +239,9 @@ def test_online_forecast(rough_run, work, table, odd):
 
 def test_station_forecasts(rough_run, work, odd):
     job = rough_run(lambda: StationForecasts(work), "enriched_messages")
-    assert_same_rows(job.forecasts.read(), list(brute_force.station_forecasts(odd["enriched_messages"])))
+    assert_same_rows(
+        job.forecasts.read(), list(brute_force.station_forecasts(odd["enriched_messages"]))
+    )
 
 
 def test_refreshing_forecast_switches_at_the_same_messages(rough_run, work, odd):
@@ -286,7 +304,9 @@ def test_legacy_monitor(rough_run, work, limits, sql, odd_tables):
 
 def test_legacy_monitor_on_the_delivered_tables(spark, sql, tables):
     result = monitors.legacy_monitor_stream(spark, tables)
-    assert_same_rows(result.drop(*schemas.PREDICTION.names), sql(ingest_sql.LEGACY_READINGS, tables))
+    assert_same_rows(
+        result.drop(*schemas.PREDICTION.names), sql(ingest_sql.LEGACY_READINGS, tables)
+    )
     is_forecast = "coalesce(determinand = 'BOD ATU' AND sample_time IS NOT NULL, false)"
     assert result.where(f"{is_forecast} <> coalesce(abs(predicted_value) < 1e9, false)").isEmpty()
 
@@ -298,8 +318,10 @@ def test_a_large_table_is_replayed_in_order_over_several_batches(spark, work, od
     batches = []
     stream = replay_table(session, odd_tables, "enriched_messages", work).writeStream
     writer = stream.foreachBatch(lambda rows, _: batches.append(sorted(by_key(rows, "msg_no"))))
-    writer.trigger(availableNow=True).start(checkpointLocation=(work / "progress").path).awaitTermination()
-    assert len(batches) == 4 and sum(batches, []) == [row["msg_no"] for row in odd["enriched_messages"]]
+    query = writer.trigger(availableNow=True).start(checkpointLocation=(work / "progress").path)
+    query.awaitTermination()
+    assert len(batches) == 4
+    assert sum(batches, []) == [row["msg_no"] for row in odd["enriched_messages"]]
 
 
 def test_output_and_progress_of_different_runs_are_refused(deliver, work, limits, odd):

@@ -55,7 +55,9 @@ OPTIONS = {
     "feed": {"help": "feed to publish to: a folder or kafka://<servers>/<topic>"},
     "output": {"help": "folder for the job's outputs and reports"},
     "progress": {"help": "folder for checkpoints; give the same one again to resume"},
-    "interval": {"help": "time between batches, such as '2 seconds'; without it, catch up and stop"},
+    "interval": {
+        "help": "time between batches, such as '2 seconds'; without it, catch up and stop"
+    },
     "export": {"help": "CSV files, or a *.parquet table of line_no and line"},
     "single_line": {"action": "store_true", "help": "no CSV cell holds a line break: split files"},
     "regions": {"nargs": "+", "choices": PRODUCER_REGIONS, "help": "producer regions to send"},
@@ -125,7 +127,9 @@ def _an_hour_ago() -> datetime:
 
 
 @command
-def publish_regions(spark, export, feed, output, regions=PRODUCER_REGIONS, limit=0, single_line=False):
+def publish_regions(
+    spark, export, feed, output, regions=PRODUCER_REGIONS, limit=0, single_line=False
+):
     """Send an export to the raw feed, each region's records in time order."""
     lines = _export_lines(spark, export, single_line)
     publishing.publish_by_region(lines, feed, output, regions, limit)
@@ -140,7 +144,9 @@ def publish_legacy(spark, export, feed, output, single_line=False):
 @command
 def publish_enriched(spark, rows, feed, output):
     """Send a table of enriched rows to a feed again."""
-    publishing.publish_readings(spark.read.schema(schemas.ENRICHED_MESSAGE).parquet(rows), feed, output)
+    publishing.publish_readings(
+        spark.read.schema(schemas.ENRICHED_MESSAGE).parquet(rows), feed, output
+    )
 
 
 @command
@@ -227,9 +233,12 @@ def forecast(
 
 
 @command
-def refreshing_forecast(spark, source, models, output, progress, table=None, feed=None, interval=None):
+def refreshing_forecast(
+    spark, source, models, output, progress, table=None, feed=None, interval=None
+):
     """Forecast the enriched feed, and train a new forest on it every month."""
-    _serve(RefreshingForecast(output, models, table, feed), decode_readings(source), progress, interval)
+    job = RefreshingForecast(output, models, table, feed)
+    _serve(job, decode_readings(source), progress, interval)
 
 
 @command
@@ -248,7 +257,8 @@ def previous_values(spark, source, output, progress, interval=None):
 def hourly(spark, source, output, progress, feed=None, interval=None, delay_hours=None):
     """Keep hourly metrics of the enriched feed. A delay sets a watermark."""
     watermark = None if delay_hours is None else timedelta(hours=delay_hours)
-    _serve(metrics.HourlyMetrics(output, feed, watermark), decode_readings(source), progress, interval)
+    job = metrics.HourlyMetrics(output, feed, watermark)
+    _serve(job, decode_readings(source), progress, interval)
 
 
 @command
@@ -274,7 +284,8 @@ def active_stations(spark, source, output, progress, feed=None, interval=None):
 @command
 def counters(spark, source, output, progress, limits=None, interval=None):
     """Count the enriched feed's messages, violations, warnings and due forecasts."""
-    _serve(RuleCounters(output, read_limits(spark, limits)), decode_readings(source), progress, interval)
+    job = RuleCounters(output, read_limits(spark, limits))
+    _serve(job, decode_readings(source), progress, interval)
 
 
 @command
@@ -346,15 +357,22 @@ def query(spark, name, data, output=None):
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A subcommand per command, with an option per parameter; those without default are required."""
-    parser = argparse.ArgumentParser("weirwatch", description="River and outfall monitoring on Spark.")
+    """A subcommand per command and an option per parameter, required unless it has a default."""
+    parser = argparse.ArgumentParser(
+        "weirwatch", description="River and outfall monitoring on Spark."
+    )
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
-        subcommand = subcommands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        subcommand = subcommands.add_parser(
+            name, help=function.__doc__, description=function.__doc__
+        )
         for option in list(inspect.signature(function).parameters.values())[1:]:
-            need = {"required": True} if option.default is option.empty else {"default": option.default}
-            flag = "--" + option.name.replace("_", "-")
-            subcommand.add_argument(flag, **need, **OPTIONS[option.name])
+            subcommand.add_argument(
+                "--" + option.name.replace("_", "-"),
+                required=option.default is option.empty,
+                default=option.default,
+                **OPTIONS[option.name],
+            )
     return parser
 
 

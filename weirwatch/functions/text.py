@@ -1,8 +1,10 @@
-"""Blank cells, fallbacks and label folding."""
+"""Missing and blank cells, fallbacks and label folding."""
 
 from __future__ import annotations
 
+import operator
 import string
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +15,11 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def known(*names: str) -> Column:
+    """Whether none of these columns is null."""
+    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+
+
 def filled(text: Column | str) -> Column:
     """The text, or null if it is empty. Nothing is trimmed: a single space is content."""
     return F.nullif(column(text), F.lit(""))

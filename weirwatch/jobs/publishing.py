@@ -49,7 +49,10 @@ def publish_by_region(
     now, region = instant(published_at or datetime.now(timezone.utc)), F.col("producer_region")
     turn, turns = F.array_position(F.lit(list(PRODUCER_REGIONS)), region), len(PRODUCER_REGIONS)
     turns_taken = (feed.last_msg_no() + turns - 1) // turns
-    stamps = {"_producer_region": region, "_producer_timestamp": F.concat(iso_text(now), F.lit("+00:00"))}
+    stamps = {
+        "_producer_region": region,
+        "_producer_timestamp": F.concat(iso_text(now), F.lit("+00:00")),
+    }
     columns = {
         "msg_no": (turns_taken + F.col("send_no") - 1) * turns + turn,
         "received_at": now,
@@ -61,7 +64,9 @@ def publish_by_region(
         rejected = publish(export.rejected_lines(lines), output / "rejected_lines").count()
         records = export.accepted_records(lines).where(region.isin(list(regions)))
         messages = export.in_sending_order(records, "line_no", limit).withColumns(columns)
-        feed.publish(_in_parts(messages, REGION_MESSAGE.names), group_by=["producer_region", "part"])
+        feed.publish(
+            _in_parts(messages, REGION_MESSAGE.names), group_by=["producer_region", "part"]
+        )
         held = dict.fromkeys(regions, 0) | dict(records.groupBy(region).count().collect())
     sent = {name: min(count, limit or count) for name, count in held.items()}
     return report(output, "publish", sent=sent, total=sum(sent.values()), rejected_lines=rejected)

@@ -1,7 +1,7 @@
 """Training, testing and saving the forecast's models.
 
-Each forest job first writes its feature table, so the many passes of training read that table instead of
-ordering the history again.
+Each forest job first writes its feature table, so the many passes of training read that
+table instead of ordering the history again.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from weirwatch.sources.models import ForestStore
 
 def _no_rows(rows: DataFrame, **columns: str) -> DataFrame:
     """An empty result with the columns of ``rows`` and further ones of the given types."""
-    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in columns.items()}).limit(0)
+    nulls = {name: F.lit(None).cast(kind) for name, kind in columns.items()}
+    return rows.withColumns(nulls).limit(0)
 
 
 def retrain(
@@ -44,8 +45,10 @@ def retrain(
     too few rows nothing is trained, the served model stays, and the result is empty.
     """
     usable = readings.where(features.is_target(determinand))
-    rows = features.newest_training_rows(usable, window) if window else features.training_rows(usable)
-    rows = publish(rows, output / "features")
+    if window is None:
+        rows = publish(features.training_rows(usable), output / "features")
+    else:
+        rows = publish(features.newest_training_rows(usable, window), output / "features")
     trained = Forest.train(rows, settings)
     if trained is None:
         report(output, "retrain", training_rows=rows.count(), version=None)

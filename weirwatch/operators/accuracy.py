@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.functions.numbers import is_finite
+from weirwatch.functions.text import known
 from weirwatch.functions.times import utc_month
 from weirwatch.operators import rules
 
@@ -17,9 +18,9 @@ def rmse(forecast: str) -> Column:
 
 
 def errors_by_model(readings: DataFrame) -> DataFrame:
-    """Bias, mean absolute error and root mean squared error of stored forecasts, by model and month."""
+    """Bias, mean absolute and root mean squared error of stored forecasts, by model and month."""
     error = F.col("predicted_value") - F.col("value")
-    comparable = F.col("sample_time").isNotNull() & is_finite("value") & is_finite("predicted_value")
+    comparable = known("sample_time") & is_finite("value") & is_finite("predicted_value")
     return (
         readings.where(comparable)
         .groupBy("predicted_model", utc_month("sample_time").alias("month_start"))
@@ -33,7 +34,7 @@ def errors_by_model(readings: DataFrame) -> DataFrame:
 
 
 def breach_agreement(readings: DataFrame, limits: DataFrame) -> DataFrame:
-    """Per model: how often a stored forecast and the measured value agreed on breaking the limit."""
+    """Per model: how often a stored forecast and the measured value agreed on a violation."""
     limit, hits = F.col("current_limit"), F.col("hits")
     measured = rules.breaks_limit(F.col("value"), limit)
     forecast = rules.breaks_limit(F.col("predicted_value"), limit)

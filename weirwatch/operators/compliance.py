@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from weirwatch.functions.numbers import finite, is_finite
 from weirwatch.functions.regions import cell_corner, grid_cell
-from weirwatch.functions.text import ascii_lower, folded_label
+from weirwatch.functions.text import ascii_lower, folded_label, known
 from weirwatch.functions.times import utc_month
 from weirwatch.operators import rules
 from weirwatch.operators.series import Running, Series
@@ -61,7 +61,7 @@ def worst_stations(readings: DataFrame, limits: DataFrame, count: int = 10) -> D
     """The ``count`` stations with the most violations in each producer region."""
     figures = ["checked_count", "critical_count", "max_severity"]
     stations = (
-        rules.checked_readings(readings.where(F.col("sampling_point").isNotNull()), limits)
+        rules.checked_readings(readings.where(known("sampling_point")), limits)
         .groupBy("producer_region", "sampling_point")
         .agg(*_tally(*figures))
         .where(F.col("critical_count") > 0)
@@ -78,7 +78,7 @@ def monthly_compliance(readings: DataFrame, limits: DataFrame) -> DataFrame:
     """The share of readings within the limit, per producer region, month and determinand."""
     within = F.col("checked_count") - F.col("critical_count")
     return (
-        rules.checked_readings(readings.where(F.col("sample_time").isNotNull()), limits)
+        rules.checked_readings(readings.where(known("sample_time")), limits)
         .groupBy("producer_region", utc_month("sample_time").alias("month_start"), "determinand")
         .agg(*_tally("checked_count", "critical_count", "warning_count"))
         .withColumn("compliance", within / F.col("checked_count"))
@@ -87,7 +87,7 @@ def monthly_compliance(readings: DataFrame, limits: DataFrame) -> DataFrame:
 
 def breach_map(readings: DataFrame, limits: DataFrame) -> DataFrame:
     """Stations, checks and violations per ten-kilometre grid cell."""
-    placed = readings.where(F.col("easting").isNotNull() & F.col("northing").isNotNull())
+    placed = readings.where(known("easting", "northing"))
     figures = ["checked_count", "critical_count", "max_severity"]
     return (
         rules.checked_readings(placed, limits)
@@ -104,8 +104,10 @@ def breach_episodes(readings: DataFrame, limits: DataFrame) -> DataFrame:
     readings before them, so that number identifies the episode.
     """
     series = ["sampling_point", "determinand"]
-    placed = readings.where(F.col("sampling_point").isNotNull() & F.col("sample_time").isNotNull())
-    checked = rules.checked_readings(placed, limits).select(*series, "sample_time", "id", "severity")
+    placed = readings.where(known("sampling_point", "sample_time"))
+    checked = rules.checked_readings(placed, limits).select(
+        *series, "sample_time", "id", "severity"
+    )
     breach = F.col("severity") >= rules.CRITICAL_SEVERITY
     numbered = Series.cut(checked, series, ["sample_time", "id"]).running(
         calm_before=Running(F.sum, (~breach).cast("long"))
@@ -130,7 +132,7 @@ def breach_episodes(readings: DataFrame, limits: DataFrame) -> DataFrame:
 
 def station_percentiles(readings: DataFrame, limits: DataFrame) -> DataFrame:
     """The approximate median and 95th percentile of each limited determinand at each station."""
-    measured = readings.where(F.col("sampling_point").isNotNull() & is_finite("value"))
+    measured = readings.where(known("sampling_point") & is_finite("value"))
     percentiles = F.percentile_approx("value", [0.5, 0.95], PERCENTILE_ACCURACY)
     return (
         rules.with_limits(measured, limits, "inner")
@@ -164,7 +166,7 @@ def verdict_changes(readings: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def reassess(readings: DataFrame, limits: DataFrame) -> DataFrame:
-    """Add each stored reading's ``old_flag``, and its ``new_flag`` and ``severity`` under ``limits``."""
+    """Add each reading's ``old_flag``, and its ``new_flag`` and ``severity`` under ``limits``."""
     value, limit = F.col("value"), F.col("current_limit")
     return rules.with_limits(readings, limits).withColumns(
         {
@@ -182,7 +184,7 @@ def limit_coverage(readings: DataFrame, limits: DataFrame) -> DataFrame:
     near = limits.groupBy(folded_label("determinand").alias("folded")).agg(
         F.min("determinand").alias("spelling")
     )
-    has_limit = F.col("listed").isNotNull()
+    has_limit = known("listed")
     return (
         labels.withColumn("folded", folded_label("determinand"))
         .join(exact, "determinand", "left")

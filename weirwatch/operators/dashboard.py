@@ -26,7 +26,7 @@ def band(name: str, bands: Mapping[str, float]) -> Column:
 
 
 def _in_range(readings: DataFrame, start: datetime, end: datetime | None = None) -> DataFrame:
-    """The readings in the range. Of a table published by month, other months are not even listed."""
+    """The readings in the range. Of a table published by month, other months are skipped."""
     time, month = F.col("sample_time"), F.col("sample_month")
     by_month = "sample_month" in readings.columns
     for compare, bound in ((operator.ge, start), (operator.le, end)):
@@ -49,7 +49,7 @@ def value_series(
     """One determinand's readings in time order, each with its colour."""
     points = _in_range(readings, start, end).where(F.col("determinand") == determinand)
     values = points.select("id", "sample_time", finite("value").alias("value"))
-    return values.select("*", band("value", SERIES_BANDS)).orderBy("sample_time")
+    return values.select("*", band("value", SERIES_BANDS)).orderBy("sample_time", "id")
 
 
 def series_legends(readings: DataFrame, start: datetime, end: datetime | None = None) -> DataFrame:
@@ -84,7 +84,7 @@ def record_count(readings: DataFrame, start: datetime, end: datetime | None = No
 
 
 def hourly_series(hours: DataFrame, start: datetime, determinand: str = TARGET) -> DataFrame:
-    """One determinand's rows of the hourly table, for the hours that begin at ``start`` or later."""
+    """One determinand's rows of the hourly table, for hours that begin at ``start`` or later."""
     shown = (F.col("determinand") == determinand) & (F.col("window_start") >= instant(start))
     points = hours.where(shown).select("window_start", "avg_value", "min_value", "max_value")
     return points.orderBy("window_start")

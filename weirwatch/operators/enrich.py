@@ -107,7 +107,7 @@ def locate_records(records: DataFrame) -> DataFrame:
 
 
 def assign_regions(records: DataFrame) -> DataFrame:
-    """Add each export record's station, its grid cell, and as its region the first that is known."""
+    """Add each export record's station and grid cell, and as its region the first one known."""
     cell = grid_cell(parse_coordinate("easting"), parse_coordinate("northing"))
     placed = records.withColumns({"sampling_point": _record_station(), "grid_cell": cell})
     return placed.withColumn("region", F.coalesce("sampling_point", "grid_cell"))

@@ -92,6 +92,6 @@ def decode_predictions(
 
 
 def encode_updates(rows: DataFrame, key: str, revision: int) -> DataFrame:
-    """Changed rows of a metrics table as messages. Of one row, the greatest ``msg_no`` is current."""
+    """Changed rows of a table as messages. Of one row, the greatest ``msg_no`` is current."""
     stamps = {"msg_no": F.lit(revision).cast("long"), "received_at": F.current_timestamp()}
     return _messages(rows.withColumns(stamps), F.col(key), json_object(_members(rows.schema)))

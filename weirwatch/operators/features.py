@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from weirwatch import schemas
 from weirwatch.functions.numbers import is_finite
+from weirwatch.functions.text import known
 from weirwatch.functions.times import epoch_seconds, utc_date, utc_hour
 from weirwatch.operators.previous import previous_at_station
 from weirwatch.operators.series import Running, Series, row_number
@@ -24,23 +25,28 @@ TRAINING_WINDOW_ROWS = 50_000
 
 def is_usable() -> Column:
     """Whether a reading has what a model needs: a finite value and a time."""
-    return is_finite("value") & F.col("sample_time").isNotNull()
+    return is_finite("value") & known("sample_time")
+
+
+def is_timed_target(determinand: str = TARGET) -> Column:
+    """Whether a reading is of the forecast determinand and has a time, with or without a value."""
+    return (F.col("determinand") == determinand) & known("sample_time")
 
 
 def is_target(determinand: str = TARGET) -> Column:
     """Whether a reading is a usable one of the forecast determinand."""
-    return (F.col("determinand") == determinand) & is_usable()
+    return is_timed_target(determinand) & is_finite("value")
 
 
 def usable_readings(readings: DataFrame) -> DataFrame:
     """The usable readings of all determinands."""
-    return readings.where(F.col("determinand").isNotNull() & is_usable())
+    return readings.where(known("determinand") & is_usable())
 
 
 def gate_counts(readings: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
     """Per determinand: how many readings could train a model, and whether that is enough."""
     return (
-        readings.where(F.col("determinand").isNotNull())
+        readings.where(known("determinand"))
         .groupBy("determinand")
         .agg(
             F.count_if(is_finite("value")).alias("value_count"),
@@ -82,7 +88,7 @@ def _lagged(series: Series, **others: Running) -> DataFrame:
 
 
 def training_rows(readings: DataFrame) -> DataFrame:
-    """Features of usable readings. ``prev_value`` is from the row before, at any station, else 0."""
+    """Features of usable readings. ``prev_value`` is the row before's, at any station, or 0."""
     return _lagged(history_series(readings))
 
 
@@ -110,7 +116,7 @@ def newest_training_rows(readings: DataFrame, size: int = TRAINING_WINDOW_ROWS)
 
 
 def newest_message() -> Column:
-    """A message in the form whose maximum is the one with the latest time, then the last to arrive."""
+    """A message as a struct that sorts by time and then by arrival."""
     return F.struct(F.unix_micros("sample_time").alias("micros"), "msg_no", "value")
 
 
@@ -119,12 +125,12 @@ def serving_features(arrivals: Series, newest: dict | None = None) -> Series:
 
     ``newest`` is the maximum of :func:`newest_message` over any messages that came before these.
     """
-    known = F.col("newest")
+    latest = F.col("newest")
     if newest:
         kinds = {"micros": "long", "msg_no": "long", "value": "double"}
         fields = (F.lit(newest[name]).cast(kind).alias(name) for name, kind in kinds.items())
-        known = F.greatest(known, F.struct(*fields))
-    prev_value = F.coalesce(known["value"], F.lit(0.0))
+        latest = F.greatest(latest, F.struct(*fields))
+    prev_value = F.coalesce(latest["value"], F.lit(0.0))
     return arrivals.running(newest=Running(F.max, newest_message())).transform(
         lambda rows: with_calendar(rows.withColumn("prev_value", prev_value).drop("newest"))
     )
@@ -135,7 +141,8 @@ def _scaling_by_feature() -> Column:
 
     def entry(name: str) -> Column:
         scale = F.when(F.min(name) == F.max(name), 1.0).otherwise(F.stddev_pop(name))
-        return F.struct(F.lit(name).alias("feature"), F.avg(name).alias("mean"), scale.alias("scale"))
+        mean = F.avg(name).alias("mean")
+        return F.struct(F.lit(name).alias("feature"), mean, scale.alias("scale"))
 
     return F.array(*map(entry, FEATURES)).alias("scaling")
 

@@ -89,7 +89,7 @@ class Forest:
         return cls(learner.fit(_with_vector(placed, profile)), profile)
 
     def predict(self, rows: DataFrame, name: str = "predicted_value") -> DataFrame:
-        """Add the forest's output, held to the label range that averaging can miss by a last bit."""
+        """Add the forest's output, held to the label range, which averaging can just miss."""
         least, greatest = F.lit(self.profile.label_min), F.lit(self.profile.label_max)
         scored = self.model.transform(_with_vector(rows, self.profile))
         output = F.least(F.greatest("_output", least), greatest)

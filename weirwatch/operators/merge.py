@@ -205,7 +205,7 @@ def change_log(stored: DataFrame, writes: DataFrame) -> DataFrame:
 def writer_contributions(writes: DataFrame) -> DataFrame:
     """One merged record per id, with the number of different writes that each job made to it."""
     columns = ["determinand", "value", "violation", "predicted_value", "predicted_model"]
-    distinct = with_id(writes).select("write_no", "id", "writer", *columns).dropDuplicates(["write_no"])
+    distinct = with_id(writes).dropDuplicates(["write_no"])
     return distinct.groupBy("id").agg(
         *map(_newest_filled, columns),
         F.count_if(F.col("writer") == "rules").alias("rule_writes"),

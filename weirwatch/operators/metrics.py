@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch import schemas
+from weirwatch.functions.text import known
 from weirwatch.functions.times import HOUR, hour_start, midnight, utc_date, utc_month
 from weirwatch.operators.execution import Keep
 from weirwatch.operators.features import usable_readings
@@ -49,7 +50,9 @@ def watermarked_hourly_metrics(stream: DataFrame, delay: timedelta) -> DataFrame
     plausible = usable_readings(stream).where(F.col("sample_time") <= F.col("received_at") + delay)
     marked = plausible.withWatermark("sample_time", f"{int(delay.total_seconds())} seconds")
     hours = _summarised(marked, "determinand", F.window("sample_time", "1 hour"))
-    return hours.withColumn("window_start", F.col("window.start")).select(*schemas.HOURLY_METRICS.names)
+    return hours.withColumn("window_start", F.col("window.start")).select(
+        *schemas.HOURLY_METRICS.names
+    )
 
 
 def is_late(allowed_delay: timedelta) -> Column:
@@ -103,7 +106,7 @@ def rollup(readings: DataFrame) -> DataFrame:
 
 
 def changed_hours(stored: DataFrame, writes: DataFrame, keep: Keep) -> DataFrame:
-    """Fresh metrics of each hour that a write enters, leaves or alters. An emptied hour counts 0."""
+    """Fresh metrics of each hour that a write enters, leaves or alters. Emptied hours count 0."""
     columns, hour = ["determinand", "sample_time", "value"], schemas.HOUR.names
     around = before_and_after(stored, writes, columns)
     changes = keep(around.where(~F.col("before").eqNullSafe(F.col("after"))))
@@ -116,7 +119,7 @@ def changed_hours(stored: DataFrame, writes: DataFrame, keep: Keep) -> DataFrame
 
 def active_stations(messages: DataFrame) -> DataFrame:
     """Per producer region and day: the messages, and a sketch's estimate of their stations."""
-    placed = messages.where(F.col("sample_time").isNotNull() & F.col("sampling_point").isNotNull())
+    placed = messages.where(known("sample_time", "sampling_point"))
     # The sketch would skip an empty name, but not its hash.
     stations = F.hll_sketch_agg(F.xxhash64("sampling_point"), STATION_SKETCH_BITS)
     return placed.groupBy("producer_region", utc_date("sample_time").alias("sample_day")).agg(

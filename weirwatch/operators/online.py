@@ -72,7 +72,9 @@ def with_time_stats(series: Series) -> Series:
         return _pooled(moments, series.slice_end("sample_time"), F.sum)
 
     def combine_over(moments: Column, frame: WindowSpec) -> Column:
-        return _pooled(moments, F.first(moments["anchor"]).over(frame), lambda x: F.sum(x).over(frame))
+        return _pooled(
+            moments, F.first(moments["anchor"]).over(frame), lambda x: F.sum(x).over(frame)
+        )
 
     n, anchor, rest, squares = (F.col("moments")[name] for name in MOMENTS.names)
     deviation = _deviation(n, squares)
@@ -86,7 +88,9 @@ def with_time_stats(series: Series) -> Series:
     return running.transform(lambda rows: rows.withColumns(stats))
 
 
-def _composed(rows: DataFrame, run: WindowSpec, update: Column, *columns: str | Column) -> DataFrame:
+def _composed(
+    rows: DataFrame, run: WindowSpec, update: Column, *columns: str | Column
+) -> DataFrame:
     """``columns`` with the updates of each row's run composed ``before`` and ``after`` the row."""
     starts_run = (F.row_number().over(run) == 1).alias("starts_run")
     ordered = rows.select(*columns, update.alias("update"), starts_run)
@@ -127,7 +131,9 @@ def learn(series: Series, label: str, keep: Keep, states: DataFrame | None = Non
         resume = F.array(zero, zero, "state.weight", zero, zero, "state.intercept")
         update = F.when(F.col("state").isNotNull(), resume).otherwise(update)
     rows = with_time_stats(series).rows
-    steps = _composed(rows, series.within_slice, update, *columns, "moments", "x", _ends_run(series))
+    steps = _composed(
+        rows, series.within_slice, update, *columns, "moments", "x", _ends_run(series)
+    )
     steps = keep(steps)
     # One series at most runs on from each slice, which bounds this table by the number of slices.
     starts = _after_each_slice(steps.where(F.col("ends_run") & series.runs_on), series.by)
@@ -136,7 +142,9 @@ def learn(series: Series, label: str, keep: Keep, states: DataFrame | None = Non
     def model(composed: str) -> tuple[Column, Column]:
         start = [F.coalesce(f"state.{name}", F.lit(0.0)) for name in ("weight", "intercept")]
         matrix = F.col(composed)
-        return tuple(matrix[i] * start[0] + matrix[i + 1] * start[1] + matrix[i + 2] for i in (0, 3))
+        return tuple(
+            matrix[i] * start[0] + matrix[i + 1] * start[1] + matrix[i + 2] for i in (0, 3)
+        )
 
     def output(weight: Column, intercept: Column) -> Column:
         return weight * F.col("x") + intercept
@@ -162,7 +170,9 @@ def last_state() -> Column:
 def fit(series: Series, label: str) -> DataFrame:
     """Just the final ``state`` of one model per series, in a single pass over the rows."""
     rows, by = with_time_stats(series).rows, series.by
-    steps = _composed(rows, series.within_slice, _step(label), *by, SLICE, "moments", _ends_run(series))
+    steps = _composed(
+        rows, series.within_slice, _step(label), *by, SLICE, "moments", _ends_run(series)
+    )
     return _after_each_slice(steps.where("ends_run"), by).groupBy(*by).agg(last_state())
 
 

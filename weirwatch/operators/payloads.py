@@ -19,7 +19,7 @@ def with_parsed(
     """Add ``name``: the text read as ``kind``, or null unless it is exactly one such JSON value.
 
     ``from_json`` stops after the first value and ignores what follows. Read inside an envelope,
-    trailing text shows up as a second value, a syntax error or a missing end mark. With
+    trailing text shows up as a wrong count, a syntax error or a missing end mark. With
     ``non_finite``, NaN and the infinities pass for numbers.
     """
     options = {
@@ -27,16 +27,16 @@ def with_parsed(
         "allowNonNumericNumbers": non_finite,
         "columnNameOfCorruptRecord": "_broken",
     }
-    envelope = F.concat(F.lit('{"_values":['), json, F.lit('],"_ended":true}'))
+    envelope = F.concat(F.lit('{"_values":['), json, F.lit(',null],"_ended":true}'))
     layout = schemas.record(_values=T.ArrayType(kind), _ended=schemas.FLAG, _broken=schemas.TEXT)
     read = F.col(name)
-    whole = read["_ended"] & read["_broken"].isNull() & (F.size(read["_values"]) == 1)
+    whole = read["_ended"] & read["_broken"].isNull() & (F.size(read["_values"]) == 2)
     parsed = compute_once(rows, name, F.from_json(envelope, layout, options))
     return parsed.withColumn(name, F.when(whole, F.get(read["_values"], 0)))
 
 
 def with_members(rows: DataFrame, name: str, json: Column, keys: Iterable[str]) -> DataFrame:
-    """Add ``name``: a struct with the text under each top-level key; null unless ``json`` is an object.
+    """Add ``name``: a struct of the texts under top-level keys; null if ``json`` is no object.
 
     Dots are part of a key, and of a repeated key the last wins. A string gives its content, JSON
     null gives null, and any other value gives its JSON text as written.

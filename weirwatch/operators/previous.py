@@ -19,7 +19,7 @@ from weirwatch.operators.series import SLICE, Running, Series
 
 
 def _offer(tie: str) -> Column:
-    """What a reading offers. The greatest offer is the latest, ties going to the greatest ``tie``."""
+    """What a reading offers. Offers sort by time and then by ``tie``."""
     return F.struct(F.unix_micros("sample_time").alias("micros"), F.col(tie).alias("tie"), "value")
 
 
@@ -29,7 +29,7 @@ def _asks_and_offers(rows: DataFrame) -> DataFrame:
 
 
 def _greatest_offer_before(points: DataFrame, by: list[str], on: str, *ties: str) -> DataFrame:
-    """The asks among ``points``, each with ``found``: the greatest offer whose ``on`` is smaller."""
+    """The asks among ``points``, each with ``found``: the greatest offer of smaller ``on``."""
     series = Series.cut(points, by, [on, "offers", *ties])
     return series.running(found=Running(F.max, F.col("offer"))).rows.where(~F.col("offers"))
 
@@ -79,10 +79,10 @@ def previous_anywhere(readings: DataFrame) -> DataFrame:
 def previous_as_known(messages: DataFrame, history: DataFrame, keep: Keep) -> DataFrame:
     """For timed messages: the last earlier value at their ``place`` that had already arrived.
 
-    Both inputs have ``place``, ``sample_time``, ``msg_no`` and ``value``. The answer must be earlier
-    in two orders at once, which no window can express. Sorted by time, it is the nearest offer
-    above with a smaller ``msg_no``, and a scan finds that within each slice. The few asks that
-    find none there are settled by :func:`_from_earlier_slices`.
+    Both inputs have ``place``, ``sample_time``, ``msg_no`` and ``value``. The answer must be
+    earlier in two orders at once, which no window can express. Sorted by time, it is the nearest
+    offer above with a smaller ``msg_no``, and a scan finds that within each slice. The few asks
+    that find none there are settled by :func:`_from_earlier_slices`.
     """
     columns = ["place", "sample_time", "msg_no", "value"]
     points = (
@@ -137,6 +137,6 @@ def _from_earlier_slices(scanned: DataFrame) -> DataFrame:
 
 
 def newest_per(rows: DataFrame, by: list[str], tie: str, *columns: str) -> DataFrame:
-    """The row of each group with the greatest ``sample_time``, ties going to the greatest ``tie``."""
+    """Each group's row with the greatest ``sample_time``, ties going to the greatest ``tie``."""
     newest = F.max(F.struct("sample_time", tie, *columns)).alias("newest")
     return rows.groupBy(*by).agg(newest).select(*by, "newest.*")

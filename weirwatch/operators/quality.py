@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch import schemas
-from weirwatch.functions.numbers import GRID_EXTENT_METRES, is_finite, parse_coordinate, parse_number
+from weirwatch.functions.numbers import (
+    GRID_EXTENT_METRES,
+    is_finite,
+    parse_coordinate,
+    parse_number,
+)
 from weirwatch.functions.regions import producer_region
-from weirwatch.functions.text import is_blank
+from weirwatch.functions.text import is_blank, known
 from weirwatch.functions.times import HOUR, SECOND, parse_time
 from weirwatch.operators.geodesy import distance_km, shift_to_wgs84, with_lat_lon
 from weirwatch.operators.series import Running, Series
@@ -50,7 +55,7 @@ def repeated_ids(messages: DataFrame) -> DataFrame:
         F.max("last").alias("last_msg_no"),
     )
     kind = F.when(F.col("version_count") == 1, "redelivered").otherwise("corrected")
-    return ids.where(F.col("id").isNotNull() & (F.col("message_count") > 1)).withColumn("kind", kind)
+    return ids.where(known("id") & (F.col("message_count") > 1)).withColumn("kind", kind)
 
 
 def arrival_delays(messages: DataFrame) -> DataFrame:
@@ -58,7 +63,7 @@ def arrival_delays(messages: DataFrame) -> DataFrame:
     delay = (F.unix_micros("received_at") - F.unix_micros("sample_time")) / SECOND
     percentiles = F.percentile_approx(delay, [0.5, 0.9, 0.99], DELAY_ACCURACY)
     return (
-        messages.where(F.col("sample_time").isNotNull())
+        messages.where(known("sample_time"))
         .groupBy("producer_region")
         .agg(
             F.count("*").alias("message_count"),
@@ -95,7 +100,7 @@ def position_offsets(readings: DataFrame) -> DataFrame:
     """
     on_grid = [F.col(name).between(-GRID_EXTENT_METRES, GRID_EXTENT_METRES) for name in _GRID]
     positions = (
-        readings.where(F.col("sampling_point").isNotNull() & on_grid[0] & on_grid[1])
+        readings.where(known("sampling_point") & on_grid[0] & on_grid[1])
         .where(is_finite("latitude") & is_finite("longitude"))
         .withColumnsRenamed({"latitude": "stored_latitude", "longitude": "stored_longitude"})
         .groupBy("sampling_point", *_GRID, "stored_latitude", "stored_longitude")

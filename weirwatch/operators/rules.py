@@ -37,7 +37,7 @@ def breaks_limit(value: Column, limit: Column) -> Column:
 
 
 def breaks_legacy_limit(value: Column, limit: Column) -> Column:
-    """The older rule: the limit must be exceeded, and without limit or value there is no verdict."""
+    """The older rule: the limit must be exceeded; no limit or no value gives no verdict."""
     exceeds = F.coalesce(severity(value, limit) > CRITICAL_SEVERITY, F.lit(False))
     return F.when(is_finite(value) & limit.isNotNull(), exceeds)
 
@@ -48,7 +48,7 @@ def with_limits(readings: DataFrame, limits: DataFrame, how: str = "left") -> Da
 
 
 def grade(readings: DataFrame, limits: DataFrame) -> DataFrame:
-    """Add ``limit_value``, ``severity``, ``violation_level``, ``is_violation`` and the detail map."""
+    """Add ``limit_value``, ``severity``, the level, the flag and the detail map ``violations``."""
     value, limit = F.col("value"), F.col("current_limit")
     level = violation_level(severity(value, limit))
     return _graded(with_limits(readings, limits), limit, breaks_limit(value, limit), level)

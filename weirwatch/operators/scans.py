@@ -38,7 +38,9 @@ def compose_updates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         pending = after[-1]
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * 6
         for name, maps in (("before", before), ("after", after)):
-            batch = batch.append_column(name, pa.ListArray.from_arrays(offsets, maps[:, :2].ravel()))
+            batch = batch.append_column(
+                name, pa.ListArray.from_arrays(offsets, maps[:, :2].ravel())
+            )
         yield batch.drop_columns(["update", "starts_run"])
 
 

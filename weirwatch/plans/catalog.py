@@ -2,7 +2,16 @@
 
 import inspect
 
-from weirwatch.plans import dashboard, forecasts, ingest, limits, metrics, monitors, readings, series
+from weirwatch.plans import (
+    dashboard,
+    forecasts,
+    ingest,
+    limits,
+    metrics,
+    monitors,
+    readings,
+    series,
+)
 
 QUERIES = {
     name: function

@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from weirwatch.operators import dashboard, metrics
+from weirwatch.plans.inputs import copy_of_stored, stream_through
 from weirwatch.sources.folders import scratch_folder
-from weirwatch.sources.keyed_table import hourly_table, readings_table
-from weirwatch.sources.tables import read_table, replay_table, table_location
+from weirwatch.sources.keyed_table import hourly_table
+from weirwatch.sources.tables import read_table
 from weirwatch.streaming.upsert import LiveTotals
 
 START = datetime(2025, 1, 1)
@@ -60,10 +61,12 @@ def dash_recent_records(spark: SparkSession, data_dir: str, start: datetime = ST
     return dashboard.recent_records(read_table(spark, data_dir, "stored_readings"), start)
 
 
-def dash_live_totals_stream(spark: SparkSession, data_dir: str, start: datetime = START) -> DataFrame:
-    """The record and violation totals, kept current while the write queue streams into the table."""
+def dash_live_totals_stream(
+    spark: SparkSession, data_dir: str, start: datetime = START
+) -> DataFrame:
+    """The record and violation totals, kept current while writes stream into the table."""
     work = scratch_folder(spark, "live-totals")
-    table = readings_table(work / "readings").clone(table_location(spark, data_dir, "stored_readings"))
+    table = copy_of_stored(work, data_dir)
     job = LiveTotals(work, table, start)
-    job.run(replay_table(spark, data_dir, "pending_writes", work), work / "progress")
+    stream_through(job, data_dir, "pending_writes")
     return job.totals().select("record_count", "violation_count")

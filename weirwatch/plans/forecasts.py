@@ -10,10 +10,10 @@ from weirwatch import schemas
 from weirwatch.jobs import training
 from weirwatch.operators import accuracy, features, online
 from weirwatch.operators.events import decode_predictions
-from weirwatch.sources.folders import Folder, publish, scratch_folder
-from weirwatch.sources.keyed_table import readings_table
+from weirwatch.plans.inputs import copy_of_stored, stream_through, targets
+from weirwatch.sources.folders import scratch_folder
 from weirwatch.sources.models import ForestStore
-from weirwatch.sources.tables import read_table, replay_table, table_location
+from weirwatch.sources.tables import read_table
 from weirwatch.streaming.forecast import Forecast, RefreshingForecast
 from weirwatch.streaming.stations import StationForecasts
 
@@ -21,20 +21,16 @@ HELD_OUT_FROM = datetime(2025, 4, 1)
 BACKTEST_MONTHS = tuple(date(2025, month, 1) for month in range(1, 7))
 
 
-def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stored_readings").where(features.is_target())
-
-
-def _served(job: Forecast, data_dir: str, work: Folder) -> DataFrame:
+def _served(job: Forecast, data_dir: str) -> DataFrame:
     """Stream the enriched feed through a forecast stage, and decode what it publishes."""
-    job.run(replay_table(work.spark, data_dir, "enriched_messages", work), work / "progress")
+    stream_through(job, data_dir, "enriched_messages")
     return decode_predictions(job.feed.read(), job.event)
 
 
 def online_forecast_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each target message with one linear model that learns from the stream."""
     work = scratch_folder(spark, "online-forecast")
-    forecasts = _served(Forecast(work), data_dir, work)
+    forecasts = _served(Forecast(work), data_dir)
     return forecasts.select("msg_no", "id", "value", "prev_value", *schemas.PREDICTION.names)
 
 
@@ -46,29 +42,25 @@ def forecast_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "forecast")
     models = ForestStore(work / "models")
     training.retrain(read_table(spark, data_dir, "stored_readings"), models, work)
-    table = readings_table(work / "readings").clone(table_location(spark, data_dir, "stored_readings"))
-    return _served(Forecast(work, models, table), data_dir, work).select(
-        *("msg_no", "id", "sampling_point", "sample_time", "value"),
-        *("unix_time", "hour", "day_of_week", "month", "prev_value"),
-        *schemas.PREDICTION.names,
-    )
+    table = copy_of_stored(work, data_dir)
+    forecasts = _served(Forecast(work, models, table), data_dir)
+    message = ["msg_no", "id", "sampling_point", "sample_time", "value"]
+    inputs = ["unix_time", "hour", "day_of_week", "month", "prev_value"]
+    return forecasts.select(*message, *inputs, *schemas.PREDICTION.names)
 
 
 def forest_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast without pause: the online model first, then each month's new forest."""
     work = scratch_folder(spark, "refreshing-forecast")
-    forecasts = _served(RefreshingForecast(work, ForestStore(work / "models")), data_dir, work)
-    return forecasts.select(
-        *("msg_no", "value", "prev_value", "model_version", "train_rows"),
-        *("predicted_model", "predicted_value"),
-    )
+    forecasts = _served(RefreshingForecast(work, ForestStore(work / "models")), data_dir)
+    model = ["model_version", "train_rows", "predicted_model"]
+    return forecasts.select("msg_no", "value", "prev_value", *model, "predicted_value")
 
 
 def online_forecast_by_station_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One online model per station, forecasting each target message before it learns the value."""
-    work = scratch_folder(spark, "station-forecasts")
-    stream = replay_table(spark, data_dir, "enriched_messages", work)
-    return StationForecasts(work).run(stream, work / "progress").forecasts.read()
+    job = StationForecasts(scratch_folder(spark, "station-forecasts"))
+    return stream_through(job, data_dir, "enriched_messages").forecasts.read()
 
 
 def online_model_by_determinand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +73,8 @@ def online_model_by_determinand(spark: SparkSession, data_dir: str) -> DataFrame
 def warm_online_forecast_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`online_forecast_stream`, but the model starts out trained on the stored history."""
     work = scratch_folder(spark, "warm-online-forecast")
-    states = training.train_online_models(_targets(spark, data_dir), work / "online-models")
-    forecasts = _served(Forecast(work, warm_start=states), data_dir, work)
+    states = training.train_online_models(targets(spark, data_dir), work / "online-models")
+    forecasts = _served(Forecast(work, warm_start=states), data_dir)
     return forecasts.select("msg_no", "id", "value", "prev_value", *schemas.PREDICTION.names)
 
 
@@ -99,7 +91,7 @@ def forest_batch_training(
 ) -> DataFrame:
     """Train the forest on the readings before ``split``, and forecast the later ones."""
     work = scratch_folder(spark, "batch-training")
-    rows = features.training_rows(_targets(spark, data_dir))
+    rows = features.training_rows(targets(spark, data_dir))
     tested = training.train_and_test(rows, split, ForestStore(work / "models"), work)
     return tested.select("id", "value", "baseline_value", "predicted_value")
 
@@ -109,7 +101,7 @@ def forest_station_forecast(
 ) -> DataFrame:
     """As :func:`forest_batch_training`, from each station's own previous value."""
     work = scratch_folder(spark, "station-training")
-    rows = features.station_training_rows(_targets(spark, data_dir))
+    rows = features.station_training_rows(targets(spark, data_dir))
     tested = training.train_and_test(rows, split, ForestStore(work / "models"), work)
     return tested.select("id", "value", "prev_value", "baseline_value", "predicted_value")
 
@@ -125,7 +117,7 @@ def forest_by_determinand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay half a year of monthly retraining, against the mean and the previous value."""
-    rows = features.training_rows(_targets(spark, data_dir))
+    rows = features.training_rows(targets(spark, data_dir))
     return training.backtest(rows, BACKTEST_MONTHS, scratch_folder(spark, "backtest"))
 
 

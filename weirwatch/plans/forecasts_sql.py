@@ -18,7 +18,8 @@ SELECT predicted_model, count(*) FILTER (measured AND foreseen) AS hits,
     hits / nullif(hits + misses, 0) AS hit_rate,
     hits / nullif(hits + false_alarms, 0) AS alarm_precision
 FROM (
-    SELECT predicted_model, severity >= 1 AS measured, predicted_value / limit_value >= 1 AS foreseen
+    SELECT predicted_model, severity >= 1 AS measured,
+        predicted_value / limit_value >= 1 AS foreseen
     FROM {graded(STORED)} WHERE severity IS NOT NULL AND isfinite(predicted_value))
 GROUP BY predicted_model
 """

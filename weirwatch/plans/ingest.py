@@ -14,9 +14,10 @@ from weirwatch.jobs import publishing
 from weirwatch.operators import enrich, export, quality
 from weirwatch.operators.events import decode_readings
 from weirwatch.operators.geodesy import shift_to_wgs84
+from weirwatch.plans.inputs import stream_through
 from weirwatch.sources.feeds import FolderFeed
 from weirwatch.sources.folders import publish, scratch_folder
-from weirwatch.sources.tables import read_table, replay_table
+from weirwatch.sources.tables import read_table
 from weirwatch.streaming.preprocess import Preprocess
 
 PUBLISHED_AT = datetime(2025, 10, 1)
@@ -109,9 +110,9 @@ def region_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw feed through the preprocessing stage, and decode the feed that it publishes."""
+    """Stream the raw feed through the preprocessing stage, and decode what it publishes."""
     work = scratch_folder(spark, "preprocess")
-    job = Preprocess(work).run(replay_table(spark, data_dir, "raw_messages", work), work / "progress")
+    job = stream_through(Preprocess(work), data_dir, "raw_messages")
     return decode_readings(job.feed.read()).select("msg_no", "msg_key", *schemas.READING.names)
 
 

@@ -74,7 +74,8 @@ def _located(rows: str, easting: str, northing: str) -> str:
             degrees(foot - t * ratio * (d ^ 2 / 2
                 - d ^ 4 / 24 * (4 + ratio + 12 * t ^ 2 - 9 * t ^ 2 * ratio)
                 + d ^ 6 / 720 * (61 + 90 * t ^ 2 + 45 * t ^ 4))) AS latitude,
-            degrees((d - d ^ 3 / 6 * (ratio + 2 * t ^ 2) + d ^ 5 / 120 * (5 + 28 * t ^ 2 + 24 * t ^ 4)
+            degrees((d - d ^ 3 / 6 * (ratio + 2 * t ^ 2)
+                + d ^ 5 / 120 * (5 + 28 * t ^ 2 + 24 * t ^ 4)
                 - d ^ 7 / 5040 * (61 + 662 * t ^ 2 + 1320 * t ^ 4 + 720 * t ^ 6)) / cos(foot)) - 2
                 AS longitude
         FROM ({footpoint}))"""
@@ -118,7 +119,8 @@ SELECT line_no, {_CELLS} FROM (
 
 REGION_FEED_PUBLISH = f"""
 SELECT line_no, producer_region,
-    row_number() OVER (PARTITION BY producer_region ORDER BY sent_by NULLS FIRST, line_no) AS send_no,
+    row_number() OVER (PARTITION BY producer_region ORDER BY sent_by NULLS FIRST, line_no)
+        AS send_no,
     coalesce(point_notation, point_ref, source_id) AS msg_key,
     json_object({_MEMBERS}, '_producer_region', producer_region,
         '_producer_timestamp', '2025-10-01T00:00:00+00:00')::VARCHAR AS payload
@@ -135,10 +137,13 @@ FROM ({EXPORT_CSV_SCAN})
 
 REGION_FEED_FIRST_N = f"""
 SELECT producer_region,
-    row_number() OVER (PARTITION BY producer_region ORDER BY sample_time NULLS FIRST, row_no)::INTEGER
-        AS send_no,
+    row_number() OVER (
+        PARTITION BY producer_region ORDER BY sample_time NULLS FIRST, row_no
+    )::INTEGER AS send_no,
     row_no, source_id, sample_time
-FROM (SELECT *, {SENDER} AS producer_region, {_time("sample_date_time")} AS sample_time FROM lab_rows)
+FROM (
+    SELECT *, {SENDER} AS producer_region, {_time("sample_date_time")} AS sample_time
+    FROM lab_rows)
 QUALIFY send_no <= 100
 """
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from weirwatch.jobs.readings import recheck_flags
 from weirwatch.operators import compliance, rules
 from weirwatch.operators.events import decode_violations
+from weirwatch.plans.inputs import copy_of_stored, stream_through
 from weirwatch.sources.folders import scratch_folder
-from weirwatch.sources.keyed_table import readings_table
-from weirwatch.sources.tables import read_table, replay_table, table_location
+from weirwatch.sources.tables import read_table
 from weirwatch.streaming.metrics import StationStatus
 from weirwatch.streaming.violations import RuleCounters, Violations
 
@@ -29,7 +29,9 @@ def limit_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def limit_check_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enriched message checked under the older rules."""
     graded = rules.grade_legacy(*_and_limits(spark, data_dir, "enriched_messages"))
-    return graded.select("msg_no", "limit_value", "severity", F.col("is_violation").alias("violation"))
+    return graded.select(
+        "msg_no", "limit_value", "severity", F.col("is_violation").alias("violation")
+    )
 
 
 def violation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +40,9 @@ def violation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     The verdicts are merged into a copy of the stored readings.
     """
     work = scratch_folder(spark, "violations")
-    table = readings_table(work / "readings").clone(table_location(spark, data_dir, "stored_readings"))
+    table = copy_of_stored(work, data_dir)
     job = Violations(work, read_table(spark, data_dir, "determinand_limits"), table)
-    job.run(replay_table(spark, data_dir, "enriched_messages", work), work / "progress")
+    stream_through(job, data_dir, "enriched_messages")
     return decode_violations(job.feed.read()).drop("received_at", "msg_key")
 
 
@@ -48,14 +50,14 @@ def rule_counters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running counters of the rule and forecast stages at the end of the enriched feed."""
     work = scratch_folder(spark, "rule-counters")
     job = RuleCounters(work, read_table(spark, data_dir, "determinand_limits"))
-    return job.run(replay_table(spark, data_dir, "enriched_messages", work), work / "progress").totals()
+    return stream_through(job, data_dir, "enriched_messages").totals()
 
 
 def station_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each station's newest value and level, at the end of the enriched feed."""
     work = scratch_folder(spark, "station-status")
     job = StationStatus(work, read_table(spark, data_dir, "determinand_limits"))
-    job.run(replay_table(spark, data_dir, "enriched_messages", work), work / "progress")
+    stream_through(job, data_dir, "enriched_messages")
     return job.table.compact().read()
 
 

@@ -53,8 +53,9 @@ FROM {graded(STORED)} GROUP BY determinand
 
 STATION_BREACH_RANKING = f"""
 SELECT producer_region,
-    row_number() OVER (PARTITION BY producer_region ORDER BY {_CRITICAL} DESC, sampling_point)::INTEGER
-        AS position,
+    row_number() OVER (
+        PARTITION BY producer_region ORDER BY {_CRITICAL} DESC, sampling_point
+    )::INTEGER AS position,
     sampling_point, count(*) AS checked_count, {_CRITICAL} AS critical_count,
     max(severity) AS max_severity
 FROM {_CHECKED} WHERE sampling_point IS NOT NULL
@@ -81,7 +82,8 @@ SELECT arg_min(id, place) AS first_id, sampling_point, determinand, min(sample_t
     max(place) = max(series_length) AS ongoing
 FROM (
     SELECT *, count(*) OVER (PARTITION BY sampling_point, determinand) AS series_length,
-        row_number() OVER (PARTITION BY sampling_point, determinand ORDER BY sample_time, id) AS place,
+        row_number() OVER (PARTITION BY sampling_point, determinand ORDER BY sample_time, id)
+            AS place,
         row_number() OVER (
             PARTITION BY sampling_point, determinand, severity >= 1 ORDER BY sample_time, id
         ) AS place_among_alike

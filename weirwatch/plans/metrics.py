@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirwatch.jobs.hourly import refresh_hours
 from weirwatch.operators import metrics, quality
+from weirwatch.plans.inputs import stream_through
 from weirwatch.sources.folders import publish, scratch_folder
 from weirwatch.sources.keyed_table import hourly_table
-from weirwatch.sources.tables import read_table, replay_table
+from weirwatch.sources.tables import read_table
 from weirwatch.streaming.metrics import (
     ActiveStations,
     ClosingHourlyMetrics,
@@ -23,9 +24,7 @@ ALLOWED_DELAY = timedelta(hours=24)
 
 def _final_table(job: LiveAggregate, data_dir: str) -> DataFrame:
     """Stream the enriched feed through a job, and read the table that it leaves."""
-    work = job.output
-    job.run(replay_table(work.spark, data_dir, "enriched_messages", work), work / "progress")
-    return job.table.compact().read()
+    return stream_through(job, data_dir, "enriched_messages").table.compact().read()
 
 
 def hourly_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def active_stations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the stored readings' hourly table, apply the write queue, and give the changed hours."""
+    """Write the stored readings' hourly table, apply the write queue, and give changed hours."""
     stored = read_table(spark, data_dir, "stored_readings")
     table = hourly_table(scratch_folder(spark, "hourly-refresh"))
     return refresh_hours(stored, read_table(spark, data_dir, "pending_writes"), table)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weirwatch.plans.inputs import stream_through
 from weirwatch.sources.folders import scratch_folder
 from weirwatch.sources.tables import read_table, replay_table
 from weirwatch.streaming.legacy import LegacyMonitor
@@ -19,7 +20,7 @@ def monitor_end_to_end_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the raw feed through all three stages, and read the readings table that they fill."""
     work = scratch_folder(spark, "monitor")
     monitor = Monitor(work, read_table(spark, data_dir, "determinand_limits"))
-    monitor.run(replay_table(spark, data_dir, "raw_messages", work), work / "progress")
+    stream_through(monitor, data_dir, "raw_messages")
     return monitor.table.compact().read().drop("raw_data", "violations")
 
 
@@ -27,10 +28,9 @@ def legacy_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the raw feed through the older one-pass monitor, and read the table that it fills."""
     work = scratch_folder(spark, "legacy-monitor")
     monitor = LegacyMonitor(work, read_table(spark, data_dir, "determinand_limits"))
-    stream = replay_table(spark, data_dir, "raw_messages", work, LEGACY_BATCHES)
-    readings = monitor.run(stream, work / "progress").table.compact().read()
+    stream_through(monitor, data_dir, "raw_messages", LEGACY_BATCHES)
     unshown = ("easting", "northing", "producer_region", "raw_data", "inserted_at", "violations")
-    return readings.drop(*unshown)
+    return monitor.table.compact().read().drop(*unshown)
 
 
 def stream_throughput_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ FROM pending_writes WHERE id IS NOT NULL GROUP BY id
 """
 
 _CHANGED = ", ".join(
-    f"CASE WHEN m.{name} IS DISTINCT FROM s.{name} THEN '{name}' END" for name in sorted(DATA_COLUMNS)
+    f"CASE WHEN m.{name} IS DISTINCT FROM s.{name} THEN '{name}' END"
+    for name in sorted(DATA_COLUMNS)
 )
 
 UPSERT_CHANGE_LOG = f"""
@@ -78,7 +79,8 @@ FROM {graded(readings(_RECORD_FIELDS, "line_no"))} GROUP BY id
 """
 
 STATE_TABLE_PUBLISH = f"""
-SELECT date_trunc('month', sample_time)::DATE AS month_start, determinand, count(*) AS reading_count,
+SELECT date_trunc('month', sample_time)::DATE AS month_start, determinand,
+    count(*) AS reading_count,
     count(*) FILTER (violation) AS flagged_count, min(sample_time) AS first_time,
     max(sample_time) AS last_time
 FROM {STORED} GROUP BY ALL

@@ -3,37 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weirwatch.operators import features, online, previous
-from weirwatch.operators.features import FEATURES, TARGET, TrainingProfile
+from weirwatch.operators.features import FEATURES, TrainingProfile
+from weirwatch.plans.inputs import stream_through, targets
 from weirwatch.sources.folders import publish, scratch_folder
-from weirwatch.sources.tables import read_table, replay_table
+from weirwatch.sources.tables import read_table
 from weirwatch.streaming.stations import PreviousValues
 
 
-def _targets(spark: SparkSession, data_dir: str, table: str = "stored_readings") -> DataFrame:
-    """A table's oxygen-demand readings that have a finite value and a time."""
-    return read_table(spark, data_dir, table).where(features.is_target())
-
-
 def previous_value_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each oxygen-demand reading's last earlier value at its station, or else in its region."""
-    timed = (F.col("determinand") == TARGET) & F.col("sample_time").isNotNull()
-    found = previous.previous_at_station(read_table(spark, data_dir, "stored_readings").where(timed))
-    return found.select("id", "scope", "prev_value", "prev_time")
+    timed = read_table(spark, data_dir, "stored_readings").where(features.is_timed_target())
+    return previous.previous_at_station(timed).select("id", "scope", "prev_value", "prev_time")
 
 
 def previous_value_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each oxygen-demand reading's last earlier value at any station."""
-    return previous.previous_anywhere(_targets(spark, data_dir))
+    return previous.previous_anywhere(targets(spark, data_dir))
 
 
 def previous_value_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving oxygen-demand message's previous value at its station, as known just then."""
-    work = scratch_folder(spark, "previous-values")
-    stream = replay_table(spark, data_dir, "enriched_messages", work)
-    return PreviousValues(work).run(stream, work / "progress").answers.read()
+    job = PreviousValues(scratch_folder(spark, "previous-values"))
+    return stream_through(job, data_dir, "enriched_messages").answers.read()
 
 
 def latest_value_by_determinand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +43,7 @@ def training_gate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the forecast's feature table over the whole history."""
-    rows = features.training_rows(_targets(spark, data_dir))
+    rows = features.training_rows(targets(spark, data_dir))
     return publish(rows.select("id", *FEATURES, "value"), scratch_folder(spark, "features"))
 
 
@@ -58,25 +51,25 @@ def latest_training_rows(
     spark: SparkSession, data_dir: str, size: int = features.TRAINING_WINDOW_ROWS
 ) -> DataFrame:
     """The newest ``size`` oxygen-demand readings with their features, numbered from the oldest."""
-    rows = features.newest_training_rows(_targets(spark, data_dir), size)
+    rows = features.newest_training_rows(targets(spark, data_dir), size)
     return rows.select("position", "id", *FEATURES, "value")
 
 
 def feature_scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the mean and scale of each feature over the stored history."""
-    scaling = features.scaling_table(features.training_rows(_targets(spark, data_dir)))
+    scaling = features.scaling_table(features.training_rows(targets(spark, data_dir)))
     return publish(scaling, scratch_folder(spark, "feature-scaling"))
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of incoming target messages, standardised by the stored history."""
-    scaled = TrainingProfile.of(features.training_rows(_targets(spark, data_dir))).standardised()
-    arrivals = features.arrival_series(_targets(spark, data_dir, "enriched_messages"))
+    scaled = TrainingProfile.of(features.training_rows(targets(spark, data_dir))).standardised()
+    arrivals = features.arrival_series(targets(spark, data_dir, "enriched_messages"))
     return features.serving_features(arrivals).rows.withColumns(scaled).select("msg_no", *scaled)
 
 
 def running_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running mean and deviation of sample time, and the online model's input ``x``."""
-    arrivals = features.arrival_series(_targets(spark, data_dir, "enriched_messages"))
+    arrivals = features.arrival_series(targets(spark, data_dir, "enriched_messages"))
     stats = online.with_time_stats(arrivals).rows
     return stats.select("msg_no", "n", "mean_seconds", "std_seconds", "x")

@@ -35,7 +35,8 @@ WITH timed AS (
 )
 SELECT r.id, r.scope, c.value AS prev_value, c.sample_time AS prev_time
 FROM timed r ASOF LEFT JOIN candidates c ON r.scope = c.scope
-    AND if(r.scope = 'station', r.sampling_point, r.region) = c.place AND r.sample_time > c.sample_time
+    AND if(r.scope = 'station', r.sampling_point, r.region) = c.place
+    AND r.sample_time > c.sample_time
 """
 
 PREVIOUS_VALUE_GLOBAL = f"""

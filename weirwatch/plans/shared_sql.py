@@ -21,7 +21,8 @@ READING_COLUMNS = (
 DATA_COLUMNS = [*READING_COLUMNS, "raw_data", "violation", "predicted_value", "predicted_model"]
 
 VALUE_RANGE = "avg(value) AS avg_value, min(value) AS min_value, max(value) AS max_value"
-LEVEL = "CASE WHEN severity >= 1 THEN 'critical' WHEN severity >= 0.8 THEN 'warning' ELSE 'none' END"
+LEVEL = """CASE WHEN severity >= 1 THEN 'critical' WHEN severity >= 0.8 THEN 'warning'
+    ELSE 'none' END"""
 
 
 def finite(number: str) -> str:

@@ -61,7 +61,9 @@ ASSESSED_READING = record(READING, record(violation=FLAG), PREDICTION)
 STORED_READING = record(ASSESSED_READING, inserted_at=TIME)
 PENDING_WRITE = record(record(write_no=LONG, queued_at=TIME, writer=TEXT), ASSESSED_READING)
 
-VIOLATION_DETAIL = record(value=DOUBLE, limit=DOUBLE, severity=DOUBLE, is_violation=FLAG, level=TEXT)
+VIOLATION_DETAIL = record(
+    value=DOUBLE, limit=DOUBLE, severity=DOUBLE, is_violation=FLAG, level=TEXT
+)
 DETAILED_READING = record(STORED_READING, violations=T.MapType(TEXT, VIOLATION_DETAIL))
 
 VIOLATION_EVENT = record(

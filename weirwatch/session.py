@@ -22,7 +22,7 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. The settings only tune speed: results are the same in any session."""
+    """Start or join a session. The settings only tune speed: any session gives the same results."""
     builder = SparkSession.builder.appName("weirwatch").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

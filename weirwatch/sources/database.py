@@ -93,7 +93,9 @@ class ReadingsDatabase:
     def exists(self) -> bool:
         """Whether the table is there."""
         with self._connection() as connection:
-            tables = connection.getMetaData().getTables(None, connection.getSchema(), self.table, None)
+            tables = connection.getMetaData().getTables(
+                None, connection.getSchema(), self.table, None
+            )
             while tables.next():
                 if tables.getString("TABLE_NAME") == self.table:
                     return True

@@ -50,7 +50,7 @@ class FolderFeed:
     def publish(
         self, messages: DataFrame, batch: int | None = None, group_by: Sequence[str] = ()
     ) -> None:
-        """Write one batch. With ``group_by`` each group has its own subfolder, in ``msg_no`` order."""
+        """Write one batch. Each ``group_by`` group gets a subfolder, in ``msg_no`` order."""
         subfolders = {f"by_{name.lstrip('_')}": F.col(name) for name in group_by}
         if subfolders:
             messages = messages.withColumns(subfolders).sortWithinPartitions(*subfolders, "msg_no")

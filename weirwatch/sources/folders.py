@@ -102,7 +102,7 @@ class Folder:
         return draft
 
     def commit(self, write: Callable[[Folder], None]) -> None:
-        """Have ``write`` fill this path. If the path exists, that was done before and is skipped."""
+        """Have ``write`` fill this path, unless that has been done before."""
         if not self.exists():
             self.parent().draft(write).move_to(self)
 
@@ -142,7 +142,7 @@ class Numbered:
         return max(self.numbers(), default=None)
 
     def add(self, write: Callable[[Folder], None], number: int | None = None) -> int:
-        """Commit entry ``number`` unless it exists, or else the next free one; return its number."""
+        """Commit entry ``number`` unless it exists, or the next free one; return its number."""
         if number is not None:
             self[number].commit(write)
             return number

@@ -4,7 +4,7 @@ Parquet has no ``MERGE``, and rewriting a large table for every micro-batch is o
 So a batch is collapsed to one row per key and committed as a patch, and reading lays the patches
 over the last snapshot. Once they have grown heavy they are folded into a new snapshot::
 
-    merge                        how writes to one key combine
+    definition                   the schema, the keys and how writes to one key combine
     snapshots/version-N/rows     one row per key
     snapshots/version-N/about    which patches that includes
     patches/<writer>/batch-N     one row per key that the batch wrote
@@ -62,6 +62,7 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> KeyedTable:
         """Start the table with ``rows``, whose keys must be unique, unless it has been started."""
+        self._define()
         self._write_snapshot(0, rows, {})
         return self
 
@@ -70,6 +71,7 @@ class KeyedTable:
 
         No data moves. ``source`` is only ever read, and must stay until the first compaction.
         """
+        self._define()
         about = {"rows": source.uri(), "last_batches": {}}
         self._snapshots[0].commit(lambda draft: (draft / "about").write_json(about))
         return self
@@ -79,7 +81,7 @@ class KeyedTable:
 
         A ``batch`` that this writer has applied before is skipped. Without one, it is the next.
         """
-        self._check_merge()
+        self._define()
         patches, changes = self._patches(writer), self.merge.collapse(writes)
         patch = patches[patches.add(lambda draft: changes.write.parquet(draft.path), batch)]
         contents = self._contents()
@@ -115,11 +117,16 @@ class KeyedTable:
         )
         return snapshots + [patch for patch in earlier if patch not in contents.patches]
 
-    def _check_merge(self) -> None:
-        """The first upsert settles how the table merges, since each way keeps its own stamps."""
-        (self.folder / "merge").write_json({"on_conflict": self.merge.on_conflict.value})
-        if (settled := _settled_merge(self.folder)) is not self.merge.on_conflict:
-            raise ValueError(f"the table in {self.folder.path} merges by '{settled.value}'")
+    def _define(self) -> None:
+        """Create the table's definition if it is missing, and refuse to write under another."""
+        own = {
+            "schema": self.merge.schema.simpleString(),
+            "keys": list(self.merge.keys),
+            "on_conflict": self.merge.on_conflict.value,
+        }
+        (self.folder / "definition").write_json(own)
+        if (defined := (self.folder / "definition").read_json()) != own:
+            raise ValueError(f"the table in {self.folder.path} is defined as {defined}")
 
     def _contents(self) -> _Contents:
         version, snapshot, last_batches = self._snapshots.last_number(), [], {}
@@ -166,20 +173,15 @@ class KeyedTable:
         self._snapshots[version].commit(write)
 
 
-def _settled_merge(folder: Folder) -> OnConflict:
-    note = folder / "merge"
-    return OnConflict(note.read_json()["on_conflict"]) if note.exists() else OnConflict.FILL
-
-
 def readings_table(folder: Folder, on_conflict: OnConflict = OnConflict.FILL) -> KeyedTable:
     """The table of current readings, with their verdicts, violation details and forecasts."""
     return KeyedTable(folder, readings_merge(on_conflict, schemas.DETAILED_READING))
 
 
 def read_readings(folder: Folder) -> DataFrame:
-    """The readings at a location: a table that the jobs keep, a published copy, or plain Parquet."""
-    if (folder / "snapshots").exists() or (folder / "patches").exists():
-        return readings_table(folder, _settled_merge(folder)).read()
+    """The readings at a location: a keyed table, a published copy, or plain Parquet."""
+    if (definition := folder / "definition").exists():
+        return readings_table(folder, OnConflict(definition.read_json()["on_conflict"])).read()
     if is_published(folder):
         return read_published(folder, schemas.DETAILED_READING)
     return read_parquet(folder.spark, schemas.DETAILED_READING, [folder])

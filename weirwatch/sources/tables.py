@@ -43,12 +43,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _spread(rows: DataFrame, name: str, source: Folder) -> DataFrame:
-    """Deal a small table of unparsed text out to the cores. Large tables are never shuffled here."""
+    """Deal a small table of unparsed text out to the cores. Large tables are not shuffled."""
     if name not in UNPARSED:
         return rows
     size, cores = source.size(), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // TASK_BYTES)
-    return rows.repartition(tasks, rows.columns[0]) if 1 < tasks and size < cores * SPLIT_BYTES else rows
+    if tasks < 2 or size >= cores * SPLIT_BYTES:
+        return rows
+    return rows.repartition(tasks, rows.columns[0])
 
 
 def write_in_order(rows: DataFrame, folder: Folder, file_count: int) -> list[Folder]:

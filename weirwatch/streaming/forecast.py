@@ -75,6 +75,10 @@ class Forecast(StreamJob):
         self.writer = table and TableWriter(table, self)
         self.feed = feed or FolderFeed(output / "predictions")
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        needed = schemas.READING if self.writer else schemas.MEASUREMENT
+        return stream.select(*schemas.ARRIVAL.names, *needed.names)
+
     def process(self, batch: Batch) -> None:
         messages, is_target = batch.keep(batch.rows), features.is_target(self.determinand)
         if not batch.count(messages, read=True, predictions=is_target)["predictions"]:
@@ -87,7 +91,7 @@ class Forecast(StreamJob):
         batch.write(*writes)
 
     def predict(self, arrivals: Series, batch: Batch) -> DataFrame:
-        """Add the two prediction columns to a batch's target messages, which have their features."""
+        """Add the two prediction columns to a batch's target messages and their features."""
         if self.models and (newest := self.models.newest()):
             return batch.keep(forest_forecasts(arrivals.rows, newest))
         return online_forecasts(arrivals, batch, self.warm_start)
@@ -154,7 +158,7 @@ class RefreshingForecast(Forecast):
     def _serve(
         self, rows: DataFrame, batch: Batch, version: int, start: int | None, end: int | None
     ) -> DataFrame:
-        """Forecast the messages from ``start`` up to ``end`` with one version, trained if need be."""
+        """Forecast from ``start`` up to ``end`` with one version, trained if need be."""
         rows = rows if start is None else rows.where(F.col("msg_no") >= start)
         rows = rows if end is None else rows.where(F.col("msg_no") < end)
         if version == 0:

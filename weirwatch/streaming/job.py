@@ -41,7 +41,7 @@ class Batch:
 
     def count(self, rows: DataFrame, **conditions: Column | bool) -> dict[str, int]:
         """Count the rows that meet each condition, in one pass, and add that to the totals."""
-        counts = (F.count_if(F.lit(condition)).alias(name) for name, condition in conditions.items())
+        counts = (F.count_if(F.lit(test)).alias(name) for name, test in conditions.items())
         counted = rows.agg(*counts).first().asDict()
         self.add(counted)
         return counted

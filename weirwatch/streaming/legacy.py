@@ -52,8 +52,7 @@ class LegacyMonitor(StreamJob):
         messages, has_id = batch.keep(batch.rows), F.col("id").isNotNull()
         trainable = has_id & features.is_target()
         batch.count(messages, processed=True, quarantined=~has_id, target_readings=trainable)
-        timed = (F.col("determinand") == features.TARGET) & F.col("sample_time").isNotNull()
-        targets = messages.where(has_id & timed).select(
+        targets = messages.where(has_id & features.is_timed_target()).select(
             "msg_no", "determinand", F.col("region").alias("place"), "sample_time", "value"
         )
         placed = targets.where(F.col("place").isNotNull())
@@ -68,8 +67,8 @@ class LegacyMonitor(StreamJob):
         self._retrain_if_due(batch)
 
     def _forecasts(self, targets: DataFrame, previous: DataFrame, batch: Batch) -> DataFrame:
-        known = targets.join(previous.select("msg_no", "prev_value"), "msg_no", "left")
-        rows = features.with_calendar(known.fillna({"prev_value": 0.0}))
+        looked_up = targets.join(previous.select("msg_no", "prev_value"), "msg_no", "left")
+        rows = features.with_calendar(looked_up.fillna({"prev_value": 0.0}))
         if version := batch.memory.get("version"):
             forecasts = forest_forecasts(rows, self.models.load(version))
         else:
@@ -77,8 +76,8 @@ class LegacyMonitor(StreamJob):
         return forecasts.select("msg_no", *schemas.PREDICTION.names)
 
     def _retrain_if_due(self, batch: Batch) -> None:
-        received = batch.totals["target_readings"]
-        if received < max(self.settings.min_rows, self.regrowth * batch.memory.get("trained_at", 0)):
+        received, trained_at = batch.totals["target_readings"], batch.memory.get("trained_at", 0)
+        if received < max(self.settings.min_rows, self.regrowth * trained_at):
             return
         stored = self.table.read().where(features.is_target()).select(*schemas.MEASUREMENT.names)
         rows = batch.keep(features.training_rows(batch.keep(stored)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,10 @@ PARSED_KEYS = {
     "with_result": "result",
 }
 
+RATE_PER_CORE = 2_500
+SHORTEST_RUN_SECONDS = 3
+PORTIONS_PER_SECOND = 4
+
 
 class Throughput(StreamJob):
     """Parses and counts raw messages. Counting the fields keeps Spark from skipping the parse."""
@@ -32,7 +37,9 @@ class Throughput(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         layout = schemas.text_record(PARSED_KEYS.values())
-        present = (F.col("fields")[key].isNotNull().alias(name) for name, key in PARSED_KEYS.items())
+        present = (
+            F.col("fields")[key].isNotNull().alias(name) for name, key in PARSED_KEYS.items()
+        )
         return with_parsed(stream, "fields", F.col("payload"), layout).select(*present)
 
     def process(self, batch: Batch) -> None:
@@ -99,15 +106,17 @@ def latency_summary(job: Preprocess) -> DataFrame:
     )
 
 
-def measure_latency(
-    messages: DataFrame, work: Folder, seconds: float = 4.0, portions: int = 8
-) -> DataFrame:
-    """Feed all ``messages`` to the preprocessing stage, evenly over ``seconds``, and time them.
+def measure_latency(messages: DataFrame, work: Folder, rate: float | None = None) -> DataFrame:
+    """Feed all ``messages`` to the preprocessing stage at ``rate`` per second, and time them.
 
-    The portions keep to their schedule however far the stage falls behind, so a backlog shows up
-    as latency.
+    The default rate suits the number of cores, but is lowered to keep a small input going for a
+    few seconds. The portions keep to their schedule however far the stage falls behind, so a
+    backlog shows up as latency.
     """
-    waiting = write_in_order(messages, work / "waiting", portions)
+    count, cores = max(1, messages.count()), work.spark.sparkContext.defaultParallelism
+    rate = float(rate or min(cores * RATE_PER_CORE, count / SHORTEST_RUN_SECONDS))
+    seconds = count / rate
+    waiting = write_in_order(messages, work / "waiting", math.ceil(seconds * PORTIONS_PER_SECOND))
     feed = Numbered((work / "raw").create(), "portion")
     stream = work.spark.readStream.schema(schemas.MESSAGE).parquet(feed.folder.path)
     arriving = stream.withColumn("received_at", F.col("_metadata.file_modification_time"))
@@ -122,4 +131,4 @@ def measure_latency(
         query.processAllAvailable()
     finally:
         query.stop()
-    return latency_summary(job).withColumn("offered_per_second", F.col("message_count") / seconds)
+    return latency_summary(job).withColumn("offered_per_second", F.lit(rate))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirwatch import schemas
+from weirwatch.functions.text import known
 from weirwatch.operators import metrics, rules
 from weirwatch.operators.events import encode_updates
 from weirwatch.operators.merge import Merge
@@ -70,7 +71,9 @@ class HourlyMetrics(LiveAggregate):
 
     name = "hourly_metrics"
 
-    def __init__(self, output: Folder, feed: Feed | None = None, watermark: timedelta | None = None):
+    def __init__(
+        self, output: Folder, feed: Feed | None = None, watermark: timedelta | None = None
+    ):
         super().__init__(output, hourly_table(output / self.name), feed)
         self.watermark = watermark
 
@@ -116,7 +119,8 @@ class ClosingHourlyMetrics(LiveAggregate):
     def start(
         self, stream: DataFrame, progress: Folder, interval: str | None = None
     ) -> list[StreamingQuery]:
-        return super().start(stream, progress, interval) + self.late.start(stream, progress, interval)
+        aggregate = super().start(stream, progress, interval)
+        return aggregate + self.late.start(stream, progress, interval)
 
 
 class StationStatus(LiveAggregate):
@@ -130,7 +134,7 @@ class StationStatus(LiveAggregate):
         self.limits = limits
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        placed = stream.where(F.col("sampling_point").isNotNull() & F.col("sample_time").isNotNull())
+        placed = stream.where(known("sampling_point", "sample_time"))
         checked = rules.checked_readings(placed, self.limits)
         newest = newest_per(checked, list(self.table.merge.keys), "msg_no", "value", "severity")
         return newest.withColumn("violation_level", rules.violation_level(F.col("severity")))

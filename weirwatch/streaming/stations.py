@@ -87,14 +87,15 @@ class PreviousValues(StreamJob):
         self.answers = BatchLog(output / "previous_values", PREVIOUS_VALUE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        timed = (F.col("determinand") == self.determinand) & F.col("sample_time").isNotNull()
-        placed = stream.where(timed & (F.col("sampling_point") != ""))
-        return placed.select("msg_no", F.col("sampling_point").alias("place"), "sample_time", "value")
+        station = F.col("sampling_point")
+        placed = stream.where(features.is_timed_target(self.determinand) & (station != ""))
+        return placed.select("msg_no", station.alias("place"), "sample_time", "value")
 
     def process(self, batch: Batch) -> None:
         messages = batch.keep(batch.rows)
         batch.count(messages, answered=True)
-        answers = self.history.previous(messages, batch).withColumnRenamed("place", "sampling_point")
+        found = self.history.previous(messages, batch)
+        answers = found.withColumnRenamed("place", "sampling_point")
         batch.write(
             lambda: self.answers.append(answers, batch.number),
             lambda: self.history.extend(messages, batch),
@@ -128,4 +129,5 @@ class StationForecasts(StreamJob):
         # Forecasts go first: once the models have moved on, the batch could not be forecast again.
         self.forecasts.append(learned.withColumn("step", F.col("state.moments.n")), batch.number)
         moved = learned.groupBy("sampling_point").agg(online.last_state())
-        self.models.upsert(moved.withColumn("write_no", F.lit(batch.number)), self.name, batch.number)
+        writes = moved.withColumn("write_no", F.lit(batch.number))
+        self.models.upsert(writes, self.name, batch.number)

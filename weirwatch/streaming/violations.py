@@ -26,7 +26,7 @@ def _rule_counters() -> dict[str, Column]:
 
 
 class Violations(StreamJob):
-    """Publishes a graded event per reading that has a limit, and upserts every reading's verdict."""
+    """Publishes a graded event per reading that has a limit, and upserts every verdict."""
 
     name = "violations"
     counters = ("processed", "published", "violations", "warnings")
@@ -63,7 +63,9 @@ class RuleCounters(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         flags = {**_rule_counters(), "predictions": is_target()}
-        return grade(stream, self.limits).select(*(flag.alias(name) for name, flag in flags.items()))
+        return grade(stream, self.limits).select(
+            *(flag.alias(name) for name, flag in flags.items())
+        )
 
     def process(self, batch: Batch) -> None:
         batch.count(batch.rows, **{name: F.col(name) for name in self.counters})
