@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from tests.odd_tables import odd_rows, write_tables
+from weirwatch.operators import series
 from weirwatch.session import build_session
 from weirwatch.sources.folders import Folder
 from weirwatch.sources.tables import TABLES
@@ -22,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": java_options,
             # Results must not depend on the zone, so use an awkward one with summer time.
@@ -35,6 +37,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def sliced_early(monkeypatch):
+    """Have even small inputs sliced, and only the very smallest stay whole."""
+    monkeypatch.setattr(series, "UNCUT_ROWS", 40)
+
+
 @pytest.fixture
 def work(spark, tmp_path):
     return Folder(spark, str(tmp_path))

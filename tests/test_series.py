@@ -20,6 +20,7 @@ PLACED = schemas.record(schemas.ENRICHED_MESSAGE, place=schemas.TEXT)
 @pytest.fixture(autouse=True)
 def many_slices(monkeypatch):
     monkeypatch.setattr(series, "ROWS_PER_SLICE", 10)
+    monkeypatch.setattr(series, "UNCUT_ROWS", 0)
 
 
 def messages(times):

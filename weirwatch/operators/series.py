@@ -27,6 +27,9 @@ ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 24
 
+# So few rows stay in one slice, which keeps the micro-batches of a quiet stream short.
+UNCUT_ROWS = 1_000
+
 _CARRIED = "_carried"
 
 
@@ -77,18 +80,9 @@ class Series:
         """
         places = rows.select(_place(rows, [*by, *order]).alias("place"))
         row_count = rows.count()
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        slices = min(MAX_SLICES, max(2 * cores, math.ceil(row_count / ROWS_PER_SLICE)))
-        sample_size = max(1, min(row_count, slices * SAMPLES_PER_SLICE))
-        stride = math.ceil(sample_size / slices)
-        (cuts,) = (
-            places.sample(sample_size / max(row_count, 1), seed=0)
-            .agg(F.sort_array(F.collect_set("place")).alias("sample"))
-            .selectExpr(f"to_json(filter(sample, (place, i) -> i % {stride} = {stride - 1}))")
-            .first()
-        )
-        uncut = cls(rows, tuple(by), tuple(order), json.loads(cuts), places.schema[0].dataType)
-        return replace(uncut, rows=uncut._sliced(rows))
+        cuts = _sampled_cuts(places, row_count) if row_count > UNCUT_ROWS else []
+        series = cls(rows, tuple(by), tuple(order), cuts, places.schema["place"].dataType)
+        return series.transform(series._sliced)
 
     def _literal(self, cuts: list[dict], names: Sequence[str]) -> Column:
         """Some fields of some cuts, as a constant array."""
@@ -122,6 +116,8 @@ class Series:
     @property
     def runs_on(self) -> Column:
         """Whether the row belongs to the one series of its slice that can go on in the next."""
+        if not self.cuts:
+            return F.lit(False)
         if not self.by:
             return F.col(SLICE) < len(self.cuts)
         last_series = F.get(self._literal(self.cuts, self.by), SLICE)
@@ -166,6 +162,21 @@ class Series:
         return replace(self, rows=self.rows.where(F.col(SLICE) >= first)), held
 
 
+def _sampled_cuts(places: DataFrame, row_count: int) -> list[dict]:
+    """Evenly spaced places from a sample, whose size is set by the number of slices alone."""
+    cores = places.sparkSession.sparkContext.defaultParallelism
+    slices = min(MAX_SLICES, max(2 * cores, math.ceil(row_count / ROWS_PER_SLICE)))
+    sample_size = min(row_count, slices * SAMPLES_PER_SLICE)
+    stride = math.ceil(sample_size / slices)
+    (cuts,) = (
+        places.sample(sample_size / row_count, seed=0)
+        .agg(F.sort_array(F.collect_set("place")).alias("sample"))
+        .selectExpr(f"to_json(filter(sample, (place, i) -> i % {stride} = {stride - 1}))")
+        .first()
+    )
+    return json.loads(cuts)
+
+
 def _comparable(rows: DataFrame, name: str) -> Column:
     """The column in a form that sorts alike and passes through JSON without loss."""
     kind = rows.schema[name].dataType

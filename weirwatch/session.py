@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of each expression slows the planning of every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch can need more generated classes than the hundred that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -198,10 +198,11 @@ class BatchLog:
         """The folders of the batches."""
         return Numbered(self.folder, "batch")
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Add the rows of one batch."""
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Add the rows of one batch, and return them as read back."""
         writer = rows.select(*self.schema.names).write
         self.batches.add(lambda draft: writer.parquet(draft.path), batch)
+        return read_parquet(self.folder.spark, self.schema, [self.batches[batch]])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before one."""

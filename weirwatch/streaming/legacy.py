@@ -12,13 +12,17 @@ from weirwatch.operators.forest import Forest, ForestSettings
 from weirwatch.operators.merge import OnConflict, message_writes, with_id, without_id
 from weirwatch.operators.payloads import with_rejection_reason
 from weirwatch.operators.rules import grade_legacy
-from weirwatch.sources.folders import BatchLog, Folder
+from weirwatch.sources.folders import BatchLog, Folder, publish
 from weirwatch.sources.keyed_table import readings_table
 from weirwatch.sources.models import ForestStore
 from weirwatch.streaming.forecast import forest_forecasts, online_forecasts
 from weirwatch.streaming.job import Batch, StreamJob
 from weirwatch.streaming.stations import ValueHistory
 
+_TIMED = schemas.record(msg_no=schemas.LONG, determinand=schemas.TEXT, sample_time=schemas.TIME)
+TARGET_MESSAGE = schemas.record(_TIMED, place=schemas.TEXT, value=schemas.DOUBLE)
+FORECAST_INPUT = schemas.record(_TIMED, schemas.FEATURES)
+
 
 class LegacyMonitor(StreamJob):
     """Cleans, locates, checks and forecasts each raw message, and overwrites its row by id.
@@ -44,6 +48,9 @@ class LegacyMonitor(StreamJob):
         self.dead_letters = BatchLog(output / "dead_letters", schemas.DEAD_LETTER)
         self.history = ValueHistory(output / "history")
         self.models = ForestStore(output / "models")
+        # Written down between steps, so that the many passes of each step start from a plain scan.
+        self._targets = BatchLog(output / "steps" / "targets", TARGET_MESSAGE)
+        self._inputs = BatchLog(output / "steps" / "inputs", FORECAST_INPUT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return grade_legacy(enrich_messages(stream, LEGACY_FORMAT), self.limits)
@@ -52,9 +59,8 @@ class LegacyMonitor(StreamJob):
         messages, has_id = batch.keep(batch.rows), F.col("id").isNotNull()
         trainable = has_id & features.is_target()
         batch.count(messages, processed=True, quarantined=~has_id, target_readings=trainable)
-        targets = messages.where(has_id & features.is_timed_target()).select(
-            "msg_no", "determinand", F.col("region").alias("place"), "sample_time", "value"
-        )
+        timed = messages.where(has_id & features.is_timed_target())
+        targets = self._targets.append(timed.withColumnRenamed("region", "place"), batch.number)
         placed = targets.where(F.col("place").isNotNull())
         forecasts = self._forecasts(targets, self.history.previous(placed, batch), batch)
         writes = message_writes(with_id(messages).join(forecasts, "msg_no", "left"))
@@ -68,11 +74,12 @@ class LegacyMonitor(StreamJob):
 
     def _forecasts(self, targets: DataFrame, previous: DataFrame, batch: Batch) -> DataFrame:
         looked_up = targets.join(previous.select("msg_no", "prev_value"), "msg_no", "left")
-        rows = features.with_calendar(looked_up.fillna({"prev_value": 0.0}))
+        featured = features.with_calendar(looked_up.fillna({"prev_value": 0.0}))
+        rows = self._inputs.append(featured, batch.number)
         if version := batch.memory.get("version"):
             forecasts = forest_forecasts(rows, self.models.load(version))
         else:
-            forecasts = online_forecasts(features.arrival_series(batch.keep(rows)), batch)
+            forecasts = online_forecasts(features.arrival_series(rows), batch)
         return forecasts.select("msg_no", *schemas.PREDICTION.names)
 
     def _retrain_if_due(self, batch: Batch) -> None:
@@ -80,7 +87,7 @@ class LegacyMonitor(StreamJob):
         if received < max(self.settings.min_rows, self.regrowth * trained_at):
             return
         stored = self.table.read().where(features.is_target()).select(*schemas.MEASUREMENT.names)
-        rows = batch.keep(features.training_rows(batch.keep(stored)))
+        rows = publish(features.training_rows(batch.keep(stored)), self.output / "features")
         if trained := Forest.train(rows, self.settings):
             version = self.models.save(trained, batch.memory.get("version", 0) + 1)
             batch.memory.update(version=version, trained_at=received)
