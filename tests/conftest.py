@@ -1,6 +1,7 @@
 """One Spark session for all tests, and access to the test tables."""
 
 import os
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -9,6 +10,7 @@ import pytest
 from tests.odd_tables import odd_rows, write_tables
 from weirwatch.operators import series
 from weirwatch.session import build_session
+from weirwatch.sources.database import Database
 from weirwatch.sources.folders import Folder
 from weirwatch.sources.tables import TABLES
 
@@ -48,6 +50,12 @@ def work(spark, tmp_path):
     return Folder(spark, str(tmp_path))
 
 
+@pytest.fixture
+def database(spark):
+    """An empty database in the session's own memory."""
+    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

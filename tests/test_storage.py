@@ -17,7 +17,7 @@ from weirwatch.operators import dashboard, merge, metrics
 from weirwatch.operators.execution import concurrently
 from weirwatch.operators.merge import OnConflict
 from weirwatch.sources import feeds, folders
-from weirwatch.sources.database import ReadingsDatabase
+from weirwatch.sources.database import Database, DatabaseTable
 from weirwatch.sources.keyed_table import Compaction, hourly_table, read_readings, readings_table
 from weirwatch.sources.limits import read_limits
 from weirwatch.sources.tables import read_table, table_location
@@ -156,38 +156,38 @@ def test_refreshed_hourly_table_equals_a_rebuilt_one(work, stored, pending):
     assert_same_rows(table.compact().read(), metrics.hourly_metrics(merged))
 
 
-def test_database_holds_the_merged_table_also_after_a_second_sync(spark, work, stored, pending):
-    database = ReadingsDatabase(spark, "jdbc:derby:memory:twice;create=true", connections=2)
+def test_database_holds_the_merged_table_also_after_a_second_sync(database, work, stored, pending):
+    table = DatabaseTable(database, "readings", merge.readings_merge())
     finite = [rows.replace([NAN, INF, -INF], None) for rows in (stored, pending)]
     queue = [{**row, "inserted_at": row["queued_at"]} for row in rows_of(finite[1])]
     expected = brute_force.merged(rows_of(finite[0]), queue, COLUMNS)
     for _ in range(2):
-        assert_same_rows(readings.sync_database(stored, pending, database, work), expected)
+        assert_same_rows(readings.sync_database(stored, pending, table, work), expected)
 
 
-def test_rows_staged_twice_by_a_repeated_task_are_staged_afresh(spark, stored, monkeypatch):
-    append, repeats = ReadingsDatabase._append, [1, 2]
+def test_rows_staged_twice_by_a_repeated_task_are_staged_afresh(database, stored, monkeypatch):
+    append, repeats = Database.append, [1, 2]
 
     def append_with_repeat(database, rows, table):
         for _ in range(repeats.pop()):
             append(database, rows, table)
 
-    monkeypatch.setattr(ReadingsDatabase, "_append", append_with_repeat)
-    database = ReadingsDatabase(spark, "jdbc:derby:memory:repeat;create=true", connections=2)
-    database.upsert(stored)
-    assert not repeats and database.read().count() == stored.count()
+    monkeypatch.setattr(Database, "append", append_with_repeat)
+    table = DatabaseTable(database, "readings", merge.readings_merge())
+    table.load(stored)
+    assert not repeats and table.read().count() == stored.count()
 
 
 def test_database_settings_come_from_the_session(spark):
     session = spark.newSession()
-    assert ReadingsDatabase.from_session(session) is None
+    assert Database.from_session(session) is None
     # The address and password are made up for the test.
     session.conf.set("spark.weirwatch.jdbc.url", "jdbc:postgresql://db.example/rivers")
     session.conf.set("spark.weirwatch.jdbc.password", "made-up")
-    database = ReadingsDatabase.from_session(session)
+    database = Database.from_session(session)
     assert database.properties == {"password": "made-up"} and "made-up" not in repr(database)
     with pytest.raises(ValueError):
-        replace(database, table='x"; DROP TABLE y')
+        DatabaseTable(database, 'x"; DROP TABLE y', merge.readings_merge())
 
 
 def test_feed_addresses(spark):

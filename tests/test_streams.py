@@ -11,6 +11,7 @@ from tests.helpers import assert_same_rows, at, by_key, rows_of, write_rows
 from weirwatch import schemas
 from weirwatch.operators.events import decode_predictions, decode_readings, decode_violations
 from weirwatch.operators.forest import ForestSettings
+from weirwatch.operators.merge import HOURLY_MERGE
 from weirwatch.plans import (
     dashboard,
     dashboard_sql,
@@ -22,6 +23,7 @@ from weirwatch.plans import (
     series_sql,
 )
 from weirwatch.plans.inputs import copy_of_stored
+from weirwatch.sources.database import DatabaseTable
 from weirwatch.sources.models import ForestStore
 from weirwatch.sources.tables import BATCH_BYTES, TABLES, read_table, replay_table, table_location
 from weirwatch.streaming import metrics
@@ -186,6 +188,12 @@ def test_hourly_metrics_and_their_feed(rough_run, work, sql, odd_tables):
     assert_same_rows(list(current.values()), in_text)
 
 
+def test_hourly_metrics_in_a_database(rough_run, work, database, sql, odd_tables):
+    hours = DatabaseTable(database, "hours", HOURLY_MERGE)
+    rough_run(lambda: metrics.HourlyMetrics(work, table=hours), "enriched_messages")
+    assert_same_rows(hours.read(), sql(metrics_sql.HOURLY_METRICS_STREAM, odd_tables))
+
+
 def test_a_watermark_drops_late_messages_but_is_not_moved_by_a_mistyped_year(deliver, work):
     def message(sampled, received):
         return {"determinand": "Oil", "value": 1.0, "sample_time": sampled, "received_at": received}
@@ -284,6 +292,15 @@ def test_monitor_with_all_stages_running_at_once(deliver, work, limits, sql, odd
     assert_same_rows(monitor.table.read().drop("violations"), expected)
 
 
+def test_monitor_fills_a_database_like_a_folder(deliver, work, limits, database, odd):
+    stream = deliver("raw_messages", odd["raw_messages"])
+    in_folder = Monitor(work / "a", limits).run(stream, work / "progress-a").table
+    in_database = DatabaseTable(database, "readings", in_folder.merge)
+    Monitor(work / "b", limits, table=in_database).run(stream, work / "progress-b")
+    own_columns = ["id", "violation", "violations", *schemas.PREDICTION.names]
+    assert_same_rows(in_database.read().select(*own_columns), in_folder.read().select(*own_columns))
+
+
 def test_monitor_on_the_delivered_tables(spark, sql, tables):
     result = monitors.monitor_end_to_end_stream(spark, tables)
     assert_same_rows(result, monitored_table(sql, tables, result.columns))

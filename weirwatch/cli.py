@@ -18,15 +18,21 @@ from weirwatch.jobs.hourly import refresh_hours
 from weirwatch.operators import dashboard, features
 from weirwatch.operators.events import decode_readings
 from weirwatch.operators.export import split_lines
-from weirwatch.operators.merge import OnConflict
+from weirwatch.operators.merge import HOURLY_MERGE, Merge, OnConflict, readings_merge
 from weirwatch.operators.online import DETERMINAND_MODEL
 from weirwatch.plans.catalog import QUERIES
 from weirwatch.session import build_session
-from weirwatch.sources.database import SETTINGS_PREFIX, ReadingsDatabase
+from weirwatch.sources.database import SETTINGS_PREFIX, Database, DatabaseTable
 from weirwatch.sources.exports import read_export_files
 from weirwatch.sources.feeds import open_feed
 from weirwatch.sources.folders import Folder, publish, read_published, scratch_folder
-from weirwatch.sources.keyed_table import hourly_table, read_readings, readings_table
+from weirwatch.sources.keyed_table import (
+    KeyedTable,
+    Table,
+    hourly_table,
+    read_readings,
+    readings_table,
+)
 from weirwatch.sources.limits import read_limits
 from weirwatch.sources.models import ForestStore
 from weirwatch.streaming import metrics, stations
@@ -63,11 +69,11 @@ OPTIONS = {
     "regions": {"nargs": "+", "choices": PRODUCER_REGIONS, "help": "producer regions to send"},
     "limit": {"type": int, "help": "records per region; 0 means all"},
     "limits": {"help": "Parquet table of limits; by default the standard limits"},
-    "table": {"help": "folder of the readings table to upsert into"},
-    "readings": {"help": "a readings table that the jobs keep, or plain Parquet"},
+    "table": {"help": "readings table to upsert into: a folder or db:<name>"},
+    "readings": {"help": "readings to read: a table's folder, plain Parquet or db:<name>"},
     "rows": {"help": "Parquet table of enriched rows"},
     "writes": {"help": "folder of Parquet files with queued writes"},
-    "hours": {"help": "folder of the hourly table"},
+    "hours": {"help": "the hourly table: a folder or db:<name>"},
     "models": {"help": "folder of saved forests"},
     "determinand": {"help": "the determinand to forecast or show"},
     "window": {"type": int, "help": "train on only this many of the newest readings"},
@@ -83,15 +89,47 @@ OPTIONS = {
     "data": {"help": "folder of the input tables"},
 }
 
+
+def _database_table(spark: SparkSession, address: str, merge: Merge) -> DatabaseTable:
+    database = Database.from_session(spark)
+    if database is None:
+        raise SystemExit(f"set {SETTINGS_PREFIX}url, and any user and password beside it")
+    return DatabaseTable(database, address.removeprefix("db:"), merge)
+
+
+def _open_table(spark: SparkSession, address: str) -> Table:
+    if address.startswith("db:"):
+        return _database_table(spark, address, readings_merge(schema=schemas.DETAILED_READING))
+    return readings_table(Folder(spark, address))
+
+
+def _open_hours(spark: SparkSession, address: str) -> Table:
+    if address.startswith("db:"):
+        return _database_table(spark, address, HOURLY_MERGE)
+    return hourly_table(Folder(spark, address))
+
+
+def _open_readings(spark: SparkSession, address: str) -> DataFrame:
+    if address.startswith("db:"):
+        return _open_table(spark, address).read()
+    return read_readings(Folder(spark, address))
+
+
+def _in_folders(table: Table) -> KeyedTable:
+    if not isinstance(table, KeyedTable):
+        raise SystemExit("this command needs a table in a folder, not in the database")
+    return table
+
+
 # Options that name a location, and how each is opened once there is a session.
 LOCATIONS = {
     "source": lambda spark, address: open_feed(spark, address).stream(),
     "feed": open_feed,
     "output": Folder,
     "progress": Folder,
-    "table": lambda spark, path: readings_table(Folder(spark, path)),
-    "readings": lambda spark, path: read_readings(Folder(spark, path)),
-    "hours": lambda spark, path: hourly_table(Folder(spark, path)),
+    "table": _open_table,
+    "readings": _open_readings,
+    "hours": _open_hours,
     "warm_start": lambda spark, path: read_published(Folder(spark, path), DETERMINAND_MODEL),
     "models": lambda spark, path: ForestStore(Folder(spark, path)),
 }
@@ -159,7 +197,7 @@ def backfill(spark, export, output, limits=None, single_line=False):
 @command
 def start_table(spark, readings, table):
     """Start a table for the streams to upsert into, from existing readings."""
-    if table.folder.names():
+    if _in_folders(table).folder.names():
         raise SystemExit(f"{table.folder.path} is not empty")
     reading_jobs.validate_readings(readings)
     table.create(readings)
@@ -186,13 +224,13 @@ def publish_table(spark, readings, output):
 @command
 def refresh_hourly(spark, readings, writes, hours):
     """Replace the hours of the hourly table that queued writes to the readings change."""
-    refresh_hours(readings, _queue(spark.read, writes), hours)
+    refresh_hours(readings, _queue(spark.read, writes), _in_folders(hours))
 
 
 @command
-def monitor(spark, source, output, progress, limits=None, models=None, interval=None):
+def monitor(spark, source, output, progress, limits=None, models=None, table=None, interval=None):
     """Run preprocessing, rules and forecasts on the raw feed."""
-    _serve(Monitor(output, read_limits(spark, limits), models), source, progress, interval)
+    _serve(Monitor(output, read_limits(spark, limits), models, table), source, progress, interval)
 
 
 @command
@@ -254,10 +292,10 @@ def previous_values(spark, source, output, progress, interval=None):
 
 
 @command
-def hourly(spark, source, output, progress, feed=None, interval=None, delay_hours=None):
+def hourly(spark, source, output, progress, hours=None, feed=None, interval=None, delay_hours=None):
     """Keep hourly metrics of the enriched feed. A delay sets a watermark."""
     watermark = None if delay_hours is None else timedelta(hours=delay_hours)
-    job = metrics.HourlyMetrics(output, feed, watermark)
+    job = metrics.HourlyMetrics(output, feed, watermark, hours)
     _serve(job, decode_readings(source), progress, interval)
 
 
@@ -297,16 +335,16 @@ def upsert(spark, writes, table, output, progress, interval=None):
 @command
 def live_totals(spark, writes, table, start, output, progress, interval=None):
     """Merge queued writes into a readings table, and report its totals after every batch."""
-    _serve(LiveTotals(output, table, start), _queue(spark.readStream, writes), progress, interval)
+    job = LiveTotals(output, _in_folders(table), start)
+    _serve(job, _queue(spark.readStream, writes), progress, interval)
 
 
 @command
-def sync_database(spark, readings, writes, output):
-    """Load readings and queued writes into the database named in spark.weirwatch.jdbc.url."""
-    database = ReadingsDatabase.from_session(spark)
-    if database is None:
-        raise SystemExit(f"set {SETTINGS_PREFIX}url, and any user and password beside it")
-    reading_jobs.sync_database(readings, _queue(spark.read, writes), database, output)
+def sync_database(spark, readings, writes, output, table="db:readings"):
+    """Load readings, and merge queued writes, into a table of the database."""
+    if not isinstance(table, DatabaseTable):
+        raise SystemExit("--table must have the form db:<name>")
+    reading_jobs.sync_database(readings, _queue(spark.read, writes), table, output)
 
 
 @command
@@ -366,6 +404,9 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand = subcommands.add_parser(
             name, help=function.__doc__, description=function.__doc__
         )
+        subcommand.add_argument(
+            "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+        )
         for option in list(inspect.signature(function).parameters.values())[1:]:
             subcommand.add_argument(
                 "--" + option.name.replace("_", "-"),
@@ -381,7 +422,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("weirwatch").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    settings = dict(setting.partition("=")[::2] for setting in options.pop("conf"))
+    spark = SparkSession.getActiveSession() or build_session(settings=settings)
     for name in options.keys() & LOCATIONS.keys():
         if options[name] is not None:
             options[name] = LOCATIONS[name](spark, options[name])

@@ -145,6 +145,9 @@ class Merge:
         return self.overlay(stored, self.collapse(writes)).select(*self.schema.names)
 
 
+HOURLY_MERGE = Merge(schemas.HOURLY_METRICS, tuple(schemas.HOUR.names))
+
+
 def readings_merge(
     on_conflict: OnConflict = OnConflict.FILL, schema: T.StructType = schemas.STORED_READING
 ) -> Merge:

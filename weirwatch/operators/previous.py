@@ -7,6 +7,9 @@ finds the latest offer that is strictly earlier.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +17,11 @@ from weirwatch import schemas
 from weirwatch.functions.numbers import is_finite
 from weirwatch.functions.text import filled
 from weirwatch.operators import scans
-from weirwatch.operators.execution import Keep
+from weirwatch.operators.execution import Keep, compute_once
 from weirwatch.operators.series import SLICE, Running, Series
 
+_NEVER = 2**63 - 1
+
 
 def _offer(tie: str) -> Column:
     """What a reading offers. Offers sort by time and then by ``tie``."""
@@ -115,25 +120,29 @@ def _from_earlier_slices(scanned: DataFrame) -> DataFrame:
     Everything in that slice is earlier in time, so only the order of arrival is left to check.
     """
     offers = scanned.where("offers")
-    # Only one place runs on from each slice, so these lists hold one entry per slice in all.
-    first_arrivals = (
-        offers.groupBy("place", SLICE)
-        .agg(F.min("msg_no").alias("msg_no"))
-        .groupBy("place")
-        .agg(F.collect_list(F.struct(SLICE, "msg_no")).alias("first_arrivals"))
-    )
+    first_arrivals = dict(offers.groupBy(SLICE).agg(F.min("msg_no")).collect())
+    asks = _with_source(scanned.where(~F.col("offers") & F.col("found").isNull()), first_arrivals)
+    points = asks.unionByName(offers.withColumn("source", F.col(SLICE)))
+    columns = ["source", "place", "msg_no", "offers", "offer"]
+    return _greatest_offer_before(points.select(*columns), ["source", "place"], "msg_no")
 
-    def can_answer(first: Column) -> Column:
-        return (first[SLICE] < F.col(SLICE)) & (first["msg_no"] < F.col("msg_no"))
 
-    asks = (
-        scanned.where(~F.col("offers") & F.col("found").isNull())
-        .join(F.broadcast(first_arrivals), "place", "left")
-        .withColumn("source", F.array_max(F.filter("first_arrivals", can_answer))[SLICE])
-    )
-    columns = ["source", "place", "msg_no", "offers", "offer"]
-    points = asks.select(*columns).union(offers.withColumnRenamed(SLICE, "source").select(*columns))
-    return _greatest_offer_before(points, ["source"], "msg_no")
+def _with_source(asks: DataFrame, first_arrivals: Mapping[int, int]) -> DataFrame:
+    """Add ``source``: the last slice before the ask's whose first arrival precedes it, or -1.
+
+    Each stage skips a stretch of slices if nothing in it arrived in time, and each stretch is half
+    as long as the one before. So the work per ask is logarithmic in the number of slices.
+    """
+    slices = max(first_arrivals, default=-1) + 1
+    earliest = {1: [first_arrivals.get(number, _NEVER) for number in range(slices)]}
+    while (width := max(earliest)) * 2 <= slices:
+        earliest[2 * width] = list(map(min, earliest[width], earliest[width][width:]))
+    search, end = asks.withColumn("_end", F.least(SLICE, F.lit(slices))), F.col("_end")
+    for width, arrivals in reversed(earliest.items()):
+        stretch = F.get(F.from_json(F.lit(json.dumps(arrivals)), "array<long>"), end - width)
+        skipped = F.when(stretch >= F.col("msg_no"), width).otherwise(0)
+        search = search.withColumn("_end", end - skipped)
+    return compute_once(search, "source", end - 1).drop("_end")
 
 
 def newest_per(rows: DataFrame, by: list[str], tie: str, *columns: str) -> DataFrame:

@@ -1,7 +1,7 @@
-"""The readings table in a relational database, for dashboards that speak SQL.
+"""Keyed tables in a relational database, for dashboards that speak SQL.
 
-Executors write rows to a staging table in parallel, and the database then applies them all in
-a single transaction. Only statements pass through the application's own connection.
+Executors write rows to a staging table in parallel, and the database then applies them all in a
+single transaction. Only statements pass through the application's own connection.
 """
 
 from __future__ import annotations
@@ -9,75 +9,70 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weirwatch import schemas
 from weirwatch.functions.numbers import finite
 from weirwatch.operators.execution import caching
+from weirwatch.operators.merge import Merge, OnConflict
 
 # Session settings under this prefix describe the database: url, and any JDBC properties.
 SETTINGS_PREFIX = "spark.weirwatch.jdbc."
 
 STAGING_ATTEMPTS = 3
 
+# Every other type is kept as text, and maps as JSON text.
 _SQL_TYPES = {
     schemas.TIME: "TIMESTAMP",
+    schemas.DATE: "DATE",
     schemas.DOUBLE: "DOUBLE PRECISION",
     schemas.INT: "INTEGER",
+    schemas.LONG: "BIGINT",
     schemas.FLAG: "BOOLEAN",
 }
 
-# id_hash spreads parallel reads evenly; id_length is for databases that ignore trailing spaces.
-_TABLE = schemas.record(schemas.STORED_READING, id_hash=schemas.INT, id_length=schemas.INT)
+_UPDATES = {
+    OnConflict.FILL: '"{0}" = COALESCE(staged."{0}", kept."{0}")',
+    OnConflict.REPLACE: '"{0}" = staged."{0}"',
+}
 
 
 @dataclass(frozen=True)
 class Dialect:
     """The few things that differ between databases."""
 
-    id_type: str
     text_type: str
-    key: tuple[str, ...]
+    key_text_type: str
+    ignores_trailing_spaces: bool
     rename: str
 
 
 DIALECTS = {
-    "postgresql": Dialect("TEXT", "TEXT", ("id",), 'ALTER TABLE "{}" RENAME TO "{}"'),
-    # Derby pads texts with spaces to compare them, so an id is exact only with its length.
-    "derby": Dialect("VARCHAR(32672)", "CLOB", ("id", "id_length"), 'RENAME TABLE "{}" TO "{}"'),
+    "postgresql": Dialect("TEXT", "TEXT", False, 'ALTER TABLE "{}" RENAME TO "{}"'),
+    "derby": Dialect("CLOB", "VARCHAR(32672)", True, 'RENAME TABLE "{}" TO "{}"'),
 }
 
 
-def storable(rows: DataFrame) -> DataFrame:
-    """The rows with NaN and the infinities as null, since not every database can hold them."""
-    return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
-
-
-def _quoted(names: Iterable[str]) -> str:
-    return ", ".join(f'"{name}"' for name in names)
-
-
 @dataclass(frozen=True)
-class ReadingsDatabase:
-    """One readings table at a JDBC address. All connection settings come from the caller."""
+class Database:
+    """A database at a JDBC address. All connection settings come from the caller."""
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    table: str = "readings"
     connections: int = 8
 
     def __post_init__(self):
-        if not self.table.isidentifier():
-            raise ValueError(f"not a plain table name: {self.table!r}")
-        if self.url.removeprefix("jdbc:").partition(":")[0] not in DIALECTS:
+        if not self.url.startswith(tuple(f"jdbc:{name}:" for name in DIALECTS)):
             raise ValueError(f"the JDBC address must be for one of {sorted(DIALECTS)}")
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> ReadingsDatabase | None:
+    def from_session(cls, spark: SparkSession) -> Database | None:
         """The database that the session's settings describe, if they describe one."""
         settings = {
             name.removeprefix(SETTINGS_PREFIX): value
@@ -87,113 +82,56 @@ class ReadingsDatabase:
         return cls(spark, settings.pop("url"), settings) if "url" in settings else None
 
     @property
-    def _dialect(self) -> Dialect:
+    def dialect(self) -> Dialect:
+        """How this database differs from the others."""
         return DIALECTS[self.url.split(":")[1]]
 
-    def exists(self) -> bool:
+    def has_table(self, table: str) -> bool:
         """Whether the table is there."""
         with self._connection() as connection:
-            tables = connection.getMetaData().getTables(
-                None, connection.getSchema(), self.table, None
-            )
-            while tables.next():
-                if tables.getString("TABLE_NAME") == self.table:
+            found = connection.getMetaData().getTables(None, connection.getSchema(), table, None)
+            while found.next():
+                if found.getString("TABLE_NAME") == table:
                     return True
             return False
 
-    def upsert(self, rows: DataFrame, update: bool = True) -> None:
-        """Merge rows with distinct ids into the table, creating it if it is missing.
-
-        Values that are not null replace those of a stored id, except ``inserted_at``. Without
-        ``update``, stored ids are left alone.
-        """
-        keyed = storable(rows).withColumns({"id_hash": F.hash("id"), "id_length": F.length("id")})
-        with caching() as keep:
-            staged = keep(keyed.select(*_TABLE.names).repartition(self.connections, "id"))
-            if not any(self._stage_and_apply(staged, update) for _ in range(STAGING_ATTEMPTS)):
-                raise RuntimeError("the staging table never held exactly the rows that were sent")
-
-    def read(self) -> DataFrame:
-        """The table, read over several connections. Filters and column choices are pushed down."""
-        rows = self.spark.read.jdbc(
-            self.url,
-            f'"{self.table}"',
-            column="id_hash",
-            lowerBound=-(1 << 31),
-            upperBound=1 << 31,
-            numPartitions=self.connections,
-            properties={"fetchsize": "10000", **self.properties},
-        )
-        return rows.select(*schemas.STORED_READING.names)
-
-    def _create_statement(self, table: str) -> str:
-        kinds = {**_SQL_TYPES, schemas.TEXT: self._dialect.text_type}
-        columns = {each.name: kinds[each.dataType] for each in _TABLE}
-        columns["id"] = self._dialect.id_type
-        for name in self._dialect.key:
-            columns[name] += " NOT NULL"
-        listed = ", ".join(f'"{name}" {kind}' for name, kind in columns.items())
-        return f'CREATE TABLE "{table}" ({listed})'
-
-    def _merge_statements(self, staging: str, update: bool) -> list[str]:
-        same_id = " AND ".join(f'kept."{name}" = staged."{name}"' for name in self._dialect.key)
-        filled = ", ".join(
-            f'"{name}" = COALESCE(staged."{name}", kept."{name}")'
-            for name in schemas.ASSESSED_READING.names
-            if name != "id"
-        )
-        fill_in = f"""MERGE INTO "{self.table}" kept USING "{staging}" staged ON {same_id}
-            WHEN MATCHED THEN UPDATE SET {filled}"""
-        add_new = f"""INSERT INTO "{self.table}" ({_quoted(_TABLE.names)})
-            SELECT {_quoted(_TABLE.names)} FROM "{staging}" staged
-            WHERE NOT EXISTS (SELECT 1 FROM "{self.table}" kept WHERE {same_id})"""
-        return [fill_in, add_new] if update else [add_new]
-
-    def _stage_and_apply(self, rows: DataFrame, update: bool) -> bool:
-        """Whether the rows were applied. The first rows of all become the table by a rename.
-
-        A task whose executor is lost just after its commit runs again and stages its rows twice.
-        That shows in the count, and nothing is applied then.
-        """
-        staging = f"{self.table}_{uuid.uuid4().hex[:12]}"
-        self._execute(self._create_statement(staging))
-        try:
-            self._append(rows, staging)
-            if self._count(staging) != rows.count():
-                return False
-            if self.exists():
-                self._execute(*self._merge_statements(staging, update))
-            else:
-                key = f'ALTER TABLE "{staging}" ADD PRIMARY KEY ({_quoted(self._dialect.key)})'
-                self._execute(key, self._dialect.rename.format(staging, self.table))
-            return True
-        finally:
-            if replace(self, table=staging).exists():
-                self._execute(f'DROP TABLE "{staging}"')
-
-    def _append(self, rows: DataFrame, table: str) -> None:
-        rows.write.jdbc(self.url, f'"{table}"', "append", {"batchsize": "5000", **self.properties})
-
-    def _count(self, table: str) -> int:
+    def count(self, table: str) -> int:
+        """The number of rows in a table."""
         with self._connection() as connection:
             result = connection.createStatement().executeQuery(f'SELECT COUNT(*) FROM "{table}"')
             result.next()
             return result.getLong(1)
 
-    def _execute(self, *statements: str) -> None:
+    def execute(self, *statements: str) -> None:
         """Run statements as one transaction."""
         with self._connection() as connection:
             for statement in statements:
                 connection.createStatement().execute(statement)
             connection.commit()
 
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Insert rows from the executors, with one connection and transaction per partition."""
+        rows.write.jdbc(self.url, f'"{table}"', "append", {"batchsize": "5000", **self.properties})
+
+    def read(self, table: str, hash_column: str) -> DataFrame:
+        """A table, read in parallel by ranges of a 32-bit hash. Filters are pushed down."""
+        return self.spark.read.jdbc(
+            self.url,
+            f'"{table}"',
+            column=hash_column,
+            lowerBound=-(1 << 31),
+            upperBound=1 << 31,
+            numPartitions=self.connections,
+            properties={"fetchsize": "10000", **self.properties},
+        )
+
     @contextmanager
     def _connection(self) -> Iterator:
         """A connection made as Spark's JDBC source makes its own, so the same jars serve both."""
         jvm = self.spark._jvm
         settings = jvm.PythonUtils.toScalaMap(dict(self.properties))
         sql = jvm.org.apache.spark.sql
-        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, self.table, settings)
+        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", settings)
         connection = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
         try:
             connection.setAutoCommit(False)
@@ -202,3 +140,121 @@ class ReadingsDatabase:
             if not connection.isClosed():
                 connection.rollback()
                 connection.close()
+
+
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A table with the merge's schema, whose primary key is the merge's key.
+
+    It is created when it is first written. NaN and the infinities are stored as null, since not
+    every database can hold them.
+    """
+
+    database: Database
+    name: str
+    merge: Merge
+    _one_at_a_time: Lock = field(default_factory=Lock, repr=False, compare=False)
+
+    def __post_init__(self):
+        if not self.name.isidentifier():
+            raise ValueError(f"not a plain table name: {self.name!r}")
+        if self.merge.null_keys:
+            raise ValueError("a primary key cannot be null")
+
+    def load(self, rows: DataFrame) -> None:
+        """Add rows with distinct keys, leaving alone the keys that the table already holds."""
+        self._apply(self.merge.conform(_storable(rows)), OnConflict.IGNORE)
+
+    def upsert(self, writes: DataFrame, writer: str = "", batch: int | None = None) -> None:
+        """Apply ``writes``, numbered by ``write_no``, all at once and after all earlier upserts.
+
+        Applying the last batch a second time changes nothing, so batches need not be tracked.
+        """
+        self._apply(self.merge.collapse(_storable(writes)), self.merge.on_conflict)
+
+    def read(self) -> DataFrame:
+        """The table as of the moment it is scanned."""
+        maps = {name: F.from_json(name, kind) for name, kind in self._maps.items()}
+        rows = self.database.read(self.name, "key_hash").withColumns(maps)
+        return rows.select(*self.merge.schema.names)
+
+    @property
+    def _maps(self) -> dict[str, T.MapType]:
+        kinds = {each.name: each.dataType for each in self.merge.schema}
+        return {name: kind for name, kind in kinds.items() if isinstance(kind, T.MapType)}
+
+    @property
+    def _text_keys(self) -> list[str]:
+        return [key for key in self.merge.keys if self.merge.schema[key].dataType == schemas.TEXT]
+
+    @property
+    def _lengths(self) -> dict[str, str]:
+        """Where "a" equals "a ", a text is an exact key only together with its length."""
+        padded = self._text_keys if self.database.dialect.ignores_trailing_spaces else []
+        return {f"{key}_length": key for key in padded}
+
+    @property
+    def _primary_key(self) -> list[str]:
+        return [*self.merge.keys, *self._lengths]
+
+    @property
+    def _columns(self) -> dict[str, str]:
+        """The SQL type of every stored column."""
+        dialect = self.database.dialect
+        kinds = {f.name: _SQL_TYPES.get(f.dataType, dialect.text_type) for f in self.merge.schema}
+        kinds |= dict.fromkeys(self._text_keys, dialect.key_text_type)
+        kinds |= dict.fromkeys([*self._lengths, "key_hash"], "INTEGER")
+        return kinds | {name: f"{kinds[name]} NOT NULL" for name in self._primary_key}
+
+    def _apply(self, rows: DataFrame, on_conflict: OnConflict) -> None:
+        derived = {name: F.to_json(name, {"ignoreNullFields": "false"}) for name in self._maps}
+        derived |= {name: F.length(key) for name, key in self._lengths.items()}
+        derived["key_hash"] = F.hash(*self.merge.keys)
+        stored = rows.withColumns(derived).select(*self._columns)
+        with self._one_at_a_time, caching() as keep:
+            staged = keep(stored.repartition(self.database.connections, *self.merge.keys))
+            if not any(self._try(staged, on_conflict) for _ in range(STAGING_ATTEMPTS)):
+                raise RuntimeError("the staging table never held exactly the rows that were sent")
+
+    def _try(self, rows: DataFrame, on_conflict: OnConflict) -> bool:
+        """Stage the rows and apply them. The first rows of all become the table by a rename.
+
+        A task whose executor is lost just after its commit runs again and stages its rows twice.
+        That shows in the count; nothing is applied then, and the answer is False.
+        """
+        database, staging = self.database, f"{self.name}_{uuid.uuid4().hex[:12]}"
+        columns = ", ".join(f'"{name}" {kind}' for name, kind in self._columns.items())
+        database.execute(f'CREATE TABLE "{staging}" ({columns})')
+        try:
+            database.append(rows, staging)
+            if database.count(staging) != rows.count():
+                return False
+            if database.has_table(self.name):
+                database.execute(*self._merge_statements(staging, on_conflict))
+            else:
+                key = f'ALTER TABLE "{staging}" ADD PRIMARY KEY ({_quoted(self._primary_key)})'
+                database.execute(key, database.dialect.rename.format(staging, self.name))
+            return True
+        finally:
+            if database.has_table(staging):
+                database.execute(f'DROP TABLE "{staging}"')
+
+    def _merge_statements(self, staging: str, on_conflict: OnConflict) -> Iterator[str]:
+        same_key = " AND ".join(f'kept."{name}" = staged."{name}"' for name in self._primary_key)
+        yield f'LOCK TABLE "{self.name}" IN EXCLUSIVE MODE'
+        if update := _UPDATES.get(on_conflict):
+            fixed = {*self.merge.keys, *self.merge.set_once}
+            updates = (update.format(name) for name in self.merge.schema.names if name not in fixed)
+            yield f"""MERGE INTO "{self.name}" kept USING "{staging}" staged ON {same_key}
+                WHEN MATCHED THEN UPDATE SET {", ".join(updates)}"""
+        yield f"""INSERT INTO "{self.name}" ({_quoted(self._columns)})
+            SELECT {_quoted(self._columns)} FROM "{staging}" staged
+            WHERE NOT EXISTS (SELECT 1 FROM "{self.name}" kept WHERE {same_key})"""
+
+
+def _storable(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
+
+
+def _quoted(names: Iterable[str]) -> str:
+    return ", ".join(f'"{name}"' for name in names)

@@ -13,14 +13,27 @@ over the last snapshot. Once they have grown heavy they are folded into a new sn
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from weirwatch import schemas
-from weirwatch.operators.merge import Merge, OnConflict, readings_merge
+from weirwatch.operators.merge import HOURLY_MERGE, Merge, OnConflict, readings_merge
 from weirwatch.sources.folders import Folder, Numbered, is_published, read_parquet, read_published
 
 
+class Table(Protocol):
+    """What stream jobs need from a table, be it in folders or in a database."""
+
+    merge: Merge
+
+    def upsert(self, writes: DataFrame, writer: str, batch: int | None = None) -> object:
+        """Apply one batch of a writer's writes, whole or not at all."""
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+
+
 @dataclass(frozen=True)
 class Compaction:
     """Patches are folded in at this count, or at both this size and this share of the snapshot."""
@@ -189,5 +202,4 @@ def read_readings(folder: Folder) -> DataFrame:
 
 def hourly_table(folder: Folder) -> KeyedTable:
     """The table of metrics per determinand and hour. Writing a count of 0 removes the hour."""
-    merge = Merge(schemas.HOURLY_METRICS, tuple(schemas.HOUR.names))
-    return KeyedTable(folder, merge, live="reading_count > 0")
+    return KeyedTable(folder, HOURLY_MERGE, live="reading_count > 0")

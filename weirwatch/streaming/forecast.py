@@ -17,7 +17,7 @@ from weirwatch.operators.merge import message_writes
 from weirwatch.operators.series import SLICE, Series
 from weirwatch.sources.feeds import Feed, FolderFeed
 from weirwatch.sources.folders import BatchLog, Folder
-from weirwatch.sources.keyed_table import KeyedTable
+from weirwatch.sources.keyed_table import Table
 from weirwatch.sources.models import ForestStore
 from weirwatch.streaming.job import Batch, StreamJob
 from weirwatch.streaming.upsert import TableWriter
@@ -65,7 +65,7 @@ class Forecast(StreamJob):
         self,
         output: Folder,
         models: ForestStore | None = None,
-        table: KeyedTable | None = None,
+        table: Table | None = None,
         feed: Feed | None = None,
         determinand: str = features.TARGET,
         warm_start: DataFrame | None = None,
@@ -119,7 +119,7 @@ class RefreshingForecast(Forecast):
         self,
         output: Folder,
         models: ForestStore,
-        table: KeyedTable | None = None,
+        table: Table | None = None,
         feed: Feed | None = None,
         determinand: str = features.TARGET,
         settings: ForestSettings = ForestSettings(),

@@ -20,7 +20,7 @@ from weirwatch.operators.merge import Merge
 from weirwatch.operators.previous import newest_per
 from weirwatch.sources.feeds import Feed, FolderFeed
 from weirwatch.sources.folders import BatchLog, Folder
-from weirwatch.sources.keyed_table import KeyedTable, hourly_table
+from weirwatch.sources.keyed_table import KeyedTable, Table, hourly_table
 from weirwatch.streaming.job import Batch, StreamJob
 
 STATION_STATUS = schemas.record(
@@ -46,7 +46,7 @@ class LiveAggregate(StreamJob):
     counters = ("updates",)
     output_mode = "update"
 
-    def __init__(self, output: Folder, table: KeyedTable, feed: Feed | None):
+    def __init__(self, output: Folder, table: Table, feed: Feed | None):
         super().__init__(output)
         self.table = table
         self.feed = feed or FolderFeed(output / f"{self.name}_feed")
@@ -72,9 +72,13 @@ class HourlyMetrics(LiveAggregate):
     name = "hourly_metrics"
 
     def __init__(
-        self, output: Folder, feed: Feed | None = None, watermark: timedelta | None = None
+        self,
+        output: Folder,
+        feed: Feed | None = None,
+        watermark: timedelta | None = None,
+        table: Table | None = None,
     ):
-        super().__init__(output, hourly_table(output / self.name), feed)
+        super().__init__(output, table or hourly_table(output / self.name), feed)
         self.watermark = watermark
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirwatch.operators.events import decode_readings
 from weirwatch.sources.folders import Folder
-from weirwatch.sources.keyed_table import readings_table
+from weirwatch.sources.keyed_table import Table, readings_table
 from weirwatch.sources.models import ForestStore
 from weirwatch.streaming.forecast import Forecast
 from weirwatch.streaming.job import await_all
@@ -21,12 +21,19 @@ class Monitor:
     """Preprocessing, rules and forecasts as three queries, each with its own progress.
 
     The last two read the enriched feed at their own pace. Both number their writes by message, so
-    the readings table ends up the same whichever runs ahead.
+    the readings table ends up the same whichever runs ahead. A database ``table`` keeps no write
+    numbers, so there the stage that writes last decides the columns that both fill.
     """
 
-    def __init__(self, output: Folder, limits: DataFrame, models: ForestStore | None = None):
+    def __init__(
+        self,
+        output: Folder,
+        limits: DataFrame,
+        models: ForestStore | None = None,
+        table: Table | None = None,
+    ):
         self.output = output
-        self.table = readings_table(output / "readings")
+        self.table = table or readings_table(output / "readings")
         self.preprocess = Preprocess(output)
         self.violations = Violations(output, limits, self.table)
         self.forecast = Forecast(output, models, self.table)

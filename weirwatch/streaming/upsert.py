@@ -11,7 +11,7 @@ from weirwatch import schemas
 from weirwatch.operators import dashboard
 from weirwatch.operators.merge import Merge, queued_writes, with_id, without_id
 from weirwatch.sources.folders import BatchLog, Folder
-from weirwatch.sources.keyed_table import KeyedTable
+from weirwatch.sources.keyed_table import KeyedTable, Table
 from weirwatch.streaming.job import Batch, StreamJob
 
 REJECTED_WRITE = schemas.record(schemas.record(write_no=schemas.LONG), schemas.DETAILED_READING)
@@ -20,7 +20,7 @@ REJECTED_WRITE = schemas.record(schemas.record(write_no=schemas.LONG), schemas.D
 class TableWriter:
     """One job's way into the readings table, with a quarantine for its writes that have no id."""
 
-    def __init__(self, table: KeyedTable, job: StreamJob):
+    def __init__(self, table: Table, job: StreamJob):
         self.table, self._name = table, job.name
         self.quarantine = BatchLog(job.output / "quarantine" / job.name, REJECTED_WRITE)
 
@@ -38,7 +38,7 @@ class Upsert(StreamJob):
     name = "upsert"
     counters = ("writes", "quarantined")
 
-    def __init__(self, output: Folder, table: KeyedTable):
+    def __init__(self, output: Folder, table: Table):
         super().__init__(output)
         self.writer = TableWriter(table, self)
 

@@ -11,7 +11,7 @@ from weirwatch.operators.merge import message_writes
 from weirwatch.operators.rules import grade
 from weirwatch.sources.feeds import Feed, FolderFeed
 from weirwatch.sources.folders import Folder
-from weirwatch.sources.keyed_table import KeyedTable
+from weirwatch.sources.keyed_table import Table
 from weirwatch.streaming.job import Batch, StreamJob
 from weirwatch.streaming.upsert import TableWriter
 
@@ -32,7 +32,7 @@ class Violations(StreamJob):
     counters = ("processed", "published", "violations", "warnings")
 
     def __init__(
-        self, output: Folder, limits: DataFrame, table: KeyedTable, feed: Feed | None = None
+        self, output: Folder, limits: DataFrame, table: Table, feed: Feed | None = None
     ):
         super().__init__(output)
         self.limits = limits
