@@ -17,6 +17,7 @@ from weirwatch.operators.series import Running, Series, row_number
 # Oxygen demand, the determinand that is forecast unless a caller names another.
 TARGET = "BOD ATU"
 FEATURES = tuple(schemas.FEATURES.names)
+CONTINUOUS_FEATURES = ("unix_time", "prev_value")
 
 # The fewest readings that a forest is trained on, and the usual size of a newest-first window.
 MIN_TRAINING_ROWS = 500
@@ -156,7 +157,7 @@ def scaling_table(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingProfile:
-    """What is kept about a training set: its size, its labels and how to scale its features."""
+    """What is kept about a training set: its size, its labels, its features' scales and bins."""
 
     row_count: int
     label_mean: float | None
@@ -164,19 +165,37 @@ class TrainingProfile:
     label_max: float | None
     means: dict[str, float | None]
     scales: dict[str, float | None]
+    bin_starts: dict[str, list[float]]
 
     @classmethod
-    def of(cls, rows: DataFrame) -> TrainingProfile:
-        """Measure rows with features and ``value`` in a single pass."""
-        *labels, scaling = rows.agg(
-            F.count("*"), F.avg("value"), F.min("value"), F.max("value"), _scaling_by_feature()
-        ).first()
-        means = {entry["feature"]: entry["mean"] for entry in scaling}
-        return cls(*labels, means, {entry["feature"]: entry["scale"] for entry in scaling})
+    def of(cls, rows: DataFrame, bins: int = 0) -> TrainingProfile:
+        """Measure rows with features and ``value`` in a single pass.
+
+        Each continuous feature is divided into up to ``bins`` bins that hold about as many rows.
+        """
+        shares = [number / bins for number in range(bins)]
+        binned = CONTINUOUS_FEATURES if bins else ()
+        labels = [F.count("*"), F.avg("value"), F.min("value"), F.max("value")]
+        starts = (F.percentile_approx(name, shares).alias(name) for name in binned)
+        measured = rows.agg(*labels, _scaling_by_feature(), *starts).first()
+        return cls(
+            *measured[: len(labels)],
+            means={entry["feature"]: entry["mean"] for entry in measured["scaling"]},
+            scales={entry["feature"]: entry["scale"] for entry in measured["scaling"]},
+            bin_starts={name: sorted(set(measured[name] or ())) for name in binned},
+        )
+
+    def binned(self) -> dict[str, Column]:
+        """Each feature, with the continuous ones lowered to the start of their bin."""
+        columns = {name: F.col(name) for name in FEATURES}
+        for name, starts in self.bin_starts.items():
+            cases = " ".join(f"WHEN {name} >= {start}D THEN {start}D" for start in reversed(starts))
+            columns[name] = F.expr(f"CASE {cases} ELSE {starts[0]}D END")
+        return columns
 
     def standardised(self) -> dict[str, Column]:
-        """Each feature as ``z_<name>``, in deviations from its mean; null if the set was empty."""
+        """:meth:`binned` as ``z_<name>``, in deviations from the mean; null for an empty set."""
         return {
-            f"z_{name}": F.try_divide(F.col(name) - self.means[name], F.lit(self.scales[name]))
-            for name in FEATURES
+            f"z_{name}": F.try_divide(feature - self.means[name], F.lit(self.scales[name]))
+            for name, feature in self.binned().items()
         }

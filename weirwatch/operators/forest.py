@@ -1,4 +1,10 @@
-"""The forecasting forest, trained and applied by MLlib."""
+"""The forecasting forest, trained and applied by MLlib.
+
+Trees split only between bins, so they cannot tell apart rows that fall into the same bin of every
+feature. Such rows are merged into one cell that has their mean label and their number as its
+weight, and the trees draw their bootstrap samples from the cells. The readings are thus scanned
+twice, and growing the trees costs the same for a million of them as for a trillion.
+"""
 
 from __future__ import annotations
 
@@ -15,10 +21,10 @@ from weirwatch.operators.features import FEATURES, MIN_TRAINING_ROWS, TrainingPr
 
 MODEL_NAME = "random_forest"
 
-# Every task sends a histogram for each open node of each tree, however few rows it has, and holds
-# a sample count per row and tree. So tasks should be neither tiny nor huge.
-MIN_ROWS_PER_TASK = 4_000
-MAX_ROWS_PER_TASK = 500_000
+# Every task sends a histogram for each open node of each tree, however few cells it has. So there
+# is a task only per so many rows, and never more than the bounded number of cells can keep busy.
+ROWS_PER_TASK = 8_000
+MAX_TASKS = 64
 
 
 class TreeEnsemble(RandomForestRegressionModel):
@@ -61,24 +67,14 @@ class Forest:
 
     @classmethod
     def train(cls, rows: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest | None:
-        """Learn ``value`` from the features of all ``rows``; None if there are too few.
-
-        Rows are placed and sorted by their content, so the bootstrap draws the same samples
-        however the input is partitioned and whichever tasks are run again.
-        """
-        profile = TrainingProfile.of(rows)
+        """Learn ``value`` from the features of all ``rows``; None if there are too few."""
+        profile = TrainingProfile.of(rows, settings.bins)
         if profile.row_count < max(1, settings.min_rows):
             return None
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(
-            min(cores, math.ceil(profile.row_count / MIN_ROWS_PER_TASK)),
-            math.ceil(profile.row_count / MAX_ROWS_PER_TASK),
-        )
-        columns = [*FEATURES, "value"]
-        placed = rows.select(*columns).repartition(tasks, *columns).sortWithinPartitions(*columns)
         learner = _Learner(
             featuresCol="_vector",
             labelCol="value",
+            weightCol="weight",
             predictionCol="_output",
             numTrees=settings.trees,
             seed=settings.seed,
@@ -86,7 +82,7 @@ class Forest:
             maxBins=settings.bins,
             featureSubsetStrategy=str(settings.features_per_split),
         )
-        return cls(learner.fit(_with_vector(placed, profile)), profile)
+        return cls(learner.fit(_with_vector(_cells(rows, profile), profile)), profile)
 
     def predict(self, rows: DataFrame, name: str = "predicted_value") -> DataFrame:
         """Add the forest's output, held to the label range, which averaging can just miss."""
@@ -96,6 +92,20 @@ class Forest:
         return scored.withColumn(name, output).drop("_vector", "_output")
 
 
+def _cells(rows: DataFrame, profile: TrainingProfile) -> DataFrame:
+    """The cells, placed and sorted by their features so that a repeated task draws as before."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, MAX_TASKS, math.ceil(profile.row_count / ROWS_PER_TASK))
+    label = F.coalesce(finite(F.avg("value")), F.max("value"))
+    return (
+        rows.withColumns(profile.binned())
+        .groupBy(*FEATURES)
+        .agg(label.alias("value"), F.count("*").alias("weight"))
+        .repartition(tasks, F.xxhash64(*FEATURES))
+        .sortWithinPartitions(*FEATURES)
+    )
+
+
 def _with_vector(rows: DataFrame, profile: TrainingProfile) -> DataFrame:
     # One absurd reading can overflow a feature's scale. That feature then carries no information.
     scaled = {name: F.coalesce(finite(z), F.lit(0.0)) for name, z in profile.standardised().items()}

@@ -93,7 +93,7 @@ class Folder:
             return False
         # Renaming onto a folder that appeared at the last moment moves this one inside it.
         inside = target / self._location.getName()
-        return not (inside.exists() and inside.move_to(self))
+        return target.is_file() or not (inside.exists() and inside.move_to(self))
 
     def draft(self, write: Callable[[Folder], None]) -> Folder:
         """Have ``write`` fill a new hidden entry of this folder."""

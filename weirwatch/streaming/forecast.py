@@ -109,7 +109,8 @@ class RefreshingForecast(Forecast):
     """A forecast stage that trains its own forests, on everything it has served, month by month.
 
     A new version takes over exactly at the first message received in a new UTC month, also in the
-    middle of a batch, so the version that serves a message does not depend on the batches.
+    middle of a batch, so the version that serves a message does not depend on the batches. No
+    other job may save to ``models``.
     """
 
     name = "refreshing_forecast"

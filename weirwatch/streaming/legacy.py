@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch import schemas
+from weirwatch.functions.numbers import finite
 from weirwatch.operators import features
 from weirwatch.operators.enrich import LEGACY_FORMAT, enrich_messages
 from weirwatch.operators.forest import Forest, ForestSettings
@@ -80,7 +81,9 @@ class LegacyMonitor(StreamJob):
             forecasts = forest_forecasts(rows, self.models.load(version))
         else:
             forecasts = online_forecasts(features.arrival_series(rows), batch)
-        return forecasts.select("msg_no", *schemas.PREDICTION.names)
+        # Should absurd readings ever overflow the online model, the previous value stands in.
+        predicted = F.coalesce(finite("predicted_value"), "prev_value").alias("predicted_value")
+        return forecasts.select("msg_no", predicted, "predicted_model")
 
     def _retrain_if_due(self, batch: Batch) -> None:
         received, trained_at = batch.totals["target_readings"], batch.memory.get("trained_at", 0)
