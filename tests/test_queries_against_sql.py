@@ -6,6 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from tests.helpers import assert_same_rows
+from weirwatch.operators.execution import concurrently
 from weirwatch.plans.catalog import QUERIES
 
 
@@ -17,13 +18,19 @@ def statement_of(name):
 STATED = [name for name in QUERIES if statement_of(name)]
 
 
-@pytest.mark.parametrize("source", ["tables", "odd_tables", "empty_tables"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(spark, sql, request, name, source):
-    data_dir = request.getfixturevalue(source)
-    result, expected = QUERIES[name](spark, data_dir), sql(statement_of(name), data_dir)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+def test_query_equals_its_sql(spark, sql, tables, odd_tables, empty_tables, name):
+    def compare(data_dir):
+        result, expected = QUERIES[name](spark, data_dir), sql(statement_of(name), data_dir)
+        assert result.columns == expected.column_names
+        assert_same_rows(result, expected)
+
+    concurrently(
+        spark,
+        lambda: compare(tables),
+        lambda: compare(odd_tables),
+        lambda: compare(empty_tables),
+    )
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])

@@ -1,5 +1,6 @@
 """Every stream job gives its one-pass result when cut into batches, crashed and resumed."""
 
+import itertools
 import json
 from datetime import timedelta
 
@@ -26,7 +27,7 @@ from weirwatch.plans.inputs import copy_of_stored
 from weirwatch.sources.database import DatabaseTable
 from weirwatch.sources.models import ForestStore
 from weirwatch.sources.tables import BATCH_BYTES, TABLES, read_table, replay_table, table_location
-from weirwatch.streaming import metrics
+from weirwatch.streaming import metrics, stations
 from weirwatch.streaming.forecast import Forecast, RefreshingForecast
 from weirwatch.streaming.job import StreamJob
 from weirwatch.streaming.legacy import LegacyMonitor
@@ -235,6 +236,15 @@ def test_previous_values(rough_run, work, sql, odd_tables):
     assert_same_rows(job.answers.read(), sql(series_sql.PREVIOUS_VALUE_STREAM, odd_tables))
 
 
+def test_previous_values_with_a_merged_history(deliver, work, sql, odd, odd_tables, monkeypatch):
+    monkeypatch.setattr(stations, "MERGED_BATCHES", 2)
+    monkeypatch.setattr(stations, "MAX_PICKED_DAYS", 20)
+    job = PreviousValues(work)
+    for part in itertools.batched(odd["enriched_messages"], 100):
+        job.run(deliver("enriched_messages", part), work / "progress")
+    assert_same_rows(job.answers.read(), sql(series_sql.PREVIOUS_VALUE_STREAM, odd_tables))
+
+
 def test_online_forecast(rough_run, work, table, odd):
     job = rough_run(lambda: Forecast(work, table=table), "enriched_messages")
     messages = brute_force.only(odd["enriched_messages"], *schemas.ENRICHED_MESSAGE.names)

@@ -202,11 +202,11 @@ class BatchLog:
         """Add the rows of one batch, and return them as read back."""
         writer = rows.select(*self.schema.names).write
         self.batches.add(lambda draft: writer.parquet(draft.path), batch)
-        return read_parquet(self.folder.spark, self.schema, [self.batches[batch]])
+        return self.read([batch])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before one."""
-        wanted = (n for n in self.batches.numbers() if before is None or n < before)
+    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """The rows of all batches, or of some."""
+        wanted = self.batches.numbers() if batches is None else batches
         return read_parquet(self.folder.spark, self.schema, [self.batches[n] for n in wanted])
 
 

@@ -6,6 +6,8 @@ and one station can send a third of all messages.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,13 +38,31 @@ PAST_VALUE = schemas.record(
 
 # A batch that spans more days than this reads the whole history instead of picking days.
 MAX_PICKED_DAYS = 1_000
+MERGED_BATCHES = 64
+
+
+def _first_covered(batch: int) -> int:
+    """The first batch whose values the history folder of ``batch`` holds."""
+    span = 1
+    while (batch + 1) % (span * MERGED_BATCHES) == 0:
+        span *= MERGED_BATCHES
+    return batch + 1 - span
+
+
+def _covering(first: int, end: int) -> Iterator[int]:
+    """The history folders that hold the batches from ``first`` to just before ``end``."""
+    while end > first:
+        yield end - 1
+        end = _first_covered(end - 1)
 
 
 class ValueHistory:
     """Every value that each place has sent, kept so that late messages find their predecessor.
 
     Beside the values, each batch notes the last one per place and day. A lookup then needs the full
-    values only for the days that it asks about, and Parquet statistics skip the rest.
+    values only for the days that it asks about, and Parquet statistics skip the rest. Every 64th
+    batch also takes over the 63 before it, every 4096th the 4095 and so on, so a lookup opens few
+    folders however long the stream has run.
     """
 
     def __init__(self, folder: Folder):
@@ -53,16 +73,19 @@ class ValueHistory:
         return previous_as_known(messages, self._relevant(messages, batch.number), batch.keep)
 
     def extend(self, messages: DataFrame, batch: Batch) -> None:
-        """Add the values among a batch's timed messages."""
-        values = messages.where(is_finite("value")).withColumn("day", utc_date("sample_time"))
+        """Add the values among a batch's timed messages. No batch may be left out."""
+        taken_over = self.log.read(_covering(_first_covered(batch.number), batch.number))
+        columns = ["place", "sample_time", "msg_no", "value", utc_date("sample_time").alias("day")]
+        new = messages.where(is_finite("value")).select(*columns)
+        values = new.union(taken_over.where(~F.col("closes_day")).select(*columns))
         closers = newest_per(values, ["place", "day"], "msg_no", "value")
         entries = closers.withColumn("closes_day", F.lit(True)).unionByName(
-            values.select(*closers.columns, F.lit(False).alias("closes_day"))
+            values.withColumn("closes_day", F.lit(False))
         )
         self.log.append(entries.sortWithinPartitions("day"), batch.number)
 
     def _relevant(self, messages: DataFrame, batch: int) -> DataFrame:
-        history, closes_day = self.log.read(before=batch), F.col("closes_day")
+        history, closes_day = self.log.read(_covering(0, batch)), F.col("closes_day")
         if batch == 0:
             return history
         days = messages.select(utc_date("sample_time")).distinct().take(MAX_PICKED_DAYS + 1)
