@@ -203,6 +203,7 @@ def test_a_running_stream_picks_up_a_newly_saved_forest(spark, work, tmp_path, s
         deliver("second", odd["enriched_messages"][300:])
     finally:
         query.stop()
-    for batch, model in enumerate(["online_sgd", "random_forest"]):
-        served = rows_of(decode_predictions(job.feed.read(batch)))
-        assert set(column(served, "predicted_model")) == {model}
+    served = rows_of(decode_predictions(job.feed.read()))
+    switch = odd["enriched_messages"][300]["msg_no"]
+    models = {(row["msg_no"] >= switch, row["predicted_model"]) for row in served}
+    assert models == {(False, "online_sgd"), (True, "random_forest")}

@@ -41,7 +41,9 @@ def test_each_region_lies_in_sending_order(work, tmp_path, lines):
     report = publishing.publish_by_region(lines, FolderFeed(work / "raw"), work)
     assert report["total"] == export.accepted_records(lines).count() and report["sent"]["SW"] == 0
     for region, count in report["sent"].items():
-        rows = in_file_order(tmp_path / "raw/batch-00000000" / f"by_producer_region={region}")
+        rows = in_file_order(
+            tmp_path / "raw/export/batch-00000000" / f"by_producer_region={region}"
+        )
         assert [row["send_no"] for row in rows] == list(range(1, count + 1))
     set_aside = read_published(work / "rejected_lines", schemas.EXPORT_LINE)
     assert report["rejected_lines"] > 0
@@ -53,8 +55,9 @@ def test_regions_and_limit_choose_what_is_sent_and_numbers_carry_on(work, lines)
     report = publishing.publish_by_region(lines, feed, work, regions=["AN", "SW"], limit=4)
     assert report["sent"] == {"AN": 4, "SW": 0} and feed.read().count() == 4
     sent = publishing.publish_in_file_order(lines, feed, work)["sent"]
-    assert len(by_key(feed.read(), "msg_no")) == 4 + sent
-    assert max(by_key(feed.read(0), "msg_no")) < min(by_key(feed.read(1), "msg_no"))
+    messages = by_key(feed.read(publishing.NUMBERED_MESSAGE), "msg_no")
+    record_numbers = [messages[number]["record_no"] for number in sorted(messages)]
+    assert record_numbers == [None] * 4 + list(range(1, sent + 1))
     with pytest.raises(ValueError, match="unknown regions"):
         publishing.publish_by_region(lines, feed, work, regions=["XX"])
 

@@ -25,6 +25,7 @@ from weirwatch.plans import (
 )
 from weirwatch.plans.inputs import copy_of_stored
 from weirwatch.sources.database import DatabaseTable
+from weirwatch.sources.feeds import FolderFeed
 from weirwatch.sources.models import ForestStore
 from weirwatch.sources.tables import BATCH_BYTES, TABLES, read_table, replay_table, table_location
 from weirwatch.streaming import metrics, stations
@@ -359,6 +360,18 @@ def test_output_and_progress_of_different_runs_are_refused(deliver, work, limits
             RuleCounters(work / output, limits).run(stream, work / progress)
 
 
+def test_two_runs_can_share_a_table_and_a_feed(spark, work, tmp_path, limits, table):
+    feed = FolderFeed(work / "shared")
+    for number, name in enumerate(["north", "south"]):
+        (tmp_path / name).mkdir()
+        message = {"msg_no": number, "id": name, "determinand": "Oil", "value": 1.0}
+        write_rows(tmp_path / name / "0.parquet", [message], schemas.ENRICHED_MESSAGE)
+        stream = spark.readStream.schema(schemas.ENRICHED_MESSAGE).parquet(str(tmp_path / name))
+        Violations(work / f"out-{name}", limits, table, feed).run(stream, work / f"progress-{name}")
+    assert by_key(decode_violations(feed.read()), "id").keys() == {"north", "south"}
+    assert table.read().where("id IN ('north', 'south')").count() == 2
+
+
 def test_throughput_counts_fields_and_writes_its_report(spark, work, odd, odd_tables):
     def members(payload):
         try:

@@ -64,9 +64,8 @@ def publish_by_region(
         rejected = publish(export.rejected_lines(lines), output / "rejected_lines").count()
         records = export.accepted_records(lines).where(region.isin(list(regions)))
         messages = export.in_sending_order(records, "line_no", limit).withColumns(columns)
-        feed.publish(
-            _in_parts(messages, REGION_MESSAGE.names), group_by=["producer_region", "part"]
-        )
+        parts = _in_parts(messages, REGION_MESSAGE.names)
+        feed.publish(parts, "export", group_by=["producer_region", "part"])
         held = dict.fromkeys(regions, 0) | dict(records.groupBy(region).count().collect())
     sent = {name: min(count, limit or count) for name, count in held.items()}
     return report(output, "publish", sent=sent, total=sum(sent.values()), rejected_lines=rejected)
@@ -85,7 +84,7 @@ def publish_in_file_order(lines: DataFrame, feed: Feed, output: Folder) -> dict:
         records = export.accepted_records(lines)
         numbered = Series.cut(records, [], ["line_no"]).running(record_no=row_number()).rows
         messages = _in_parts(numbered.withColumns(columns), NUMBERED_MESSAGE.names)
-        feed.publish(messages, group_by=["part"])
+        feed.publish(messages, "export", group_by=["part"])
         return report(output, "publish_legacy", sent=records.count(), rejected_lines=rejected)
 
 
@@ -96,5 +95,5 @@ def publish_readings(readings: DataFrame, feed: Feed, output: Folder) -> dict:
     """
     ranged = readings.repartitionByRange(reading_key(), "msg_no")
     messages = encode_readings(without_broken_sources(ranged))
-    feed.publish(messages.sortWithinPartitions("msg_key", "msg_no"))
+    feed.publish(messages.sortWithinPartitions("msg_key", "msg_no"), "replay")
     return report(output, "publish_readings", published=readings.count())

@@ -14,6 +14,8 @@ own steps, and one map per slice is enough to tell each slice the model it start
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def _moments(*fields: Column) -> Column:
     return F.struct(*fields).cast(MOMENTS)
 
 
-def _pooled(moments: Column, origin: Column, total) -> Column:
+def _pooled(moments: Column, origin: Column, total: Callable[[Column], Column]) -> Column:
     """Pool moments by sums taken around ``origin``, a time among them, so that little cancels."""
     n, gap = moments["n"], moments["anchor"] - origin + moments["rest"]
     count, distance = total(n), total(n * gap)
@@ -72,9 +74,8 @@ def with_time_stats(series: Series) -> Series:
         return _pooled(moments, series.slice_end("sample_time"), F.sum)
 
     def combine_over(moments: Column, frame: WindowSpec) -> Column:
-        return _pooled(
-            moments, F.first(moments["anchor"]).over(frame), lambda x: F.sum(x).over(frame)
-        )
+        origin = F.first(moments["anchor"]).over(frame)
+        return _pooled(moments, origin, lambda term: F.sum(term).over(frame))
 
     n, anchor, rest, squares = (F.col("moments")[name] for name in MOMENTS.names)
     deviation = _deviation(n, squares)
@@ -91,7 +92,10 @@ def with_time_stats(series: Series) -> Series:
 def _composed(
     rows: DataFrame, run: WindowSpec, update: Column, *columns: str | Column
 ) -> DataFrame:
-    """``columns`` with the updates of each row's run composed ``before`` and ``after`` the row."""
+    """``columns`` with the updates of each row's run composed ``before`` and ``after`` the row.
+
+    The window that marks where runs start also hands the scan each run whole and in order.
+    """
     starts_run = (F.row_number().over(run) == 1).alias("starts_run")
     ordered = rows.select(*columns, update.alias("update"), starts_run)
     kind = ordered.schema["update"].dataType
@@ -122,7 +126,7 @@ def learn(series: Series, label: str, keep: Keep, states: DataFrame | None = Non
     """Run one model per series over its rows, resuming from ``states`` where there is one.
 
     Adds ``forecast_value`` and ``fitted_value``, the model's output before and after it learns the
-    row's ``label``, and ``state``, the model after the row.
+    row's ``label``, and ``state``, the model after the row. No series may be keyed by null.
     """
     columns, update = series.rows.columns, _step(label)
     if states is not None:

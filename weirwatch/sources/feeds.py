@@ -25,9 +25,13 @@ class Feed(Protocol):
     """What jobs need from a feed."""
 
     def publish(
-        self, messages: DataFrame, batch: int | None = None, group_by: Sequence[str] = ()
+        self,
+        messages: DataFrame,
+        writer: str,
+        batch: int | None = None,
+        group_by: Sequence[str] = (),
     ) -> None:
-        """Add messages as a stream's ``batch``, or as the next one, laid out by ``group_by``."""
+        """Add messages as a writer's ``batch``, or as its next one, laid out by ``group_by``."""
 
     def last_msg_no(self) -> int:
         """The number above which a publisher should number new messages."""
@@ -38,37 +42,33 @@ class Feed(Protocol):
 
 @dataclass(frozen=True)
 class FolderFeed:
-    """A feed of Parquet folders, one per batch. A batch appears whole and exactly once."""
+    """A feed of Parquet folders, one per writer and batch. Each appears whole and exactly once."""
 
     folder: Folder
 
-    @property
-    def batches(self) -> Numbered:
-        """The folders of the batches."""
-        return Numbered(self.folder, "batch")
-
     def publish(
-        self, messages: DataFrame, batch: int | None = None, group_by: Sequence[str] = ()
+        self,
+        messages: DataFrame,
+        writer: str,
+        batch: int | None = None,
+        group_by: Sequence[str] = (),
     ) -> None:
         """Write one batch. Each ``group_by`` group gets a subfolder, in ``msg_no`` order."""
-        subfolders = {f"by_{name.lstrip('_')}": F.col(name) for name in group_by}
+        subfolders = {f"by_{name}": F.col(name) for name in group_by}
         if subfolders:
             messages = messages.withColumns(subfolders).sortWithinPartitions(*subfolders, "msg_no")
-        writer = messages.write.partitionBy(list(subfolders))
-        self.batches.add(lambda draft: writer.parquet(draft.path), batch)
+        files = messages.write.partitionBy(list(subfolders))
+        Numbered(self.folder / writer, "batch").add(lambda draft: files.parquet(draft.path), batch)
 
     def last_msg_no(self) -> int:
-        """The greatest ``msg_no`` of the newest batch that has any messages, else 0."""
-        for number in reversed(self.batches.numbers()):
-            last = self.read(number).agg(F.max("msg_no")).first()[0]
-            if last is not None:
-                return last
-        return 0
+        """The greatest ``msg_no`` in the feed, or 0."""
+        if not self.folder.names():
+            return 0
+        return self.read().agg(F.max("msg_no")).first()[0] or 0
 
-    def read(self, batch: int | None = None, schema: T.StructType = schemas.MESSAGE) -> DataFrame:
-        """All messages or one batch. ``schema`` may name further columns that were published."""
-        numbers = self.batches.numbers() if batch is None else [batch]
-        return read_parquet(self.folder.spark, schema, [self.batches[n] for n in numbers])
+    def read(self, schema: T.StructType = schemas.MESSAGE) -> DataFrame:
+        """All messages so far. ``schema`` may name further columns that were published."""
+        return read_parquet(self.folder.spark, schema, [self.folder.create()])
 
     def stream(self) -> DataFrame:
         """Each trigger takes all new batches whole, so their order carries over."""
@@ -90,9 +90,13 @@ class KafkaFeed:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def publish(
-        self, messages: DataFrame, batch: int | None = None, group_by: Sequence[str] = ()
+        self,
+        messages: DataFrame,
+        writer: str,
+        batch: int | None = None,
+        group_by: Sequence[str] = (),
     ) -> None:
-        """Send the messages. The topic lays them out by key, so ``group_by`` plays no part."""
+        """Send the messages. A topic knows no writers or batches, and lays them out by key."""
         writer = to_kafka_records(messages).write.format("kafka")
         writer.options(topic=self.topic, **self._connection).save()
 

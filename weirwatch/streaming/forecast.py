@@ -85,7 +85,7 @@ class Forecast(StreamJob):
             return
         forecasts = self.predict(self._arrivals(messages.where(is_target), batch), batch)
         events = encode_predictions(forecasts, self.event)
-        writes = [partial(self.feed.publish, events, batch.number)]
+        writes = [partial(self.feed.publish, events, *batch.origin)]
         if self.writer:
             writes.append(partial(self.writer.write, message_writes(forecasts), batch))
         batch.write(*writes)

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame
@@ -29,11 +31,17 @@ class Batch:
     """One micro-batch, with the ``totals`` and JSON-sized ``memory`` that the one before left."""
 
     rows: DataFrame
+    writer: str
     number: int
     keep: Keep
     totals: dict[str, int]
     memory: dict
 
+    @property
+    def origin(self) -> tuple[str, int]:
+        """What tells this batch from all others in a feed or table that several jobs write to."""
+        return self.writer, self.number
+
     def add(self, counts: Mapping[str, int]) -> None:
         """Add to the running totals."""
         for name, count in counts.items():
@@ -98,6 +106,13 @@ class StreamJob(ABC):
         columns = (F.lit(totals[name]).cast("long").alias(name) for name in self.counters)
         return self.output.spark.range(1, numPartitions=1).select(*columns)
 
+    @cached_property
+    def _writer(self) -> str:
+        """A name that stays across restarts and that no other run of this kind of job has."""
+        note = self.reports.folder / "_writer"
+        note.write_json({"name": f"{self.name}-{uuid.uuid4().hex[:12]}"})
+        return note.read_json()["name"]
+
     def _check_pairing(self, checkpoint: Folder) -> None:
         """Batch numbers only mean something to the checkpoint that gave them out."""
         reported = self.reports.last_number() is not None
@@ -114,7 +129,7 @@ class StreamJob(ABC):
             return
         before = self.report(number - 1)
         with caching() as keep:
-            batch = Batch(rows, number, keep, before["totals"], before["memory"])
+            batch = Batch(rows, self._writer, number, keep, before["totals"], before["memory"])
             self.process(batch)
         report = {"totals": batch.totals, "memory": batch.memory}
         self.reports[number].write_json({"batch": number, "finished_at": time.time(), **report})

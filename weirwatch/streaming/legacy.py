@@ -67,7 +67,7 @@ class LegacyMonitor(StreamJob):
         writes = message_writes(with_id(messages).join(forecasts, "msg_no", "left"))
         rejected = without_id(messages).withColumnRenamed("raw_data", "payload")
         batch.write(
-            lambda: self.table.upsert(writes, self.name, batch.number),
+            lambda: self.table.upsert(writes, *batch.origin),
             lambda: self.history.extend(placed, batch),
             lambda: self.dead_letters.append(with_rejection_reason(rejected), batch.number),
         )

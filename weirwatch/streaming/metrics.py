@@ -57,8 +57,8 @@ class LiveAggregate(StreamJob):
         writes = changed.withColumn("write_no", F.lit(batch.number))
         messages = encode_updates(changed, self.table.merge.keys[0], batch.number)
         batch.write(
-            lambda: self.table.upsert(writes, self.name, batch.number),
-            lambda: self.feed.publish(messages, batch.number),
+            lambda: self.table.upsert(writes, *batch.origin),
+            lambda: self.feed.publish(messages, *batch.origin),
         )
 
 

@@ -33,6 +33,6 @@ class Preprocess(StreamJob):
         batch.count(readings, processed=True, published=is_object, quarantined=~is_object)
         rejected = readings.where(~is_object).withColumnRenamed("raw_data", "payload")
         batch.write(
-            lambda: self.feed.publish(encode_readings(readings.where(is_object)), batch.number),
+            lambda: self.feed.publish(encode_readings(readings.where(is_object)), *batch.origin),
             lambda: self.dead_letters.append(with_rejection_reason(rejected), batch.number),
         )

@@ -153,4 +153,4 @@ class StationForecasts(StreamJob):
         self.forecasts.append(learned.withColumn("step", F.col("state.moments.n")), batch.number)
         moved = learned.groupBy("sampling_point").agg(online.last_state())
         writes = moved.withColumn("write_no", F.lit(batch.number))
-        self.models.upsert(writes, self.name, batch.number)
+        self.models.upsert(writes, *batch.origin)

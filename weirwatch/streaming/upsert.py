@@ -21,13 +21,13 @@ class TableWriter:
     """One job's way into the readings table, with a quarantine for its writes that have no id."""
 
     def __init__(self, table: Table, job: StreamJob):
-        self.table, self._name = table, job.name
+        self.table = table
         self.quarantine = BatchLog(job.output / "quarantine" / job.name, REJECTED_WRITE)
 
     def write(self, writes: DataFrame, batch: Batch) -> None:
         """Upsert a batch's writes."""
         batch.write(
-            lambda: self.table.upsert(with_id(writes), self._name, batch.number),
+            lambda: self.table.upsert(with_id(writes), *batch.origin),
             lambda: self.quarantine.append(without_id(writes).to(REJECTED_WRITE), batch.number),
         )
 

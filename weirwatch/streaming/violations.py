@@ -46,7 +46,7 @@ class Violations(StreamJob):
         graded = batch.keep(batch.rows)
         batch.count(graded, **_rule_counters())
         batch.write(
-            lambda: self.feed.publish(encode_violations(graded), batch.number),
+            lambda: self.feed.publish(encode_violations(graded), *batch.origin),
             lambda: self.writer.write(message_writes(graded), batch),
         )
 
