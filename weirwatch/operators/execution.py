@@ -27,9 +27,14 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def is_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """Whether the rows are few enough to broadcast. No more than that many are read to find out."""
+    return rows.offset(max_rows).isEmpty()
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a lookup table for broadcast if it proves small; a larger one joins by shuffle."""
-    return F.broadcast(lookup) if lookup.offset(max_rows).isEmpty() else lookup
+    return F.broadcast(lookup) if is_small(lookup, max_rows) else lookup
 
 
 @contextmanager

@@ -106,15 +106,19 @@ def rollup(readings: DataFrame) -> DataFrame:
 
 
 def changed_hours(stored: DataFrame, writes: DataFrame, keep: Keep) -> DataFrame:
-    """Fresh metrics of each hour that a write enters, leaves or alters. Emptied hours count 0."""
+    """Fresh metrics of each hour that a write enters, leaves or alters. Emptied hours count 0.
+
+    The touched hours are picked after aggregating, because a join of the readings by hour would
+    send all of a crowded hour to one task.
+    """
     columns, hour = ["determinand", "sample_time", "value"], schemas.HOUR.names
     around = before_and_after(stored, writes, columns)
     changes = keep(around.where(~F.col("before").eqNullSafe(F.col("after"))))
-    left, entered = (_in_hours(changes.select(f"{side}.*")) for side in ("before", "after"))
-    touched = left.union(entered).select(*hour).distinct()
-    stayed = _in_hours(stored).join(touched, hour, "left_semi").join(changes, "id", "left_anti")
-    members = stayed.select(*hour, "value").union(entered.select(*hour, "value"))
-    return _summarised(members.unionByName(touched, allowMissingColumns=True), *hour)
+    left, entered = changes.select("before.*"), changes.select("after.*")
+    touched = _in_hours(left.union(entered)).select(*hour).distinct()
+    stayed = stored.join(changes, "id", "left_anti").select(*columns)
+    hours = hourly_metrics(stayed.union(entered))
+    return touched.join(hours, hour, "left").fillna({"reading_count": 0})
 
 
 def active_stations(messages: DataFrame) -> DataFrame:
