@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import types as T
 
 TEXT, TIME, FLAG = T.StringType(), T.TimestampType(), T.BooleanType()
@@ -14,7 +16,7 @@ def record(*parts: T.StructType, **fields: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in fields.items()])
 
 
-def text_record(names) -> T.StructType:
+def text_record(names: Iterable[str]) -> T.StructType:
     """A struct whose fields are all text."""
     return record(**dict.fromkeys(names, TEXT))
 
