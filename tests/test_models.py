@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -16,6 +17,8 @@ from weirwatch.operators import features
 from weirwatch.operators.events import decode_predictions
 from weirwatch.operators.forest import Forest, ForestSettings
 from weirwatch.plans import forecasts, series_sql
+from weirwatch.plans.inputs import stream_through
+from weirwatch.sources.keyed_table import readings_table
 from weirwatch.sources.models import ForestStore
 from weirwatch.sources.tables import read_table
 from weirwatch.streaming.forecast import Forecast
@@ -152,14 +155,14 @@ def test_a_failed_gate_keeps_the_served_model(work, stored):
     assert training.retrain(stored, models, work, window=60, settings=SMALL).count() == 60
     assert training.retrain(stored, models, work, window=49, settings=SMALL).isEmpty()
     assert models.versions() == [1]
-    assert ForestStore(work / "models").newest().profile.row_count == 60
+    assert ForestStore(work / "models").load(1).profile.row_count == 60
 
 
 def test_training_does_not_depend_on_partitioning_and_survives_saving(work, stored):
     rows = features.training_rows(stored.where(features.is_target()))
     first, second = (Forest.train(rows.repartition(count), SMALL) for count in (1, 5))
     ForestStore(work).save(second)
-    assert_same_rows(first.predict(rows), ForestStore(work).newest().predict(rows))
+    assert_same_rows(first.predict(rows), ForestStore(work).load(1).predict(rows))
 
 
 def test_constant_labels_are_forecast_exactly(stored):
@@ -183,7 +186,7 @@ def test_determinands_below_the_gate_are_reported(spark, work, stored, odd_table
     report = (work / "reports/train_per_determinand/run-00000000").read_json()
     assert report["trained"] == [awkward]
     assert report["below_gate"].keys() == {"Oil", "Zero", "Negative"}
-    assert training.determinand_models(work / "m", awkward).newest()
+    assert training.determinand_models(work / "m", awkward).load(1)
 
 
 def test_a_running_stream_picks_up_a_newly_saved_forest(spark, work, tmp_path, stored, odd):
@@ -207,3 +210,17 @@ def test_a_running_stream_picks_up_a_newly_saved_forest(spark, work, tmp_path, s
     switch = odd["enriched_messages"][300]["msg_no"]
     models = {(row["msg_no"] >= switch, row["predicted_model"]) for row in served}
     assert models == {(False, "online_sgd"), (True, "random_forest")}
+
+
+def test_a_repeated_batch_keeps_its_model(work, stored, odd_tables, monkeypatch):
+    def crash(*_):
+        raise OSError("made-up crash")
+
+    job = Forecast(work, ForestStore(work / "models"), readings_table(work / "readings"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr(job.writer, "write", crash)
+        stream_through(job, odd_tables, "enriched_messages")
+    training.retrain(stored, job.models, work, settings=SMALL)
+    stream_through(job, odd_tables, "enriched_messages")
+    for rows in (decode_predictions(job.feed.read()), job.writer.table.read()):
+        assert set(column(rows_of(rows), "predicted_model")) == {"online_sgd"}

@@ -23,9 +23,11 @@ from weirwatch.plans import (
     readings_sql,
     series_sql,
 )
-from weirwatch.plans.inputs import copy_of_stored
+from weirwatch.plans.inputs import copy_of_stored, stream_through
+from weirwatch.session import CLUSTER_DEFAULTS
 from weirwatch.sources.database import DatabaseTable
 from weirwatch.sources.feeds import FolderFeed
+from weirwatch.sources.folders import Folder
 from weirwatch.sources.models import ForestStore
 from weirwatch.sources.tables import BATCH_BYTES, TABLES, read_table, replay_table, table_location
 from weirwatch.streaming import metrics, stations
@@ -227,6 +229,16 @@ def test_station_status(rough_run, work, limits, sql, odd_tables):
     assert_same_rows(job.table.read(), sql(limits_sql.STATION_STATUS_STREAM, odd_tables))
 
 
+def test_station_status_in_the_state_store_of_a_cluster(spark, work, sql, odd_tables):
+    session = spark.newSession()
+    for name, value in CLUSTER_DEFAULTS.items():
+        session.conf.set(name, value)
+    limits = read_table(session, odd_tables, "determinand_limits")
+    job = metrics.StationStatus(Folder(session, work.path), limits)
+    stream_through(job, odd_tables, "enriched_messages", min_batches=2)
+    assert_same_rows(job.table.read(), sql(limits_sql.STATION_STATUS_STREAM, odd_tables))
+
+
 def test_active_stations_are_exact_while_few(rough_run, work, sql, odd_tables):
     job = rough_run(lambda: metrics.ActiveStations(work), "enriched_messages")
     assert_same_rows(job.table.compact().read(), sql(metrics_sql.EXACT_ACTIVE_STATIONS, odd_tables))

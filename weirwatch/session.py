@@ -20,13 +20,25 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On a cluster, streaming state can outgrow the heap.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. The settings only tune speed: any session gives the same results."""
     builder = SparkSession.builder.appName("weirwatch").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if not runs_in_one_process(spark):
+        for name, value in CLUSTER_DEFAULTS.items():
+            spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

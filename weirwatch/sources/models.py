@@ -41,7 +41,6 @@ class ForestStore:
             self._loaded = version, Forest(model, profile)
         return self._loaded[1]
 
-    def newest(self) -> Forest | None:
-        """The forest to serve, if any. Cheap enough to ask before every micro-batch."""
-        version = self._versions.last_number()
-        return None if version is None else self.load(version)
+    def newest_version(self) -> int | None:
+        """The version to serve, if any. Cheap enough to ask before every micro-batch."""
+        return self._versions.last_number()

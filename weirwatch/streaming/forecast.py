@@ -92,8 +92,10 @@ class Forecast(StreamJob):
 
     def predict(self, arrivals: Series, batch: Batch) -> DataFrame:
         """Add the two prediction columns to a batch's target messages and their features."""
-        if self.models and (newest := self.models.newest()):
-            return batch.keep(forest_forecasts(arrivals.rows, newest))
+        if self.models:
+            choice = self.settled(batch, lambda: {"version": self.models.newest_version()})
+            if version := choice["version"]:
+                return batch.keep(forest_forecasts(arrivals.rows, self.models.load(version)))
         return online_forecasts(arrivals, batch, self.warm_start)
 
     @staticmethod
@@ -165,14 +167,16 @@ class RefreshingForecast(Forecast):
         if version == 0:
             forecasts, size = online_forecasts(features.arrival_series(rows), batch), 0
         else:
-            model = self._forest(version, start)
+            model = self._forest(version, start, batch)
             forecasts, size = forest_forecasts(rows, model), model.profile.row_count
         stamps = {"model_version": F.lit(version), "train_rows": F.lit(size).cast("long")}
         return forecasts.withColumns(stamps)
 
-    def _forest(self, version: int, start: int | None) -> Forest:
+    def _forest(self, version: int, start: int | None, batch: Batch) -> Forest:
         if start is None or version in self.models.versions():
             return self.models.load(version)
-        trained = Forest.train(self.served.read().where(F.col("msg_no") < start), self.settings)
+        earlier = self.served.read(n for n in self.served.batches.numbers() if n < batch.number)
+        just_now = self.served.read([batch.number]).where(F.col("msg_no") < start)
+        trained = Forest.train(earlier.union(just_now), self.settings)
         self.models.save(trained, version)
         return trained

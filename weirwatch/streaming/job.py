@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weirwatch import schemas
 from weirwatch.operators.execution import Keep, caching, concurrently
 from weirwatch.sources.folders import Folder, Numbered
 
@@ -102,12 +103,22 @@ class StreamJob(ABC):
 
     def totals(self) -> DataFrame:
         """The running totals as last published, in one row."""
-        totals = self.report()["totals"]
-        columns = (F.lit(totals[name]).cast("long").alias(name) for name in self.counters)
-        return self.output.spark.range(1, numPartitions=1).select(*columns)
+        spark, last = self.output.spark, self.reports.last_number()
+        totals = schemas.record(**dict.fromkeys(self.counters, schemas.LONG))
+        if last is None:
+            return spark.createDataFrame([[0] * len(totals)], totals)
+        reader = spark.read.schema(schemas.record(totals=totals))
+        return reader.json(self.reports[last].path).select("totals.*")
+
+    def settled(self, batch: Batch, decide: Callable[[], dict]) -> dict:
+        """Note down something that could turn out differently if the batch were run again."""
+        note = Numbered(self.output / "settled" / self.name, "batch")[batch.number]
+        if not note.exists():
+            note.write_json(decide())
+        return note.read_json()
 
     @cached_property
-    def _writer(self) -> str:
+    def _writer_name(self) -> str:
         """A name that stays across restarts and that no other run of this kind of job has."""
         note = self.reports.folder / "_writer"
         note.write_json({"name": f"{self.name}-{uuid.uuid4().hex[:12]}"})
@@ -116,7 +127,9 @@ class StreamJob(ABC):
     def _check_pairing(self, checkpoint: Folder) -> None:
         """Batch numbers only mean something to the checkpoint that gave them out."""
         reported = self.reports.last_number() is not None
-        if (not checkpoint.exists()) if reported else (checkpoint / "commits").names():
+        output_without_progress = reported and not checkpoint.exists()
+        progress_without_output = not reported and (checkpoint / "commits").names()
+        if output_without_progress or progress_without_output:
             raise ValueError(
                 f"{self.output.path} and {checkpoint.path} do not come from the same run; "
                 "resume with both, or start afresh with two new folders"
@@ -129,7 +142,7 @@ class StreamJob(ABC):
             return
         before = self.report(number - 1)
         with caching() as keep:
-            batch = Batch(rows, self._writer, number, keep, before["totals"], before["memory"])
+            batch = Batch(rows, self._writer_name, number, keep, before["totals"], before["memory"])
             self.process(batch)
         report = {"totals": batch.totals, "memory": batch.memory}
         self.reports[number].write_json({"batch": number, "finished_at": time.time(), **report})

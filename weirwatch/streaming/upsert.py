@@ -72,11 +72,8 @@ class LiveTotals(Upsert):
         self._merge = Merge(counted, ("id",), table.merge.on_conflict)
 
     def apply(self, writes: DataFrame, batch: Batch) -> None:
-        # Noted ahead of the upsert: afterwards, a repeat of this batch would see no difference.
-        noted = self.output / "movements" / f"batch-{batch.number:08d}"
-        if not noted.exists():
-            noted.write_json(self._movement(with_id(writes), batch))
-        batch.add(noted.read_json())
+        # Settled ahead of the upsert: afterwards, a repeat of this batch would see no difference.
+        batch.add(self.settled(batch, lambda: self._movement(with_id(writes), batch)))
         super().apply(writes, batch)
 
     def _movement(self, writes: DataFrame, batch: Batch) -> dict[str, int]:
