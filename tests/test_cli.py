@@ -2,8 +2,8 @@
 
 import pytest
 
-from tests.helpers import by_key
-from weirwatch import cli
+from tests.helpers import assert_same_rows, at, by_key, write_rows
+from weirwatch import cli, schemas
 from weirwatch.operators.export import HEADER_LINE
 from weirwatch.sources.keyed_table import read_readings
 
@@ -55,6 +55,68 @@ def test_backfill_feeds_every_panel(spark, tmp_path, export, capsys):
     assert "m3" in shown and "m4" not in shown
 
 
+def test_further_streams_consume_their_feeds(spark, work, tmp_path, export):
+    raw, enriched, out = (tmp_path / name for name in ("raw", "enriched", "out"))
+    places = {"output": out, "progress": tmp_path / "progress"}
+    message = {"msg_no": 1, "received_at": at(), "sample_time": at(), "value": 30.0}
+    message |= {"id": "m1", "sampling_point": "Weir", "determinand": "BOD ATU"}
+    write_rows(tmp_path / "rows.parquet", [message], schemas.ENRICHED_MESSAGE)
+    run("publish-legacy", export=export, feed=raw, output=out)
+    run("publish-enriched", rows=tmp_path / "rows.parquet", feed=enriched, output=out)
+    run("legacy-monitor", source=raw, **places)
+    run("closing-hourly", source=enriched, delay_hours=1, **places)
+    run("refreshing-forecast", source=enriched, models=tmp_path / "models", **places)
+    for command in ("station-forecasts", "previous-values", "station-status", "active-stations"):
+        run(command, source=enriched, **places)
+    run("counters", source=enriched, **places)
+    reports = work / "out/reports"
+    assert (reports / "legacy_monitor/batch-00000000").read_json()["totals"]["processed"] == 4
+    assert (reports / "rule_counters/batch-00000000").read_json()["totals"]["violations"] == 1
+    assert all((reports / job).names() for job in reports.names()) and len(reports.names()) == 11
+
+
+def test_all_ways_of_applying_writes_agree(spark, work, tmp_path, export, database, capsys):
+    run("backfill", export=export, output=tmp_path)
+    (tmp_path / "writes").mkdir()
+    write = {"write_no": 1, "queued_at": at(), "id": "m1", "value": 99.0, "violation": True}
+    write_rows(tmp_path / "writes/0.parquet", [write], schemas.PENDING_WRITE)
+    inputs = {"readings": tmp_path / "readings", "writes": tmp_path / "writes"}
+    run("merge-writes", **inputs, output=tmp_path / "merged", on_conflict="fill")
+    merged = read_readings(work / "merged/readings")
+    assert by_key(merged, "id")["m1"]["value"] == 99.0
+    for command, more in (("upsert", {}), ("live-totals", {"start": "2025-01-01"})):
+        places = {
+            "table": tmp_path / command,
+            "output": tmp_path,
+            "progress": tmp_path / "progress",
+        }
+        run("start-table", readings=inputs["readings"], table=places["table"])
+        run(command, writes=inputs["writes"], **places, **more)
+        assert_same_rows(read_readings(work / command), merged)
+    spark.conf.set("spark.weirwatch.jdbc.url", database.url)
+    try:
+        run("sync-database", **inputs, output=tmp_path)
+        run("publish-table", readings="db:readings", output=tmp_path / "published")
+    finally:
+        spark.conf.unset("spark.weirwatch.jdbc.url")
+    run("recheck", readings=tmp_path / "published", output=tmp_path / "rechecked")
+    assert_same_rows(read_readings(work / "rechecked/readings"), merged)
+    run("refresh-hourly", **inputs, hours=tmp_path / "hours")
+    run("show-hours", hours=tmp_path / "hours", start="2025-07-01")
+    assert "99.0" in capsys.readouterr().out
+
+
+def test_training_commands(work, tmp_path, export):
+    run("backfill", export=export, output=tmp_path)
+    places = {"readings": tmp_path / "readings", "models": tmp_path / "models", "output": tmp_path}
+    run("retrain", **places, window=3)
+    assert (work / "models").names() == []
+    run("train", **places, split="2025-07-03")
+    assert (work / "reports/train/run-00000000").read_json()["held_out"]["rows"] == 2
+    run("train-online", readings=places["readings"], output=tmp_path / "online")
+    assert (work / "online").names() == ["version-00000000"]
+
+
 def test_a_ready_made_query_runs_by_name(spark, small_tables, capsys):
     run("query", name="region_load_summary", data=small_tables)
     assert "TOTAL" in capsys.readouterr().out

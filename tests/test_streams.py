@@ -401,6 +401,13 @@ def test_throughput_counts_fields_and_writes_its_report(spark, work, odd, odd_ta
     assert 0 < times[0] <= times[1] <= times[2] < figures["duration_seconds"]
 
 
+def test_a_timed_throughput_run_ends_although_the_feed_stays_open(work):
+    figures = Throughput(work).measure(
+        FolderFeed(work / "raw").stream(), work / "progress", seconds=1, interval="0.2 seconds"
+    )
+    assert (figures["records"], figures["batches"]) == (0, 0) and figures["duration_seconds"] >= 1
+
+
 def test_latency_covers_every_message(spark, odd_tables):
     row = monitors.stream_latency_report(spark, odd_tables).first()
     assert row.message_count == 300 and row.batch_count > 1
