@@ -20,8 +20,8 @@ TABLES = {
     "determinand_limits": schemas.LIMIT,
 }
 
-# Tables of unparsed text, which cost far more to parse than to shuffle. Spark's usual splits give
-# work to every core only from SPLIT_BYTES per core; below that, TASK_BYTES is worth a task.
+# Tables of unparsed text cost far more to parse than to shuffle. One with under SPLIT_BYTES per
+# core has too few splits to keep the cores busy, so it is dealt out, at least TASK_BYTES to a task.
 UNPARSED = ("export_lines", "raw_messages")
 SPLIT_BYTES = 16 << 20
 TASK_BYTES = 128 << 10
