@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirwatch.llm.execution import join_findings, row_key, staged, unboxed
+from weirwatch.llm.execution import join_findings, restored, row_key, staged
 from weirwatch.operators.execution import compute_once
 
 # Words are lower-cased runs of letters and digits, so case and punctuation do not hide an item.
@@ -67,7 +67,13 @@ def flag_contaminated(
     listed = candidates.groupBy("row_key").agg(
         F.collect_list(F.struct("item_id", "shingles")).alias("candidates")
     )
-    return _verify(join_findings(docs, listed), shingle_words, threshold)
+    return restored(
+        _verify(join_findings(docs, listed), shingle_words, threshold),
+        docs,
+        is_contaminated=F.size("found") > 0,
+        containment=F.coalesce(F.array_max("found.share"), F.lit(0.0)),
+        item_ids=F.array_distinct(F.sort_array("found.item_id")),
+    )
 
 
 def tune_bands(smallest_item: int, threshold: float, miss_rate: float) -> tuple[int, float]:
@@ -141,21 +147,13 @@ def _item_index(
 
 
 def _verify(joined: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Measure the exact containment of each document's candidates."""
+    """Add ``found``: the candidates whose exact containment reaches the threshold."""
 
     def measured(item: Column) -> Column:
         share = F.size(F.array_intersect("shingles", item["shingles"])) / F.size(item["shingles"])
         return F.struct(item["item_id"].alias("item_id"), share.alias("share"))
 
-    worded = _with_words(joined, F.when(F.col("candidates").isNotNull(), F.col("doc.text")))
+    worded = _with_words(joined, F.when(F.col("candidates").isNotNull(), F.col("text")))
     shingled = compute_once(worded, "shingles", _shingles(shingle_words, _spelled))
     shares = F.transform(F.coalesce("candidates", F.array()), measured)
-    verified = compute_once(shingled, "found", F.filter(shares, lambda it: it["share"] >= threshold))
-    return unboxed(
-        verified,
-        {
-            "is_contaminated": F.size("found") > 0,
-            "containment": F.coalesce(F.array_max("found.share"), F.lit(0.0)),
-            "item_ids": F.array_distinct(F.sort_array("found.item_id")),
-        },
-    )
+    return compute_once(shingled, "found", F.filter(shares, lambda it: it["share"] >= threshold))

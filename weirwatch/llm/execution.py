@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,15 +49,24 @@ def row_key() -> Column:
     return F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text"))
 
 
+def _hidden_names(docs: DataFrame) -> list[str]:
+    return ["text" if name.lower() == "text" else f"_input_{at}" for at, name in enumerate(docs.columns)]
+
+
+def set_aside(docs: DataFrame, **added: Column) -> DataFrame:
+    """``added`` and ``text``, with the other columns carried along under names that cannot clash."""
+    return docs.select(*added.values(), "*").toDF(*added, *_hidden_names(docs))
+
+
 def join_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Left-join findings by ``row_key``. The documents' columns go into the struct ``doc``."""
-    boxed = docs.select(F.struct("*").alias("doc"), row_key().alias("row_key"))
-    return boxed.join(findings, "row_key", "left")
+    """The documents, :func:`set_aside`, left-joined with findings by ``row_key``."""
+    return set_aside(docs, row_key=row_key()).join(findings, "row_key", "left")
 
 
-def unboxed(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
-    """The columns of the struct ``doc`` and ``results``, which replace those of the same name."""
-    doc = F.col("doc")
-    for name, value in results.items():
-        doc = doc.withField(name, value)
-    return rows.select(doc.alias("doc")).select("doc.*")
+def restored(rows: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:
+    """The columns that were set aside, and ``results``, which replace those of the same name."""
+    columns = [
+        results.pop(name.lower(), F.col(hidden)).alias(name)
+        for name, hidden in zip(docs.columns, _hidden_names(docs))
+    ]
+    return rows.select(*columns, *(value.alias(name) for name, value in results.items()))

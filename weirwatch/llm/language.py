@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirwatch.llm.execution import unboxed
+from weirwatch.llm.execution import restored, set_aside
 from weirwatch.llm.words import chunks
 from weirwatch.operators.execution import compute_once
 
@@ -91,9 +91,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     def nearest(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(profiles.nearest, texts.fillna("")), columns=["lang_pred", "score"])
 
-    boxed = docs.select(F.struct("*").alias("doc"))
-    judged = compute_once(boxed, "nearest", nearest(F.col("doc.text").cast("string")))
-    return unboxed(judged, {name: F.col("nearest")[name] for name in ("lang_pred", "score")})
+    judged = compute_once(set_aside(docs), "nearest", nearest(F.col("text").cast("string")))
+    return restored(judged, docs, lang_pred=F.col("nearest.lang_pred"), score=F.col("nearest.score"))
 
 
 def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:

@@ -38,6 +38,7 @@ COPIES_PER_CELL = 2_000_000
 COPIES_PER_STEP = 1_000_000
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_NO_OFFSET = 1
 
 
 def simhash_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -77,7 +78,7 @@ def near_duplicate_groups(
 def fingerprint_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     """Each pair of distinct ``fingerprint`` values at most ``max_distance`` bits apart, once.
 
-    A fingerprint goes to 32, 652 or 10,417 anchors for a distance of 1, 2 or 3.
+    A fingerprint goes to at most 32, 652 or 10,417 anchors for a distance of 1, 2 or 3.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
@@ -98,12 +99,17 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
 def anchor_offsets(max_distance: int) -> np.ndarray:
     """Row ``s`` has the bit flips that take a fingerprint with syndrome ``s`` to its anchors.
 
-    They come in order of weight, so the first leads home.
+    They come in order of weight, so the first leads home. Short rows end in ``_NO_OFFSET``.
     """
     bits = [1 << position for position in range(1, 64)]
     weights = range(COVERING_RADIUS + max_distance + 1)
     flips = np.array([sum(some) for n in weights for some in combinations(bits, n)], np.uint64)
-    return flips[np.argsort(_syndromes(flips), kind="stable")].reshape(64, -1)
+    syndromes = _syndromes(flips)
+    table = np.full((64, np.bincount(syndromes).max()), _NO_OFFSET, np.uint64)
+    for syndrome, row in enumerate(table):
+        own = flips[syndromes == syndrome]
+        row[: len(own)] = own
+    return table
 
 
 @cache
@@ -136,10 +142,12 @@ def _replicate(
     for batch in batches:
         for first in range(0, len(batch), step):
             prints = batch["fingerprint"].slice(first, step).to_numpy().view(np.uint64)
-            mixed = ((prints[:, None] ^ offsets[_syndromes(prints)]).ravel() >> 1) * _MIXER
+            flips = offsets[_syndromes(prints)]
+            mixed = ((prints[:, None] ^ flips).ravel() >> 1) * _MIXER
             mixed = (mixed ^ mixed >> 32) * _MIXER >> 32
             cell = (mixed * np.uint64(cells) >> 32).astype(np.min_scalar_type(cells))
             order = np.argsort(cell, kind="stable")
+            order = order[flips.ravel()[order] != _NO_OFFSET]
             rows, numbers = np.divmod(order, offsets.shape[1])
             addresses, parcels = pack(cell[order], prints[rows], numbers.astype(np.uint16))
             yield pa.record_batch([addresses, *parcels], ["cell", "fingerprints", "offsets"])

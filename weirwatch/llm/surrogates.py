@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.llm import entities
-from weirwatch.llm.execution import join_findings, row_key, salted_lookup, staged, unboxed
+from weirwatch.llm.execution import join_findings, restored, row_key, salted_lookup, staged
 from weirwatch.operators.execution import compute_once
 
 # A character that matches a pattern is redrawn from its alphabet, the first that fits. Vowels stay
@@ -65,11 +65,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         F.sort_array(F.collect_set(F.struct("number", _poured().alias("text")))).alias("new"),
         F.collect_set(F.when(F.col("kind").isin(*entities.NAME_KINDS), F.col("mention"))).alias("names"),
     )
-    text, count = F.col("doc.text"), F.coalesce(F.array_size("new"), F.lit(0))
+    text, count = F.col("text"), F.coalesce(F.array_size("new"), F.lit(0))
     gaps = F.split(text, entities.mention_pattern(F.col("names")))
     pieces = F.zip_with(gaps, "new.text", lambda gap, surrogate: F.concat_ws("", gap, surrogate))
     rewritten = F.when(count > 0, F.array_join(pieces, "")).otherwise(text)
-    return unboxed(join_findings(docs, findings), {"text": rewritten, "n_replaced": count})
+    return restored(join_findings(docs, findings), docs, text=rewritten, n_replaced=count)
 
 
 def corpus_key(docs: DataFrame) -> str:

@@ -4,7 +4,8 @@ Each category has a sparse logistic model over the terms of a text, which also s
 probabilities of the categories before it. It is trained on out-of-fold probabilities, so it learns
 how far the earlier models can be trusted on texts that they have not seen.
 
-A term is a lower-cased run of letters, or a run of other characters inside a word.
+A term is a lower-cased run of letters, a run of other characters inside a word, or the stem of a
+long word, which lets a model recognise inflections that it was never shown.
 """
 
 from __future__ import annotations
@@ -25,10 +26,12 @@ from weirwatch.llm.words import Words, chunks, id_and_text, measure_texts
 # A longer term is left out. One in fewer examples cannot be told from noise.
 MAX_TERM_LENGTH = 40
 MIN_TERM_EXAMPLES = 2
+STEM_LENGTHS = (5, 7)
 
-_MAX_SWEEPS = 50
+_MAX_SWEEPS = 30
 _FULL_SWEEP_EVERY = 10
 _TOLERANCE = 0.02
+_TINY = 1e-3
 
 
 @dataclass(frozen=True)
@@ -37,13 +40,14 @@ class ChainSettings:
 
     Training takes at most ``max_examples`` labelled documents, picked by a hash of their ids, and
     for each model the ``max_terms`` terms most associated with its label. The two bound what is
-    collected for fitting. ``penalty`` weighs the L1 norm of the term weights against the log loss.
+    collected for fitting. ``l1`` and ``l2`` are the elastic-net penalties on the term weights.
     """
 
     max_examples: int = 20_000
-    max_terms: int = 1_000
+    max_terms: int = 600
     folds: int = 3
-    penalty: float = 0.5
+    l1: float = 0.1
+    l2: float = 0.3
 
 
 @dataclass(frozen=True)
@@ -79,8 +83,8 @@ def train_chain(
 
     def fit(number: int, held_out: int) -> tuple[Link, np.ndarray]:
         terms = selected.get((number, held_out), [])
-        inputs = [(slice(None), values, 0.0) for values in out_of_fold.values()]
-        inputs += [(rows_of_term[term], 1.0, settings.penalty) for term in terms]
+        inputs = [(slice(None), values, 0.0, settings.l2) for values in out_of_fold.values()]
+        inputs += [(rows_of_term[term], 1.0, settings.l1, settings.l2) for term in terms]
         known = np.where(folds == held_out, np.nan, targets[:, number])
         bias, weights, probabilities = _fit_logistic(inputs, known)
         used = {term: weight for term, weight in zip(terms, weights[number:]) if weight}
@@ -95,12 +99,13 @@ def train_chain(
     return chain
 
 
-def classify(docs: DataFrame, chain: Sequence[Link], threshold: float = 0.5) -> DataFrame:
+def classify(docs: DataFrame, chain: Sequence[Link], threshold: float = 0.25) -> DataFrame:
     """Run the chain on each whole text, without a shuffle.
 
     Returns ``doc_id`` and, for each category, ``<category>_probability`` and ``is_<category>``,
-    which holds above ``threshold``. Every input row gives one row, repeated rows and null ids
-    included. A null or empty text has probability 0. Other input columns are ignored.
+    which holds above ``threshold``; by default a miss weighs as much as three false alarms. Every
+    input row gives one row, repeated rows and null ids included. A null or empty text has
+    probability 0. Other input columns are ignored.
     """
     vocabulary = sorted({term for link in chain for term in link.term_weights})
     weights = np.array([[link.term_weights.get(term, 0.0) for term in vocabulary] for link in chain])
@@ -127,7 +132,9 @@ def _distinct_terms(
     With a vocabulary, other terms are left out.
     """
     lowered = pc.utf8_lower(words.distinct)
-    runs = Words(pc.replace_substring_regex(lowered, r"[^\pL\pM]+", r" \0 "))
+    spaced = pc.replace_substring_regex(lowered, r"[^\pL\pM]+", r" \0 ")
+    stems = (pc.utf8_slice_codeunits(spaced, 0, length) for length in STEM_LENGTHS)
+    runs = Words(pc.binary_join_element_wise(spaced, *stems, pa.scalar(" ", spaced.type)))
     if vocabulary is None:
         vocabulary = runs.distinct.filter(pc.less_equal(pc.utf8_length(runs.distinct), MAX_TERM_LENGTH))
     numbers = pc.index_in(runs.distinct, vocabulary).fill_null(-1).to_numpy()[runs.codes]
@@ -202,26 +209,26 @@ def _postings(term_lists) -> dict[str, np.ndarray]:
 def _fit_logistic(inputs: list[tuple], targets: np.ndarray) -> tuple[float, list[float], np.ndarray]:
     """The bias, the weights and every row's probability, by proximal coordinate descent.
 
-    An input is (its rows, its values there, its L1 penalty). Rows whose target is NaN are scored
-    but teach nothing. A slight L2 penalty keeps weights finite when the classes separate.
+    An input is (its rows, its values there, its L1 penalty, its L2 penalty). Rows whose target is
+    NaN are scored but teach nothing.
     """
-    teaches, targets, ridge = ~np.isnan(targets), np.nan_to_num(targets), 0.01
-    inputs = [(slice(None), 1.0, 0.0), *inputs]
+    teaches, targets = ~np.isnan(targets), np.nan_to_num(targets)
+    inputs = [(slice(None), 1.0, 0.0, 0.0), *inputs]
     weights = [0.0] * len(inputs)
-    weights[0] = math.log((targets.sum() + 1) / (teaches.sum() - targets.sum() + 1))
+    weights[0] = math.log((targets.sum() + _TINY) / (teaches.sum() - targets.sum() + 1))
     margins = np.full(len(targets), weights[0])
     has_settled = False
     for sweep in range(_MAX_SWEEPS):
         # Most weights stay at zero, so those are revisited only now and then.
         is_full, largest_step = has_settled or sweep % _FULL_SWEEP_EVERY == 0, 0.0
-        for number, (rows, values, penalty) in enumerate(inputs):
+        for number, (rows, values, l1, l2) in enumerate(inputs):
             if not (is_full or weights[number]):
                 continue
             chances, counted = _sigmoid(margins[rows]), teaches[rows] * values
-            slope = counted @ (chances - targets[rows]) + ridge * weights[number]
-            curvature = (counted * values) @ (chances * (1 - chances)) + ridge
+            slope = counted @ (chances - targets[rows]) + l2 * weights[number]
+            curvature = (counted * values) @ (chances * (1 - chances)) + l2 + _TINY
             free = weights[number] - slope / curvature
-            shrunk = math.copysign(max(abs(free) - penalty / curvature, 0.0), free)
+            shrunk = math.copysign(max(abs(free) - l1 / curvature, 0.0), free)
             step = min(max(shrunk - weights[number], -1.0), 1.0)
             weights[number] += step
             margins[rows] += step * values
