@@ -56,14 +56,25 @@ def database(spark):
     return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
 
 
+def _delivered(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def small_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _delivered("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _delivered("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_tables():
+    return _delivered("sf0.1")
 
 
 @pytest.fixture(scope="session")
