@@ -7,22 +7,23 @@ pick such values out of text that is already known to be well-formed.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-VERBATIM_DEPTH = 24
+# One pattern reads objects that nest this deep. Deeper ones take a slower way to the same result.
+_PATTERN_DEPTH = 6
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NESTED = reduce(
     lambda inner, _: rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING}|{inner})*+[\]}}]',
-    range(VERBATIM_DEPTH),
+    range(_PATTERN_DEPTH),
     "(?!)",
 )
-_VALUE = rf"{_STRING}|{_NESTED}|[-+.\w]++"
-_MEMBER = rf"\s*+[{{,]\s*+({_STRING})\s*+:\s*+({_VALUE})"
+_PART = rf"\G\s*+(?:[{{,:]\s*+({_STRING}|{_NESTED}|[-+.\w]++)|\{{?\s*+\}})"
+_TOKEN = rf'(?:[^\[\]{{}}",:]++|{_STRING})*+.'
 
 
 def json_object(members: Mapping[str, Column]) -> Column:
@@ -37,24 +38,58 @@ def with_embedded(json: Column, key: str, embedded: Column) -> Column:
     return F.concat(unclosed, F.lit(f',"{key}":'), F.coalesce(embedded, F.lit("null")), F.lit("}"))
 
 
-def embedded_text(json: Column, key: str) -> Column:
-    """The object or array under a top-level key, as written; null if there is none."""
-    member = rf'\s*+[{{,]\s*+(?:"{key}"\s*+:\s*+({_NESTED})|{_STRING}\s*+:\s*+(?:{_VALUE}))'
-    return F.nullif(F.regexp_extract(json, rf"\A(?:{member})*+", 1), F.lit(""))
+def has_unquoted_values(json: Column) -> Column:
+    """Whether an object may hold a value that ``from_json`` would rewrite."""
+    return json.rlike(r'"\s*+:\s*+[-0-9\[{]')
 
 
-def has_unquoted_values(json: Column) -> Column:
-    """Whether :func:`quote_values` has work to do on this object and can reach all of it."""
-    return json.rlike(r'"\s*+:\s*+[-0-9\[{]') & json.rlike(rf"\A(?:{_MEMBER})*+\s*+\}}")
+def written_values(json: Column, keys: Iterable[str]) -> Column:
+    """A struct with the JSON text, as written, under each top-level key of a well-formed object.
+
+    A string keeps its quotes. Of a repeated key the last wins, and a missing key gives null.
+    """
+
+    def from_parts(parts: Column) -> Column:
+        quoted = F.filter(parts, lambda part, at: (at % 2 == 0) & (part != ""))
+        listed = F.concat(F.lit("["), F.array_join(quoted, ","), F.lit("]"))
+
+        def under(key: str, last_first: Column) -> Column:
+            place = F.array_position(last_first, key).cast("int")
+            return F.get(parts, F.array_size(parts) - 2 * place).alias(key)
+
+        names = F.reverse(F.from_json(listed, "array<string>"))
+        return _given(names, lambda last_first: F.struct(*(under(key, last_first) for key in keys)))
+
+    def complete(parts: Column) -> Column:
+        return F.when(F.try_element_at(parts, F.lit(-1)) != "", _parts_by_depth(json)).otherwise(parts)
+
+    return _given(_given(F.regexp_extract_all(json, F.lit(_PART), 1), complete), from_parts)
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), lambda once: use(once))[0]
+
+
+def _parts_by_depth(json: Column) -> Column:
+    """An object's top-level keys and values in turn, then an empty text, found by counting depth.
+
+    Each token ends in a bracket, comma or colon. Those that belong to the object itself are cuts.
+    """
 
+    def advance(state: Column, token: Column) -> Column:
+        mark, end = F.right(token, F.lit(1)), state["end"] + F.length(token)
+        change = F.when(mark.isin("[", "{"), 1).when(mark.isin("]", "}"), -1).otherwise(0)
+        is_cut = state["depth"] + F.greatest(change, F.lit(0)) == 1
+        cuts = F.when(is_cut, F.concat(state["cuts"], F.array(end))).otherwise(state["cuts"])
+        return F.struct((state["depth"] + change).alias("depth"), end.alias("end"), cuts.alias("cuts"))
 
-def quote_values(json: Column) -> Column:
-    """The same object with each top-level value, nulls aside, as a string of its written text."""
+    def between(state: Column) -> Column:
+        def part(cut: Column, at: Column) -> Column:
+            length = F.coalesce(F.get(state["cuts"], at + 1) - cut - 1, F.lit(0))
+            return F.btrim(F.substring(json, cut + 1, length), F.lit(" \t\r\n"))
 
-    def member(key: Column, value: Column) -> Column:
-        quoted = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
-        stays = value.startswith('"') | (value == "null")
-        return F.concat(key, F.lit(":"), F.when(stays, value).otherwise(quoted))
+        return F.transform(state["cuts"], part)
 
-    keys, values = (F.regexp_extract_all(json, F.lit(rf"\G{_MEMBER}"), group) for group in (1, 2))
-    return F.concat(F.lit("{"), F.array_join(F.zip_with(keys, values, member), ","), F.lit("}"))
+    start = F.expr("named_struct('depth', 0, 'end', 0, 'cuts', CAST(array() AS ARRAY<INT>))")
+    return F.aggregate(F.regexp_extract_all(json, F.lit(_TOKEN), 0), start, advance, between)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weirwatch import schemas
-from weirwatch.functions.json_text import embedded_text, json_object, with_embedded
+from weirwatch.functions.json_text import json_object, with_embedded, written_values
 from weirwatch.functions.numbers import finite
 from weirwatch.functions.text import first_filled
 from weirwatch.functions.times import iso_text, parse_time
-from weirwatch.operators.payloads import with_parsed
+from weirwatch.operators.execution import compute_once
+from weirwatch.operators.payloads import as_written, with_parsed, with_refusal
 
 
 def _members(layout: T.StructType) -> dict[str, Column]:
@@ -30,8 +31,8 @@ def _decoded(messages: DataFrame, layout: T.StructType) -> DataFrame:
     times = [field.name for field in layout if field.dataType == schemas.TIME]
     on_wire = {field.name: field.dataType for field in layout} | dict.fromkeys(times, schemas.TEXT)
     event = schemas.record(**on_wire)
-    parsed = with_parsed(messages, "event", F.col("payload"), event, non_finite=True)
-    columns = parsed.select(*messages.columns, "event.*")
+    parsed = with_parsed(messages, "event", F.col("payload"), event)
+    columns = parsed.select(*messages.columns, *(f"event.{name}" for name in layout.names))
     return columns.withColumns({name: parse_time(name) for name in times})
 
 
@@ -56,10 +57,56 @@ def encode_readings(readings: DataFrame) -> DataFrame:
     return _messages(readings, reading_key(), payload)
 
 
+def _typed(field: T.StructField, read: Column, written: Column) -> Column:
+    """A member of an enriched message as a reading's field; null if it has another form."""
+    number = finite(written.try_cast("double"))
+    if field.dataType == schemas.DOUBLE:
+        return number
+    if field.dataType == schemas.INT:
+        return F.when(number == F.rint(number), number.try_cast("int"))
+    if field.dataType == schemas.TIME:
+        return parse_time(read)
+    if field.name == "raw_data":
+        return F.when(written.startswith("{"), written)
+    return as_written(read, written)
+
+
+def inspect_readings(messages: DataFrame) -> DataFrame:
+    """Every enriched message with its reading's fields, and with what is wrong with it.
+
+    ``reason`` tells why a payload is no JSON object, or is ``bad_field`` if the members listed in
+    ``bad_fields`` are unreadable; those alone are null then. ``payload`` stays where there is a
+    reason.
+    """
+    names, is_object = schemas.READING.names, F.col("_read").isNotNull()
+    typed = with_refusal(_with_reading(messages), ~is_object)
+    lost = (
+        F.when(F.col("_read")[name].isNotNull() & F.col("_reading")[name].isNull(), name)
+        for name in sorted(names)
+    )
+    checked = compute_once(typed, "bad_fields", F.array_compact(F.array(*lost)))
+    reason = F.coalesce("refusal", F.when(F.size("bad_fields") > 0, "bad_field"))
+    payload = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
+    carried = messages.drop("payload").columns
+    judged = compute_once(checked, "reason", reason)
+    return judged.select(*carried, "_reading.*", "reason", "bad_fields", payload)
+
+
 def decode_readings(messages: DataFrame) -> DataFrame:
-    """The readings in enriched messages, with ``raw_data`` as it was written."""
-    source = F.coalesce(embedded_text(F.col("payload"), "raw_data"), "raw_data")
-    return _decoded(messages, schemas.READING).withColumn("raw_data", source).drop("payload")
+    """The readings in those enriched messages that are JSON objects. An unreadable field is null."""
+    readable = _with_reading(messages).where(F.col("_read").isNotNull())
+    return readable.select(*messages.drop("payload").columns, "_reading.*")
+
+
+def _with_reading(messages: DataFrame) -> DataFrame:
+    """Add the members' texts as ``_read``, null unless the payload is an object, and ``_reading``."""
+    names, payload = schemas.READING.names, F.col("payload")
+    read, written = F.col("_read"), F.col("_written")
+    parsed = with_parsed(messages, "_parsed", payload, schemas.text_record(names))
+    as_sent = F.when(F.col("_parsed").isNotNull(), written_values(payload, names))
+    both = F.inline(F.array(F.struct("_parsed", as_sent))).alias("_read", "_written")
+    fields = (_typed(it, read[it.name], written[it.name]).alias(it.name) for it in schemas.READING)
+    return compute_once(parsed.select(*messages.columns, both), "_reading", F.struct(*fields))
 
 
 def encode_violations(graded: DataFrame) -> DataFrame:

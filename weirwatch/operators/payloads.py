@@ -2,65 +2,91 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weirwatch import schemas
-from weirwatch.functions.json_text import has_unquoted_values, quote_values
+from weirwatch.functions.json_text import has_unquoted_values, written_values
 from weirwatch.operators.execution import compute_once
 
+# Names the envelope and marks its end. It is never published, so no payload can forge either.
+_SEAL = f"_{secrets.token_hex(12)}"
 
-def with_parsed(
-    rows: DataFrame, name: str, json: Column, kind: T.DataType, non_finite: bool = False
-) -> DataFrame:
-    """Add ``name``: the text read as ``kind``, or null unless it is exactly one such JSON value.
 
-    ``from_json`` stops after the first value and ignores what follows. Read inside an envelope,
-    trailing text shows up as a wrong count, a syntax error or a missing end mark. With
-    ``non_finite``, NaN and the infinities pass for numbers.
+def _enveloped(json: Column, kind: T.DataType) -> Column:
+    """The text read as the first of two values, of which the second is the seal.
+
+    ``from_json`` stops after one value and ignores what follows. In the envelope, anything but
+    exactly one value shows as a syntax error or keeps the seal from its place.
     """
+    seal = f'"{_SEAL}"'
+    if isinstance(kind, T.StructType):
+        seal, kind = f"{{{seal}:true}}", schemas.record(kind, **{_SEAL: schemas.FLAG})
     options = {
         "allowSingleQuotes": False,
-        "allowNonNumericNumbers": non_finite,
+        "allowNonNumericNumbers": False,
         "columnNameOfCorruptRecord": "_broken",
     }
-    envelope = F.concat(F.lit('{"_values":['), json, F.lit(',null],"_ended":true}'))
-    layout = schemas.record(_values=T.ArrayType(kind), _ended=schemas.FLAG, _broken=schemas.TEXT)
-    read = F.col(name)
-    whole = read["_ended"] & read["_broken"].isNull() & (F.size(read["_values"]) == 2)
-    parsed = compute_once(rows, name, F.from_json(envelope, layout, options))
-    return parsed.withColumn(name, F.when(whole, F.get(read["_values"], 0)))
+    layout = schemas.record(**{_SEAL: T.ArrayType(kind)}, _broken=schemas.TEXT)
+    return F.from_json(F.concat(F.lit(f'{{"{_SEAL}":['), json, F.lit(f",{seal}]}}")), layout, options)
+
+
+def _opened(envelope: Column, kind: T.DataType) -> Column:
+    value, seal = (F.get(envelope[_SEAL], place) for place in (0, 1))
+    if isinstance(kind, T.StructType):
+        return F.when(envelope["_broken"].isNull() & seal[_SEAL], value)
+    return F.when(envelope["_broken"].isNull() & (seal == _SEAL), value)
+
+
+def with_parsed(rows: DataFrame, name: str, json: Column, kind: T.DataType) -> DataFrame:
+    """Add ``name``: the text read as ``kind``, or null unless it is exactly one such JSON value.
+
+    ``kind`` is text, which takes any value, or a struct, which comes with one further field.
+    """
+    parsed = compute_once(rows, name, _enveloped(json, kind))
+    return parsed.withColumn(name, _opened(F.col(name), kind))
 
 
-def with_members(rows: DataFrame, name: str, json: Column, keys: Iterable[str]) -> DataFrame:
+def as_written(read: Column, written: Column) -> Column:
+    """A member's text: a string's content, null for null, and any other value as it was written."""
+    return F.when(read.isNotNull() & ~written.startswith('"'), written).otherwise(read)
+
+
+def with_members(rows: DataFrame, name: str, json: Column, keys: Sequence[str]) -> DataFrame:
     """Add ``name``: a struct of the texts under top-level keys; null if ``json`` is no object.
 
-    Dots are part of a key, and of a repeated key the last wins. A string gives its content, JSON
-    null gives null, and any other value gives its JSON text as written.
+    Dots are part of a key, and of a repeated key the last wins. Each text is :func:`as_written`.
     """
-    layout = schemas.text_record(keys)
-    read = F.col(name)
-    needs_quotes = read.isNotNull() & has_unquoted_values(json)
-    members = F.when(needs_quotes, F.from_json(quote_values(json), layout)).otherwise(read)
-    exact = compute_once(with_parsed(rows, name, json, layout), "_members", members)
-    return exact.drop(name).withColumnRenamed("_members", name)
+    read, written = F.col(name), F.col("_written")
+    rewritten = read.isNotNull() & has_unquoted_values(json)
+    parsed = with_parsed(rows, name, json, schemas.text_record(keys))
+    both = compute_once(parsed, "_written", F.when(rewritten, written_values(json, keys)))
+    members = F.struct(*(as_written(read[key], written[key]).alias(key) for key in keys))
+    exact = compute_once(both, "_members", F.when(read.isNotNull(), members))
+    return exact.drop(name, "_written").withColumnRenamed("_members", name)
 
 
-def with_rejection_reason(messages: DataFrame) -> DataFrame:
-    """Say why each of these messages, none of which has an id, cannot reach the readings table."""
+def with_refusal(messages: DataFrame, doubtful: Column) -> DataFrame:
+    """Add ``refusal``: for ``doubtful`` rows, why the payload is no JSON object, if it is none."""
     payload = F.col("payload")
     json_null = payload.rlike(r"\A[ \t\r\n]*+null[ \t\r\n]*+\z")
-    reason = (
+    refusal = (
         F.when(payload.isNull() | payload.rlike(r"\A[ \t\r\n]*+\z"), "empty")
         .when(F.col("_value").isNull() & ~json_null, "malformed")
         .when(~payload.rlike(r"\A\s*+\{"), "not_object")
-        .otherwise("no_id")
     )
-    parsed = with_parsed(messages, "_value", payload, schemas.TEXT)
-    return parsed.select("msg_no", "received_at", reason.alias("reason"), "payload")
+    parsed = with_parsed(messages, "_value", F.when(doubtful, payload), schemas.TEXT)
+    return parsed.withColumn("refusal", F.when(doubtful, refusal)).drop("_value")
+
+
+def with_rejection_reason(messages: DataFrame) -> DataFrame:
+    """Say why each of these messages, none of which has an id, cannot reach the readings table."""
+    reason = F.coalesce("refusal", F.lit("no_id")).alias("reason")
+    return with_refusal(messages, F.lit(True)).select("msg_no", "received_at", reason, "payload")
 
 
 def source_fields(readings: DataFrame) -> DataFrame:
