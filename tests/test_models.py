@@ -2,6 +2,7 @@
 
 import statistics
 from collections import defaultdict
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -158,11 +159,21 @@ def test_a_failed_gate_keeps_the_served_model(work, stored):
     assert ForestStore(work / "models").load(1).profile.row_count == 60
 
 
-def test_training_does_not_depend_on_partitioning_and_survives_saving(work, stored):
-    rows = features.training_rows(stored.where(features.is_target()))
-    first, second = (Forest.train(rows.repartition(count), SMALL) for count in (1, 5))
-    ForestStore(work).save(second)
-    assert_same_rows(first.predict(rows), ForestStore(work).load(1).predict(rows))
+@pytest.mark.parametrize("on_cells", [False, True])
+def test_training_depends_on_neither_cores_nor_partitions_and_survives_saving(
+    spark, work, monkeypatch, on_cells
+):
+    time = F.timestamp_seconds(1_700_000_000 + 977 * F.col("id"))
+    noise = {"prev_value": F.hash("id") % 50 / 7, "value": F.hash("id") % 50 / 3 + F.col("id") % 11}
+    rows = features.with_calendar(spark.range(20_000).withColumns({"sample_time": time, **noise}))
+
+    def trained(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return Forest.train(rows.repartition(1 if on_cells else cores), replace(SMALL, on_cells=on_cells))
+
+    ForestStore(work).save(trained(2))
+    shown = rows.where("id % 40 = 0")
+    assert_same_rows(trained(5).predict(shown), ForestStore(work).load(1).predict(shown))
 
 
 def test_constant_labels_are_forecast_exactly(stored):

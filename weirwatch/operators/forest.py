@@ -1,10 +1,4 @@
-"""The forecasting forest, trained and applied by MLlib.
-
-Trees split only between bins, so they cannot tell apart rows that fall into the same bin of every
-feature. Such rows are merged into one cell that has their mean label and their number as its
-weight, and the trees draw their bootstrap samples from the cells. The readings are thus scanned
-twice, and growing the trees costs the same for a million of them as for a trillion.
-"""
+"""The forecasting forest, trained and applied by MLlib."""
 
 from __future__ import annotations
 
@@ -21,11 +15,6 @@ from weirwatch.operators.features import FEATURES, MIN_TRAINING_ROWS, TrainingPr
 
 MODEL_NAME = "random_forest"
 
-# Every task sends a histogram for each open node of each tree, however few cells it has. So there
-# is a task only per so many rows, and never more than the bounded number of cells can keep busy.
-ROWS_PER_TASK = 8_000
-MAX_TASKS = 64
-
 
 class TreeEnsemble(RandomForestRegressionModel):
     """MLlib's forest model, without a Python wrapper for each of its trees.
@@ -48,7 +37,16 @@ class _Learner(RandomForestRegressor):
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The forest's shape, and the fewest rows worth training on."""
+    """The forest's shape, the fewest rows worth training on, and how they are dealt to tasks.
+
+    Each partition draws its own bootstrap samples, so their number is part of the model: it is
+    ``partitions``, or more if one would exceed ``rows_per_partition``. The same rows and settings
+    give the same forest on any cluster.
+
+    ``on_cells`` trades fidelity for speed on a long history. Rows that share a bin of every
+    feature are merged into one weighted cell, so growing the trees costs no more for a trillion
+    rows than for a million; but the bootstrap then draws whole cells instead of rows.
+    """
 
     trees: int = 200
     seed: int = 42
@@ -56,6 +54,9 @@ class ForestSettings:
     bins: int = 32
     features_per_split: int = 3
     min_rows: int = MIN_TRAINING_ROWS
+    partitions: int = 6
+    rows_per_partition: int = 1_000_000
+    on_cells: bool = False
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ class Forest:
     @classmethod
     def train(cls, rows: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest | None:
         """Learn ``value`` from the features of all ``rows``; None if there are too few."""
-        profile = TrainingProfile.of(rows, settings.bins)
+        profile = TrainingProfile.of(rows, settings.bins if settings.on_cells else 0)
         if profile.row_count < max(1, settings.min_rows):
             return None
         learner = _Learner(
@@ -82,7 +83,7 @@ class Forest:
             maxBins=settings.bins,
             featureSubsetStrategy=str(settings.features_per_split),
         )
-        return cls(learner.fit(_with_vector(_cells(rows, profile), profile)), profile)
+        return cls(learner.fit(_with_vector(_examples(rows, profile, settings), profile)), profile)
 
     def predict(self, rows: DataFrame, name: str = "predicted_value") -> DataFrame:
         """Add the forest's output, held to the label range, which averaging can just miss."""
@@ -92,18 +93,18 @@ class Forest:
         return scored.withColumn(name, output).drop("_vector", "_output")
 
 
-def _cells(rows: DataFrame, profile: TrainingProfile) -> DataFrame:
-    """The cells, placed and sorted by their features so that a repeated task draws as before."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, MAX_TASKS, math.ceil(profile.row_count / ROWS_PER_TASK))
-    label = F.coalesce(finite(F.avg("value")), F.max("value"))
-    return (
-        rows.withColumns(profile.binned())
-        .groupBy(*FEATURES)
-        .agg(label.alias("value"), F.count("*").alias("weight"))
-        .repartition(tasks, F.xxhash64(*FEATURES))
-        .sortWithinPartitions(*FEATURES)
-    )
+def _examples(rows: DataFrame, profile: TrainingProfile, settings: ForestSettings) -> DataFrame:
+    """Weighted rows or cells, placed and sorted by content so that a repeated task draws as before."""
+    if settings.on_cells:
+        label = F.coalesce(finite(F.avg("value")), F.max("value")).alias("value")
+        cells = rows.withColumns(profile.binned()).groupBy(*FEATURES)
+        examples, tasks = cells.agg(label, F.count("*").alias("weight")), settings.partitions
+    else:
+        examples = rows.withColumn("weight", F.lit(1))
+        tasks = max(settings.partitions, math.ceil(profile.row_count / settings.rows_per_partition))
+    # A row's key keeps a flood of equal readings from going to one task.
+    content = [*FEATURES, "value", *(key for key in ("id", "msg_no") if key in examples.columns)]
+    return examples.repartition(tasks, F.xxhash64(*content)).sortWithinPartitions(*FEATURES, "value")
 
 
 def _with_vector(rows: DataFrame, profile: TrainingProfile) -> DataFrame:
