@@ -1,11 +1,14 @@
 """The order-dependent results, worked out one row at a time in plain Python."""
 
+import json
 import math
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 from fractions import Fraction
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+HOUR = timedelta(hours=1)
 
 
 def has_value(row):
@@ -89,6 +92,140 @@ def merged(stored, writes, columns, on_conflict="fill"):
     return list(table.values())
 
 
+class Number(str):
+    """A JSON number, as it was written."""
+
+
+def _refuse(constant):
+    raise ValueError(f"{constant} is not JSON")
+
+
+_STRICT = json.JSONDecoder(parse_float=Number, parse_int=Number, parse_constant=_refuse)
+
+
+def refusal(payload):
+    """Why a payload is no JSON object, or None."""
+    if not (payload or "").strip(" \t\r\n"):
+        return "empty"
+    try:
+        return None if isinstance(_STRICT.decode(payload), dict) else "not_object"
+    except ValueError:
+        return "malformed"
+
+
+def _members(payload):
+    """An object's last value under each key, and that value's text."""
+    parts, end = [], 0
+    while found := re.compile(r"\s*[{,:]\s*+(?!\})").match(payload, end):
+        value, end = _STRICT.raw_decode(payload, found.end())
+        parts.append((value, payload[found.end() : end]))
+    return {key: value for (key, _), value in zip(parts[::2], parts[1::2])}
+
+
+def _instant(text):
+    clock = r"[T ]\d\d:\d\d(:\d\d(\.\d{1,6})?)?(Z|[+-]\d\d:\d\d)?"
+    if re.fullmatch(rf"\d{{4}}-\d\d?-\d\d?({clock})?|\d{{8}}T\d{{6}}", text):
+        try:
+            time = datetime.fromisoformat(re.sub(r"-(\d)(?!\d)", r"-0\1", text))
+        except ValueError:
+            return None
+        return time.astimezone(timezone.utc) if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
+def _field(name, value, text):
+    number = float(value) if isinstance(value, Number) else math.inf
+    if name in ("value", "latitude", "longitude"):
+        return number if math.isfinite(number) else None
+    if name in ("easting", "northing"):
+        return int(number) if -(2**31) <= number < 2**31 and number.is_integer() else None
+    if name == "sample_time":
+        return _instant(value) if type(value) is str else None
+    if name == "raw_data":
+        return text if isinstance(value, dict) else None
+    return value if type(value) is str else text
+
+
+def decoded(message, names):
+    """An enriched JSON message with its fields, and with what is wrong with it."""
+    reason, fields, bad = refusal(message["payload"]), dict.fromkeys(names), []
+    for name, (value, text) in sorted({}.items() if reason else _members(message["payload"]).items()):
+        if name in names and value is not None:
+            fields[name] = _field(name, value, text)
+            bad += [name] if fields[name] is None else []
+    reason = reason or ("bad_field" if bad else None)
+    faults = {"reason": reason, "bad_fields": bad, "payload": reason and message["payload"]}
+    return {"msg_no": message["msg_no"], "received_at": message["received_at"], **fields, **faults}
+
+
+def watermarked_hours(batches, delay):
+    """The hourly table after batches of decoded messages."""
+    values, times = defaultdict(list), []
+    for batch in batches:
+        watermark = max(times) - delay if times else None
+        for row in batch:
+            time = row["sample_time"]
+            if row["determinand"] is None or not is_usable(row) or time > row["received_at"] + HOUR:
+                continue
+            times.append(time)
+            start = time.replace(minute=0, second=0, microsecond=0)
+            if watermark is None or start + HOUR > watermark:
+                values[row["determinand"], start].append(row["value"])
+    return [
+        {
+            "determinand": determinand,
+            "window_start": start,
+            "reading_count": len(kept),
+            "avg_value": sum(kept) / len(kept),
+            "min_value": min(kept),
+            "max_value": max(kept),
+        }
+        for (determinand, start), kept in values.items()
+    ]
+
+
+def legacy_forecasts(stored, messages, gate, window, at_gate):
+    """What the older monitor knows at each forecast. A forest's own output is left out."""
+    table = {row["id"]: row for row in stored if row["determinand"] == "BOD ATU" and is_usable(row)}
+    model, month = OnlineModel(), None
+    training = {"model_version": 0, "train_rows": None, "train_from": None, "train_mean": None}
+
+    def in_order(rows):
+        return sorted(rows, key=lambda row: (row["sample_time"], row["id"]))
+
+    def train():
+        rows = in_order(table.values())[-window:]
+        if len(rows) >= gate:
+            training["model_version"] += 1
+            training["train_rows"], training["train_from"] = len(rows), rows[0]["sample_time"]
+            training["train_mean"] = sum(row["value"] for row in rows) / len(rows)
+
+    for row in sorted(messages, key=lambda row: row["msg_no"]):
+        if month is None or f"{row['received_at']:%Y-%m}" > month:
+            month = f"{row['received_at']:%Y-%m}"
+            train()
+        if row["id"] is None:
+            continue
+        is_timed_target = row["determinand"] == "BOD ATU" and row["sample_time"] is not None
+        if is_timed_target:
+            scope = "sampling_point" if row["sampling_point"] else "region"
+            near = (it for it in table.values() if row[scope] and it[scope] == row[scope])
+            earlier = in_order(it for it in near if it["sample_time"] < row["sample_time"])
+            previous = earlier[-1]["value"] if earlier else 0.0
+            is_online = not training["model_version"]
+            yield {
+                "msg_no": row["msg_no"],
+                "prev_value": previous,
+                **training,
+                "predicted_model": "online_sgd" if is_online else "random_forest",
+                "predicted_value": model.learn(row["sample_time"], previous)[1] if is_online else None,
+            }
+        table.pop(row["id"], None)
+        if is_timed_target and has_value(row):
+            table[row["id"]] = row
+        if at_gate and not training["model_version"] and len(table) >= gate:
+            train()
+
+
 def only(rows, *columns):
     return [{name: row[name] for name in columns} for row in rows]
 

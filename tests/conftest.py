@@ -1,16 +1,15 @@
 """One Spark session for all tests, and access to the test tables."""
 
 import os
-import uuid
 from pathlib import Path
 
 import duckdb
 import pytest
 
+from tests.helpers import new_database
 from tests.odd_tables import odd_rows, write_tables
 from weirwatch.operators import series
 from weirwatch.session import build_session
-from weirwatch.sources.database import Database
 from weirwatch.sources.folders import Folder
 from weirwatch.sources.tables import TABLES
 
@@ -52,8 +51,7 @@ def work(spark, tmp_path):
 
 @pytest.fixture
 def database(spark):
-    """An empty database in the session's own memory."""
-    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
+    return new_database(spark)
 
 
 def _delivered(scale):

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+import uuid
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
@@ -8,6 +9,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from weirwatch.sources.database import Database
+
 NAN, INF = math.nan, math.inf
 JULY = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
@@ -17,6 +20,11 @@ def at(**offset):
     return JULY + timedelta(**offset)
 
 
+def new_database(spark):
+    """An empty database in the session's own memory."""
+    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
+
+
 def arrow_table(rows, schema):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 

@@ -26,6 +26,8 @@ TIME_TEXTS += ["2025-07-09", "2025-07-01T10:00:00.25+01:00", "2025-07-04T23:30Z"
 TIME_TEXTS += ["2025-02-30", "now", " 2025-07-01", "", None]
 NUMBER_TEXTS = ["4.10", "20", "25.5", " 16 ", "1,240", "4.1e+00", "<0.5", "NaN", "7d", "", None]
 COORDINATE_TEXTS = ["480000", "240000.7", "-15000.9", "0", "412,000", "9e9", "north", "", None]
+OTHER_FORMS = ["480000.0", "4.8e5", "1.50", "2147483648", "-0", '"12"', '""', '"2025-7-9"', "null"]
+OTHER_FORMS += ["true", "[1, 2]", '{"id": "inner"}', '"\\u00b5"', "20250709"]
 
 
 def _time(pick):
@@ -107,6 +109,21 @@ def _payload(pick):
     return pick.choice([*damaged, *[payload] * 50])
 
 
+def _enriched_payload(pick, received_at):
+    """A reading as JSON, with some members in forms that no sender should use."""
+    reading = {name: value for name, value in _reading(pick).items() if name in schemas.READING.names}
+    lateness = timedelta(hours=pick.choice([0, 0, 0.5, 24, 25, 100, 170, 200, 400, -1, -1.5, -9000]))
+    reading["sample_time"] = pick.choice([*[received_at - lateness] * 20, at(days=-21000)]).isoformat()
+    members = {name: json.dumps(value) for name, value in reading.items()}
+    members = {name: "1e999" if text.endswith(("NaN", "Infinity")) else text for name, text in members.items()}
+    members["raw_data"] = pick.choice(['{"@id": 1.50}', '{"a": [[[[[[[[{"b": "]:,"}]]]]]]]]}', "null"])
+    pairs = list(members.items())
+    pairs += [(pick.choice([*members, "ID", "other"]), pick.choice(OTHER_FORMS)) for _ in range(pick.randrange(2))]
+    payload = "{" + pick.choice([",", " ,\n"]).join(f'"{name}": {text}' for name, text in pairs) + "}"
+    damaged = [None, "", "{ }", "null", "[{}]", payload[:-1], payload + "}", payload[:-1] + ",}"]
+    return pick.choice([*damaged, '{"value": NaN}', *[payload] * 80])
+
+
 def odd_rows(seed=7):
     """The rows of every input table, in order of their first column."""
     pick = random.Random(seed)
@@ -135,6 +152,10 @@ def odd_rows(seed=7):
         ],
         "pending_writes": sorted(writes + writes[::9], key=lambda row: row["write_no"]),
         "determinand_limits": [dict(zip(schemas.LIMIT.names, limit)) for limit in LIMITS],
+        "enriched_payloads": [
+            {**sent, "payload": _enriched_payload(pick, sent["received_at"])}
+            for sent in map(arrival, range(280))
+        ],
     }
 
 

@@ -4,15 +4,20 @@ import csv
 import itertools
 import json
 
-from hypothesis import given, settings
+import pytest
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.helpers import by_key, frame, rows_of
+from tests import brute_force
+from tests.helpers import assert_same_rows, by_key, frame, rows_of
 from weirwatch import schemas
 from weirwatch.operators import enrich, export
-from weirwatch.operators.payloads import with_members
+from weirwatch.operators.payloads import with_members, with_refusal
+from weirwatch.plans import ingest
 from weirwatch.sources.exports import read_export_files
+from weirwatch.sources.tables import read_table
+from weirwatch.streaming.decoding import REASONS
 
 CELLS = schemas.EXPORT_CELLS.names
 
@@ -96,6 +101,10 @@ def test_dead_letter_reasons(spark):
             '{"@id":"\\x"}',
             '{"@id":"a"},"b":1',
             '{"@id":"a"}],"b":[1',
+            '{"@id":"a"},null],"_ended":true}',
+            '{"@id":"a"}],"_values":[{"@id":"b"}',
+            '{"@id":"a"},1],"z":[2',
+            '{"@id":"a"},{}]}',
             "[1,]",
             "1 2",
             '{"@id":"a"} // note',
@@ -154,9 +163,34 @@ def test_fields_fall_back_and_keep_their_written_form(spark):
 
 def test_long_and_deep_payloads_are_read_whole(spark):
     long_text, deep = '"\\ x' * 50_000, "[" * 200 + "]" * 200
-    payloads = [json.dumps({"unit": long_text, "id": 5}), f'{{"deep": {deep}, "id": 5}}']
+    payloads = [json.dumps({"unit": long_text, "id": 5}), f'{{"deep": {deep}, "id": 1.50, "result" :\n1e3 }}']
     rows = by_key(enrich.resolve_fields(messages(spark, payloads)), "msg_no")
-    assert (rows[0]["id"], rows[0]["unit"], rows[1]["id"]) == ("5", long_text, "5")
+    assert (rows[0]["id"], rows[0]["unit"]) == ("5", long_text)
+    assert (rows[1]["id"], rows[1]["result_text"]) == ("1.50", "1e3")
+
+
+DAMAGE = st.lists(st.sampled_from([*'{}[],:" 1', "null", "true", '"a"', '"a":', "\\", "'"]), max_size=7)
+
+
+@settings(max_examples=4, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck)
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 3), DAMAGE), min_size=150))
+def test_damaged_payloads_are_judged_as_by_a_strict_parser(spark, edits):
+    whole = '{"@id":"a","n":[1,{"b":2}]}'
+    payloads = [whole[:at] + "".join(inserted) + whole[at + cut :] for at, cut, inserted in edits]
+    judged = with_refusal(enrich.resolve_fields(messages(spark, payloads)), F.lit(True))
+    for row in judged.collect():
+        assert row.refusal == brute_force.refusal(row.payload)
+        assert row.is_object == (row.refusal is None)
+
+
+@pytest.mark.parametrize("source", ["tables", "odd_tables"])
+def test_enriched_messages_decode_as_by_pythons_parser(spark, request, source):
+    data_dir = request.getfixturevalue(source)
+    sent = rows_of(read_table(spark, data_dir, "enriched_payloads"))
+    result = ingest.enriched_decode_stream(spark, data_dir)
+    expected = [brute_force.decoded(message, schemas.READING.names) for message in sent]
+    assert_same_rows(result, brute_force.only(expected, *result.columns), tolerance=0)
+    assert {row["reason"] for row in expected} == {None, *REASONS}
 
 
 KEYS = st.sampled_from(["k", "a.b", '"'])

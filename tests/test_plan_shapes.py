@@ -1,12 +1,18 @@
 """The physical plans keep the properties that let them scale."""
 
 import re
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from weirwatch.operators import enrich, merge
+from weirwatch.operators import dashboard, enrich, features, merge, metrics, series
+from weirwatch.operators.execution import caching
+from weirwatch.operators.merge import OnConflict
 from weirwatch.plans.catalog import QUERIES
+from weirwatch.sources.keyed_table import readings_table
 from weirwatch.sources.tables import read_table
+from weirwatch.streaming.job import Batch
 
 ROW_BY_ROW = [
     "clean_numbers",
@@ -76,3 +82,55 @@ def test_few_writes_leave_the_stored_rows_unshuffled(spark, small_tables, plan):
     writes = merge.with_id(merge.queued_writes(read_table(spark, small_tables, "pending_writes")))
     stored = read_table(spark, small_tables, "stored_readings")
     assert "BroadcastHashJoin LeftOuter" in plan(merge.readings_merge().apply(stored, writes))
+
+
+@pytest.fixture
+def unbroadcast(spark, small_tables):
+    """The stored readings and the write queue, in a session that broadcasts nothing by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    pending = read_table(session, small_tables, "pending_writes")
+    return read_table(session, small_tables, "stored_readings"), merge.queued_writes(pending)
+
+
+def test_overwriting_takes_one_join(unbroadcast, plan):
+    used = operators(plan(merge.readings_merge(OnConflict.REPLACE).apply(*unbroadcast)))
+    assert (used.count("SortMergeJoin"), used.count("Scan")) == (1, 2)
+
+
+def test_inserting_shuffles_only_the_ids_of_stored_rows(unbroadcast, plan):
+    text = plan(merge.readings_merge(OnConflict.IGNORE).apply(*unbroadcast))
+    assert operators(text).count("SortMergeJoin") == 1 and "SortMergeJoin LeftAnti" in text
+    assert "ReadSchema: struct<id:string>" in text
+
+
+def test_touched_hours_are_picked_before_the_aggregate(unbroadcast, plan):
+    tree = plan(metrics.changed_hours(*unbroadcast, keep=lambda rows: rows)).partition("\n\n")[0]
+    assert "BroadcastHashJoin LeftSemi" in tree[tree.index("LeftAnti") :]
+
+
+def test_filters_and_key_buckets_reach_the_snapshot_of_a_patched_table(spark, work, small_tables, plan):
+    table = readings_table(work).create(read_table(spark, small_tables, "stored_readings"))
+    write = spark.sql("SELECT 1L AS write_no, 'a' AS id")
+    table.upsert(write, "job")
+    panel = plan(dashboard.record_count(table.read(), datetime(2025, 6, 1)))
+    assert re.search(r"/rows/.*\nPushedFilters: .*GreaterThanOrEqual\(sample_time", panel)
+    assert re.search(r"/rows/.*\nPushedFilters: .*EqualTo\(_bucket", plan(table.lookup(write)))
+
+
+def test_only_wanted_messages_are_cached(spark, small_tables, plan):
+    messages = read_table(spark, small_tables, "enriched_messages")
+    with caching() as keep:
+        batch = Batch(messages, "job", 0, keep, {"read": 0, "kept": 0}, {})
+        tree = plan(batch.sift(features.is_target(), "read", kept=True))
+    assert tree.index("InMemoryRelation") < tree.index("Filter")
+    assert batch.totals == {"read": messages.count(), "kept": messages.where(features.is_target()).count()}
+
+
+def test_many_slices_get_a_task_each(spark, monkeypatch):
+    monkeypatch.setattr(series, "ROWS_PER_SLICE", 50)
+    sliced = series.Series.cut(spark.range(2000).withColumn("key", F.col("id") % 2), ["key"], ["id"])
+    numbered = sliced.running(number=series.row_number()).rows
+    placed = numbered.select("id", "number", series.SLICE, F.spark_partition_id()).collect()
+    assert len(sliced.cuts) > 20
+    assert all(number == value // 2 + 1 and own == task for value, number, own, task in placed)

@@ -5,7 +5,7 @@ from importlib.util import find_spec
 
 import pytest
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, new_database
 from weirwatch.operators.execution import concurrently
 from weirwatch.plans.catalog import QUERIES
 
@@ -21,7 +21,8 @@ STATED = [name for name in QUERIES if statement_of(name)]
 @pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_sql(spark, sql, tables, odd_tables, empty_tables, name):
     def compare(data_dir):
-        result, expected = QUERIES[name](spark, data_dir), sql(statement_of(name), data_dir)
+        needs = {"database": new_database(spark)} if name == "database_table_sync" else {}
+        result, expected = QUERIES[name](spark, data_dir, **needs), sql(statement_of(name), data_dir)
         assert result.columns == expected.column_names
         assert_same_rows(result, expected)
 

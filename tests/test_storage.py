@@ -16,13 +16,14 @@ from weirwatch.jobs.hourly import refresh_hours
 from weirwatch.operators import dashboard, merge, metrics
 from weirwatch.operators.execution import concurrently
 from weirwatch.operators.merge import OnConflict
-from weirwatch.sources import feeds, folders
+from weirwatch.sources import feeds, folders, keyed_table
 from weirwatch.sources.database import Database, DatabaseTable
 from weirwatch.sources.keyed_table import Compaction, hourly_table, read_readings, readings_table
 from weirwatch.sources.limits import read_limits
 from weirwatch.sources.tables import read_table, table_location
 
 COLUMNS = schemas.STORED_READING.names
+KAFKA_RECORD = "key binary, value binary, partition int, offset long, timestamp timestamp"
 
 
 @pytest.fixture
@@ -80,6 +81,43 @@ def test_superseded_folders_are_no_longer_read(spark, work):
     assert not any(path in file for path in unneeded for file in table.read().inputFiles())
 
 
+def snapshot_files(rows):
+    return {file for file in rows.inputFiles() if "/rows/" in file}
+
+
+def test_many_tiny_upserts_leave_the_snapshot_alone(spark, work, stored, monkeypatch):
+    monkeypatch.setattr(keyed_table, "PATCHES_PER_GROUP", 10)
+    table = replace(readings_table(work), compaction=Compaction(patch_count=3)).create(stored)
+    before = snapshot_files(table.read())
+    for number in range(25):
+        table.upsert(writes(spark, [{"write_no": number, "id": f"new{number}"}]), "job")
+    assert snapshot_files(table.read()) == before and len(table.read().inputFiles()) < len(before) + 5
+    assert table.read().count() == stored.count() + 25
+
+
+def test_compaction_rewrites_only_the_months_that_were_touched(spark, work):
+    rows = [{"id": f"m{n}", "sample_time": at(days=31 * n), "unit": "mg/L"} for n in range(4)]
+    table = readings_table(work).create(frame(spark, rows, schemas.STORED_READING))
+    before = snapshot_files(table.read())
+    table.upsert(writes(spark, [{"write_no": 1, "id": "m0", "sample_time": at(days=35)}]), "job")
+    kept = snapshot_files(table.compact().read()) & before
+    assert {re.search(r"month=(.{7})", file)[1] for file in kept} == {"2025-09", "2025-10"}
+    august = table.read_between(at(days=31), at(days=35))
+    assert sorted(august.select("id", "unit").collect()) == [("m0", "mg/L"), ("m1", "mg/L")]
+    assert table.read().count() == 4 and len(table.superseded()) == 3
+
+
+@pytest.mark.parametrize("whole_rows", [(True, True), (True, False), (False, True)])
+def test_a_time_range_of_a_patched_table(spark, work, odd, stored, whole_rows):
+    table, queue = readings_table(work).create(stored), odd["pending_writes"]
+    for part, whole in zip((queue[100:], queue[:100]), whole_rows):
+        table.upsert(writes(spark, part), "job", whole_rows=whole)
+    shown, timed = table.read_between(at(), at(days=9)), expected_table(odd, OnConflict.FILL)
+    expected = [row for row in timed if row["sample_time"] and at() <= row["sample_time"] <= at(days=9)]
+    assert_same_rows(shown.select(*COLUMNS), expected)
+    assert all("month=2025-07" in file for file in snapshot_files(shown)) == all(whole_rows)
+
+
 def test_writers_that_race_for_the_next_number_all_get_one(spark, work):
     entries = folders.Numbered(work, "batch")
 
@@ -201,16 +239,38 @@ def test_feed_addresses(spark):
 def test_kafka_records_keep_each_keys_order_both_ways(spark):
     rows = [{"msg_no": -n, "msg_key": "ab"[n % 2], "payload": str(-n)} for n in range(40)]
     sent = feeds.to_kafka_records(frame(spark, rows, schemas.MESSAGE)).collect()
-    layout = "key binary, value binary, partition int, offset long, timestamp timestamp"
     records = [
         (key.encode(), value.encode(), ord(key), offset, at())
         for offset, (key, value) in enumerate(sent)
     ]
-    received = feeds.from_kafka_records(spark.createDataFrame(records, layout))
+    received = feeds.from_kafka_records(spark.createDataFrame(records, KAFKA_RECORD))
     assert received.dtypes == frame(spark, [], schemas.MESSAGE).dtypes
     of_a = received.where("msg_key = 'a'").orderBy("msg_no").collect()
     assert [int(row.payload) for row in of_a] == list(range(-38, 1, 2))
 
 
+def kafka_records(spark, *records):
+    """Records from (partition, offset, milliseconds), each with its place in the list as payload."""
+    rows = [(None, str(n).encode(), *place, at(milliseconds=ms)) for n, (*place, ms) in enumerate(records)]
+    return spark.createDataFrame(rows, KAFKA_RECORD)
+
+
+def test_a_later_kafka_correction_wins_from_any_partition(spark, work):
+    table = readings_table(work)
+    for record, value in (((0, 1000, 0), 50.0), ((3, 10, 2000), 5.0)):
+        message = feeds.from_kafka_records(kafka_records(spark, record))
+        table.upsert(merge.message_writes(message.withColumns({"id": F.lit("a"), "value": F.lit(value)})), "job")
+    assert rows_of(table.read().select("value", "inserted_at")) == [{"value": 5.0, "inserted_at": at()}]
+
+
+def test_kafka_batches_are_numbered_in_order_of_arrival(spark):
+    batches = [[(1, 90, 0), (0, 8191, 5), (0, 8192, 5), (0, 8193, 4), (700, 3, 5)], [(2, 1, 3), (0, 8194, 5), (1, 91, 6)]]
+    memory, numbers = {}, []
+    for batch in batches:
+        messages = feeds.number_kafka_batch(kafka_records(spark, *batch), memory)
+        numbers += [row.msg_no for row in messages.orderBy("payload").collect()]
+    assert numbers == sorted(set(numbers))
+
+
 def test_standard_limits_are_those_of_the_delivered_table(spark, tables):
     assert_same_rows(read_limits(spark), read_table(spark, tables, "determinand_limits"))

@@ -2,15 +2,23 @@
 
 import itertools
 import json
+import statistics
+from collections import Counter
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.helpers import assert_same_rows, at, by_key, rows_of, write_rows
+from tests.helpers import INF, assert_same_rows, at, by_key, frame, rows_of, write_rows
+from tests.odd_tables import write_tables
 from weirwatch import schemas
+from weirwatch.jobs.hourly import refresh_hours
+from weirwatch.operators.enrich import LEGACY_FORMAT, enrich_messages
 from weirwatch.operators.events import decode_predictions, decode_readings, decode_violations
+from weirwatch.operators.execution import concurrently
 from weirwatch.operators.forest import ForestSettings
 from weirwatch.operators.merge import HOURLY_MERGE
 from weirwatch.plans import (
@@ -24,21 +32,31 @@ from weirwatch.plans import (
     series_sql,
 )
 from weirwatch.plans.inputs import copy_of_stored, stream_through
+from weirwatch.plans.metrics import hourly_metrics_watermark_stream
 from weirwatch.session import CLUSTER_DEFAULTS
 from weirwatch.sources.database import DatabaseTable
 from weirwatch.sources.feeds import FolderFeed
 from weirwatch.sources.folders import Folder
+from weirwatch.sources.keyed_table import hourly_table, readings_table
 from weirwatch.sources.models import ForestStore
-from weirwatch.sources.tables import BATCH_BYTES, TABLES, read_table, replay_table, table_location
+from weirwatch.sources.tables import (
+    BATCH_BYTES,
+    TABLES,
+    read_table,
+    replay_in_batches,
+    replay_table,
+    table_location,
+)
 from weirwatch.streaming import metrics, stations
+from weirwatch.streaming.decoding import FromJsonFeed
 from weirwatch.streaming.forecast import Forecast, RefreshingForecast
 from weirwatch.streaming.job import StreamJob
-from weirwatch.streaming.legacy import LegacyMonitor
+from weirwatch.streaming.legacy import LegacyMonitor, Retraining
 from weirwatch.streaming.load_tests import PARSED_KEYS, Throughput
 from weirwatch.streaming.monitor import Monitor
 from weirwatch.streaming.preprocess import Preprocess
 from weirwatch.streaming.stations import PreviousValues, StationForecasts
-from weirwatch.streaming.upsert import LiveTotals, Upsert
+from weirwatch.streaming.upsert import LivePanels, LiveTotals, Upsert
 from weirwatch.streaming.violations import RuleCounters, Violations
 
 FORECAST = ("msg_no", "prev_value", "predicted_value", "predicted_model")
@@ -92,8 +110,7 @@ def rough_run(work, odd, deliver, monkeypatch):
 
     def run(make_job, name, victim=None):
         crashing_batch.victim = victim or make_job().name
-        rows = odd[name]
-        for part in (rows[: len(rows) // 5], rows[len(rows) // 5 : -70], rows[-70:]):
+        for part in thirds(odd[name]):
             stream = deliver(name, part)
             try:
                 job = make_job().run(stream, work / "progress")
@@ -107,6 +124,14 @@ def rough_run(work, odd, deliver, monkeypatch):
     return run
 
 
+def thirds(rows):
+    return rows[: len(rows) // 5], rows[len(rows) // 5 : -70], rows[-70:]
+
+
+def decoded(messages):
+    return [brute_force.decoded(message, schemas.READING.names) for message in messages]
+
+
 def as_writes(messages):
     return [
         {**row, "write_no": row["msg_no"], "inserted_at": row["received_at"]} for row in messages
@@ -155,6 +180,18 @@ def test_violations(rough_run, work, limits, table, sql, odd, odd_tables):
     assert by_key(job.writer.quarantine.read(), "write_no").keys() == unnamed
 
 
+def test_violations_from_the_json_feed(rough_run, work, limits, table, odd):
+    run = rough_run(lambda: FromJsonFeed(Violations(work, limits, table)), "enriched_payloads", "faults")
+    rows, limit_of = decoded(odd["enriched_payloads"]), {"BOD ATU": 20.0, "Oil": 10.0}
+    for row in rows:
+        row["violation"] = (row["value"] or 0) >= limit_of.get(row["determinand"], INF)
+    expected = brute_force.merged(odd["stored_readings"], as_writes(rows), schemas.STORED_READING.names)
+    assert_same_rows(table.read().drop("violations"), expected)
+    faulty, dead_letters = [row for row in rows if row["reason"]], run.faults.dead_letters.read()
+    assert_same_rows(dead_letters, brute_force.only(faulty, *dead_letters.columns))
+    assert run.faults.report()["totals"] == {"read": len(rows), **Counter(row["reason"] for row in faulty)}
+
+
 def test_rule_counters(rough_run, work, limits, sql, odd_tables):
     job = rough_run(lambda: RuleCounters(work, limits), "enriched_messages")
     assert_same_rows(job.totals(), sql(limits_sql.RULE_COUNTERS_STREAM, odd_tables))
@@ -180,6 +217,13 @@ def test_live_totals_also_survive_old_writes_coming_again(
     assert_same_rows(job.totals().select(*expected.column_names), expected)
 
 
+def test_live_panels_are_refreshed_after_every_batch(rough_run, spark, work, sql, odd_tables):
+    table = readings_table(work / "readings").create(read_table(spark, odd_tables, "stored_readings"))
+    job = rough_run(lambda: LivePanels(work, table, dashboard.LIVE_START, dashboard.LIVE_END), "pending_writes")
+    assert_same_rows(job.latest(), sql(dashboard_sql.DASH_LIVE_REFRESH_STREAM, odd_tables))
+    assert job.refreshes.read().where("panel = 'dash_record_count'").distinct().count() == 3
+
+
 def test_hourly_metrics_and_their_feed(rough_run, work, sql, odd_tables):
     job = rough_run(lambda: metrics.HourlyMetrics(work), "enriched_messages")
     expected = rows_of(sql(metrics_sql.HOURLY_METRICS_STREAM, odd_tables))
@@ -202,7 +246,7 @@ def test_a_watermark_drops_late_messages_but_is_not_moved_by_a_mistyped_year(del
     def message(sampled, received):
         return {"determinand": "Oil", "value": 1.0, "sample_time": sampled, "received_at": received}
 
-    job = metrics.HourlyMetrics(work, watermark=timedelta(hours=2))
+    job = metrics.WatermarkedHourlyMetrics(work, timedelta(hours=2))
     parts = [
         [message(at(), at()), message(at(days=365), at())],
         [message(at(minutes=5), at(hours=1)), message(at(hours=9), at(hours=9))],
@@ -212,6 +256,47 @@ def test_a_watermark_drops_late_messages_but_is_not_moved_by_a_mistyped_year(del
         job.run(deliver("enriched_messages", part), work / "progress")
     counts = {row["window_start"]: row["reading_count"] for row in rows_of(job.table.read())}
     assert counts == {at(): 2, at(hours=9): 1}
+    assert [row["sample_time"] for row in rows_of(job.ahead.messages.read())] == [at(days=365)]
+
+
+def test_watermarked_hours_survive_crashes(rough_run, work, odd):
+    def job():
+        return FromJsonFeed(metrics.WatermarkedHourlyMetrics(work, timedelta(days=1)))
+
+    run, rows = rough_run(job, "enriched_payloads", "hourly_metrics"), decoded(odd["enriched_payloads"])
+    assert_same_rows(run.job.table.read(), brute_force.watermarked_hours(thirds(rows), timedelta(days=1)))
+
+
+def test_watermarked_hours_of_weekly_batches(spark, odd, odd_tables):
+    weeks = []
+    for row in decoded(odd["enriched_payloads"]):
+        if not weeks or row["received_at"].isocalendar()[:2] > weeks[-1][0]["received_at"].isocalendar()[:2]:
+            weeks.append([])
+        weeks[-1].append(row)
+    expected = brute_force.watermarked_hours(weeks, timedelta(days=1))
+    assert expected != brute_force.watermarked_hours([sum(weeks, [])], timedelta(days=1))
+    assert_same_rows(hourly_metrics_watermark_stream(spark, odd_tables), expected)
+
+
+def test_stated_batches_may_differ_in_their_number_of_files(spark, work):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "3")
+    batches, stream = [], replay_in_batches(session.range(12), [0, 1, 9], work).writeStream
+    writer = stream.foreachBatch(lambda rows, _: batches.append(sorted(by_key(rows, "id"))))
+    writer.trigger(availableNow=True).start(checkpointLocation=(work / "progress").path).awaitTermination()
+    assert batches == [[0], list(range(1, 9)), [9, 10, 11]]
+
+
+def test_a_refreshed_hourly_table_takes_stream_updates(spark, deliver, work):
+    reading = {"id": "a", "determinand": "Oil", "sample_time": at(), "value": 1.0}
+    write, hours = {"write_no": 10**9, "id": "a", "value": 2.0}, hourly_table(work / "hours")
+    stored, pending = frame(spark, [reading], schemas.READING), frame(spark, [write], schemas.PENDING_WRITE)
+    refresh_hours(stored, pending, hours)
+    stream = deliver("enriched_messages", [{**reading, "value": 100.0}] * 3)
+    metrics.HourlyMetrics(work, table=hours).run(stream, work / "progress")
+    assert hours.read().select("reading_count", "avg_value").collect() == [(3, 100.0)]
+    refresh_hours(stored, pending, hours)
+    assert hours.read().select("reading_count", "avg_value").collect() == [(1, 2.0)]
 
 
 def test_closing_hourly_metrics(rough_run, work, sql, odd_tables):
@@ -266,6 +351,7 @@ def test_online_forecast(rough_run, work, table, odd):
     assert_same_rows(published, brute_force.only(expected, *FORECAST))
     stored = brute_force.merged(odd["stored_readings"], as_writes(expected), columns)
     assert_same_rows(table.read(), stored)
+    assert job.totals().first() == (len(messages), len(expected))
 
 
 def test_station_forecasts(rough_run, work, odd):
@@ -300,6 +386,23 @@ def test_monitor(rough_run, work, limits, sql, odd_tables):
     assert not monitor.table.read().where("violations IS NOT NULL").isEmpty()
 
 
+def test_monitor_works_off_a_backlog_in_bounded_batches(spark, work, limits, sql, odd_tables, monkeypatch):
+    stream, process = replay_table(spark, odd_tables, "raw_messages", work, 4), Forecast.process
+
+    def crashing(job, batch):
+        process(job, batch)
+        assert batch.number == 0, "made-up crash"
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr(Forecast, "process", crashing)
+        Monitor(work, limits).run(stream, work / "progress")
+    monitor = Monitor(work, limits).run(stream, work / "progress")
+    stages = (monitor.preprocess, monitor.violations, monitor.forecast)
+    assert [len(stage.reports.numbers()) for stage in stages] == [4, 2, 2]
+    expected = monitored_table(sql, odd_tables, schemas.STORED_READING.names)
+    assert_same_rows(monitor.table.read().drop("violations"), expected)
+
+
 def test_monitor_with_all_stages_running_at_once(deliver, work, limits, sql, odd, odd_tables):
     monitor, rows = Monitor(work, limits), odd["raw_messages"]
     queries = monitor.start(deliver("raw_messages", rows[:100]), work / "progress", "0.2 seconds")
@@ -329,7 +432,17 @@ def test_monitor_on_the_delivered_tables(spark, sql, tables):
     assert_same_rows(result, monitored_table(sql, tables, result.columns))
 
 
-def test_legacy_monitor(rough_run, work, limits, sql, odd_tables):
+def legacy_forecasts(spark, data_dir, stored=(), gate=500, window=50_000, at_gate=True):
+    messages = enrich_messages(read_table(spark, data_dir, "raw_messages"), LEGACY_FORMAT)
+    return list(brute_force.legacy_forecasts(stored, rows_of(messages), gate, window, at_gate))
+
+
+def without_forest_output(forecasts):
+    online = F.when(F.col("model_version") == 0, F.col("predicted_value"))
+    return forecasts.withColumn("predicted_value", online)
+
+
+def test_legacy_monitor(spark, rough_run, work, limits, sql, odd_tables):
     settings = ForestSettings(trees=4, min_rows=5)
     job = rough_run(lambda: LegacyMonitor(work, limits, settings), "raw_messages")
     expected = sql(ingest_sql.LEGACY_READINGS, odd_tables)
@@ -340,6 +453,55 @@ def test_legacy_monitor(rough_run, work, limits, sql, odd_tables):
         assert (row["predicted_value"] is not None) == bool(row["predicted_model"]) == is_forecast
     assert "random_forest" in {row["predicted_model"] for row in rows} and job.models.versions()
     assert job.dead_letters.read().count() == job.report()["totals"]["quarantined"] > 0
+    assert_same_rows(without_forest_output(job.forecasts.read()), legacy_forecasts(spark, odd_tables, gate=5))
+
+
+def test_legacy_forecasts_do_not_depend_on_the_batches(spark, work, limits, odd_tables):
+    def forecasts(batches):
+        job = LegacyMonitor(work / str(batches), limits, ForestSettings(trees=4, min_rows=9), Retraining("year", 9))
+        return stream_through(job, odd_tables, "raw_messages", batches).forecasts.read()
+
+    whole, *cut = concurrently(spark, *(partial(forecasts, batches) for batches in (1, 2, 7)))
+    assert whole.where("model_version = 0").count() > 9 < whole.where("model_version = 1").count()
+    for result in cut:
+        assert_same_rows(result, whole)
+
+
+def test_a_legacy_forecast_uses_the_previous_value_and_not_its_own(spark, work, tmp_path, limits):
+    def forecasts(name, values):
+        reading = {"sampling_point": "Weir", "determinand": "BOD ATU"}
+        payloads = (
+            json.dumps({**reading, "@id": n, "sampleDateTime": f"2025-07-0{n + 1}", "result": value})
+            for n, value in enumerate(values)
+        )
+        rows = [{"msg_no": n, "received_at": at(), "payload": text} for n, text in enumerate(payloads)]
+        (tmp_path / name).mkdir()
+        data_dir = write_tables(tmp_path / name, {"raw_messages": rows})
+        job = stream_through(LegacyMonitor(work / name / "out", limits), data_dir, "raw_messages")
+        return [row.predicted_value for row in job.table.read().orderBy("id").collect()]
+
+    usual, changed = concurrently(spark, partial(forecasts, "a", [3, 4, 5]), partial(forecasts, "b", [3, 90, 5]))
+    assert usual[:2] == changed[:2] and usual[2] < changed[2]
+
+
+def test_legacy_retraining_on_a_stored_history(spark, rough_run, work, limits, odd, odd_tables):
+    def job():
+        monitor = LegacyMonitor(work, limits, ForestSettings(trees=4, min_rows=50), Retraining("month", 60, False))
+        monitor.table.clone(table_location(spark, odd_tables, "stored_readings"))
+        return monitor
+
+    monitor = rough_run(job, "raw_messages")
+    expected = legacy_forecasts(spark, odd_tables, odd["stored_readings"], 50, 60, at_gate=False)
+    assert_same_rows(without_forest_output(monitor.forecasts.read()), expected)
+    assert monitor.models.versions() == [1, 2]
+
+
+def test_legacy_retraining_on_the_delivered_tables(spark, tables):
+    result, stored = monitors.legacy_retrain_stream(spark, tables), read_table(spark, tables, "stored_readings")
+    assert_same_rows(without_forest_output(result), legacy_forecasts(spark, tables, rows_of(stored), at_gate=False))
+    values = enrich_messages(read_table(spark, tables, "raw_messages"), LEGACY_FORMAT)
+    pairs = result.join(values, "msg_no").select("predicted_value", "value").dropna().collect()
+    assert statistics.correlation(*zip(*pairs), method="ranked") >= 0.4
 
 
 def test_legacy_monitor_on_the_delivered_tables(spark, sql, tables):

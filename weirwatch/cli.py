@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +17,15 @@ from weirwatch.jobs import publishing, training
 from weirwatch.jobs import readings as reading_jobs
 from weirwatch.jobs.hourly import refresh_hours
 from weirwatch.operators import dashboard, features
-from weirwatch.operators.events import decode_readings
 from weirwatch.operators.export import split_lines
 from weirwatch.operators.merge import HOURLY_MERGE, Merge, OnConflict, readings_merge
 from weirwatch.operators.online import DETERMINAND_MODEL
+from weirwatch.operators.periods import Period
 from weirwatch.plans.catalog import QUERIES
 from weirwatch.session import build_session
 from weirwatch.sources.database import SETTINGS_PREFIX, Database, DatabaseTable
 from weirwatch.sources.exports import read_export_files
-from weirwatch.sources.feeds import open_feed
+from weirwatch.sources.feeds import Feed, Stream, open_feed
 from weirwatch.sources.folders import Folder, publish, read_published, scratch_folder
 from weirwatch.sources.keyed_table import (
     KeyedTable,
@@ -36,13 +37,14 @@ from weirwatch.sources.keyed_table import (
 from weirwatch.sources.limits import read_limits
 from weirwatch.sources.models import ForestStore
 from weirwatch.streaming import metrics, stations
+from weirwatch.streaming.decoding import Decode, FromJsonFeed
 from weirwatch.streaming.forecast import Forecast, RefreshingForecast
-from weirwatch.streaming.job import await_all
-from weirwatch.streaming.legacy import LegacyMonitor
+from weirwatch.streaming.job import StreamJob, await_all
+from weirwatch.streaming.legacy import LegacyMonitor, Retraining
 from weirwatch.streaming.load_tests import Throughput
 from weirwatch.streaming.monitor import Monitor
 from weirwatch.streaming.preprocess import Preprocess
-from weirwatch.streaming.upsert import LiveTotals, Upsert
+from weirwatch.streaming.upsert import LivePanels, LiveTotals, Upsert
 from weirwatch.streaming.violations import RuleCounters, Violations
 
 SHOWN_ROWS = 50
@@ -77,6 +79,7 @@ OPTIONS = {
     "models": {"help": "folder of saved forests"},
     "determinand": {"help": "the determinand to forecast or show"},
     "window": {"type": int, "help": "train on only this many of the newest readings"},
+    "period": {"choices": get_args(Period), "help": "retrain whenever the feed enters a new one"},
     "split": {"type": datetime.fromisoformat, "help": "readings from this time on are held out"},
     "start": {"type": datetime.fromisoformat, "help": "start of the range; by default an hour ago"},
     "end": {"type": datetime.fromisoformat, "help": "end of the range; by default open"},
@@ -123,7 +126,7 @@ def _in_folders(table: Table) -> KeyedTable:
 
 # Options that name a location, and how each is opened once there is a session.
 LOCATIONS = {
-    "source": lambda spark, address: open_feed(spark, address).stream(),
+    "source": open_feed,
     "feed": open_feed,
     "output": Folder,
     "progress": Folder,
@@ -153,13 +156,19 @@ def _queue(reader, path: str) -> DataFrame:
     return reader.schema(schemas.PENDING_WRITE).parquet(path)
 
 
-def _serve(job, stream: DataFrame, progress: Folder, interval: str | None) -> None:
+def _serve(job, stream: Stream, progress: Folder, interval: str | None) -> None:
     if interval:
         await_all(job.start(stream, progress, interval))
     else:
         job.run(stream, progress)
 
 
+def _serve_readings(job: StreamJob, feed: Feed, progress: Folder, interval: str | None) -> None:
+    """Serve the enriched feed. Aggregates in the state store take it in any order."""
+    stream = feed.stream() if isinstance(job, metrics.LiveAggregate) else feed.in_order()
+    _serve(FromJsonFeed(job), stream, progress, interval)
+
+
 def _an_hour_ago() -> datetime:
     return datetime.now(timezone.utc) - timedelta(hours=1)
 
@@ -230,26 +239,43 @@ def refresh_hourly(spark, readings, writes, hours):
 @command
 def monitor(spark, source, output, progress, limits=None, models=None, table=None, interval=None):
     """Run preprocessing, rules and forecasts on the raw feed."""
-    _serve(Monitor(output, read_limits(spark, limits), models, table), source, progress, interval)
+    job = Monitor(output, read_limits(spark, limits), models, table)
+    _serve(job, source.in_order(), progress, interval)
 
 
 @command
-def legacy_monitor(spark, source, output, progress, limits=None, interval=None):
+def legacy_monitor(
+    spark,
+    source,
+    output,
+    progress,
+    limits=None,
+    interval=None,
+    period=Retraining.period,
+    window=Retraining.window,
+):
     """Run the older one-pass monitor on the raw feed."""
-    _serve(LegacyMonitor(output, read_limits(spark, limits)), source, progress, interval)
+    job = LegacyMonitor(output, read_limits(spark, limits), retraining=Retraining(period, window))
+    _serve(job, source.in_order(), progress, interval)
 
 
 @command
 def preprocess(spark, source, output, progress, feed=None, interval=None):
     """Turn the raw feed into the enriched feed."""
-    _serve(Preprocess(output, feed), source, progress, interval)
+    _serve(Preprocess(output, feed), source.in_order(), progress, interval)
+
+
+@command
+def decode(spark, source, output, progress, interval=None):
+    """Write the enriched feed out as typed rows, and its faulty messages as dead letters."""
+    _serve(Decode(output), source.in_order(), progress, interval)
 
 
 @command
 def violations(spark, source, table, output, progress, limits=None, feed=None, interval=None):
     """Check the enriched feed against the limits."""
     job = Violations(output, read_limits(spark, limits), table, feed)
-    _serve(job, decode_readings(source), progress, interval)
+    _serve_readings(job, source, progress, interval)
 
 
 @command
@@ -267,7 +293,7 @@ def forecast(
 ):
     """Forecast the enriched feed with the newest forest, or else with the online model."""
     job = Forecast(output, models, table, feed, determinand, warm_start)
-    _serve(job, decode_readings(source), progress, interval)
+    _serve_readings(job, source, progress, interval)
 
 
 @command
@@ -276,54 +302,56 @@ def refreshing_forecast(
 ):
     """Forecast the enriched feed, and train a new forest on it every month."""
     job = RefreshingForecast(output, models, table, feed)
-    _serve(job, decode_readings(source), progress, interval)
+    _serve_readings(job, source, progress, interval)
 
 
 @command
 def station_forecasts(spark, source, output, progress, interval=None):
     """Forecast the enriched feed with one online model per station."""
-    _serve(stations.StationForecasts(output), decode_readings(source), progress, interval)
+    _serve_readings(stations.StationForecasts(output), source, progress, interval)
 
 
 @command
 def previous_values(spark, source, output, progress, interval=None):
     """Give each target message of the enriched feed its station's previous value."""
-    _serve(stations.PreviousValues(output), decode_readings(source), progress, interval)
+    _serve_readings(stations.PreviousValues(output), source, progress, interval)
 
 
 @command
 def hourly(spark, source, output, progress, hours=None, feed=None, interval=None, delay_hours=None):
     """Keep hourly metrics of the enriched feed. A delay sets a watermark."""
-    watermark = None if delay_hours is None else timedelta(hours=delay_hours)
-    job = metrics.HourlyMetrics(output, feed, watermark, hours)
-    _serve(job, decode_readings(source), progress, interval)
+    if delay_hours is None:
+        job = metrics.HourlyMetrics(output, feed, hours)
+    else:
+        job = metrics.WatermarkedHourlyMetrics(output, timedelta(hours=delay_hours), feed, hours)
+    _serve_readings(job, source, progress, interval)
 
 
 @command
 def closing_hourly(spark, source, output, progress, delay_hours, feed=None, interval=None):
     """Keep hourly metrics that close after a delay, and set later messages aside."""
     job = metrics.ClosingHourlyMetrics(output, timedelta(hours=delay_hours), feed)
-    _serve(job, decode_readings(source), progress, interval)
+    _serve_readings(job, source, progress, interval)
 
 
 @command
 def station_status(spark, source, output, progress, limits=None, feed=None, interval=None):
     """Keep each station's newest value and level from the enriched feed."""
     job = metrics.StationStatus(output, read_limits(spark, limits), feed)
-    _serve(job, decode_readings(source), progress, interval)
+    _serve_readings(job, source, progress, interval)
 
 
 @command
 def active_stations(spark, source, output, progress, feed=None, interval=None):
     """Estimate the stations per producer region and day from the enriched feed."""
-    _serve(metrics.ActiveStations(output, feed), decode_readings(source), progress, interval)
+    _serve_readings(metrics.ActiveStations(output, feed), source, progress, interval)
 
 
 @command
 def counters(spark, source, output, progress, limits=None, interval=None):
     """Count the enriched feed's messages, violations, warnings and due forecasts."""
     job = RuleCounters(output, read_limits(spark, limits))
-    _serve(job, decode_readings(source), progress, interval)
+    _serve_readings(job, source, progress, interval)
 
 
 @command
@@ -339,6 +367,13 @@ def live_totals(spark, writes, table, start, output, progress, interval=None):
     _serve(job, _queue(spark.readStream, writes), progress, interval)
 
 
+@command
+def live_panels(spark, writes, table, start, output, progress, end=None, interval=None):
+    """Merge queued writes into a readings table, and refresh five panels after every batch."""
+    job = LivePanels(output, _in_folders(table), start, end)
+    _serve(job, _queue(spark.readStream, writes), progress, interval)
+
+
 @command
 def sync_database(spark, readings, writes, output, table="db:readings"):
     """Load readings, and merge queued writes, into a table of the database."""
@@ -369,7 +404,7 @@ def train_online(spark, readings, output):
 @command
 def throughput(spark, source, output, progress, seconds=60.0, interval="2 seconds"):
     """Measure how fast the raw feed is consumed and parsed."""
-    print(Throughput(output).measure(source, progress, seconds, interval))
+    print(Throughput(output).measure(source.stream(), progress, seconds, interval))
 
 
 @command

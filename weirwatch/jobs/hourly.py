@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from weirwatch.operators import metrics
 from weirwatch.operators.execution import caching
@@ -16,7 +15,5 @@ def refresh_hours(stored: DataFrame, pending: DataFrame, table: KeyedTable) -> D
     ``stored`` holds the readings before those writes. A missing table is first built from it.
     """
     table.create(metrics.hourly_metrics(stored))
-    last_write = pending.agg(F.max("write_no")).first()[0]
     with caching() as keep:
-        changed = metrics.changed_hours(stored, pending, keep)
-        return table.upsert(changed.withColumn("write_no", F.lit(last_write)), "refresh")
+        return table.upsert(metrics.changed_hours(stored, pending, keep), "refresh")

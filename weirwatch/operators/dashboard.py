@@ -5,10 +5,12 @@ from __future__ import annotations
 import operator
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weirwatch import schemas
 from weirwatch.functions.numbers import finite
 from weirwatch.functions.times import instant, utc_month
 from weirwatch.operators.features import TARGET
@@ -47,9 +49,15 @@ def value_series(
     readings: DataFrame, start: datetime, end: datetime | None = None, determinand: str = TARGET
 ) -> DataFrame:
     """One determinand's readings in time order, each with its colour."""
+    return _series_points(readings, start, end, determinand).orderBy("sample_time", "id")
+
+
+def _series_points(
+    readings: DataFrame, start: datetime, end: datetime | None, determinand: str
+) -> DataFrame:
     points = _in_range(readings, start, end).where(F.col("determinand") == determinand)
     values = points.select("id", "sample_time", finite("value").alias("value"))
-    return values.select("*", band("value", SERIES_BANDS)).orderBy("sample_time", "id")
+    return values.select("*", band("value", SERIES_BANDS))
 
 
 def series_legends(readings: DataFrame, start: datetime, end: datetime | None = None) -> DataFrame:
@@ -122,3 +130,17 @@ def totals(readings: DataFrame, start: datetime) -> DataFrame:
     return _in_range(readings, start).agg(
         F.count("*").alias("record_count"), F.count_if("violation").alias("violation_count")
     )
+
+
+def readings_panels(readings: DataFrame, start: datetime, end: datetime | None = None) -> DataFrame:
+    """The rows of the five panels on readings in one table. Only the series ends at ``end``."""
+    panels = {
+        "dash_target_series": _series_points(readings, start, end, TARGET),
+        "dash_violation_count": violation_count(readings, start),
+        "dash_record_count": record_count(readings, start),
+        "dash_top_determinands": top_determinands(readings, start),
+        "dash_recent_records": recent_records(readings, start),
+    }
+    named = (rows.withColumn("panel", F.lit(name)) for name, rows in panels.items())
+    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
+    return stacked.select(*schemas.PANEL_ROW.names)

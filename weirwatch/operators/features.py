@@ -12,7 +12,7 @@ from weirwatch.functions.numbers import is_finite
 from weirwatch.functions.text import known
 from weirwatch.functions.times import epoch_seconds, utc_date, utc_hour
 from weirwatch.operators.previous import previous_at_station
-from weirwatch.operators.series import Running, Series, row_number
+from weirwatch.operators.series import Derived, Running, Series, row_number
 
 # Oxygen demand, the determinand that is forecast unless a caller names another.
 TARGET = "BOD ATU"
@@ -121,7 +121,7 @@ def newest_message() -> Column:
     return F.struct(F.unix_micros("sample_time").alias("micros"), "msg_no", "value")
 
 
-def serving_features(arrivals: Series, newest: dict | None = None) -> Series:
+def serving_features(newest: dict | None = None) -> Derived:
     """Features of arriving messages. ``prev_value`` is the newest value known on arrival, else 0.
 
     ``newest`` is the maximum of :func:`newest_message` over any messages that came before these.
@@ -132,8 +132,9 @@ def serving_features(arrivals: Series, newest: dict | None = None) -> Series:
         fields = (F.lit(newest[name]).cast(kind).alias(name) for name, kind in kinds.items())
         latest = F.greatest(latest, F.struct(*fields))
     prev_value = F.coalesce(latest["value"], F.lit(0.0))
-    return arrivals.running(newest=Running(F.max, newest_message())).transform(
-        lambda rows: with_calendar(rows.withColumn("prev_value", prev_value).drop("newest"))
+    return Derived(
+        {"newest": Running(F.max, newest_message())},
+        lambda rows: with_calendar(rows.withColumn("prev_value", prev_value).drop("newest")),
     )
 
 

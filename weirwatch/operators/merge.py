@@ -103,8 +103,13 @@ class Merge:
         columns = (f"CAST({number} AS BIGINT) AS {stamp}" for stamp, number in stamps.items())
         return self.conform(writes.selectExpr("*", *columns))
 
-    def combine(self, stamped: DataFrame) -> DataFrame:
-        """Reduce stamped rows to one per key."""
+    def as_oldest(self, stored: DataFrame) -> DataFrame:
+        """Stored rows that :meth:`combine` can take: what has no stamp precedes every write."""
+        stamps = {stamp: F.coalesce(stamp, F.lit(-(2**63))) for stamp in self._stamps.values()}
+        return self.conform(stored).withColumns(stamps)
+
+    def combine(self, stamped: DataFrame, *also: Column) -> DataFrame:
+        """Reduce stamped rows to one per key, with any further aggregates."""
 
         def winner(name: str, stamp: str) -> Column:
             pick = "min" if stamp == _FIRST_WRITE else "max"
@@ -112,37 +117,60 @@ class Merge:
             return F.expr(f"{chosen} AS {name}")
 
         groups = stamped.groupBy(_key_hash(self.keys).alias("_hash"), *self.keys)
-        return groups.agg(*starmap(winner, self._decided_by.items())).drop("_hash")
+        return groups.agg(*starmap(winner, self._decided_by.items()), *also).drop("_hash")
 
     def collapse(self, writes: DataFrame) -> DataFrame:
         """The net effect of ``writes``: one stamped row per key."""
         return self.combine(self.stamp(writes))
 
-    def overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """Apply collapsed ``changes`` to ``stored``. Rows without stamps are older than any write.
+    def among(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """The rows whose key occurs in ``others``."""
+        return self._join(rows, others.select(*self.keys), "left_semi")
 
-        This is a left join plus the new keys, not one full outer join, so that Spark can broadcast
-        a small set of changes and leave the wide stored rows where they are.
+    def not_among(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """The rows whose key does not occur in ``others``."""
+        return self._join(rows, others.select(*self.keys), "left_anti")
+
+    def joined(self, stored: DataFrame, changes: DataFrame, how: str) -> DataFrame:
+        """Apply collapsed ``changes`` to ``stored`` in one join, whose kind says which keys stay.
+
+        Rows without stamps are older than any write.
         """
-        old, new = self.conform(stored).alias("old"), changes.alias("new")
-        same_key = _same_key(self.keys, self.null_keys)
 
         def winner(name: str, stamp: str) -> str:
             if stamp == _FIRST_WRITE:
                 new_wins = f"new.{stamp} < old.{stamp}"
             else:
                 new_wins = f"new.{stamp} >= coalesce(old.{stamp}, new.{stamp})"
-            return f"IF({new_wins}, new.{name}, old.{name}) AS {name}"
+            return f"IF(old._is_stored IS NULL OR {new_wins}, new.{name}, old.{name}) AS {name}"
 
-        kept = old.join(new, same_key, "left").selectExpr(
-            *(f"old.{key} AS {key}" for key in self.keys),
+        marked = self.conform(stored).withColumn("_is_stored", F.lit(True))
+        return self._join(marked, changes, how).selectExpr(
+            *(f"coalesce(old.{key}, new.{key}) AS {key}" for key in self.keys),
             *starmap(winner, self._decided_by.items()),
         )
-        return kept.unionByName(new.join(old, same_key, "left_anti"))
+
+    def overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """All keys after collapsed ``changes``.
+
+        This is a left join plus the new keys, not one full outer join, so that Spark can broadcast
+        a small set of changes and leave the wide stored rows where they are.
+        """
+        return self.joined(stored, changes, "left").unionByName(self.not_among(changes, stored))
 
     def apply(self, stored: DataFrame, writes: DataFrame) -> DataFrame:
-        """The table after ``writes``, without stamps."""
-        return self.overlay(stored, self.collapse(writes)).select(*self.schema.names)
+        """A table without stamps after ``writes``."""
+        changes = self.collapse(writes)
+        if self.on_conflict is OnConflict.IGNORE:
+            merged = self.conform(stored).unionByName(self.not_among(changes, stored))
+        elif self.on_conflict is OnConflict.REPLACE:
+            merged = self.joined(stored, changes, "full")
+        else:
+            merged = self.overlay(stored, changes)
+        return merged.select(*self.schema.names)
+
+    def _join(self, old: DataFrame, new: DataFrame, how: str) -> DataFrame:
+        return old.alias("old").join(new.alias("new"), _same_key(self.keys, self.null_keys), how)
 
 
 HOURLY_MERGE = Merge(schemas.HOURLY_METRICS, tuple(schemas.HOUR.names))

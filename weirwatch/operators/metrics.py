@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from weirwatch import schemas
 from weirwatch.functions.text import known
-from weirwatch.functions.times import HOUR, hour_start, midnight, utc_date, utc_month
-from weirwatch.operators.execution import Keep
+from weirwatch.functions.times import DAY, HOUR, hour_start, midnight, utc_date, utc_month
+from weirwatch.operators.execution import Keep, is_small
 from weirwatch.operators.features import usable_readings
 from weirwatch.operators.merge import before_and_after
 
@@ -19,6 +19,10 @@ GRAINS = ("hour", "day", "month")
 # 2**14 registers give a standard error of 0.8%, and small counts are nearly exact.
 STATION_SKETCH_BITS = 14
 
+# Spark's watermark starts in 1970 and would drop anything older, so it is kept on a clock that is
+# ahead by the days from the year 1 to then.
+_WATERMARK_CLOCK_LEAD = 719_163 * DAY
+
 
 def _value_range(value: Column | str) -> list[Column]:
     return [
@@ -41,18 +45,30 @@ def hourly_metrics(readings: DataFrame) -> DataFrame:
     return _summarised(_in_hours(readings), *schemas.HOUR.names)
 
 
+def is_ahead(allowed_lead: timedelta) -> Column:
+    """Whether a message is dated more than ``allowed_lead`` after its own arrival."""
+    lead = F.unix_micros("sample_time") - F.unix_micros("received_at")
+    return lead > allowed_lead // timedelta(microseconds=1)
+
+
 def watermarked_hourly_metrics(stream: DataFrame, delay: timedelta) -> DataFrame:
-    """As :func:`hourly_metrics` with bounded state: hours ``delay`` behind the newest time close.
+    """As :func:`hourly_metrics`, without state for hours that end ``delay`` before the newest time.
 
-    Later messages for a closed hour are dropped. Messages dated after their own arrival by more
-    than ``delay`` are left out, because one mistyped year would close every current hour.
+    ``newest`` is the hour's greatest sample time, in microseconds.
     """
-    plausible = usable_readings(stream).where(F.col("sample_time") <= F.col("received_at") + delay)
-    marked = plausible.withWatermark("sample_time", f"{int(delay.total_seconds())} seconds")
-    hours = _summarised(marked, "determinand", F.window("sample_time", "1 hour"))
-    return hours.withColumn("window_start", F.col("window.start")).select(
-        *schemas.HOURLY_METRICS.names
+    micros = F.unix_micros("sample_time")
+    timed = usable_readings(stream).withColumn("clock", F.timestamp_micros(micros + _WATERMARK_CLOCK_LEAD))
+    marked = timed.withWatermark("clock", f"{delay // timedelta(milliseconds=1)} milliseconds")
+    hours = marked.groupBy("determinand", F.window("clock", "1 hour")).agg(
+        F.count("*").alias("reading_count"), *_value_range("value"), F.max(micros).alias("newest")
     )
+    start = F.timestamp_micros(F.unix_micros("window.start") - _WATERMARK_CLOCK_LEAD)
+    return hours.withColumn("window_start", start).select(*schemas.HOURLY_METRICS.names, "newest")
+
+
+def is_open(newest: int, delay: timedelta) -> Column:
+    """Whether an hour ends after the watermark: ``delay`` before the time ``newest``."""
+    return F.unix_micros("window_start") + HOUR > newest - delay // timedelta(microseconds=1)
 
 
 def is_late(allowed_delay: timedelta) -> Column:
@@ -64,11 +80,6 @@ def is_late(allowed_delay: timedelta) -> Column:
     return waited > allowed_delay // timedelta(microseconds=1)
 
 
-def late_messages(messages: DataFrame, allowed_delay: timedelta) -> DataFrame:
-    """The messages that would have counted, had they come in time."""
-    return usable_readings(messages).where(is_late(allowed_delay))
-
-
 def closing_hourly_metrics(messages: DataFrame, allowed_delay: timedelta) -> DataFrame:
     """Hourly metrics of the messages that came in time, with a count of those that did not."""
     late = is_late(allowed_delay)
@@ -108,14 +119,16 @@ def rollup(readings: DataFrame) -> DataFrame:
 def changed_hours(stored: DataFrame, writes: DataFrame, keep: Keep) -> DataFrame:
     """Fresh metrics of each hour that a write enters, leaves or alters. Emptied hours count 0.
 
-    The touched hours are picked after aggregating, because a join of the readings by hour would
-    send all of a crowded hour to one task.
+    Readings of other hours are dropped before the aggregate if the touched hours are few enough to
+    broadcast. If not, afterwards: a shuffle by hour would send all of a crowded hour to one task.
     """
     columns, hour = ["determinand", "sample_time", "value"], schemas.HOUR.names
     around = before_and_after(stored, writes, columns)
     changes = keep(around.where(~F.col("before").eqNullSafe(F.col("after"))))
     left, entered = changes.select("before.*"), changes.select("after.*")
-    touched = _in_hours(left.union(entered)).select(*hour).distinct()
+    touched = keep(_in_hours(left.union(entered)).select(*hour).distinct())
+    if is_small(touched):
+        stored = _in_hours(stored).join(F.broadcast(touched), hour, "left_semi")
     stayed = stored.join(changes, "id", "left_anti").select(*columns)
     hours = hourly_metrics(stayed.union(entered))
     return touched.join(hours, hour, "left").fillna({"reading_count": 0})

@@ -23,7 +23,7 @@ from weirwatch import schemas
 from weirwatch.functions.times import SECOND
 from weirwatch.operators import scans
 from weirwatch.operators.execution import Keep
-from weirwatch.operators.series import SLICE, Running, Series
+from weirwatch.operators.series import SLICE, Derived, Running, Series
 
 MODEL_NAME = "online_sgd"
 
@@ -60,10 +60,10 @@ def _deviation(n: Column, squares: Column) -> Column:
     return F.when(n > 1, F.greatest(seconds, F.lit(MIN_DEVIATION_SECONDS))).otherwise(1.0)
 
 
-def with_time_stats(series: Series) -> Series:
+def with_time_stats(series: Series, *also: Derived) -> Series:
     """Add ``n``, the running ``mean_seconds`` and ``std_seconds`` of the time, and the input ``x``.
 
-    ``sample_time`` must be one of the series' order columns.
+    ``sample_time`` must be one of the series' order columns. ``also`` is derived in the same pass.
     """
     micros = F.unix_micros("sample_time")
     own = _moments(F.lit(1), micros, F.lit(0.0), F.lit(0.0))
@@ -85,8 +85,8 @@ def with_time_stats(series: Series) -> Series:
         "std_seconds": deviation,
         "x": (micros - anchor - rest) / SECOND / deviation,
     }
-    running = series.running(moments=Running(combine, own, True, combine_over))
-    return running.transform(lambda rows: rows.withColumns(stats))
+    moments = {"moments": Running(combine, own, True, combine_over)}
+    return series.derive(*also, Derived(moments, lambda rows: rows.withColumns(stats)))
 
 
 def _composed(
@@ -122,19 +122,23 @@ def _ends_run(series: Series) -> Column:
     return F.lead(SLICE).over(series.within_slice).isNull().alias("ends_run")
 
 
-def learn(series: Series, label: str, keep: Keep, states: DataFrame | None = None) -> DataFrame:
+def learn(
+    series: Series, label: str, keep: Keep, states: DataFrame | None = None, *also: Derived
+) -> DataFrame:
     """Run one model per series over its rows, resuming from ``states`` where there is one.
 
     Adds ``forecast_value`` and ``fitted_value``, the model's output before and after it learns the
     row's ``label``, and ``state``, the model after the row. No series may be keyed by null.
+    The columns of ``also`` are added too, and the label may be one of them.
     """
-    columns, update = series.rows.columns, _step(label)
+    update = _step(label)
     if states is not None:
         # A saved state sorts first in its series, as a step that sets the model outright.
         series, zero = series.union(states), F.lit(0.0)
         resume = F.array(zero, zero, "state.weight", zero, zero, "state.intercept")
         update = F.when(F.col("state").isNotNull(), resume).otherwise(update)
-    rows = with_time_stats(series).rows
+    rows = with_time_stats(series, *also).rows
+    columns = rows.drop("state", "moments", "n", "mean_seconds", "std_seconds", "x").columns
     steps = _composed(
         rows, series.within_slice, update, *columns, "moments", "x", _ends_run(series)
     )

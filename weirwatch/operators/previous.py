@@ -7,20 +7,14 @@ finds the latest offer that is strictly earlier.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirwatch import schemas
 from weirwatch.functions.numbers import is_finite
 from weirwatch.functions.text import filled
-from weirwatch.operators import scans
-from weirwatch.operators.execution import Keep, compute_once
-from weirwatch.operators.series import SLICE, Running, Series
-
-_NEVER = 2**63 - 1
+from weirwatch.operators.execution import Keep
+from weirwatch.operators.series import Running, Series
+from weirwatch.operators.visibility import latest_visible
 
 
 def _offer(tie: str) -> Column:
@@ -47,26 +41,30 @@ def _previous(asks: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def _role(scope: Column, place: Column, offers: bool) -> Column:
+    return F.struct(scope.alias("scope"), place.alias("place"), F.lit(offers).alias("offers"))
+
+
+def _asking_role() -> Column:
+    station, region = filled("sampling_point"), filled("region")
+    scope = F.when(station.isNotNull(), "station").when(region.isNotNull(), "region")
+    return _role(scope.otherwise("none"), F.coalesce(station, region), False)
+
+
+def _offering_roles() -> list[Column]:
+    places = {"station": filled("sampling_point"), "region": filled("region")}
+    return [_role(F.lit(scope), place, True) for scope, place in places.items()]
+
+
 def previous_at_station(readings: DataFrame) -> DataFrame:
     """For timed readings: the last earlier value at the station or, lacking one, in the region.
 
     Gives ``id``, ``determinand``, ``sample_time`` and ``value`` with ``scope``, ``prev_value`` and
     ``prev_time``.
     """
-    station, region = filled("sampling_point"), filled("region")
-    own_scope = F.when(station.isNotNull(), "station").when(region.isNotNull(), "region")
-
-    def role(scope: Column, place: Column, offers: bool) -> Column:
-        return F.struct(scope.alias("scope"), place.alias("place"), F.lit(offers).alias("offers"))
-
-    roles = F.array(
-        role(own_scope.otherwise("none"), F.coalesce(station, region), False),
-        role(F.lit("station"), station, True),
-        role(F.lit("region"), region, True),
-    )
     columns = ["id", "determinand", "sample_time", "value"]
     points = (
-        readings.select(*columns, F.inline(roles))
+        readings.select(*columns, F.inline(F.array(_asking_role(), *_offering_roles())))
         .where(~F.col("offers") | (F.col("place").isNotNull() & is_finite("value")))
         .withColumn("offer", F.when(F.col("offers"), _offer("id")))
     )
@@ -84,65 +82,33 @@ def previous_anywhere(readings: DataFrame) -> DataFrame:
 def previous_as_known(messages: DataFrame, history: DataFrame, keep: Keep) -> DataFrame:
     """For timed messages: the last earlier value at their ``place`` that had already arrived.
 
-    Both inputs have ``place``, ``sample_time``, ``msg_no`` and ``value``. The answer must be
-    earlier in two orders at once, which no window can express. Sorted by time, it is the nearest
-    offer above with a smaller ``msg_no``, and a scan finds that within each slice. The few asks
-    that find none there are settled by :func:`_from_earlier_slices`.
+    Both inputs have ``place``, ``sample_time``, ``msg_no`` and ``value``, and all of ``history``
+    arrived before the messages. Gives ``msg_no``, ``place``, ``prev_value`` and ``prev_time``.
     """
-    columns = ["place", "sample_time", "msg_no", "value"]
-    points = (
-        _asks_and_offers(messages.select(*columns))
-        .unionByName(history.select(*columns, F.lit(True).alias("offers")))
-        .withColumn("offer", F.when(F.col("offers"), _offer("msg_no")))
-    )
-    series = Series.cut(keep(points), ["place"], ["sample_time", "offers", "msg_no"])
-    ordered = series.rows.select(
-        SLICE,
-        "place",
-        "msg_no",
-        "offers",
-        "offer",
-        series.runs_on.alias("runs_on"),
-        (F.row_number().over(series.within_slice) == 1).alias("starts_run"),
-    )
-    layout = schemas.record(ordered.schema, found=ordered.schema["offer"].dataType)
-    scanned = ordered.mapInArrow(scans.nearest_known, layout)
-    scanned = keep(scanned.where(~F.col("offers") | F.col("runs_on")))
-    settled = scanned.where(F.col("found").isNotNull())
-    return _previous(settled, "msg_no", "place").unionByName(
-        _previous(_from_earlier_slices(scanned), "msg_no", "place")
-    )
+    never = F.lit(None).cast("long")
 
+    def offers(rows: DataFrame, since: Column) -> DataFrame:
+        offer = _offer("msg_no").withField("since", since).withField("until", never)
+        return rows.where(is_finite("value")).select("place", "sample_time", offer.alias("offer"))
 
-def _from_earlier_slices(scanned: DataFrame) -> DataFrame:
-    """Send each open ask to the nearest earlier slice of its place in which an offer had arrived.
-
-    Everything in that slice is earlier in time, so only the order of arrival is left to check.
-    """
-    offers = scanned.where("offers")
-    first_arrivals = dict(offers.groupBy(SLICE).agg(F.min("msg_no")).collect())
-    asks = _with_source(scanned.where(~F.col("offers") & F.col("found").isNull()), first_arrivals)
-    points = asks.unionByName(offers.withColumn("source", F.col(SLICE)))
-    columns = ["source", "place", "msg_no", "offers", "offer"]
-    return _greatest_offer_before(points.select(*columns), ["source", "place"], "msg_no")
+    asks = messages.select("msg_no", "place", "sample_time")
+    known, arriving = offers(history, never), offers(messages, F.col("msg_no"))
+    return _previous(latest_visible(asks, known.union(arriving), ["place"], keep), "msg_no", "place")
 
 
-def _with_source(asks: DataFrame, first_arrivals: Mapping[int, int]) -> DataFrame:
-    """Add ``source``: the last slice before the ask's whose first arrival precedes it, or -1.
+def previous_as_stored(messages: DataFrame, versions: DataFrame, keep: Keep) -> DataFrame:
+    """:func:`previous_at_station` for timed messages, against a table as it was just before each.
 
-    Each stage skips a stretch of slices if nothing in it arrived in time, and each stretch is half
-    as long as the one before. So the work per ask is logarithmic in the number of slices.
+    ``versions`` has the table's usable readings, each with the ``msg_no`` that wrote it as
+    ``since`` and that which overwrote it as ``until``; either is null if it is not among the
+    messages. Gives ``msg_no``, ``prev_value`` and ``prev_time``.
     """
-    slices = max(first_arrivals, default=-1) + 1
-    earliest = {1: [first_arrivals.get(number, _NEVER) for number in range(slices)]}
-    while (width := max(earliest)) * 2 <= slices:
-        earliest[2 * width] = list(map(min, earliest[width], earliest[width][width:]))
-    search, end = asks.withColumn("_end", F.least(SLICE, F.lit(slices))), F.col("_end")
-    for width, arrivals in reversed(earliest.items()):
-        stretch = F.get(F.from_json(F.lit(json.dumps(arrivals)), "array<long>"), end - width)
-        skipped = F.when(stretch >= F.col("msg_no"), width).otherwise(0)
-        search = search.withColumn("_end", end - skipped)
-    return compute_once(search, "source", end - 1).drop("_end")
+    offer = _offer("id").withField("since", F.col("since")).withField("until", F.col("until"))
+    offers = versions.select("sample_time", offer.alias("offer"), F.inline(F.array(*_offering_roles())))
+    asks = messages.select("msg_no", "sample_time", F.inline(F.array(_asking_role())))
+    placed = offers.where(F.col("place").isNotNull())
+    found = latest_visible(asks.drop("offers"), placed.drop("offers"), ["scope", "place"], keep)
+    return _previous(found, "msg_no")
 
 
 def newest_per(rows: DataFrame, by: list[str], tie: str, *columns: str) -> DataFrame:

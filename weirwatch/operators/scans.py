@@ -1,14 +1,12 @@
-"""The two scans that no built-in aggregate can express, for ``mapInArrow`` over sorted slices.
+"""The one scan that no built-in aggregate can express, for ``mapInArrow`` over sorted slices.
 
-Each walks a partition one Arrow batch at a time and never holds more than a slice. The module is
+It walks a partition one Arrow batch at a time and never holds more than a slice. The module is
 shipped to the executors by value, so they need NumPy and PyArrow but not this package.
 """
 
 from __future__ import annotations
 
 import sys
-from array import array
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,27 +43,4 @@ def compose_updates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield batch.drop_columns(["update", "starts_run"])
 
 
-def nearest_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add ``found``: the nearest offer above the row, within its run, with a smaller ``msg_no``.
-
-    An ``offer`` is a time, a ``msg_no`` and a value. It hides the offers above it that arrived
-    later, so those left form a stack of rising ``msg_no`` that can be bisected.
-    """
-    times, numbers, values = array("q"), array("q"), array("d")
-    for batch in batches:
-        found, (offer_times, _, offer_values) = [], batch["offer"].flatten()
-        columns = (batch["starts_run"], batch["msg_no"], offer_times, offer_values)
-        for starts_run, number, time, value in zip(*(column.to_pylist() for column in columns)):
-            depth, asks = 0 if starts_run else bisect_left(numbers, number), time is None
-            top = depth - 1
-            found.append((times[top], numbers[top], values[top]) if asks and depth else None)
-            if starts_run or not asks:
-                del times[depth:], numbers[depth:], values[depth:]
-            if not asks:
-                times.append(time)
-                numbers.append(number)
-                values.append(value)
-        yield batch.append_column("found", pa.array(found, batch["offer"].type))
-
-
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

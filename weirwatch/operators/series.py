@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -30,6 +30,7 @@ SAMPLES_PER_SLICE = 24
 # So few rows stay in one slice, which keeps the micro-batches of a quiet stream short.
 UNCUT_ROWS = 1_000
 
+_SLICES_PER_CORE = 2
 _CARRIED = "_carried"
 
 
@@ -54,6 +55,14 @@ class Running:
         return self.combine(F.col(name)).over(frame)
 
 
+@dataclass(frozen=True)
+class Derived:
+    """Columns that ``finish`` makes from running aggregates. Several can share one pass."""
+
+    aggregates: Mapping[str, Running]
+    finish: Callable[[DataFrame], DataFrame]
+
+
 def row_number() -> Running:
     """Numbers the rows of each series from 1."""
     return Running(F.sum, F.lit(1).cast("long"), includes_own_row=True)
@@ -149,8 +158,23 @@ class Series:
             name: each.over(name, window, each.includes_own_row)
             for name, each in aggregates.items()
         }
-        both = rows.unionByName(carried, allowMissingColumns=True).withColumns(results)
-        return replace(self, rows=both.where(F.col(_CARRIED).isNull()).drop(_CARRIED))
+        both = self._one_slice_per_task(rows.unionByName(carried, allowMissingColumns=True))
+        own = both.withColumns(results).where(F.col(_CARRIED).isNull())
+        return replace(self, rows=own.drop(_CARRIED))
+
+    def derive(self, *steps: Derived) -> Series:
+        """Add the columns of all steps, in one pass over the series."""
+        series = self.running(**{name: it for step in steps for name, it in step.aggregates.items()})
+        for step in steps:
+            series = series.transform(step.finish)
+        return series
+
+    def _one_slice_per_task(self, rows: DataFrame) -> DataFrame:
+        """Widen the shuffle if the session would crowd the slices into fewer tasks."""
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if len(self.cuts) <= _SLICES_PER_CORE * tasks:
+            return rows
+        return rows.repartitionById(len(self.cuts) + 1, SLICE)
 
     def last_slices(self, row_count: int) -> tuple[Series, int]:
         """The fewest slices that hold the last ``row_count`` rows, and how many rows they hold."""
@@ -165,7 +189,7 @@ class Series:
 def _sampled_cuts(places: DataFrame, row_count: int) -> list[dict]:
     """Evenly spaced places from a sample, whose size is set by the number of slices alone."""
     cores = places.sparkSession.sparkContext.defaultParallelism
-    slices = min(MAX_SLICES, max(2 * cores, math.ceil(row_count / ROWS_PER_SLICE)))
+    slices = min(MAX_SLICES, max(_SLICES_PER_CORE * cores, math.ceil(row_count / ROWS_PER_SLICE)))
     sample_size = min(row_count, slices * SAMPLES_PER_SLICE)
     stride = math.ceil(sample_size / slices)
     (cuts,) = (

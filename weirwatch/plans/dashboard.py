@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from weirwatch.operators import dashboard, metrics
 from weirwatch.plans.inputs import copy_of_stored, stream_through
 from weirwatch.sources.folders import scratch_folder
-from weirwatch.sources.keyed_table import hourly_table
+from weirwatch.sources.keyed_table import hourly_table, readings_table
 from weirwatch.sources.tables import read_table
-from weirwatch.streaming.upsert import LiveTotals
+from weirwatch.streaming.upsert import LivePanels, LiveTotals
 
 START = datetime(2025, 1, 1)
 END = datetime(2025, 3, 31, 12)
 HOURLY_START = datetime(2025, 7, 15, 9, 30)
+LIVE_START = datetime(2025, 6, 24)
+LIVE_END = datetime(2025, 7, 8)
 
 
 def dash_target_series(
@@ -70,3 +72,12 @@ def dash_live_totals_stream(
     job = LiveTotals(work, table, start)
     stream_through(job, data_dir, "pending_writes")
     return job.totals().select("record_count", "violation_count")
+
+
+def dash_live_refresh_stream(
+    spark: SparkSession, data_dir: str, start: datetime = LIVE_START, end: datetime = LIVE_END
+) -> DataFrame:
+    """The five readings panels as last refreshed while writes stream into the table."""
+    work = scratch_folder(spark, "live-panels")
+    table = readings_table(work / "readings").create(read_table(spark, data_dir, "stored_readings"))
+    return stream_through(LivePanels(work, table, start, end), data_dir, "pending_writes").latest()

@@ -18,6 +18,7 @@ from weirwatch.plans.inputs import stream_through
 from weirwatch.sources.feeds import FolderFeed
 from weirwatch.sources.folders import publish, scratch_folder
 from weirwatch.sources.tables import read_table
+from weirwatch.streaming.decoding import Decode
 from weirwatch.streaming.preprocess import Preprocess
 
 PUBLISHED_AT = datetime(2025, 10, 1)
@@ -116,6 +117,12 @@ def preprocess_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_readings(job.feed.read()).select("msg_no", "msg_key", *schemas.READING.names)
 
 
+def enriched_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message of the enriched JSON feed as a typed reading, with any fault and its payload."""
+    job = stream_through(Decode(scratch_folder(spark, "decode")), data_dir, "enriched_payloads")
+    return job.readings.read().drop("received_at")
+
+
 def enriched_message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all enriched rows in bulk as keyed JSON messages, and read the feed back."""
     work = scratch_folder(spark, "enriched-replay")

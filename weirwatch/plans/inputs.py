@@ -10,10 +10,11 @@ from weirwatch.operators.features import is_target
 from weirwatch.sources.folders import Folder
 from weirwatch.sources.keyed_table import KeyedTable, readings_table
 from weirwatch.sources.tables import read_table, replay_table, table_location
+from weirwatch.streaming.decoding import FromJsonFeed
 from weirwatch.streaming.job import StreamJob
 from weirwatch.streaming.monitor import Monitor
 
-Job = TypeVar("Job", bound=StreamJob | Monitor)
+Job = TypeVar("Job", bound=StreamJob | Monitor | FromJsonFeed)
 
 
 def targets(spark: SparkSession, data_dir: str, table: str = "stored_readings") -> DataFrame:

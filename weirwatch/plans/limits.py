@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirwatch import schemas
 from weirwatch.jobs.readings import recheck_flags
 from weirwatch.operators import compliance, rules
 from weirwatch.operators.events import decode_violations
 from weirwatch.plans.inputs import copy_of_stored, stream_through
 from weirwatch.sources.folders import scratch_folder
 from weirwatch.sources.tables import read_table
+from weirwatch.streaming.decoding import FromJsonFeed
 from weirwatch.streaming.metrics import StationStatus
 from weirwatch.streaming.violations import RuleCounters, Violations
 
@@ -46,6 +48,16 @@ def violation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_violations(job.feed.read()).drop("received_at", "msg_key")
 
 
+def violation_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored readings after the rule stage has merged in the JSON feed's flags and details."""
+    work = scratch_folder(spark, "violation-table")
+    table = copy_of_stored(work, data_dir)
+    job = Violations(work, read_table(spark, data_dir, "determinand_limits"), table)
+    stream_through(FromJsonFeed(job), data_dir, "enriched_payloads")
+    verdicts, forecast = ("violation", "violations"), schemas.PREDICTION.names
+    return table.read().select(*schemas.READING.names, *verdicts, *forecast, "inserted_at")
+
+
 def rule_counters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running counters of the rule and forecast stages at the end of the enriched feed."""
     work = scratch_folder(spark, "rule-counters")
@@ -58,7 +70,7 @@ def station_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "station-status")
     job = StationStatus(work, read_table(spark, data_dir, "determinand_limits"))
     stream_through(job, data_dir, "enriched_messages")
-    return job.table.compact().read()
+    return job.table.read()
 
 
 def determinand_breach_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirwatch.jobs.hourly import refresh_hours
 from weirwatch.operators import metrics, quality
+from weirwatch.operators.periods import period_openers
 from weirwatch.plans.inputs import stream_through
 from weirwatch.sources.folders import publish, scratch_folder
 from weirwatch.sources.keyed_table import hourly_table
-from weirwatch.sources.tables import read_table
+from weirwatch.sources.tables import read_table, replay_in_batches
+from weirwatch.streaming.decoding import FromJsonFeed
 from weirwatch.streaming.metrics import (
     ActiveStations,
     ClosingHourlyMetrics,
     HourlyMetrics,
     LiveAggregate,
+    WatermarkedHourlyMetrics,
 )
 
 ALLOWED_DELAY = timedelta(hours=24)
@@ -24,7 +27,7 @@ ALLOWED_DELAY = timedelta(hours=24)
 
 def _final_table(job: LiveAggregate, data_dir: str) -> DataFrame:
     """Stream the enriched feed through a job, and read the table that it leaves."""
-    return stream_through(job, data_dir, "enriched_messages").table.compact().read()
+    return stream_through(job, data_dir, "enriched_messages").table.read()
 
 
 def hourly_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +41,16 @@ def hourly_metrics_cutoff_stream(spark: SparkSession, data_dir: str) -> DataFram
     return _final_table(job, data_dir)
 
 
+def hourly_metrics_watermark_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly table under a watermark of a day, with the JSON feed arriving week by week."""
+    work = scratch_folder(spark, "watermarked-hourly")
+    messages = read_table(spark, data_dir, "enriched_payloads")
+    weekly = replay_in_batches(messages, period_openers(messages, "week", {}), work / "replay")
+    job = WatermarkedHourlyMetrics(work, ALLOWED_DELAY)
+    FromJsonFeed(job).run(weekly, work / "progress")
+    return job.table.read()
+
+
 def active_stations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many stations each producer region samples per day, from the live feed."""
     return _final_table(ActiveStations(scratch_folder(spark, "active-stations")), data_dir)

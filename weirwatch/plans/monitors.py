@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirwatch.plans.inputs import stream_through
 from weirwatch.sources.folders import scratch_folder
-from weirwatch.sources.tables import read_table, replay_table
-from weirwatch.streaming.legacy import LegacyMonitor
+from weirwatch.sources.tables import read_table, replay_table, table_location
+from weirwatch.streaming.legacy import LegacyMonitor, Retraining
 from weirwatch.streaming.load_tests import Throughput, measure_latency
 from weirwatch.streaming.monitor import Monitor
 
-# The older monitor changes model between batches, so it needs two for its forest to serve at all.
-LEGACY_BATCHES = 2
 THROUGHPUT_BATCHES = 4
 
 
@@ -21,16 +19,28 @@ def monitor_end_to_end_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "monitor")
     monitor = Monitor(work, read_table(spark, data_dir, "determinand_limits"))
     stream_through(monitor, data_dir, "raw_messages")
-    return monitor.table.compact().read().drop("raw_data", "violations")
+    return monitor.table.read().drop("raw_data", "violations")
 
 
 def legacy_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the raw feed through the older one-pass monitor, and read the table that it fills."""
     work = scratch_folder(spark, "legacy-monitor")
     monitor = LegacyMonitor(work, read_table(spark, data_dir, "determinand_limits"))
-    stream_through(monitor, data_dir, "raw_messages", LEGACY_BATCHES)
+    stream_through(monitor, data_dir, "raw_messages")
     unshown = ("easting", "northing", "producer_region", "raw_data", "inserted_at", "violations")
-    return monitor.table.compact().read().drop(*unshown)
+    return monitor.table.read().drop(*unshown)
+
+
+def legacy_retrain_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the older monitor on top of the stored readings, retraining its forest every month.
+
+    Gives each forecast with the previous value and the training behind it.
+    """
+    work = scratch_folder(spark, "legacy-retraining")
+    limits = read_table(spark, data_dir, "determinand_limits")
+    monitor = LegacyMonitor(work, limits, retraining=Retraining(at_gate=False))
+    monitor.table.clone(table_location(spark, data_dir, "stored_readings"))
+    return stream_through(monitor, data_dir, "raw_messages").forecasts.read()
 
 
 def stream_throughput_report(spark: SparkSession, data_dir: str) -> DataFrame:

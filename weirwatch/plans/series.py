@@ -65,7 +65,8 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of incoming target messages, standardised by the stored history."""
     scaled = TrainingProfile.of(features.training_rows(targets(spark, data_dir))).standardised()
     arrivals = features.arrival_series(targets(spark, data_dir, "enriched_messages"))
-    return features.serving_features(arrivals).rows.withColumns(scaled).select("msg_no", *scaled)
+    featured = arrivals.derive(features.serving_features()).rows
+    return featured.withColumns(scaled).select("msg_no", *scaled)
 
 
 def running_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,7 @@ READING = record(
     raw_data=TEXT,
 )
 ENRICHED_MESSAGE = record(ARRIVAL, READING)
+FAULT = record(reason=TEXT, bad_fields=T.ArrayType(TEXT), payload=TEXT)
 
 PREDICTION = record(predicted_value=DOUBLE, predicted_model=TEXT)
 ASSESSED_READING = record(READING, record(violation=FLAG), PREDICTION)
@@ -86,6 +87,23 @@ VERSIONED_PREDICTION_EVENT = record(PREDICTION_EVENT, model_version=INT, train_r
 
 LIMIT = record(determinand=TEXT, current_limit=DOUBLE, legacy_limit=DOUBLE)
 
+PANEL_ROW = record(
+    panel=TEXT,
+    position=INT,
+    id=TEXT,
+    sample_time=TIME,
+    sampling_point=TEXT,
+    determinand=TEXT,
+    value=DOUBLE,
+    predicted_value=DOUBLE,
+    predicted_model=TEXT,
+    violation=TEXT,
+    avg_value=DOUBLE,
+    record_count=LONG,
+    violation_count=LONG,
+    band=TEXT,
+)
+
 HOUR = record(determinand=TEXT, window_start=TIME)
 VALUE_RANGE = record(avg_value=DOUBLE, min_value=DOUBLE, max_value=DOUBLE)
 HOURLY_METRICS = record(HOUR, record(reading_count=LONG), VALUE_RANGE)

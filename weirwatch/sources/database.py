@@ -170,6 +170,8 @@ class DatabaseTable:
 
         Applying the last batch a second time changes nothing, so batches need not be tracked.
         """
+        if "write_no" not in writes.columns:
+            writes = writes.withColumn("write_no", F.lit(0))
         self._apply(self.merge.collapse(_storable(writes)), self.merge.on_conflict)
 
     def read(self) -> DataFrame:

@@ -6,19 +6,45 @@ of feed.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
-from urllib.parse import parse_qsl, urlsplit
+from urllib.parse import parse_qsl, unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weirwatch import schemas
-from weirwatch.sources.folders import Folder, Numbered, read_parquet
+from weirwatch.sources.folders import Folder, Numbered
 
-MAX_TOPIC_PARTITIONS = 1 << 16
+# The most that one micro-batch takes from a feed, however far the reader has fallen behind.
+BATCHES_PER_TRIGGER = 2
+BYTES_PER_CORE_AND_TRIGGER = 128 << 20
+RECORDS_PER_CORE_AND_TRIGGER = 250_000
+
+# A Kafka record's number is its broker time in milliseconds, shifted by this many bits.
+_MILLISECOND_BITS = 21
+_MARKER = "batch.done"
+
+
+@dataclass(frozen=True)
+class BatchedStream:
+    """A stream whose rows are made anew for each micro-batch of the stream ``trigger``.
+
+    ``load`` takes the trigger's rows, and a dictionary that is kept from one batch to the next.
+    It suits any job without state in Spark's state store.
+    """
+
+    trigger: DataFrame
+    load: Callable[[DataFrame, dict], DataFrame]
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> BatchedStream:
+        """Apply a step to the rows, as :meth:`DataFrame.transform` does."""
+        return BatchedStream(self.trigger, lambda rows, memory: step(self.load(rows, memory)))
+
+
+Stream = DataFrame | BatchedStream
 
 
 class Feed(Protocol):
@@ -37,7 +63,10 @@ class Feed(Protocol):
         """The number above which a publisher should number new messages."""
 
     def stream(self) -> DataFrame:
-        """The messages as a streaming DataFrame."""
+        """The messages as a streaming DataFrame, for work that does not depend on their order."""
+
+    def in_order(self) -> BatchedStream:
+        """The messages in bounded micro-batches, each numbered above all the earlier ones."""
 
 
 @dataclass(frozen=True)
@@ -58,7 +87,12 @@ class FolderFeed:
         if subfolders:
             messages = messages.withColumns(subfolders).sortWithinPartitions(*subfolders, "msg_no")
         files = messages.write.partitionBy(list(subfolders))
-        Numbered(self.folder / writer, "batch").add(lambda draft: files.parquet(draft.path), batch)
+
+        def write(draft: Folder) -> None:
+            files.parquet(draft.path)
+            (draft / _MARKER).write_json({})
+
+        Numbered(self.folder / writer, "batch").add(write, batch)
 
     def last_msg_no(self) -> int:
         """The greatest ``msg_no`` in the feed, or 0."""
@@ -68,12 +102,31 @@ class FolderFeed:
 
     def read(self, schema: T.StructType = schemas.MESSAGE) -> DataFrame:
         """All messages so far. ``schema`` may name further columns that were published."""
-        return read_parquet(self.folder.spark, schema, [self.folder.create()])
+        return _data_files(self.folder.spark.read, schema).parquet(self.folder.create().path)
 
     def stream(self) -> DataFrame:
-        """Each trigger takes all new batches whole, so their order carries over."""
-        reader = self.folder.spark.readStream.schema(schemas.MESSAGE)
-        return reader.option("recursiveFileLookup", "true").parquet(self.folder.create().path)
+        """Each trigger takes files up to a size, so it can split a published batch."""
+        spark = self.folder.spark
+        size = BYTES_PER_CORE_AND_TRIGGER * spark.sparkContext.defaultParallelism
+        reader = _data_files(spark.readStream, schemas.MESSAGE).option("maxBytesPerTrigger", size)
+        return reader.parquet(self.folder.create().path)
+
+    def in_order(self, batches_per_trigger: int = BATCHES_PER_TRIGGER) -> BatchedStream:
+        """Each trigger takes a few published batches whole, by following their marker files."""
+        spark = self.folder.spark
+        markers = spark.readStream.option("maxFilesPerTrigger", batches_per_trigger).text(
+            self.folder.create().path, pathGlobFilter=_MARKER, recursiveFileLookup=True
+        )
+
+        def load(found: DataFrame, memory: dict) -> DataFrame:
+            batches = [unquote(path).rpartition("/")[0] for (path,) in found.collect()]
+            return _data_files(spark.read, schemas.MESSAGE).parquet(*batches)
+
+        return BatchedStream(markers.select("_metadata.file_path"), load)
+
+
+def _data_files(reader, schema: T.StructType):
+    return reader.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
 
 
 @dataclass(frozen=True)
@@ -106,8 +159,16 @@ class KafkaFeed:
 
     def stream(self) -> DataFrame:
         """Subscribe, from the newest offset unless ``options`` has ``startingOffsets``."""
-        reader = self.spark.readStream.format("kafka")
-        return from_kafka_records(reader.options(subscribe=self.topic, **self._connection).load())
+        return from_kafka_records(self._records())
+
+    def in_order(self) -> BatchedStream:
+        """As :meth:`stream`, with numbers that follow the order of arrival exactly."""
+        return BatchedStream(self._records(), number_kafka_batch)
+
+    def _records(self) -> DataFrame:
+        most = RECORDS_PER_CORE_AND_TRIGGER * self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", most)
+        return reader.options(subscribe=self.topic, **self._connection).load()
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
@@ -121,16 +182,44 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return ordered.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka's records as messages. ``msg_no`` is unique and keeps each partition's order."""
+def _as_messages(records: DataFrame, msg_no: Column) -> DataFrame:
     return records.select(
-        (F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition")).alias("msg_no"),
+        msg_no.alias("msg_no"),
         F.col("timestamp").alias("received_at"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),
     )
 
 
+def _tick() -> Column:
+    return F.shiftleft(F.unix_millis("timestamp"), _MILLISECOND_BITS)
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Kafka's records as messages, numbered by broker time.
+
+    Offsets of different partitions are unrelated, so they only break ties within a millisecond.
+    """
+    tie = F.pmod(F.col("offset") * 256 + F.col("partition"), F.lit(1 << _MILLISECOND_BITS))
+    return _as_messages(records, _tick() + tie)
+
+
+def number_kafka_batch(records: DataFrame, memory: dict) -> DataFrame:
+    """One micro-batch of records as messages, with distinct numbers above all earlier batches'.
+
+    They follow broker time, then partition and offset, on a scale that all readers of the topic
+    share. Where a partition's clock steps back, its own order prevails.
+    """
+    floor = memory.get("last_msg_no", 0)
+    newest, count = records.agg(F.max(_tick()), F.count("*")).first()
+    memory["last_msg_no"] = max(floor, newest or 0) + count
+    so_far = F.max(_tick()).over(Window.partitionBy("partition").orderBy("offset"))
+    # A tick just above the floor is merged with it, so that the two cannot run into each other.
+    tick = F.when(so_far >= floor + count, so_far).otherwise(floor)
+    rank = F.row_number().over(Window.partitionBy("tick").orderBy("so_far", "partition", "offset"))
+    return _as_messages(records.withColumns({"so_far": so_far, "tick": tick}), F.col("tick") + rank)
+
+
 def open_feed(spark: SparkSession, address: str) -> Feed:
     """The topic at ``kafka://<servers>/<topic>[?<option>=<value>&...]``, or else a folder."""
     if not address.startswith("kafka://"):

@@ -10,10 +10,10 @@ import itertools
 import json
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from contextlib import closing
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +83,13 @@ class Folder:
         """Set the time by which a file stream orders this file."""
         self._system.setTimes(self._location, millis, -1)
 
+    def copy_to(self, target: Folder) -> Folder:
+        """Copy this file to a path that is still free, and return that."""
+        source, settings = (self._system, self._location), self._system.getConf()
+        copy = self._class("org.apache.hadoop.fs.FileUtil").copy
+        copy(*source, target._system, target._location, False, False, settings)
+        return target
+
     def move_to(self, target: Folder) -> bool:
         """Rename to ``target``. If another writer got there first, stay put and return False."""
         if target.exists():
@@ -210,16 +217,19 @@ class BatchLog:
         return read_parquet(self.folder.spark, self.schema, [self.batches[n] for n in wanted])
 
 
+@cache
+def _process_folder() -> str:
+    return tempfile.mkdtemp(prefix="weirwatch-")
+
+
 def scratch_folder(spark: SparkSession, name: str) -> Folder:
     """A fresh folder under the session's ``spark.checkpoint.dir``.
 
     Only a session that runs in one process may leave that unset; it gets a temporary folder.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not runs_in_one_process(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="weirwatch-"))
-        shared = context.getCheckpointDir()
+        shared = _process_folder()
     return Folder(spark, shared) / "weirwatch" / f"{name}-{uuid.uuid4().hex}"

@@ -1,26 +1,41 @@
-"""Upserts on plain Parquet, at a cost that follows the batch and not the table.
+"""Upserts on plain Parquet.
 
 Parquet has no ``MERGE``, and rewriting a large table for every micro-batch is out of the question.
 So a batch is collapsed to one row per key and committed as a patch, and reading lays the patches
-over the last snapshot. Once they have grown heavy they are folded into a new snapshot::
-
-    definition                   the schema, the keys and how writes to one key combine
-    snapshots/version-N/rows     one row per key
-    snapshots/version-N/about    which patches that includes
-    patches/<writer>/batch-N     one row per key that the batch wrote
+over the snapshot. Small patches are only ever merged with each other. Once they amount to a good
+share of the snapshot, the months that they touch are rewritten, and the others stay as they are::
+
+    definition                        the schema, the keys and how writes to one key combine
+    patches/<writer>/<group>/batch-N  one row per key that the batch wrote
+    snapshots/version-N/about         where the months and merged patches lie, and what they include
+    snapshots/version-N/rows          the months that this version rewrote, sorted by key bucket
+    snapshots/version-N/changes       the patches that this version merged
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from weirwatch import schemas
+from weirwatch.functions.times import instant, utc_month
 from weirwatch.operators.merge import HOURLY_MERGE, Merge, OnConflict, readings_merge
 from weirwatch.sources.folders import Folder, Numbered, is_published, read_parquet, read_published
 
+KEY_BUCKETS = 1024
+
+# Patches lie in groups of this many, so that finding the new ones never lists all the old ones.
+PATCHES_PER_GROUP = 1000
+
+# The names of the part that is not divided by month, and of the part for rows without a time.
+_UNDIVIDED, _UNDATED = "all", "undated"
+_MONTH, _BUCKET, _WHOLE = "month", "_bucket", "_whole"
+
 
 class Table(Protocol):
     """What stream jobs need from a table, be it in folders or in a database."""
@@ -28,7 +43,10 @@ class Table(Protocol):
     merge: Merge
 
     def upsert(self, writes: DataFrame, writer: str, batch: int | None = None) -> object:
-        """Apply one batch of a writer's writes, whole or not at all."""
+        """Apply one batch of a writer's writes, whole or not at all.
+
+        Writes without a ``write_no`` column come after those of all earlier upserts.
+        """
 
     def read(self) -> DataFrame:
         """One row per key."""
@@ -36,99 +54,147 @@ class Table(Protocol):
 
 @dataclass(frozen=True)
 class Compaction:
-    """Patches are folded in at this count, or at both this size and this share of the snapshot."""
+    """When patches are merged: at this count with each other, and at both sizes into the snapshot."""
 
-    patch_count: int = 256
+    patch_count: int = 32
     patch_bytes: int = 256 << 20
     share: float = 0.25
 
 
 @dataclass(frozen=True)
 class _Contents:
-    """What a table consists of at one moment."""
+    """What a table consists of at one moment. Paths are relative to it, unless they are URIs."""
 
     version: int
-    snapshot: list[Folder]
-    patches: list[Folder]
+    parts: dict[str, str]
+    merged: list[str]
+    patches: list[str]
     last_batches: dict[str, int]
 
+    @property
+    def changes(self) -> list[str]:
+        return self.merged + self.patches
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key. A missing folder is an empty table with the merge's schema.
 
-    Rows that fail the SQL condition ``live`` count as removed. Several writers may upsert at once,
-    provided that they number their writes on one scale.
+    Rows that fail the SQL condition ``live`` count as removed. The snapshot is divided by the
+    month of the column ``time``, if one is named. Several writers may upsert at once, provided
+    that they all number their writes on one scale, or all leave that to the table.
     """
 
     folder: Folder
     merge: Merge
     live: str = "true"
     compaction: Compaction = Compaction()
-
-    @property
-    def _snapshots(self) -> Numbered:
-        return Numbered(self.folder / "snapshots", "version")
-
-    def _patches(self, writer: str) -> Numbered:
-        return Numbered(self.folder / "patches" / writer, "batch")
+    time: str | None = None
 
     def create(self, rows: DataFrame) -> KeyedTable:
         """Start the table with ``rows``, whose keys must be unique, unless it has been started."""
         self._define()
-        self._write_snapshot(0, rows, {})
+        self._commit(0, lambda draft: {"parts": self._write_parts(rows, draft, 0)})
         return self
 
     def clone(self, source: Folder) -> KeyedTable:
         """Start the table as a copy of a Parquet table, unless it has been started.
 
-        No data moves. ``source`` is only ever read, and must stay until the first compaction.
+        No data moves. ``source`` is only ever read, and must stay until the snapshot is rewritten.
         """
         self._define()
-        about = {"rows": source.uri(), "last_batches": {}}
-        self._snapshots[0].commit(lambda draft: (draft / "about").write_json(about))
+        self._commit(0, lambda draft: {"parts": {_UNDIVIDED: source.uri()}})
         return self
 
-    def upsert(self, writes: DataFrame, writer: str, batch: int | None = None) -> DataFrame:
-        """Apply ``writes``, numbered by ``write_no``, all at once, and return their net effect.
+    def upsert(
+        self, writes: DataFrame, writer: str, batch: int | None = None, whole_rows: bool = False
+    ) -> DataFrame:
+        """Apply ``writes`` all at once, and return their net effect.
 
         A ``batch`` that this writer has applied before is skipped. Without one, it is the next.
+        ``whole_rows`` looks the written keys up in the snapshot now, which spares every later
+        :meth:`read_between` from doing so.
         """
         self._define()
-        patches, changes = self._patches(writer), self.merge.collapse(writes)
-        patch = patches[patches.add(lambda draft: changes.write.parquet(draft.path), batch)]
+        if batch is None:
+            batch = self._contents().last_batches.get(writer, -1) + 1
+        if "write_no" not in writes.columns:
+            upserts = sum(last + 1 for last in self._contents().last_batches.values())
+            writes = writes.withColumn("write_no", F.lit(upserts))
+
+        def write(draft: Folder) -> None:
+            rows = self.merge.stamp(writes)
+            if whole_rows:
+                rows = rows.union(self.merge.as_oldest(self._stored_for(self._contents(), writes)))
+            self.merge.combine(rows, F.lit(whole_rows).alias(_WHOLE)).write.parquet(draft.path)
+
+        patch = _patch_path(writer, batch)
+        self._at(patch).commit(write)
         contents = self._contents()
         if self._is_heavy(contents):
-            self._fold(contents)
-        return self._stamped([patch]).select(*self.merge.schema.names)
+            self._rewrite_snapshot(contents)
+        elif len(contents.patches) >= self.compaction.patch_count:
+            self._merge_patches(contents)
+        return self._shown(self._scan([patch]))
 
     def read(self) -> DataFrame:
-        """The table as of now. Later upserts do not show in this DataFrame."""
-        return self.read_stamped().select(*self.merge.schema.names)
+        """The table as of now. Later upserts do not show in this DataFrame.
+
+        Keys that no patch touches pass through an anti join, so filters reach their scan.
+        """
+        contents = self._contents()
+        stored, changes = self._scan(contents.parts.values()), self._combined(contents.changes)
+        if contents.parts and contents.changes:
+            touched = self.merge.among(stored, self._scan(contents.changes))
+            changes = self.merge.joined(touched, changes, "right")
+        return self._together(contents, stored, changes)
 
-    def read_stamped(self) -> DataFrame:
-        """As :meth:`read`, with the stamps that tell which write each value came from."""
-        return self._merged(self._contents())
+    def read_between(self, start: datetime, end: datetime | None = None) -> DataFrame:
+        """The rows whose ``time`` lies in a range, bounds included, without opening other months.
 
-    def compact(self) -> KeyedTable:
-        """Fold all patches into a new snapshot, unless the table is a single folder of rows."""
+        Only the keys of patches that lack ``whole_rows`` must still be looked up in all months.
+        """
+        contents, first, last = self._contents(), _month_name(start), _month_name(end or datetime.max)
+        parts = contents.parts.items()
+        stored = self._scan(path for name, path in parts if name == _UNDIVIDED or first <= name <= last)
+        changes = self._combined(contents.changes)
+        if contents.parts and contents.changes:
+            earlier = self._stored_for(contents, self._scan(contents.changes).where(~F.col(_WHOLE)))
+            changes = self.merge.joined(earlier, changes, "right")
+        rows = self._together(contents, stored, changes).where(F.col(self.time) >= instant(start))
+        return rows.where(F.col(self.time) <= instant(end)) if end else rows
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows of some keys, with the stamps that tell which write each value came from."""
         contents = self._contents()
-        if len(contents.snapshot + contents.patches) > 1:
-            self._fold(contents)
+        changes = self.merge.conform(self.merge.among(self._scan(contents.changes), keys))
+        stored = self.merge.as_oldest(self._stored_for(contents, keys))
+        return self.merge.combine(stored.union(changes)).where(self.live)
+
+    def compact(self) -> KeyedTable:
+        """Fold all patches into the snapshot now."""
+        if (contents := self._contents()).changes:
+            self._rewrite_snapshot(contents)
         return self
 
     def superseded(self) -> list[Folder]:
         """The folders that new reads no longer need, for a retention job to clear in due course."""
-        contents = self._contents()
-        snapshots = [self._snapshots[n] for n in self._snapshots.numbers() if n < contents.version]
-        # Each writer's last patch stays, so that its numbering carries on.
-        earlier = (
-            self._patches(writer)[number]
-            for writer, last in contents.last_batches.items()
-            for number in self._patches(writer).numbers()
-            if number < last
-        )
-        return snapshots + [patch for patch in earlier if patch not in contents.patches]
+        contents, unneeded = self._contents(), []
+        needed = {*contents.parts.values(), *contents.changes}
+        for version in (n for n in self._versions.numbers() if n < contents.version):
+            path = _version_path(version)
+            months = [f"{path}/rows/{name}" for name in self._at(f"{path}/rows").names() if self.time]
+            unneeded += months if any(used.startswith(path) for used in needed) else [path]
+        for writer, last in contents.last_batches.items():
+            unneeded += [_patch_path(writer, n) for n in self._batches(writer, -1) if n <= last]
+        return [self._at(path) for path in unneeded if path not in needed]
+
+    @property
+    def _versions(self) -> Numbered:
+        return Numbered(self.folder / "snapshots", "version")
+
+    def _at(self, path: str) -> Folder:
+        return Folder(self.folder.spark, path) if ":/" in path else self.folder / path
 
     def _define(self) -> None:
         """Create the table's definition if it is missing, and refuse to write under another."""
@@ -141,54 +207,124 @@ class KeyedTable:
         if (defined := (self.folder / "definition").read_json()) != own:
             raise ValueError(f"the table in {self.folder.path} is defined as {defined}")
 
+    def _commit(self, version: int, write: Callable[[Folder], dict]) -> None:
+        """Have ``write`` fill a version and describe it, unless another writer was first."""
+        self._versions[version].commit(lambda draft: (draft / "about").write_json(write(draft)))
+
+    def _batches(self, writer: str, after: int) -> Iterator[int]:
+        folder = self.folder / "patches" / writer
+        for group in folder.names():
+            if int(group) >= after // PATCHES_PER_GROUP:
+                yield from (n for n in Numbered(folder / group, "batch").numbers() if n > after)
+
     def _contents(self) -> _Contents:
-        version, snapshot, last_batches = self._snapshots.last_number(), [], {}
-        if version is not None:
-            about = (self._snapshots[version] / "about").read_json()
-            own_rows = self._snapshots[version] / "rows"
-            snapshot = [Folder(self.folder.spark, about.get("rows", own_rows.path))]
-            last_batches = about["last_batches"]
-        patches = []
+        version, patches = max(self._versions.numbers(), default=-1), []
+        about = (self._versions[version] / "about").read_json() if version >= 0 else {}
+        last_batches = about.get("last_batches", {})
         for writer in (self.folder / "patches").names():
-            for number in self._patches(writer).numbers():
-                if number > last_batches.get(writer, -1):
-                    patches.append(self._patches(writer)[number])
-                    last_batches[writer] = number
-        return _Contents(-1 if version is None else version, snapshot, patches, last_batches)
-
-    def _stamped(self, folders: list[Folder]) -> DataFrame:
-        return read_parquet(self.folder.spark, self.merge.stamped_schema, folders)
-
-    def _merged(self, contents: _Contents) -> DataFrame:
-        rows = self._stamped(contents.patches or contents.snapshot)
-        if len(contents.patches) > 1:
-            rows = self.merge.combine(rows)
-        if contents.patches and contents.snapshot:
-            rows = self.merge.overlay(self._stamped(contents.snapshot), rows)
-        return rows.where(self.live)
+            for number in self._batches(writer, last_batches.get(writer, -1)):
+                patches.append(_patch_path(writer, number))
+                last_batches[writer] = number
+        return _Contents(version, about.get("parts", {}), about.get("merged", []), patches, last_batches)
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        layout = schemas.record(self.merge.stamped_schema, **{_BUCKET: schemas.INT, _WHOLE: schemas.FLAG})
+        return read_parquet(self.folder.spark, layout, [self._at(path) for path in paths])
+
+    def _combined(self, changes: list[str]) -> DataFrame:
+        if len(changes) < 2:
+            return self._scan(changes)
+        return self.merge.combine(self._scan(changes), F.max(_WHOLE).alias(_WHOLE))
+
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.merge.schema.names)
+
+    def _together(self, contents: _Contents, stored: DataFrame, changed: DataFrame) -> DataFrame:
+        untouched = self.merge.not_among(stored, self._scan(contents.changes))
+        return self._shown(untouched).union(self._shown(changed)).where(self.live)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.merge.keys), KEY_BUCKETS)
+
+    def _month(self) -> Column:
+        return F.coalesce(utc_month(self.time).cast("string"), F.lit(_UNDATED))
+
+    def _stored_for(self, contents: _Contents, keys: DataFrame) -> DataFrame:
+        """The snapshot's rows of some keys. Parquet's statistics skip the other key buckets."""
+        buckets = keys.agg(F.collect_set(self._bucket())).first()[0]
+        if not buckets:
+            return self._scan([])
+        wanted = f"{_BUCKET} IS NULL OR {_BUCKET} IN ({', '.join(map(str, buckets))})"
+        return self.merge.among(self._scan(contents.parts.values()).where(wanted), keys)
+
+    def _size(self, paths: Iterable[str]) -> int:
+        return sum(self._at(path).size() for path in paths)
 
     def _is_heavy(self, contents: _Contents) -> bool:
-        if len(contents.patches) >= self.compaction.patch_count:
-            return True
-        size = sum(patch.size() for patch in contents.patches)
-        if size < self.compaction.patch_bytes:
-            return False
-        return size >= self.compaction.share * sum(rows.size() for rows in contents.snapshot)
+        size, limits = self._size(contents.changes), self.compaction
+        return size >= limits.patch_bytes and size >= limits.share * self._size(contents.parts.values())
 
-    def _fold(self, contents: _Contents) -> None:
-        self._write_snapshot(contents.version + 1, self._merged(contents), contents.last_batches)
+    def _merge_patches(self, contents: _Contents) -> None:
+        """Merge the patches, and with them earlier merged ones that are not much larger.
+
+        Sizes thus fall by half or more along the list, which stays short, and a row is copied only
+        a logarithmic number of times.
+        """
+        kept, taken, version = list(contents.merged), list(contents.patches), contents.version + 1
+        while kept and self._size(kept[-1:]) <= 2 * self._size(taken):
+            taken.append(kept.pop())
+
+        def write(draft: Folder) -> dict:
+            self._combined(taken).write.parquet((draft / "changes").path)
+            merged = [*kept, f"{_version_path(version)}/changes"]
+            return {"parts": contents.parts, "merged": merged, "last_batches": contents.last_batches}
+
+        self._commit(version, write)
+
+    def _rewrite_snapshot(self, contents: _Contents) -> None:
+        changes, kept, version = self._combined(contents.changes), {}, contents.version + 1
+        if contents.parts and _UNDIVIDED not in contents.parts:
+            times = self._stored_for(contents, changes).select(self.time).union(changes.select(self.time))
+            touched = times.agg(F.collect_set(self._month())).first()[0]
+            kept = {name: path for name, path in contents.parts.items() if name not in touched}
+        stored = self._scan(path for name, path in contents.parts.items() if name not in kept)
+        rows = self.merge.joined(stored, changes, "full").where(self.live)
+
+        def write(draft: Folder) -> dict:
+            parts = kept | self._write_parts(rows, draft, version)
+            return {"parts": parts, "last_batches": contents.last_batches}
+
+        self._commit(version, write)
+
+    def _write_parts(self, rows: DataFrame, draft: Folder, version: int) -> dict[str, str]:
+        folder, path = draft / "rows", f"{_version_path(version)}/rows"
+        if not self.time:
+            rows.write.parquet(folder.path)
+            return {_UNDIVIDED: path}
+        order = [_MONTH, _BUCKET, self.time, *self.merge.keys]
+        placed = rows.withColumns({_MONTH: self._month(), _BUCKET: self._bucket()})
+        files = placed.repartitionByRange(*order).sortWithinPartitions(*order).write
+        files.partitionBy(_MONTH).parquet(folder.path)
+        return {name.partition("=")[2]: f"{path}/{name}" for name in folder.names()}
+
+
+def _version_path(version: int) -> str:
+    return f"snapshots/version-{version:08d}"
+
+
+def _patch_path(writer: str, batch: int) -> str:
+    return f"patches/{writer}/{batch // PATCHES_PER_GROUP:05d}/batch-{batch:08d}"
 
-    def _write_snapshot(self, version: int, rows: DataFrame, last_batches: dict[str, int]) -> None:
-        def write(draft: Folder) -> None:
-            rows.write.parquet((draft / "rows").path)
-            (draft / "about").write_json({"last_batches": last_batches})
 
-        self._snapshots[version].commit(write)
+def _month_name(moment: datetime) -> str:
+    in_utc = moment.astimezone(timezone.utc) if moment.tzinfo else moment
+    return in_utc.date().replace(day=1).isoformat()
 
 
 def readings_table(folder: Folder, on_conflict: OnConflict = OnConflict.FILL) -> KeyedTable:
     """The table of current readings, with their verdicts, violation details and forecasts."""
-    return KeyedTable(folder, readings_merge(on_conflict, schemas.DETAILED_READING))
+    merge = readings_merge(on_conflict, schemas.DETAILED_READING)
+    return KeyedTable(folder, merge, time="sample_time")
 
 
 def read_readings(folder: Folder) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weirwatch import schemas
 from weirwatch.sources.folders import Folder
@@ -15,6 +17,7 @@ TABLES = {
     "lab_rows": schemas.LAB_ROW,
     "raw_messages": schemas.MESSAGE,
     "enriched_messages": schemas.ENRICHED_MESSAGE,
+    "enriched_payloads": schemas.MESSAGE,
     "stored_readings": schemas.STORED_READING,
     "pending_writes": schemas.PENDING_WRITE,
     "determinand_limits": schemas.LIMIT,
@@ -22,7 +25,7 @@ TABLES = {
 
 # Tables of unparsed text cost far more to parse than to shuffle. One with under SPLIT_BYTES per
 # core has too few splits to keep the cores busy, so it is dealt out, at least TASK_BYTES to a task.
-UNPARSED = ("export_lines", "raw_messages")
+UNPARSED = ("export_lines", "raw_messages", "enriched_payloads")
 SPLIT_BYTES = 16 << 20
 TASK_BYTES = 128 << 10
 
@@ -56,7 +59,11 @@ def _spread(rows: DataFrame, name: str, source: Folder) -> DataFrame:
 def write_in_order(rows: DataFrame, folder: Folder, file_count: int) -> list[Folder]:
     """Write ``rows`` as files that hold consecutive ranges of the first column, and list them."""
     rows.repartitionByRange(file_count, rows.columns[0]).write.parquet(folder.path)
-    files = [folder / name for name in sorted(folder.names(), key=lambda name: (len(name), name))]
+    names = sorted(folder.names(), key=lambda name: (len(name), name))
+    return _dated_in_order([folder / name for name in names])
+
+
+def _dated_in_order(files: list[Folder]) -> list[Folder]:
     now = int(time.time())
     for age, file in enumerate(reversed(files)):
         file.set_modified(1000 * (now - age))
@@ -84,3 +91,23 @@ def replay_table(
     ordered = work / f"replay-of-{name}"
     write_in_order(read_table(spark, data_dir, name), ordered, batches * files_per_batch)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(ordered.path)
+
+
+def replay_in_batches(rows: DataFrame, starts: Sequence[int], folder: Folder) -> DataFrame:
+    """Rows as a stream whose micro-batches begin exactly at these values of the first column.
+
+    A file stream takes a fixed number of files at a time, so batches with fewer get empty ones.
+    """
+    begun = F.filter(F.lit(list(starts)).cast("array<long>"), lambda start: start <= rows[0])
+    batched = rows.withColumn("_batch", F.size(begun)).hint("rebalance", "_batch")
+    batched.write.partitionBy("_batch").parquet((folder / "rows").path)
+    rows.limit(0).write.parquet((folder / "empty").path)
+    empty = folder / "empty" / (folder / "empty").names()[0]
+    batches = [folder / "rows" / f"_batch={number}" for number in range(1, len(starts) + 1)]
+    width, files = max((len(batch.names()) for batch in batches), default=1), []
+    for batch in batches:
+        own = [batch / name for name in batch.names()]
+        files += own + [empty.copy_to(batch / f"empty-{n}.parquet") for n in range(len(own), width)]
+    _dated_in_order(files)
+    reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+    return reader.option("maxFilesPerTrigger", width).parquet((folder / "rows").path)

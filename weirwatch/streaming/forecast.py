@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch import schemas
-from weirwatch.functions.times import utc_month
 from weirwatch.operators import features, forest, online
 from weirwatch.operators.events import encode_predictions
 from weirwatch.operators.execution import concurrently
 from weirwatch.operators.forest import Forest, ForestSettings
 from weirwatch.operators.merge import message_writes
-from weirwatch.operators.series import SLICE, Series
+from weirwatch.operators.periods import period_openers
+from weirwatch.operators.series import SLICE, Derived, Series
 from weirwatch.sources.feeds import Feed, FolderFeed
 from weirwatch.sources.folders import BatchLog, Folder
 from weirwatch.sources.keyed_table import Table
@@ -30,16 +30,19 @@ def forest_forecasts(rows: DataFrame, model: Forest) -> DataFrame:
     return model.predict(rows.drop(SLICE)).withColumn("predicted_model", F.lit(forest.MODEL_NAME))
 
 
-def online_forecasts(arrivals: Series, batch: Batch, states: DataFrame | None = None) -> DataFrame:
+def online_forecasts(
+    arrivals: Series, batch: Batch, states: DataFrame | None = None, *inputs: Derived
+) -> DataFrame:
     """Add the two prediction columns from the job's one online model, kept in the batch's memory.
 
     The model learns ``prev_value``, so a forecast never depends on the value that it forecasts.
-    Before its first batch it is taken from ``states``, if given.
+    Before its first batch it is taken from ``states``, if given. Features that the rows do not
+    have yet come from ``inputs``.
     """
     if saved := batch.memory.get("online_model"):
         model = F.from_json(F.lit(saved), online.DETERMINAND_MODEL).alias("model")
         states = batch.rows.sparkSession.range(1, numPartitions=1).select(model).select("model.*")
-    learned = batch.keep(online.learn(arrivals, "prev_value", batch.keep, states))
+    learned = batch.keep(online.learn(arrivals, "prev_value", batch.keep, states, *inputs))
     final = learned.groupBy("determinand").agg(online.last_state())
     if row := final.select(F.to_json(F.struct("*"))).first():
         batch.memory["online_model"] = row[0]
@@ -80,31 +83,33 @@ class Forecast(StreamJob):
         return stream.select(*schemas.ARRIVAL.names, *needed.names)
 
     def process(self, batch: Batch) -> None:
-        messages, is_target = batch.keep(batch.rows), features.is_target(self.determinand)
-        if not batch.count(messages, read=True, predictions=is_target)["predictions"]:
+        served = batch.totals["predictions"]
+        targets = batch.sift(features.is_target(self.determinand), "read", predictions=True)
+        if batch.totals["predictions"] == served:
             return
-        forecasts = self.predict(self._arrivals(messages.where(is_target), batch), batch)
+        forecasts = self.predict(features.arrival_series(targets), self._inputs(targets, batch), batch)
         events = encode_predictions(forecasts, self.event)
         writes = [partial(self.feed.publish, events, *batch.origin)]
         if self.writer:
             writes.append(partial(self.writer.write, message_writes(forecasts), batch))
         batch.write(*writes)
 
-    def predict(self, arrivals: Series, batch: Batch) -> DataFrame:
-        """Add the two prediction columns to a batch's target messages and their features."""
+    def predict(self, arrivals: Series, inputs: Derived, batch: Batch) -> DataFrame:
+        """Add the features and the two prediction columns to a batch's target messages."""
         if self.models:
             choice = self.settled(batch, lambda: {"version": self.models.newest_version()})
             if version := choice["version"]:
-                return batch.keep(forest_forecasts(arrivals.rows, self.models.load(version)))
-        return online_forecasts(arrivals, batch, self.warm_start)
+                rows = arrivals.derive(inputs).rows
+                return batch.keep(forest_forecasts(rows, self.models.load(version)))
+        return online_forecasts(arrivals, batch, self.warm_start, inputs)
 
     @staticmethod
-    def _arrivals(targets: DataFrame, batch: Batch) -> Series:
+    def _inputs(targets: DataFrame, batch: Batch) -> Derived:
         known = batch.memory.get("newest")
         newest = targets.agg(F.max(features.newest_message())).first()[0].asDict()
         if not known or newest["micros"] >= known["micros"]:
             batch.memory["newest"] = newest
-        return features.serving_features(features.arrival_series(targets), known)
+        return features.serving_features(known)
 
 
 class RefreshingForecast(Forecast):
@@ -131,8 +136,8 @@ class RefreshingForecast(Forecast):
         self.settings = settings
         self.served = BatchLog(output / "served", SERVED_ROW)
 
-    def predict(self, arrivals: Series, batch: Batch) -> DataFrame:
-        rows = batch.keep(arrivals.rows.drop(SLICE))
+    def predict(self, arrivals: Series, inputs: Derived, batch: Batch) -> DataFrame:
+        rows = batch.keep(arrivals.derive(inputs).rows.drop(SLICE))
         self.served.append(rows, batch.number)
         current = batch.memory.get("version", 0)
         starts = [None, *self._refreshes(rows, batch)]
@@ -145,13 +150,7 @@ class RefreshingForecast(Forecast):
 
     def _refreshes(self, rows: DataFrame, batch: Batch) -> list[int]:
         """The ``msg_no`` of each message that opens a new month after enough earlier ones."""
-        month = F.unix_date(utc_month("received_at")).alias("month")
-        months = rows.groupBy(month).agg(F.min("msg_no").alias("first")).collect()
-        openers = []
-        for month, first in sorted(months, key=lambda row: row["first"]):
-            if month > batch.memory.get("month", month - 1):
-                batch.memory["month"] = month
-                openers.append(first)
+        openers = period_openers(rows, "month", batch.memory)
         if not openers:
             return []
         to_come = rows.agg(*(F.count_if(F.col("msg_no") >= first) for first in openers)).first()

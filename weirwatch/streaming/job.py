@@ -16,12 +16,13 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import ClassVar, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirwatch import schemas
 from weirwatch.operators.execution import Keep, caching, concurrently
+from weirwatch.sources.feeds import BatchedStream, Stream
 from weirwatch.sources.folders import Folder, Numbered
 
 log = logging.getLogger(__name__)
@@ -55,21 +56,34 @@ class Batch:
         self.add(counted)
         return counted
 
+    def sift(self, wanted: Column, counter: str, **conditions: Column | bool) -> DataFrame:
+        """Cache and :meth:`count` the wanted rows. The same pass adds all rows to ``counter``."""
+        passing = Observation()
+        rows = self.keep(self.rows.observe(passing, F.count("*").alias(counter)).where(wanted))
+        self.count(rows, **conditions)
+        self.add(passing.get)
+        return rows
+
     def write(self, *writes: Callable[[], object]) -> None:
         """Run independent writes side by side."""
         concurrently(self.rows.sparkSession, *writes)
 
 
 class StreamJob(ABC):
-    """A streaming query that leaves its outputs, and a report after every batch, in ``output``."""
+    """A streaming query that leaves its outputs, and a report after every batch, in ``output``.
+
+    Its ``companions`` are further jobs that run beside it on the same stream.
+    """
 
-    name: ClassVar[str]
+    name: str
+    companions: Sequence[StreamJob] = ()
     counters: ClassVar[tuple[str, ...]]
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, output: Folder):
         self.output = output
         self.reports = Numbered(output / "reports" / self.name, "batch")
+        self._load: Callable[[DataFrame, dict], DataFrame] = lambda rows, memory: rows
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is declared on the stream itself."""
@@ -80,16 +94,21 @@ class StreamJob(ABC):
         """Write the outputs of one micro-batch of the transformed stream."""
 
     def start(
-        self, stream: DataFrame, progress: Folder, interval: str | None = None
+        self, stream: Stream, progress: Folder, interval: str | None = None
     ) -> list[StreamingQuery]:
         """Start or resume. Without an ``interval`` the job ends once it has caught up."""
         checkpoint = progress / self.name
         self._check_pairing(checkpoint)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return [writer.foreachBatch(self._run_batch).start(checkpointLocation=checkpoint.path)]
-
-    def run(self, stream: DataFrame, progress: Folder) -> Self:
+        source = stream.transform(self.transform)
+        if isinstance(source, BatchedStream):
+            source, self._load = source.trigger, source.load
+        writer = source.writeStream.outputMode(self.output_mode).trigger(**trigger)
+        own = writer.foreachBatch(self._run_batch).start(checkpointLocation=checkpoint.path)
+        beside = (query for job in self.companions for query in job.start(stream, progress, interval))
+        return [own, *beside]
+
+    def run(self, stream: Stream, progress: Folder) -> Self:
         """Process everything that the stream holds now, and stop."""
         await_all(self.start(stream, progress))
         return self
@@ -141,6 +160,7 @@ class StreamJob(ABC):
             rows.write.format("noop").mode("append").save()
             return
         before = self.report(number - 1)
+        rows = self._load(rows, before["memory"])
         with caching() as keep:
             batch = Batch(rows, self._writer_name, number, keep, before["totals"], before["memory"])
             self.process(batch)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,88 +12,177 @@ from weirwatch import schemas
 from weirwatch.functions.numbers import finite
 from weirwatch.operators import features
 from weirwatch.operators.enrich import LEGACY_FORMAT, enrich_messages
+from weirwatch.operators.execution import concurrently
 from weirwatch.operators.forest import Forest, ForestSettings
 from weirwatch.operators.merge import OnConflict, message_writes, with_id, without_id
 from weirwatch.operators.payloads import with_rejection_reason
+from weirwatch.operators.periods import Period, period_openers
+from weirwatch.operators.previous import previous_as_stored
 from weirwatch.operators.rules import grade_legacy
+from weirwatch.operators.series import Running, Series
 from weirwatch.sources.folders import BatchLog, Folder, publish
 from weirwatch.sources.keyed_table import readings_table
 from weirwatch.sources.models import ForestStore
 from weirwatch.streaming.forecast import forest_forecasts, online_forecasts
 from weirwatch.streaming.job import Batch, StreamJob
-from weirwatch.streaming.stations import ValueHistory
 
-_TIMED = schemas.record(msg_no=schemas.LONG, determinand=schemas.TEXT, sample_time=schemas.TIME)
-TARGET_MESSAGE = schemas.record(_TIMED, place=schemas.TEXT, value=schemas.DOUBLE)
-FORECAST_INPUT = schemas.record(_TIMED, schemas.FEATURES)
+_NUMBERED = schemas.record(msg_no=schemas.LONG)
+_PLACED = schemas.record(schemas.MEASUREMENT, region=schemas.TEXT)
+_VERSION = schemas.record(_PLACED, since=schemas.LONG, until=schemas.LONG)
+_INPUT = schemas.record(_NUMBERED, schemas.FEATURES, determinand=schemas.TEXT, sample_time=schemas.TIME)
+FORECAST = schemas.record(
+    schemas.record(_NUMBERED, prev_value=schemas.DOUBLE, model_version=schemas.INT),
+    schemas.record(train_rows=schemas.LONG, train_from=schemas.TIME, train_mean=schemas.DOUBLE),
+    predicted_model=schemas.TEXT,
+    predicted_value=schemas.DOUBLE,
+)
+
+
+@dataclass(frozen=True)
+class Retraining:
+    """When the older monitor trains a forest, and on what.
+
+    It tries just before its first message, and before each received in a new ``period``. With
+    ``at_gate`` the first forest does not wait for that, but follows the very message that brings
+    the table to enough target readings. Training takes the newest ``window`` of them.
+    """
+
+    period: Period = "month"
+    window: int = features.TRAINING_WINDOW_ROWS
+    at_gate: bool = True
 
 
 class LegacyMonitor(StreamJob):
     """Cleans, locates, checks and forecasts each raw message, and overwrites its row by id.
 
-    It follows the older message format and rules. The online model serves until enough target
-    readings are stored to train a forest. A new forest follows whenever their number has grown by
-    the factor ``regrowth``, which keeps all training together in proportion to the table.
+    It follows the older message format and rules. The online model serves until there is a forest,
+    and a forest until the next one; a training that finds too few readings changes nothing. Every
+    forecast and training sees the table as it was just before its message, also in the middle of
+    a batch, so batches never show in the result. No other job may write to the table.
     """
 
     name = "legacy_monitor"
-    counters = ("processed", "quarantined", "target_readings")
+    counters = ("processed", "quarantined", "forecasts")
 
     def __init__(
         self,
         output: Folder,
         limits: DataFrame,
         settings: ForestSettings = ForestSettings(),
-        regrowth: float = 2.5,
+        retraining: Retraining = Retraining(),
     ):
         super().__init__(output)
-        self.limits, self.settings, self.regrowth = limits, settings, regrowth
+        self.limits, self.settings, self.retraining = limits, settings, retraining
         self.table = readings_table(output / "readings", OnConflict.REPLACE)
         self.dead_letters = BatchLog(output / "dead_letters", schemas.DEAD_LETTER)
-        self.history = ValueHistory(output / "history")
+        self.forecasts = BatchLog(output / "forecasts", FORECAST)
         self.models = ForestStore(output / "models")
         # Written down between steps, so that the many passes of each step start from a plain scan.
-        self._targets = BatchLog(output / "steps" / "targets", TARGET_MESSAGE)
-        self._inputs = BatchLog(output / "steps" / "inputs", FORECAST_INPUT)
+        self._writes = BatchLog(output / "steps" / "writes", schemas.record(_NUMBERED, _PLACED))
+        self._written = BatchLog(output / "steps" / "versions", _VERSION)
+        self._inputs = BatchLog(output / "steps" / "inputs", _INPUT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return grade_legacy(enrich_messages(stream, LEGACY_FORMAT), self.limits)
 
     def process(self, batch: Batch) -> None:
         messages, has_id = batch.keep(batch.rows), F.col("id").isNotNull()
-        trainable = has_id & features.is_target()
-        batch.count(messages, processed=True, quarantined=~has_id, target_readings=trainable)
-        timed = messages.where(has_id & features.is_timed_target())
-        targets = self._targets.append(timed.withColumnRenamed("region", "place"), batch.number)
-        placed = targets.where(F.col("place").isNotNull())
-        forecasts = self._forecasts(targets, self.history.previous(placed, batch), batch)
+        is_forecast = has_id & features.is_timed_target()
+        batch.count(messages, processed=True, quarantined=~has_id, forecasts=is_forecast)
+        # Settled ahead of the upsert: afterwards, the table no longer shows what it was before.
+        batch.memory.update(self.settled(batch, lambda: self._forecast(messages, batch)))
+        forecasts = self.forecasts.read([batch.number]).select("msg_no", *schemas.PREDICTION.names)
         writes = message_writes(with_id(messages).join(forecasts, "msg_no", "left"))
         rejected = without_id(messages).withColumnRenamed("raw_data", "payload")
         batch.write(
             lambda: self.table.upsert(writes, *batch.origin),
-            lambda: self.history.extend(placed, batch),
             lambda: self.dead_letters.append(with_rejection_reason(rejected), batch.number),
         )
-        self._retrain_if_due(batch)
 
-    def _forecasts(self, targets: DataFrame, previous: DataFrame, batch: Batch) -> DataFrame:
-        looked_up = targets.join(previous.select("msg_no", "prev_value"), "msg_no", "left")
+    def _forecast(self, messages: DataFrame, batch: Batch) -> dict:
+        """Train what is due, write the batch's forecasts, and return the memory that this leaves."""
+        spark, writes = self.output.spark, self._writes.append(with_id(messages), batch.number)
+        versions = self._versions(writes, batch)
+        serving = batch.memory.get("serving", {"version": 0})
+        due = period_openers(messages, self.retraining.period, batch.memory)
+        if self.retraining.at_gate and not serving["version"]:
+            due = sorted(due + self._gate_passage(versions, batch))
+        trainings = (partial(self._train, versions, start, batch) for start in due)
+        rows, *trained = concurrently(spark, partial(self._features, writes, versions, batch), *trainings)
+
+        turns = [(None, serving, self.models.load(serving["version"]) if serving["version"] else None)]
+        for start, (model, facts) in zip(due, trained):
+            if model:
+                serving = {"version": self.models.save(model, serving["version"] + 1), **facts}
+                turns.append((start, serving, model))
+        ends = [*(start for start, *_ in turns[1:]), None]
+        served = (self._serve(rows, batch, *turn, end) for turn, end in zip(turns, ends))
+        self.forecasts.append(reduce(DataFrame.unionByName, served), batch.number)
+        return {**batch.memory, "serving": serving}
+
+    def _versions(self, writes: DataFrame, batch: Batch) -> DataFrame:
+        """Every usable target reading that the table holds at some point of the batch.
+
+        ``since`` and ``until`` are the batch's messages that write and overwrite it, if any.
+        """
+        backwards = writes.withColumn("countdown", F.bitwise_not("msg_no"))
+        by_id = Series.cut(backwards, ["id"], ["countdown"])
+        written = by_id.running(until=Running(F.min, F.col("msg_no"))).rows.where(features.is_target())
+        written = self._written.append(written.withColumnRenamed("msg_no", "since"), batch.number)
+        stored = self.table.read().where(features.is_target()).select(*_PLACED.names)
+        overwritten = writes.groupBy("id").agg(F.min("msg_no").alias("until"))
+        return written.unionByName(stored.join(overwritten, "id", "left"), allowMissingColumns=True)
+
+    def _gate_passage(self, versions: DataFrame, batch: Batch) -> list[int]:
+        """The number after the message that brings the table up to enough readings, if one does."""
+        steps = F.stack(F.lit(2), "since", F.lit(1), "until", F.lit(-1)).alias("msg_no", "step")
+        # Readings that were stored before the batch come first, under a null number.
+        moves = versions.select(steps).where(F.col("msg_no").isNotNull() | (F.col("step") > 0))
+        moves = batch.keep(moves.groupBy("msg_no").agg(F.sum("step").alias("step")))
+        held = Running(F.sum, F.col("step"), includes_own_row=True)
+        counted = Series.cut(moves, [], ["msg_no"]).running(held=held).rows
+        first = counted.where(F.col("held") >= self.settings.min_rows).orderBy("msg_no").first()
+        return [] if first is None or first.msg_no is None else [first.msg_no + 1]
+
+    def _features(self, writes: DataFrame, versions: DataFrame, batch: Batch) -> DataFrame:
+        targets = writes.where(features.is_timed_target())
+        looked_up = targets.join(previous_as_stored(targets, versions, batch.keep), "msg_no")
         featured = features.with_calendar(looked_up.fillna({"prev_value": 0.0}))
-        rows = self._inputs.append(featured, batch.number)
-        if version := batch.memory.get("version"):
-            forecasts = forest_forecasts(rows, self.models.load(version))
+        return self._inputs.append(featured, batch.number)
+
+    def _train(self, versions: DataFrame, start: int, batch: Batch) -> tuple[Forest | None, dict]:
+        """A forest on the table as it was just before message ``start``, and facts of its rows."""
+        hidden = (F.col("since") >= start) | (F.col("until") < start)
+        held = versions.where(~F.coalesce(hidden, F.lit(False)))
+        if held.offset(max(self.settings.min_rows - 1, 0)).isEmpty():
+            return None, {}
+        window = features.newest_training_rows(held, self.retraining.window)
+        rows = publish(window, self.output / "steps" / "training" / f"batch-{batch.number}")
+        size, first, mean = rows.agg(F.count("*"), F.unix_micros(F.min("sample_time")), F.avg("value")).first()
+        return Forest.train(rows, self.settings), {"rows": size, "from": first, "mean": mean}
+
+    @staticmethod
+    def _serve(
+        rows: DataFrame,
+        batch: Batch,
+        start: int | None,
+        serving: dict,
+        model: Forest | None,
+        end: int | None,
+    ) -> DataFrame:
+        """Forecast the messages from ``start`` up to ``end`` with one model."""
+        rows = rows if start is None else rows.where(F.col("msg_no") >= start)
+        rows = rows if end is None else rows.where(F.col("msg_no") < end)
+        if model:
+            forecasts = forest_forecasts(rows, model)
         else:
             forecasts = online_forecasts(features.arrival_series(rows), batch)
-        # Should absurd readings ever overflow the online model, the previous value stands in.
-        predicted = F.coalesce(finite("predicted_value"), "prev_value").alias("predicted_value")
-        return forecasts.select("msg_no", predicted, "predicted_model")
-
-    def _retrain_if_due(self, batch: Batch) -> None:
-        received, trained_at = batch.totals["target_readings"], batch.memory.get("trained_at", 0)
-        if received < max(self.settings.min_rows, self.regrowth * trained_at):
-            return
-        stored = self.table.read().where(features.is_target()).select(*schemas.MEASUREMENT.names)
-        rows = publish(features.training_rows(batch.keep(stored)), self.output / "features")
-        if trained := Forest.train(rows, self.settings):
-            version = self.models.save(trained, batch.memory.get("version", 0) + 1)
-            batch.memory.update(version=version, trained_at=received)
+        described = {
+            "model_version": F.lit(serving["version"]),
+            "train_rows": F.lit(serving.get("rows")).cast("long"),
+            "train_from": F.timestamp_micros(F.lit(serving.get("from")).cast("long")),
+            "train_mean": F.lit(serving.get("mean")).cast("double"),
+            # Should absurd readings ever overflow the online model, the previous value stands in.
+            "predicted_value": F.coalesce(finite("predicted_value"), "prev_value"),
+        }
+        return forecasts.withColumns(described).select(*FORECAST.names)

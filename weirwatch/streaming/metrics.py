@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from weirwatch import schemas
 from weirwatch.functions.text import known
 from weirwatch.operators import metrics, rules
 from weirwatch.operators.events import encode_updates
+from weirwatch.operators.features import usable_readings
 from weirwatch.operators.merge import Merge
 from weirwatch.operators.previous import newest_per
 from weirwatch.sources.feeds import Feed, FolderFeed
@@ -51,60 +51,82 @@ class LiveAggregate(StreamJob):
         self.table = table
         self.feed = feed or FolderFeed(output / f"{self.name}_feed")
 
+    def changed_rows(self, batch: Batch) -> DataFrame:
+        """The rows of the aggregate that a batch changes, cached."""
+        return batch.keep(batch.rows.repartition(*self.table.merge.keys))
+
     def process(self, batch: Batch) -> None:
-        changed = batch.keep(batch.rows.repartition(*self.table.merge.keys))
+        changed = self.changed_rows(batch)
         batch.count(changed, updates=True)
-        writes = changed.withColumn("write_no", F.lit(batch.number))
         messages = encode_updates(changed, self.table.merge.keys[0], batch.number)
         batch.write(
-            lambda: self.table.upsert(writes, *batch.origin),
+            lambda: self.table.upsert(changed, *batch.origin),
             lambda: self.feed.publish(messages, *batch.origin),
         )
 
 
+class SetAside(StreamJob):
+    """Keeps the messages that an aggregate would have counted but for ``condition``."""
+
+    counters = ("set_aside",)
+
+    def __init__(self, output: Folder, name: str, condition: Column):
+        self.name, self._condition = name, condition
+        super().__init__(output)
+        self.messages = BatchLog(output / name, schemas.ENRICHED_MESSAGE)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return usable_readings(stream).where(self._condition)
+
+    def process(self, batch: Batch) -> None:
+        batch.count(self.messages.append(batch.rows, batch.number), set_aside=True)
+
+
 class HourlyMetrics(LiveAggregate):
     """Count, mean, minimum and maximum per determinand and hour.
 
-    By default no message is too late, at the price of one small state row per determinand and hour.
-    A ``watermark`` bounds the state instead, and drops what comes later than that.
+    No message is too late, at the price of one small state row per determinand and hour for ever.
     """
 
     name = "hourly_metrics"
 
-    def __init__(
-        self,
-        output: Folder,
-        feed: Feed | None = None,
-        watermark: timedelta | None = None,
-        table: Table | None = None,
-    ):
+    def __init__(self, output: Folder, feed: Feed | None = None, table: Table | None = None):
         super().__init__(output, table or hourly_table(output / self.name), feed)
-        self.watermark = watermark
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        if self.watermark is None:
-            return metrics.hourly_metrics(stream)
-        return metrics.watermarked_hourly_metrics(stream, self.watermark)
+        return metrics.hourly_metrics(stream)
 
 
-class LateMessages(StreamJob):
-    """Sets aside the messages that arrive after their hour has closed."""
+class WatermarkedHourlyMetrics(HourlyMetrics):
+    """Hourly metrics with bounded state.
 
-    name = "late_messages"
-    counters = ("late",)
+    An hour closes once an earlier batch has brought a sample time ``delay`` past its end, and
+    later messages for it are dropped. Messages dated more than ``allowed_lead`` after their own
+    arrival are set aside, because one mistyped year would close every current hour.
+    """
 
-    def __init__(self, output: Folder, allowed_delay: timedelta):
-        super().__init__(output)
-        self.allowed_delay = allowed_delay
-        self.messages = BatchLog(output / self.name, schemas.ENRICHED_MESSAGE)
+    def __init__(
+        self,
+        output: Folder,
+        delay: timedelta,
+        feed: Feed | None = None,
+        table: Table | None = None,
+        allowed_lead: timedelta = timedelta(hours=1),
+    ):
+        super().__init__(output, feed, table)
+        self.delay, self._is_ahead = delay, metrics.is_ahead(allowed_lead)
+        self.ahead = SetAside(output, "messages_dated_ahead", self._is_ahead)
+        self.companions = [self.ahead]
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return metrics.late_messages(stream, self.allowed_delay)
+        return metrics.watermarked_hourly_metrics(stream.where(~self._is_ahead), self.delay)
 
-    def process(self, batch: Batch) -> None:
-        late = batch.keep(batch.rows)
-        batch.count(late, late=True)
-        self.messages.append(late, batch.number)
+    def changed_rows(self, batch: Batch) -> DataFrame:
+        # Spark still lets messages into an hour during the batch that clears its state.
+        hours, before = super().changed_rows(batch), batch.memory.get("newest")
+        batch.memory["newest"] = hours.agg(F.greatest(F.max("newest"), F.lit(before))).first()[0]
+        still_open = hours if before is None else hours.where(metrics.is_open(before, self.delay))
+        return still_open.drop("newest")
 
 
 class ClosingHourlyMetrics(LiveAggregate):
@@ -115,16 +137,12 @@ class ClosingHourlyMetrics(LiveAggregate):
     def __init__(self, output: Folder, allowed_delay: timedelta, feed: Feed | None = None):
         merge = Merge(schemas.CLOSING_HOURLY_METRICS, tuple(schemas.HOUR.names))
         super().__init__(output, KeyedTable(output / self.name, merge), feed)
-        self.late = LateMessages(output, allowed_delay)
+        self.allowed_delay = allowed_delay
+        self.late = SetAside(output, "late_messages", metrics.is_late(allowed_delay))
+        self.companions = [self.late]
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return metrics.closing_hourly_metrics(stream, self.late.allowed_delay)
-
-    def start(
-        self, stream: DataFrame, progress: Folder, interval: str | None = None
-    ) -> list[StreamingQuery]:
-        aggregate = super().start(stream, progress, interval)
-        return aggregate + self.late.start(stream, progress, interval)
+        return metrics.closing_hourly_metrics(stream, self.allowed_delay)
 
 
 class StationStatus(LiveAggregate):

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from typing import Self
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from weirwatch.operators.events import decode_readings
+from weirwatch.sources.feeds import Stream
 from weirwatch.sources.folders import Folder
 from weirwatch.sources.keyed_table import Table, readings_table
 from weirwatch.sources.models import ForestStore
@@ -20,9 +20,10 @@ from weirwatch.streaming.violations import Violations
 class Monitor:
     """Preprocessing, rules and forecasts as three queries, each with its own progress.
 
-    The last two read the enriched feed at their own pace. Both number their writes by message, so
-    the readings table ends up the same whichever runs ahead. A database ``table`` keeps no write
-    numbers, so there the stage that writes last decides the columns that both fill.
+    The last two read the enriched feed at their own pace, a few of its batches at a time. Both
+    number their writes by message, so the readings table ends up the same whichever runs ahead. A
+    database ``table`` keeps no write numbers, so there the stage that writes last decides the
+    columns that both fill.
     """
 
     def __init__(
@@ -38,17 +39,17 @@ class Monitor:
         self.violations = Violations(output, limits, self.table)
         self.forecast = Forecast(output, models, self.table)
 
-    def start(self, stream: DataFrame, progress: Folder, interval: str) -> list[StreamingQuery]:
+    def start(self, stream: Stream, progress: Folder, interval: str) -> list[StreamingQuery]:
         """Start or resume all stages, each taking a micro-batch every ``interval``."""
         return self.preprocess.start(stream, progress, interval) + self._fan_out(progress, interval)
 
-    def run(self, stream: DataFrame, progress: Folder) -> Self:
+    def run(self, stream: Stream, progress: Folder) -> Self:
         """Take everything that the raw feed holds now through all stages, and stop."""
         self.preprocess.run(stream, progress)
         await_all(self._fan_out(progress, None))
         return self
 
     def _fan_out(self, progress: Folder, interval: str | None) -> list[StreamingQuery]:
-        enriched = decode_readings(self.preprocess.feed.stream())
+        enriched = self.preprocess.feed.in_order().transform(decode_readings)
         stages = (self.violations, self.forecast)
         return [query for stage in stages for query in stage.start(enriched, progress, interval)]

@@ -15,7 +15,6 @@ from weirwatch import schemas
 from weirwatch.functions.numbers import is_finite
 from weirwatch.functions.times import utc_date
 from weirwatch.operators import features, online
-from weirwatch.operators.execution import is_small
 from weirwatch.operators.merge import Merge
 from weirwatch.operators.previous import newest_per, previous_as_known
 from weirwatch.sources.folders import BatchLog, Folder
@@ -91,15 +90,9 @@ class ValueHistory:
             return history
         days = messages.select(utc_date("sample_time")).distinct().take(MAX_PICKED_DAYS + 1)
         if len(days) > MAX_PICKED_DAYS:
-            history = history.where(~closes_day)
-        else:
-            asked = F.col("day").isin([day for (day,) in days])
-            history = history.where(~closes_day & asked).union(history.where(closes_day & ~asked))
-        # Other places do no harm, so they are dropped only if that needs no shuffle by place.
-        places = messages.select("place").distinct()
-        if not is_small(places):
-            return history
-        return history.join(F.broadcast(places), "place", "left_semi")
+            return history.where(~closes_day)
+        asked = F.col("day").isin([day for (day,) in days])
+        return history.where(~closes_day & asked).union(history.where(closes_day & ~asked))
 
 
 class PreviousValues(StreamJob):

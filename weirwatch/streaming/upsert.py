@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from weirwatch import schemas
 from weirwatch.operators import dashboard
+from weirwatch.operators.execution import Keep
 from weirwatch.operators.merge import Merge, queued_writes, with_id, without_id
 from weirwatch.sources.folders import BatchLog, Folder
 from weirwatch.sources.keyed_table import KeyedTable, Table
@@ -24,10 +25,10 @@ class TableWriter:
         self.table = table
         self.quarantine = BatchLog(job.output / "quarantine" / job.name, REJECTED_WRITE)
 
-    def write(self, writes: DataFrame, batch: Batch) -> None:
-        """Upsert a batch's writes."""
+    def write(self, writes: DataFrame, batch: Batch, **options: bool) -> None:
+        """Upsert a batch's writes, with any options that the table takes."""
         batch.write(
-            lambda: self.table.upsert(with_id(writes), *batch.origin),
+            lambda: self.table.upsert(with_id(writes), *batch.origin, **options),
             lambda: self.quarantine.append(without_id(writes).to(REJECTED_WRITE), batch.number),
         )
 
@@ -77,12 +78,41 @@ class LiveTotals(Upsert):
         super().apply(writes, batch)
 
     def _movement(self, writes: DataFrame, batch: Batch) -> dict[str, int]:
-        stored = self._merge.conform(self.writer.table.read_stamped())
-        before = batch.keep(stored.join(writes.select("id").distinct(), "id", "left_semi"))
-        after = self._merge.overlay(before, self._merge.collapse(writes))
-        uncounted = stored if batch.number == 0 else stored.limit(0)
+        table, merge = self.writer.table, self._merge
+        before = batch.keep(merge.conform(table.lookup(writes)))
+        after = merge.combine(before.union(merge.stamp(writes)))
+        if batch.number == 0:
+            after = after.unionByName(merge.conform(table.read_between(self._start)))
         gained, lost = (
-            dashboard.totals(rows, self._start).first().asDict()
-            for rows in (after.unionByName(uncounted), before)
+            dashboard.totals(rows, self._start).first().asDict() for rows in (after, before)
         )
         return {name: gained[name] - lost[name] for name in gained}
+
+
+class LivePanels(Upsert):
+    """As :class:`Upsert`, and refreshes the five readings panels from the table after every batch.
+
+    All panels begin at ``start``, and the series ends at ``end``. The written ids are looked up
+    once, when they are written, so a refresh opens only the months on show.
+    """
+
+    name = "live_panels"
+
+    def __init__(self, output: Folder, table: KeyedTable, start: datetime, end: datetime | None):
+        super().__init__(output, table)
+        self._start, self._end = start, end
+        self.refreshes = BatchLog(output / "panels", schemas.PANEL_ROW)
+
+    def apply(self, writes: DataFrame, batch: Batch) -> None:
+        self.writer.write(writes, batch, whole_rows=True)
+        self.refreshes.append(self._panels(batch.keep), batch.number)
+
+    def latest(self) -> DataFrame:
+        """The rows of the last refresh; before any, those of the table as it is."""
+        last = self.refreshes.batches.last_number()
+        return self._panels(lambda rows: rows) if last is None else self.refreshes.read([last])
+
+    def _panels(self, keep: Keep) -> DataFrame:
+        columns = [*schemas.MEASUREMENT.names, *schemas.PREDICTION.names, "violation"]
+        shown = keep(self.writer.table.read_between(self._start).select(*columns))
+        return dashboard.readings_panels(shown, self._start, self._end)
