@@ -148,7 +148,9 @@ def _field(name, value, text):
 def decoded(message, names):
     """An enriched JSON message with its fields, and with what is wrong with it."""
     reason, fields, bad = refusal(message["payload"]), dict.fromkeys(names), []
-    for name, (value, text) in sorted({}.items() if reason else _members(message["payload"]).items()):
+    for name, (value, text) in sorted(
+        {}.items() if reason else _members(message["payload"]).items()
+    ):
         if name in names and value is not None:
             fields[name] = _field(name, value, text)
             bad += [name] if fields[name] is None else []
@@ -217,7 +219,9 @@ def legacy_forecasts(stored, messages, gate, window, at_gate):
                 "prev_value": previous,
                 **training,
                 "predicted_model": "online_sgd" if is_online else "random_forest",
-                "predicted_value": model.learn(row["sample_time"], previous)[1] if is_online else None,
+                "predicted_value": model.learn(
+                    row["sample_time"], previous
+                )[1] if is_online else None,
             }
         table.pop(row["id"], None)
         if is_timed_target and has_value(row):

@@ -111,15 +111,31 @@ def _payload(pick):
 
 def _enriched_payload(pick, received_at):
     """A reading as JSON, with some members in forms that no sender should use."""
-    reading = {name: value for name, value in _reading(pick).items() if name in schemas.READING.names}
-    lateness = timedelta(hours=pick.choice([0, 0, 0.5, 24, 25, 100, 170, 200, 400, -1, -1.5, -9000]))
-    reading["sample_time"] = pick.choice([*[received_at - lateness] * 20, at(days=-21000)]).isoformat()
+    reading = {
+        name: value for name, value in _reading(pick).items() if name in schemas.READING.names
+    }
+    lateness = timedelta(
+        hours=pick.choice([0, 0, 0.5, 24, 25, 100, 170, 200, 400, -1, -1.5, -9000])
+    )
+    reading["sample_time"] = pick.choice(
+        [*[received_at - lateness] * 20, at(days=-21000)]
+    ).isoformat()
     members = {name: json.dumps(value) for name, value in reading.items()}
-    members = {name: "1e999" if text.endswith(("NaN", "Infinity")) else text for name, text in members.items()}
-    members["raw_data"] = pick.choice(['{"@id": 1.50}', '{"a": [[[[[[[[{"b": "]:,"}]]]]]]]]}', "null"])
+    members = {
+        name: "1e999" if text.endswith(("NaN", "Infinity")) else text
+        for name, text in members.items()
+    }
+    members["raw_data"] = pick.choice(
+        ['{"@id": 1.50}', '{"a": [[[[[[[[{"b": "]:,"}]]]]]]]]}', "null"]
+    )
     pairs = list(members.items())
-    pairs += [(pick.choice([*members, "ID", "other"]), pick.choice(OTHER_FORMS)) for _ in range(pick.randrange(2))]
-    payload = "{" + pick.choice([",", " ,\n"]).join(f'"{name}": {text}' for name, text in pairs) + "}"
+    pairs += [
+        (pick.choice([*members, "ID", "other"]), pick.choice(OTHER_FORMS))
+        for _ in range(pick.randrange(2))
+    ]
+    payload = "{" + pick.choice([",", " ,\n"]).join(
+        f'"{name}": {text}' for name, text in pairs
+    ) + "}"
     damaged = [None, "", "{ }", "null", "[{}]", payload[:-1], payload + "}", payload[:-1] + ",}"]
     return pick.choice([*damaged, '{"value": NaN}', *[payload] * 80])
 

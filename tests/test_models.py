@@ -169,7 +169,9 @@ def test_training_depends_on_neither_cores_nor_partitions_and_survives_saving(
 
     def trained(cores):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
-        return Forest.train(rows.repartition(1 if on_cells else cores), replace(SMALL, on_cells=on_cells))
+        return Forest.train(
+            rows.repartition(1 if on_cells else cores), replace(SMALL, on_cells=on_cells)
+        )
 
     ForestStore(work).save(trained(2))
     shown = rows.where("id % 40 = 0")

@@ -163,16 +163,27 @@ def test_fields_fall_back_and_keep_their_written_form(spark):
 
 def test_long_and_deep_payloads_are_read_whole(spark):
     long_text, deep = '"\\ x' * 50_000, "[" * 200 + "]" * 200
-    payloads = [json.dumps({"unit": long_text, "id": 5}), f'{{"deep": {deep}, "id": 1.50, "result" :\n1e3 }}']
+    payloads = [
+        json.dumps({"unit": long_text, "id": 5}),
+        f'{{"deep": {deep}, "id": 1.50, "result" :\n1e3 }}',
+    ]
     rows = by_key(enrich.resolve_fields(messages(spark, payloads)), "msg_no")
     assert (rows[0]["id"], rows[0]["unit"]) == ("5", long_text)
     assert (rows[1]["id"], rows[1]["result_text"]) == ("1.50", "1e3")
 
 
-DAMAGE = st.lists(st.sampled_from([*'{}[],:" 1', "null", "true", '"a"', '"a":', "\\", "'"]), max_size=7)
+DAMAGE = st.lists(
+    st.sampled_from([*'{}[],:" 1', "null", "true", '"a"', '"a":', "\\", "'"]), max_size=7
+)
 
 
-@settings(max_examples=4, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck)
+@settings(
+    max_examples=4,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=HealthCheck,
+)
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 3), DAMAGE), min_size=150))
 def test_damaged_payloads_are_judged_as_by_a_strict_parser(spark, edits):
     whole = '{"@id":"a","n":[1,{"b":2}]}'

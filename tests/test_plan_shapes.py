@@ -109,7 +109,9 @@ def test_touched_hours_are_picked_before_the_aggregate(unbroadcast, plan):
     assert "BroadcastHashJoin LeftSemi" in tree[tree.index("LeftAnti") :]
 
 
-def test_filters_and_key_buckets_reach_the_snapshot_of_a_patched_table(spark, work, small_tables, plan):
+def test_filters_and_key_buckets_reach_the_snapshot_of_a_patched_table(
+    spark, work, small_tables, plan
+):
     table = readings_table(work).create(read_table(spark, small_tables, "stored_readings"))
     write = spark.sql("SELECT 1L AS write_no, 'a' AS id")
     table.upsert(write, "job")
@@ -124,12 +126,16 @@ def test_only_wanted_messages_are_cached(spark, small_tables, plan):
         batch = Batch(messages, "job", 0, keep, {"read": 0, "kept": 0}, {})
         tree = plan(batch.sift(features.is_target(), "read", kept=True))
     assert tree.index("InMemoryRelation") < tree.index("Filter")
-    assert batch.totals == {"read": messages.count(), "kept": messages.where(features.is_target()).count()}
+    assert batch.totals == {
+        "read": messages.count(), "kept": messages.where(features.is_target()).count()
+    }
 
 
 def test_many_slices_get_a_task_each(spark, monkeypatch):
     monkeypatch.setattr(series, "ROWS_PER_SLICE", 50)
-    sliced = series.Series.cut(spark.range(2000).withColumn("key", F.col("id") % 2), ["key"], ["id"])
+    sliced = series.Series.cut(
+        spark.range(2000).withColumn("key", F.col("id") % 2), ["key"], ["id"]
+    )
     numbered = sliced.running(number=series.row_number()).rows
     placed = numbered.select("id", "number", series.SLICE, F.spark_partition_id()).collect()
     assert len(sliced.cuts) > 20

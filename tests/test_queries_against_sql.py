@@ -22,7 +22,9 @@ STATED = [name for name in QUERIES if statement_of(name)]
 def test_query_equals_its_sql(spark, sql, tables, odd_tables, empty_tables, name):
     def compare(data_dir):
         needs = {"database": new_database(spark)} if name == "database_table_sync" else {}
-        result, expected = QUERIES[name](spark, data_dir, **needs), sql(statement_of(name), data_dir)
+        result, expected = QUERIES[name](spark, data_dir, **needs), sql(
+            statement_of(name), data_dir
+        )
         assert result.columns == expected.column_names
         assert_same_rows(result, expected)
 

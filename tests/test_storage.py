@@ -91,7 +91,9 @@ def test_many_tiny_upserts_leave_the_snapshot_alone(spark, work, stored, monkeyp
     before = snapshot_files(table.read())
     for number in range(25):
         table.upsert(writes(spark, [{"write_no": number, "id": f"new{number}"}]), "job")
-    assert snapshot_files(table.read()) == before and len(table.read().inputFiles()) < len(before) + 5
+    assert snapshot_files(table.read()) == before and len(
+        table.read().inputFiles()
+    ) < len(before) + 5
     assert table.read().count() == stored.count() + 25
 
 
@@ -113,7 +115,9 @@ def test_a_time_range_of_a_patched_table(spark, work, odd, stored, whole_rows):
     for part, whole in zip((queue[100:], queue[:100]), whole_rows):
         table.upsert(writes(spark, part), "job", whole_rows=whole)
     shown, timed = table.read_between(at(), at(days=9)), expected_table(odd, OnConflict.FILL)
-    expected = [row for row in timed if row["sample_time"] and at() <= row["sample_time"] <= at(days=9)]
+    expected = [
+        row for row in timed if row["sample_time"] and at() <= row["sample_time"] <= at(days=9)
+    ]
     assert_same_rows(shown.select(*COLUMNS), expected)
     assert all("month=2025-07" in file for file in snapshot_files(shown)) == all(whole_rows)
 
@@ -250,8 +254,11 @@ def test_kafka_records_keep_each_keys_order_both_ways(spark):
 
 
 def kafka_records(spark, *records):
-    """Records from (partition, offset, milliseconds), each with its place in the list as payload."""
-    rows = [(None, str(n).encode(), *place, at(milliseconds=ms)) for n, (*place, ms) in enumerate(records)]
+    """Records from (partition, offset, milliseconds), each with its index as payload."""
+    rows = [
+        (None, str(n).encode(), *place, at(milliseconds=ms))
+        for n, (*place, ms) in enumerate(records)
+    ]
     return spark.createDataFrame(rows, KAFKA_RECORD)
 
 
@@ -259,12 +266,20 @@ def test_a_later_kafka_correction_wins_from_any_partition(spark, work):
     table = readings_table(work)
     for record, value in (((0, 1000, 0), 50.0), ((3, 10, 2000), 5.0)):
         message = feeds.from_kafka_records(kafka_records(spark, record))
-        table.upsert(merge.message_writes(message.withColumns({"id": F.lit("a"), "value": F.lit(value)})), "job")
-    assert rows_of(table.read().select("value", "inserted_at")) == [{"value": 5.0, "inserted_at": at()}]
+        table.upsert(
+            merge.message_writes(message.withColumns({"id": F.lit("a"), "value": F.lit(value)})),
+            "job",
+        )
+    assert rows_of(table.read().select("value", "inserted_at")) == [
+        {"value": 5.0, "inserted_at": at()}
+    ]
 
 
 def test_kafka_batches_are_numbered_in_order_of_arrival(spark):
-    batches = [[(1, 90, 0), (0, 8191, 5), (0, 8192, 5), (0, 8193, 4), (700, 3, 5)], [(2, 1, 3), (0, 8194, 5), (1, 91, 6)]]
+    batches = [
+        [(1, 90, 0), (0, 8191, 5), (0, 8192, 5), (0, 8193, 4), (700, 3, 5)],
+        [(2, 1, 3), (0, 8194, 5), (1, 91, 6)],
+    ]
     memory, numbers = {}, []
     for batch in batches:
         messages = feeds.number_kafka_batch(kafka_records(spark, *batch), memory)

@@ -181,15 +181,21 @@ def test_violations(rough_run, work, limits, table, sql, odd, odd_tables):
 
 
 def test_violations_from_the_json_feed(rough_run, work, limits, table, odd):
-    run = rough_run(lambda: FromJsonFeed(Violations(work, limits, table)), "enriched_payloads", "faults")
+    run = rough_run(
+        lambda: FromJsonFeed(Violations(work, limits, table)), "enriched_payloads", "faults"
+    )
     rows, limit_of = decoded(odd["enriched_payloads"]), {"BOD ATU": 20.0, "Oil": 10.0}
     for row in rows:
         row["violation"] = (row["value"] or 0) >= limit_of.get(row["determinand"], INF)
-    expected = brute_force.merged(odd["stored_readings"], as_writes(rows), schemas.STORED_READING.names)
+    expected = brute_force.merged(
+        odd["stored_readings"], as_writes(rows), schemas.STORED_READING.names
+    )
     assert_same_rows(table.read().drop("violations"), expected)
     faulty, dead_letters = [row for row in rows if row["reason"]], run.faults.dead_letters.read()
     assert_same_rows(dead_letters, brute_force.only(faulty, *dead_letters.columns))
-    assert run.faults.report()["totals"] == {"read": len(rows), **Counter(row["reason"] for row in faulty)}
+    assert run.faults.report()["totals"] == {
+        "read": len(rows), **Counter(row["reason"] for row in faulty)
+    }
 
 
 def test_rule_counters(rough_run, work, limits, sql, odd_tables):
@@ -218,8 +224,12 @@ def test_live_totals_also_survive_old_writes_coming_again(
 
 
 def test_live_panels_are_refreshed_after_every_batch(rough_run, spark, work, sql, odd_tables):
-    table = readings_table(work / "readings").create(read_table(spark, odd_tables, "stored_readings"))
-    job = rough_run(lambda: LivePanels(work, table, dashboard.LIVE_START, dashboard.LIVE_END), "pending_writes")
+    table = readings_table(work / "readings").create(
+        read_table(spark, odd_tables, "stored_readings")
+    )
+    job = rough_run(
+        lambda: LivePanels(work, table, dashboard.LIVE_START, dashboard.LIVE_END), "pending_writes"
+    )
     assert_same_rows(job.latest(), sql(dashboard_sql.DASH_LIVE_REFRESH_STREAM, odd_tables))
     assert job.refreshes.read().where("panel = 'dash_record_count'").distinct().count() == 3
 
@@ -263,14 +273,20 @@ def test_watermarked_hours_survive_crashes(rough_run, work, odd):
     def job():
         return FromJsonFeed(metrics.WatermarkedHourlyMetrics(work, timedelta(days=1)))
 
-    run, rows = rough_run(job, "enriched_payloads", "hourly_metrics"), decoded(odd["enriched_payloads"])
-    assert_same_rows(run.job.table.read(), brute_force.watermarked_hours(thirds(rows), timedelta(days=1)))
+    run, rows = rough_run(job, "enriched_payloads", "hourly_metrics"), decoded(
+        odd["enriched_payloads"]
+    )
+    assert_same_rows(
+        run.job.table.read(), brute_force.watermarked_hours(thirds(rows), timedelta(days=1))
+    )
 
 
 def test_watermarked_hours_of_weekly_batches(spark, odd, odd_tables):
     weeks = []
     for row in decoded(odd["enriched_payloads"]):
-        if not weeks or row["received_at"].isocalendar()[:2] > weeks[-1][0]["received_at"].isocalendar()[:2]:
+        if not weeks or row[
+            "received_at"
+        ].isocalendar()[:2] > weeks[-1][0]["received_at"].isocalendar()[:2]:
             weeks.append([])
         weeks[-1].append(row)
     expected = brute_force.watermarked_hours(weeks, timedelta(days=1))
@@ -283,14 +299,18 @@ def test_stated_batches_may_differ_in_their_number_of_files(spark, work):
     session.conf.set("spark.sql.files.maxRecordsPerFile", "3")
     batches, stream = [], replay_in_batches(session.range(12), [0, 1, 9], work).writeStream
     writer = stream.foreachBatch(lambda rows, _: batches.append(sorted(by_key(rows, "id"))))
-    writer.trigger(availableNow=True).start(checkpointLocation=(work / "progress").path).awaitTermination()
+    writer.trigger(availableNow=True).start(
+        checkpointLocation=(work / "progress").path
+    ).awaitTermination()
     assert batches == [[0], list(range(1, 9)), [9, 10, 11]]
 
 
 def test_a_refreshed_hourly_table_takes_stream_updates(spark, deliver, work):
     reading = {"id": "a", "determinand": "Oil", "sample_time": at(), "value": 1.0}
     write, hours = {"write_no": 10**9, "id": "a", "value": 2.0}, hourly_table(work / "hours")
-    stored, pending = frame(spark, [reading], schemas.READING), frame(spark, [write], schemas.PENDING_WRITE)
+    stored, pending = frame(spark, [reading], schemas.READING), frame(
+        spark, [write], schemas.PENDING_WRITE
+    )
     refresh_hours(stored, pending, hours)
     stream = deliver("enriched_messages", [{**reading, "value": 100.0}] * 3)
     metrics.HourlyMetrics(work, table=hours).run(stream, work / "progress")
@@ -386,7 +406,9 @@ def test_monitor(rough_run, work, limits, sql, odd_tables):
     assert not monitor.table.read().where("violations IS NOT NULL").isEmpty()
 
 
-def test_monitor_works_off_a_backlog_in_bounded_batches(spark, work, limits, sql, odd_tables, monkeypatch):
+def test_monitor_works_off_a_backlog_in_bounded_batches(
+    spark, work, limits, sql, odd_tables, monkeypatch
+):
     stream, process = replay_table(spark, odd_tables, "raw_messages", work, 4), Forecast.process
 
     def crashing(job, batch):
@@ -453,12 +475,16 @@ def test_legacy_monitor(spark, rough_run, work, limits, sql, odd_tables):
         assert (row["predicted_value"] is not None) == bool(row["predicted_model"]) == is_forecast
     assert "random_forest" in {row["predicted_model"] for row in rows} and job.models.versions()
     assert job.dead_letters.read().count() == job.report()["totals"]["quarantined"] > 0
-    assert_same_rows(without_forest_output(job.forecasts.read()), legacy_forecasts(spark, odd_tables, gate=5))
+    assert_same_rows(
+        without_forest_output(job.forecasts.read()), legacy_forecasts(spark, odd_tables, gate=5)
+    )
 
 
 def test_legacy_forecasts_do_not_depend_on_the_batches(spark, work, limits, odd_tables):
     def forecasts(batches):
-        job = LegacyMonitor(work / str(batches), limits, ForestSettings(trees=4, min_rows=9), Retraining("year", 9))
+        job = LegacyMonitor(
+            work / str(batches), limits, ForestSettings(trees=4, min_rows=9), Retraining("year", 9)
+        )
         return stream_through(job, odd_tables, "raw_messages", batches).forecasts.read()
 
     whole, *cut = concurrently(spark, *(partial(forecasts, batches) for batches in (1, 2, 7)))
@@ -471,22 +497,30 @@ def test_a_legacy_forecast_uses_the_previous_value_and_not_its_own(spark, work,
     def forecasts(name, values):
         reading = {"sampling_point": "Weir", "determinand": "BOD ATU"}
         payloads = (
-            json.dumps({**reading, "@id": n, "sampleDateTime": f"2025-07-0{n + 1}", "result": value})
+            json.dumps(
+                {**reading, "@id": n, "sampleDateTime": f"2025-07-0{n + 1}", "result": value}
+            )
             for n, value in enumerate(values)
         )
-        rows = [{"msg_no": n, "received_at": at(), "payload": text} for n, text in enumerate(payloads)]
+        rows = [
+            {"msg_no": n, "received_at": at(), "payload": text} for n, text in enumerate(payloads)
+        ]
         (tmp_path / name).mkdir()
         data_dir = write_tables(tmp_path / name, {"raw_messages": rows})
         job = stream_through(LegacyMonitor(work / name / "out", limits), data_dir, "raw_messages")
         return [row.predicted_value for row in job.table.read().orderBy("id").collect()]
 
-    usual, changed = concurrently(spark, partial(forecasts, "a", [3, 4, 5]), partial(forecasts, "b", [3, 90, 5]))
+    usual, changed = concurrently(
+        spark, partial(forecasts, "a", [3, 4, 5]), partial(forecasts, "b", [3, 90, 5])
+    )
     assert usual[:2] == changed[:2] and usual[2] < changed[2]
 
 
 def test_legacy_retraining_on_a_stored_history(spark, rough_run, work, limits, odd, odd_tables):
     def job():
-        monitor = LegacyMonitor(work, limits, ForestSettings(trees=4, min_rows=50), Retraining("month", 60, False))
+        monitor = LegacyMonitor(
+            work, limits, ForestSettings(trees=4, min_rows=50), Retraining("month", 60, False)
+        )
         monitor.table.clone(table_location(spark, odd_tables, "stored_readings"))
         return monitor
 
@@ -497,8 +531,13 @@ def test_legacy_retraining_on_a_stored_history(spark, rough_run, work, limits, o
 
 
 def test_legacy_retraining_on_the_delivered_tables(spark, tables):
-    result, stored = monitors.legacy_retrain_stream(spark, tables), read_table(spark, tables, "stored_readings")
-    assert_same_rows(without_forest_output(result), legacy_forecasts(spark, tables, rows_of(stored), at_gate=False))
+    result, stored = monitors.legacy_retrain_stream(spark, tables), read_table(
+        spark, tables, "stored_readings"
+    )
+    assert_same_rows(
+        without_forest_output(result),
+        legacy_forecasts(spark, tables, rows_of(stored), at_gate=False),
+    )
     values = enrich_messages(read_table(spark, tables, "raw_messages"), LEGACY_FORMAT)
     pairs = result.join(values, "msg_no").select("predicted_value", "value").dropna().collect()
     assert statistics.correlation(*zip(*pairs), method="ranked") >= 0.4

@@ -61,7 +61,8 @@ def written_values(json: Column, keys: Iterable[str]) -> Column:
         return _given(names, lambda last_first: F.struct(*(under(key, last_first) for key in keys)))
 
     def complete(parts: Column) -> Column:
-        return F.when(F.try_element_at(parts, F.lit(-1)) != "", _parts_by_depth(json)).otherwise(parts)
+        stopped_short = F.try_element_at(parts, F.lit(-1)) != ""
+        return F.when(stopped_short, _parts_by_depth(json)).otherwise(parts)
 
     return _given(_given(F.regexp_extract_all(json, F.lit(_PART), 1), complete), from_parts)
 
@@ -82,7 +83,8 @@ def _parts_by_depth(json: Column) -> Column:
         change = F.when(mark.isin("[", "{"), 1).when(mark.isin("]", "}"), -1).otherwise(0)
         is_cut = state["depth"] + F.greatest(change, F.lit(0)) == 1
         cuts = F.when(is_cut, F.concat(state["cuts"], F.array(end))).otherwise(state["cuts"])
-        return F.struct((state["depth"] + change).alias("depth"), end.alias("end"), cuts.alias("cuts"))
+        depth = (state["depth"] + change).alias("depth")
+        return F.struct(depth, end.alias("end"), cuts.alias("cuts"))
 
     def between(state: Column) -> Column:
         def part(cut: Column, at: Column) -> Column:

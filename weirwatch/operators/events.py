@@ -93,13 +93,13 @@ def inspect_readings(messages: DataFrame) -> DataFrame:
 
 
 def decode_readings(messages: DataFrame) -> DataFrame:
-    """The readings in those enriched messages that are JSON objects. An unreadable field is null."""
+    """The readings in the enriched messages that are JSON objects. Unreadable fields are null."""
     readable = _with_reading(messages).where(F.col("_read").isNotNull())
     return readable.select(*messages.drop("payload").columns, "_reading.*")
 
 
 def _with_reading(messages: DataFrame) -> DataFrame:
-    """Add the members' texts as ``_read``, null unless the payload is an object, and ``_reading``."""
+    """Add ``_read``, the members' texts or null if there is no object, and ``_reading``."""
     names, payload = schemas.READING.names, F.col("payload")
     read, written = F.col("_read"), F.col("_written")
     parsed = with_parsed(messages, "_parsed", payload, schemas.text_record(names))

@@ -94,7 +94,7 @@ class Forest:
 
 
 def _examples(rows: DataFrame, profile: TrainingProfile, settings: ForestSettings) -> DataFrame:
-    """Weighted rows or cells, placed and sorted by content so that a repeated task draws as before."""
+    """Weighted rows or cells, placed and sorted by content, so a repeated task draws alike."""
     if settings.on_cells:
         label = F.coalesce(finite(F.avg("value")), F.max("value")).alias("value")
         cells = rows.withColumns(profile.binned()).groupBy(*FEATURES)
@@ -104,7 +104,8 @@ def _examples(rows: DataFrame, profile: TrainingProfile, settings: ForestSetting
         tasks = max(settings.partitions, math.ceil(profile.row_count / settings.rows_per_partition))
     # A row's key keeps a flood of equal readings from going to one task.
     content = [*FEATURES, "value", *(key for key in ("id", "msg_no") if key in examples.columns)]
-    return examples.repartition(tasks, F.xxhash64(*content)).sortWithinPartitions(*FEATURES, "value")
+    dealt = examples.repartition(tasks, F.xxhash64(*content))
+    return dealt.sortWithinPartitions(*FEATURES, "value")
 
 
 def _with_vector(rows: DataFrame, profile: TrainingProfile) -> DataFrame:

@@ -57,7 +57,8 @@ def watermarked_hourly_metrics(stream: DataFrame, delay: timedelta) -> DataFrame
     ``newest`` is the hour's greatest sample time, in microseconds.
     """
     micros = F.unix_micros("sample_time")
-    timed = usable_readings(stream).withColumn("clock", F.timestamp_micros(micros + _WATERMARK_CLOCK_LEAD))
+    clock = F.timestamp_micros(micros + _WATERMARK_CLOCK_LEAD)
+    timed = usable_readings(stream).withColumn("clock", clock)
     marked = timed.withWatermark("clock", f"{delay // timedelta(milliseconds=1)} milliseconds")
     hours = marked.groupBy("determinand", F.window("clock", "1 hour")).agg(
         F.count("*").alias("reading_count"), *_value_range("value"), F.max(micros).alias("newest")

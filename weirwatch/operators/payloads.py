@@ -32,7 +32,8 @@ def _enveloped(json: Column, kind: T.DataType) -> Column:
         "columnNameOfCorruptRecord": "_broken",
     }
     layout = schemas.record(**{_SEAL: T.ArrayType(kind)}, _broken=schemas.TEXT)
-    return F.from_json(F.concat(F.lit(f'{{"{_SEAL}":['), json, F.lit(f",{seal}]}}")), layout, options)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), json, F.lit(f",{seal}]}}"))
+    return F.from_json(envelope, layout, options)
 
 
 def _opened(envelope: Column, kind: T.DataType) -> Column:

@@ -93,7 +93,8 @@ def previous_as_known(messages: DataFrame, history: DataFrame, keep: Keep) -> Da
 
     asks = messages.select("msg_no", "place", "sample_time")
     known, arriving = offers(history, never), offers(messages, F.col("msg_no"))
-    return _previous(latest_visible(asks, known.union(arriving), ["place"], keep), "msg_no", "place")
+    found = latest_visible(asks, known.union(arriving), ["place"], keep)
+    return _previous(found, "msg_no", "place")
 
 
 def previous_as_stored(messages: DataFrame, versions: DataFrame, keep: Keep) -> DataFrame:
@@ -104,7 +105,8 @@ def previous_as_stored(messages: DataFrame, versions: DataFrame, keep: Keep) ->
     messages. Gives ``msg_no``, ``prev_value`` and ``prev_time``.
     """
     offer = _offer("id").withField("since", F.col("since")).withField("until", F.col("until"))
-    offers = versions.select("sample_time", offer.alias("offer"), F.inline(F.array(*_offering_roles())))
+    roles = F.inline(F.array(*_offering_roles()))
+    offers = versions.select("sample_time", offer.alias("offer"), roles)
     asks = messages.select("msg_no", "sample_time", F.inline(F.array(_asking_role())))
     placed = offers.where(F.col("place").isNotNull())
     found = latest_visible(asks.drop("offers"), placed.drop("offers"), ["scope", "place"], keep)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -164,7 +165,7 @@ class Series:
 
     def derive(self, *steps: Derived) -> Series:
         """Add the columns of all steps, in one pass over the series."""
-        series = self.running(**{name: it for step in steps for name, it in step.aggregates.items()})
+        series = self.running(**ChainMap(*(step.aggregates for step in steps)))
         for step in steps:
             series = series.transform(step.finish)
         return series

@@ -82,14 +82,14 @@ def _ranked(asks: DataFrame, offers: DataFrame, by: list[str], keep: Keep) -> Da
     bounds = F.array("offer.until", F.coalesce("offer.since", F.lit(_BEFORE_ALL)))
     ends = offers.select("*", F.posexplode(bounds).alias("kind", "moment")).dropna(subset="moment")
     events = asks.withColumns({"kind": F.lit(2), "moment": F.col("msg_no")}).unionByName(ends, True)
-    order = {"countdown": F.bitwise_not("moment"), "kind": F.col("kind"), "tie": F.xxhash64("offer")}
+    events = events.withColumns({"countdown": F.bitwise_not("moment"), "tie": F.xxhash64("offer")})
     is_ask = F.col("offer").isNull().cast("long")
-    series = Series.cut(keep(events.withColumns(order)), by, list(order))
+    series = Series.cut(keep(events), by, ["countdown", "kind", "tie"])
     return series.running(rank=Running(F.sum, is_ask, includes_own_row=True)).rows
 
 
 def _in_nodes(ranked: DataFrame, by: list[str]) -> DataFrame:
-    """Each ask and offer once per node. Node ``n`` of ``level`` holds the ranks that shift to ``n``."""
+    """Each ask and offer once per node. A rank shifted right by ``level`` gives its ``node``."""
 
     def levels(rank: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.length(F.bin(rank)) - 1))
@@ -109,4 +109,5 @@ def _in_nodes(ranked: DataFrame, by: list[str]) -> DataFrame:
     offers = spans.withColumn("level", levels("end")).where(low < high)
     offers = offers.withColumn("node", F.explode(unpaired)).dropna(subset="node")
     shared = [*by, "level", "node", "sample_time"]
-    return asks.select(*shared, "msg_no", "fallback").unionByName(offers.select(*shared, "offer"), True)
+    asks, offers = asks.select(*shared, "msg_no", "fallback"), offers.select(*shared, "offer")
+    return asks.unionByName(offers, allowMissingColumns=True)

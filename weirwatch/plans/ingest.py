@@ -118,7 +118,7 @@ def preprocess_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message of the enriched JSON feed as a typed reading, with any fault and its payload."""
+    """Every message of the enriched JSON feed as a typed reading, with what is wrong with it."""
     job = stream_through(Decode(scratch_folder(spark, "decode")), data_dir, "enriched_payloads")
     return job.readings.read().drop("received_at")
 

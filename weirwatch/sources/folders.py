@@ -113,15 +113,19 @@ class Folder:
         if not self.exists():
             self.parent().draft(write).move_to(self)
 
-    def write_json(self, content: dict) -> None:
-        """Commit a small JSON document at this path."""
+    def write_bytes(self, content: bytes) -> None:
+        """Commit a small file at this path."""
 
         def write(draft: Folder) -> None:
             with closing(self._system.create(draft._location, False)) as stream:
-                stream.write(json.dumps(content).encode())
+                stream.write(content)
 
         self.commit(write)
 
+    def write_json(self, content: dict) -> None:
+        """Commit a small JSON document at this path."""
+        self.write_bytes(json.dumps(content).encode())
+
     def read_json(self) -> dict:
         """The small JSON document at this path."""
         with closing(self._system.open(self._location)) as stream:

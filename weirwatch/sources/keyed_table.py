@@ -54,7 +54,7 @@ class Table(Protocol):
 
 @dataclass(frozen=True)
 class Compaction:
-    """When patches are merged: at this count with each other, and at both sizes into the snapshot."""
+    """Patches merge with each other at this count, and into the snapshot at both these sizes."""
 
     patch_count: int = 32
     patch_bytes: int = 256 << 20
@@ -154,9 +154,10 @@ class KeyedTable:
 
         Only the keys of patches that lack ``whole_rows`` must still be looked up in all months.
         """
-        contents, first, last = self._contents(), _month_name(start), _month_name(end or datetime.max)
-        parts = contents.parts.items()
-        stored = self._scan(path for name, path in parts if name == _UNDIVIDED or first <= name <= last)
+        contents = self._contents()
+        first, last = _month_name(start), _month_name(end or datetime.max)
+        shown = (name for name in contents.parts if name == _UNDIVIDED or first <= name <= last)
+        stored = self._scan(contents.parts[name] for name in shown)
         changes = self._combined(contents.changes)
         if contents.parts and contents.changes:
             earlier = self._stored_for(contents, self._scan(contents.changes).where(~F.col(_WHOLE)))
@@ -183,8 +184,10 @@ class KeyedTable:
         needed = {*contents.parts.values(), *contents.changes}
         for version in (n for n in self._versions.numbers() if n < contents.version):
             path = _version_path(version)
-            months = [f"{path}/rows/{name}" for name in self._at(f"{path}/rows").names() if self.time]
-            unneeded += months if any(used.startswith(path) for used in needed) else [path]
+            if not any(used.startswith(path) for used in needed):
+                unneeded.append(path)
+            elif self.time:
+                unneeded += [f"{path}/rows/{month}" for month in self._at(f"{path}/rows").names()]
         for writer, last in contents.last_batches.items():
             unneeded += [_patch_path(writer, n) for n in self._batches(writer, -1) if n <= last]
         return [self._at(path) for path in unneeded if path not in needed]
@@ -225,10 +228,12 @@ class KeyedTable:
             for number in self._batches(writer, last_batches.get(writer, -1)):
                 patches.append(_patch_path(writer, number))
                 last_batches[writer] = number
-        return _Contents(version, about.get("parts", {}), about.get("merged", []), patches, last_batches)
+        parts, merged = about.get("parts", {}), about.get("merged", [])
+        return _Contents(version, parts, merged, patches, last_batches)
 
     def _scan(self, paths: Iterable[str]) -> DataFrame:
-        layout = schemas.record(self.merge.stamped_schema, **{_BUCKET: schemas.INT, _WHOLE: schemas.FLAG})
+        extras = {_BUCKET: schemas.INT, _WHOLE: schemas.FLAG}
+        layout = schemas.record(self.merge.stamped_schema, **extras)
         return read_parquet(self.folder.spark, layout, [self._at(path) for path in paths])
 
     def _combined(self, changes: list[str]) -> DataFrame:
@@ -261,8 +266,10 @@ class KeyedTable:
         return sum(self._at(path).size() for path in paths)
 
     def _is_heavy(self, contents: _Contents) -> bool:
-        size, limits = self._size(contents.changes), self.compaction
-        return size >= limits.patch_bytes and size >= limits.share * self._size(contents.parts.values())
+        size = self._size(contents.changes)
+        if size < self.compaction.patch_bytes:
+            return False
+        return size >= self.compaction.share * self._size(contents.parts.values())
 
     def _merge_patches(self, contents: _Contents) -> None:
         """Merge the patches, and with them earlier merged ones that are not much larger.
@@ -277,15 +284,17 @@ class KeyedTable:
         def write(draft: Folder) -> dict:
             self._combined(taken).write.parquet((draft / "changes").path)
             merged = [*kept, f"{_version_path(version)}/changes"]
-            return {"parts": contents.parts, "merged": merged, "last_batches": contents.last_batches}
+            return {
+                "parts": contents.parts, "merged": merged, "last_batches": contents.last_batches
+            }
 
         self._commit(version, write)
 
     def _rewrite_snapshot(self, contents: _Contents) -> None:
         changes, kept, version = self._combined(contents.changes), {}, contents.version + 1
         if contents.parts and _UNDIVIDED not in contents.parts:
-            times = self._stored_for(contents, changes).select(self.time).union(changes.select(self.time))
-            touched = times.agg(F.collect_set(self._month())).first()[0]
+            either = self._stored_for(contents, changes).unionByName(changes, True)
+            touched = either.agg(F.collect_set(self._month())).first()[0]
             kept = {name: path for name, path in contents.parts.items() if name not in touched}
         stored = self._scan(path for name, path in contents.parts.items() if name not in kept)
         rows = self.merge.joined(stored, changes, "full").where(self.live)

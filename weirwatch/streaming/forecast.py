@@ -87,7 +87,8 @@ class Forecast(StreamJob):
         targets = batch.sift(features.is_target(self.determinand), "read", predictions=True)
         if batch.totals["predictions"] == served:
             return
-        forecasts = self.predict(features.arrival_series(targets), self._inputs(targets, batch), batch)
+        inputs = self._inputs(targets, batch)
+        forecasts = self.predict(features.arrival_series(targets), inputs, batch)
         events = encode_predictions(forecasts, self.event)
         writes = [partial(self.feed.publish, events, *batch.origin)]
         if self.writer:

@@ -104,9 +104,10 @@ class StreamJob(ABC):
         if isinstance(source, BatchedStream):
             source, self._load = source.trigger, source.load
         writer = source.writeStream.outputMode(self.output_mode).trigger(**trigger)
-        own = writer.foreachBatch(self._run_batch).start(checkpointLocation=checkpoint.path)
-        beside = (query for job in self.companions for query in job.start(stream, progress, interval))
-        return [own, *beside]
+        queries = [writer.foreachBatch(self._run_batch).start(checkpointLocation=checkpoint.path)]
+        for job in self.companions:
+            queries += job.start(stream, progress, interval)
+        return queries
 
     def run(self, stream: Stream, progress: Folder) -> Self:
         """Process everything that the stream holds now, and stop."""

@@ -29,7 +29,8 @@ from weirwatch.streaming.job import Batch, StreamJob
 _NUMBERED = schemas.record(msg_no=schemas.LONG)
 _PLACED = schemas.record(schemas.MEASUREMENT, region=schemas.TEXT)
 _VERSION = schemas.record(_PLACED, since=schemas.LONG, until=schemas.LONG)
-_INPUT = schemas.record(_NUMBERED, schemas.FEATURES, determinand=schemas.TEXT, sample_time=schemas.TIME)
+_TIMED = schemas.record(determinand=schemas.TEXT, sample_time=schemas.TIME)
+_INPUT = schemas.record(_NUMBERED, _TIMED, schemas.FEATURES)
 FORECAST = schemas.record(
     schemas.record(_NUMBERED, prev_value=schemas.DOUBLE, model_version=schemas.INT),
     schemas.record(train_rows=schemas.LONG, train_from=schemas.TIME, train_mean=schemas.DOUBLE),
@@ -100,17 +101,20 @@ class LegacyMonitor(StreamJob):
         )
 
     def _forecast(self, messages: DataFrame, batch: Batch) -> dict:
-        """Train what is due, write the batch's forecasts, and return the memory that this leaves."""
-        spark, writes = self.output.spark, self._writes.append(with_id(messages), batch.number)
+        """Train what is due, write the batch's forecasts, and return the memory after that."""
+        writes = self._writes.append(with_id(messages), batch.number)
         versions = self._versions(writes, batch)
         serving = batch.memory.get("serving", {"version": 0})
         due = period_openers(messages, self.retraining.period, batch.memory)
         if self.retraining.at_gate and not serving["version"]:
             due = sorted(due + self._gate_passage(versions, batch))
-        trainings = (partial(self._train, versions, start, batch) for start in due)
-        rows, *trained = concurrently(spark, partial(self._features, writes, versions, batch), *trainings)
-
-        turns = [(None, serving, self.models.load(serving["version"]) if serving["version"] else None)]
+        rows, *trained = concurrently(
+            self.output.spark,
+            partial(self._features, writes, versions, batch),
+            *(partial(self._train, versions, start, batch) for start in due),
+        )
+        current = self.models.load(serving["version"]) if serving["version"] else None
+        turns = [(None, serving, current)]
         for start, (model, facts) in zip(due, trained):
             if model:
                 serving = {"version": self.models.save(model, serving["version"] + 1), **facts}
@@ -127,8 +131,9 @@ class LegacyMonitor(StreamJob):
         """
         backwards = writes.withColumn("countdown", F.bitwise_not("msg_no"))
         by_id = Series.cut(backwards, ["id"], ["countdown"])
-        written = by_id.running(until=Running(F.min, F.col("msg_no"))).rows.where(features.is_target())
-        written = self._written.append(written.withColumnRenamed("msg_no", "since"), batch.number)
+        spans = by_id.running(until=Running(F.min, F.col("msg_no"))).rows
+        targets = spans.where(features.is_target()).withColumnRenamed("msg_no", "since")
+        written = self._written.append(targets, batch.number)
         stored = self.table.read().where(features.is_target()).select(*_PLACED.names)
         overwritten = writes.groupBy("id").agg(F.min("msg_no").alias("until"))
         return written.unionByName(stored.join(overwritten, "id", "left"), allowMissingColumns=True)
@@ -158,8 +163,8 @@ class LegacyMonitor(StreamJob):
             return None, {}
         window = features.newest_training_rows(held, self.retraining.window)
         rows = publish(window, self.output / "steps" / "training" / f"batch-{batch.number}")
-        size, first, mean = rows.agg(F.count("*"), F.unix_micros(F.min("sample_time")), F.avg("value")).first()
-        return Forest.train(rows, self.settings), {"rows": size, "from": first, "mean": mean}
+        facts = rows.agg(F.count("*"), F.unix_micros(F.min("sample_time")), F.avg("value")).first()
+        return Forest.train(rows, self.settings), dict(zip(("rows", "from", "mean"), facts))
 
     @staticmethod
     def _serve(
