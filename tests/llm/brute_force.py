@@ -87,5 +87,7 @@ def shingle_set(text):
 def contained_items(text, items, threshold):
     """The share of each item's shingles that the text has, where it reaches the threshold."""
     shingles = shingle_set(text)
-    shares = ((key, len(own & shingles) / len(own)) for key, item in items if (own := shingle_set(item)))
+    shares = (
+        (key, len(own & shingles) / len(own)) for key, item in items if (own := shingle_set(item))
+    )
     return {key: share for key, share in shares if share >= threshold}

@@ -11,7 +11,9 @@ ODD_ITEMS = [ITEMS[1], (10, None), (11, ""), (12, "two, words!"), (13, ITEMS[2][
 
 
 def flagged(spark, docs, items, **settings):
-    benchmark = spark.createDataFrame(items, "item_id long, text string").selectExpr("*", "0 AS words")
+    benchmark = spark.createDataFrame(items, "item_id long, text string").selectExpr(
+        "*", "0 AS words"
+    )
     return decontamination.flag_contaminated(docs, benchmark, **settings)
 
 

@@ -24,7 +24,10 @@ def nearest(text, profiles, size):
     if not own:
         return "und", 0.0
     distance, name = min(
-        (sum(abs(ranked.index(g) - rank) if g in ranked else size for rank, g in enumerate(own)), name)
+        (
+            sum(abs(ranked.index(g) - rank) if g in ranked else size for rank, g in enumerate(own)),
+            name,
+        )
         for name, ranked in profiles.items()
     )
     return name, pytest.approx(1 - distance / (len(own) * size))
@@ -32,14 +35,18 @@ def nearest(text, profiles, size):
 
 def test_predictions_equal_brute_force(spark, corpus):
     alphabets = {"aa": "abcdeo", "bb": "cdefgßw", "cc": "абвгде"}
-    examples = [(name, prose(n, 80, letters)) for name, letters in alphabets.items() for n in range(4)]
-    labelled = spark.createDataFrame([*examples, (None, "zzz"), ("dd", None), ("ee", "12")], LABELLED)
+    examples = [
+        (name, prose(n, 80, letters)) for name, letters in alphabets.items() for n in range(4)
+    ]
+    labelled = spark.createDataFrame(
+        [*examples, (None, "zzz"), ("dd", None), ("ee", "12")], LABELLED
+    )
     profiles = {name: profile([t for n, t in examples if n == name], 60) for name in alphabets}
     unseen = [prose(9, length, letters) for letters in alphabets.values() for length in (3, 20_000)]
     docs = [*ODD_DOCS, *enumerate(unseen)]
     learned = language.learn_profiles(labelled, size=60)
-    judged = language.identify_languages(corpus(docs, "score", "doc", "nearest"), learned)
-    assert judged.columns == ["doc_id", "text", "score", "doc", "nearest", "lang_pred"]
+    judged = language.identify_languages(corpus(docs, "score", "doc", "best"), learned)
+    assert judged.columns == ["doc_id", "text", "score", "doc", "best", "lang_pred"]
     assert [(row.lang_pred, row.score) for row in judged.collect()] == [
         nearest(text, profiles, 60) for _, text in docs
     ]

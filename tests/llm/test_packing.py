@@ -17,7 +17,10 @@ def padded_size(histogram, boundaries):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 9), min_size=1, max_size=11), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 60), st.integers(1, 9), min_size=1, max_size=11),
+    st.integers(1, 5),
+)
 def test_no_boundaries_pad_less(histogram, buckets):
     *shorter, longest = sorted(histogram)
     choices = combinations(shorter, min(buckets - 1, len(shorter)))
@@ -30,7 +33,9 @@ def test_batches_hold_every_token_within_the_budget(spark):
     draw = random.Random(4)
     rows = [(n, 17 if n % 3 == 0 else draw.randint(1, 64)) for n in range(900)]
     rows += [(900, 10_000), (901, 64), (901, 64), (None, 5), (902, 0), (903, None), (904, -3)]
-    lengths = spark.createDataFrame(rows, LENGTHS).selectExpr("*", "'clash' AS bucket", "1 AS total")
+    lengths = spark.createDataFrame(rows, LENGTHS).selectExpr(
+        "*", "'clash' AS bucket", "1 AS total"
+    )
     packed = pack_batches(lengths, max_length=64, buckets=4, token_budget=200).collect()
 
     expected, placed, batches = Counter(), Counter(), defaultdict(list)

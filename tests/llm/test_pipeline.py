@@ -25,22 +25,30 @@ PLANTED = {
 
 def write_tables(spark, folder, **tables):
     for name, schema in TABLES.items():
-        spark.createDataFrame(tables.get(name, []), schema).write.parquet(f"{folder}/{name}.parquet")
+        spark.createDataFrame(tables.get(name, []), schema).write.parquet(
+            f"{folder}/{name}.parquet"
+        )
     return str(folder)
 
 
 @pytest.fixture(scope="module")
 def planted(spark, tmp_path_factory):
     labelled = [(n, prose(n, 200), "xx", "web", 1) for n in range(10)]
-    others = [(n, text, None, None, None) for n, text in [*PLANTED.items(), *ODD_DOCS[:3], (906, "1 2")]]
+    others = [
+        (n, text, None, None, None) for n, text in [*PLANTED.items(), *ODD_DOCS[:3], (906, "1 2")]
+    ]
     documents = [*labelled, *others, labelled[3], (None, prose(30, 200), None, None, None)]
-    return write_tables(spark, tmp_path_factory.mktemp("corpus"), documents=documents, benchmark=[(0, ITEM)])
+    return write_tables(
+        spark, tmp_path_factory.mktemp("corpus"), documents=documents, benchmark=[(0, ITEM)]
+    )
 
 
 def test_each_stage_takes_effect(spark, planted):
     docs, kept = spark.read.parquet(f"{planted}/documents.parquet"), []
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        clashing = docs.selectExpr("*", *(f"0 AS {name}" for name in ("score", "leads", "n_replaced")))
+        clashing = docs.selectExpr(
+            "*", *(f"0 AS {name}" for name in ("score", "leads", "n_replaced"))
+        )
         docs = staged(stage(spark, clashing, planted), name)
         assert docs.columns == DOCUMENT_COLUMNS
         kept.append(sorted(-1 if row.doc_id is None else row.doc_id for row in docs.collect()))
@@ -75,7 +83,9 @@ def test_the_session_can_fix_the_surrogate_key(spark, corpus):
         spark.conf.unset(stages.SURROGATE_KEY)
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.personal_data_surrogates])
+@pytest.mark.parametrize(
+    "query", [queries.benchmark_contamination, queries.personal_data_surrogates]
+)
 def test_native_operators_run_no_python(spark, planted, monkeypatch, query):
     plans, write = [], DataFrameWriter.parquet
 
@@ -85,25 +95,38 @@ def test_native_operators_run_no_python(spark, planted, monkeypatch, query):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
     staged(query(spark, planted), "result")
-    assert len(plans) > 1 and not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
+    assert len(plans) > 1 and not re.search(
+        "Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans)
+    )
 
 
 def test_query_digests_equal_brute_force(spark, small_tables):
-    docs = spark.read.parquet(f"{small_tables}/documents.parquet").select("doc_id", "text").collect()
-    prints = queries.simhash_components(spark, small_tables).select("doc_id", "fingerprint").collect()
+    docs = spark.read.parquet(
+        f"{small_tables}/documents.parquet"
+    ).select("doc_id", "text").collect()
+    prints = queries.simhash_components(spark, small_tables).select(
+        "doc_id", "fingerprint"
+    ).collect()
     assert dict(prints) == {n: f"{brute_force.fingerprint(text):016x}" for n, text in docs}
     assert sorted(map(tuple, queries.passage_removal(spark, small_tables).collect())) == sorted(
         (n, words, len(removed), hashlib.sha256(kept.encode()).hexdigest())
         for n, words, kept, removed in brute_force.without_passages(docs, 50)
     )
     pages = spark.read.parquet(f"{small_tables}/pages.parquet").collect()
-    assert sorted(row[:3] for row in queries.archive_round_trip(spark, small_tables).collect()) == sorted(
+    assert sorted(
+        row[:3] for row in queries.archive_round_trip(spark, small_tables).collect()
+    ) == sorted(
         (n, len(html.encode()), hashlib.sha256(html.encode()).hexdigest()) for n, _, html in pages
     )
 
 
 @pytest.mark.parametrize(
-    "query", [queries.toxicity_scores, queries.token_counts, queries.repetition_verdicts, queries.packed_batches]
+    "query", [
+        queries.toxicity_scores,
+        queries.token_counts,
+        queries.repetition_verdicts,
+        queries.packed_batches,
+    ]
 )
 def test_queries_cover_every_document(spark, small_tables, query):
     expected = spark.read.parquet(f"{small_tables}/documents.parquet").count()

@@ -9,7 +9,9 @@ from weirwatch.llm.repetition import RepetitionRules, repetition_coverage
 
 def test_measures_equal_brute_force(corpus):
     draw = random.Random(1)
-    noisy = ["".join(draw.choices(["a ", "b ", "é\t", "\n", " \n", "c\r\n"], k=90)) for _ in range(60)]
+    noisy = [
+        "".join(draw.choices(["a ", "b ", "é\t", "\n", " \n", "c\r\n"], k=90)) for _ in range(60)
+    ]
     docs = [*ODD_DOCS, *enumerate([*noisy, prose(1, 30_000) + "\n" + prose(1, 700), "x " * 5000])]
     rows = repetition_coverage(corpus(docs, "kept", "n_words")).collect()
     assert [row.doc_id for row in rows] == [doc_id for doc_id, _ in docs]

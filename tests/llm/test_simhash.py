@@ -22,7 +22,9 @@ def test_groups_equal_brute_force(corpus):
         at = draw.randrange(len(original))
         return " ".join([*original[:at], "edit", *original[at + 1 :]])
 
-    texts = [*(edited() for _ in range(50)), *[prose(2, 40)] * 30, *(prose(n, 30) for n in range(3, 20))]
+    texts = [
+        *(edited() for _ in range(50)), *[prose(2, 40)] * 30, *(prose(n, 30) for n in range(3, 20))
+    ]
     docs = [*ODD_DOCS, *enumerate([*texts, prose(20, 10_000)])]
     prints = [brute_force.fingerprint(text) for _, text in docs]
     reach = brute_force.components(prints, brute_force.close_pairs(prints, 2))

@@ -28,7 +28,9 @@ def test_passages_equal_brute_force(corpus):
     texts += [long, long[-900:], *[prose(70, 50)] * 25, f"{prose(71, 60)} {prose(71, 60)}"]
     docs = [*ODD_DOCS, *enumerate(texts), (None, long[:900]), *[(800, prose(72, 70))] * 2]
     rows = substrings.remove_repeated_passages(corpus(docs[::-1], "block", "n_words")).collect()
-    assert sorted_rows(map(as_positions, rows)) == sorted_rows(brute_force.without_passages(docs, 50))
+    assert sorted_rows(map(as_positions, rows)) == sorted_rows(
+        brute_force.without_passages(docs, 50)
+    )
     assert 30 < sum(row.n_removed > 0 for row in rows) < len(docs)
 
 

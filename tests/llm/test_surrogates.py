@@ -16,7 +16,8 @@ TEXTS = {
     2: "Call +1 (017) 555-7713 or 017-555-7713; jo.doe7@mail.example.org",
     3: "Card 4111 1111 1111 1111 is 4111-1111-1111-1111, id 078-05-1120",
     4: 'token = "04dbebab91ab85687d33eeaaf9ac699e" and DE89 3704 0044 0532 0130 00',
-    5: "Anna Schmidt met Peter O'Neill. Mrs Schmidt left, and Anna phoned Dr. Kowalska. O'Neill stayed.",
+    5: "Anna Schmidt met Peter O'Neill. Mrs Schmidt left, "
+    "and Anna phoned Dr. Kowalska. O'Neill stayed.",
     6: "Иван Петров и Ольга Петрова; Ελένη Παπαδοπούλου",
     7: f"{prose(1, 30_000)} last@example.com",
 }
@@ -52,7 +53,9 @@ def test_other_rows_and_columns_are_left_alone(result):
 def test_formats_stay_and_values_go(new):
     for number in (1, 2, 3, 7):
         assert shape(new[number]) == shape(TEXTS[number])
-    for value in ("doe7@", "10.120.3.254", "555-7713", "1111 1111", "078-05", "04dbebab", "0532 0130", "last@"):
+    for value in (
+        "doe7@", "10.120.3.254", "555-7713", "1111 1111", "078-05", "04dbebab", "0532 0130", "last@"
+    ):
         assert not any(value in text.lower() for text in new.values())
     assert new[7].startswith(prose(1, 30_000)) and new[7].endswith(".com")
     assert all(int(octet) < 256 for octet in new[1].split()[-1].split(".")[:4])
@@ -76,7 +79,8 @@ def test_mentions_of_one_entity_agree(new):
 
 def test_names_keep_gender_script_and_reference(new):
     her, family, him, _ = re.fullmatch(
-        r"(\w+) (\w{7}) met (\w+) ([A-Z]'[A-Z]\w{4})\. Mrs \2 left, and \1 phoned Dr\. \w+ska\. \4 stayed\.",
+        r"(\w+) (\w{7}) met (\w+) ([A-Z]'[A-Z]\w{4})\. Mrs \2 left, "
+        r"and \1 phoned Dr\. \w+ska\. \4 stayed\.",
         new[5],
     ).groups()
     assert her in set(entities.GIVEN_NAMES["latin", "female"]) - {"Anna"} and family != "Schmidt"
@@ -91,7 +95,9 @@ def test_names_keep_gender_script_and_reference(new):
 
 def test_a_crowded_format_still_gives_distinct_surrogates(spark):
     real = [f"{a}.{b}.{c}.1" for a in range(1, 10) for b in range(1, 10) for c in range(1, 6)]
-    distinct = spark.createDataFrame([("ip_address", text) for text in real], "kind string, entity string")
+    distinct = spark.createDataFrame(
+        [("ip_address", text) for text in real], "kind string, entity string"
+    )
     assigned = surrogates.assign_surrogates(distinct, "test key").collect()
     assert sorted(row.entity for row in assigned) == real
     assert len({row.surrogate for row in assigned} - set(real)) == len(real)
@@ -99,7 +105,9 @@ def test_a_crowded_format_still_gives_distinct_surrogates(spark):
 
 def test_a_used_up_format_grows(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "DRAWS_PER_LENGTH", 1)
-    distinct = spark.createDataFrame([("family_name", vowel) for vowel in "aeiou"], "kind string, entity string")
+    distinct = spark.createDataFrame(
+        [("family_name", vowel) for vowel in "aeiou"], "kind string, entity string"
+    )
     drawn = {row.surrogate for row in surrogates.assign_surrogates(distinct, "test key").collect()}
     assert len(drawn) == 5 and min(map(len, drawn)) > 1
 
@@ -118,4 +126,6 @@ def test_long_runs_do_not_break_the_patterns(corpus):
 
 
 def test_empty_table(corpus):
-    assert surrogates.replace_personal_data(corpus([]), surrogates.corpus_key(corpus([]))).collect() == []
+    assert surrogates.replace_personal_data(
+        corpus([]), surrogates.corpus_key(corpus([]))
+    ).collect() == []

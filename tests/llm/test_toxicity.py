@@ -15,15 +15,25 @@ def example(number):
     """A text and its labels. A severe one has both an insult and a threat."""
     draw = random.Random(number)
     insult, threat = int(draw.random() < 0.4), int(draw.random() < 0.4)
-    words = [draw.choice(["Zorkwit!", "snurx", "QUZZY"])] * insult + [draw.choice(["vrax", "wuzz"])] * threat
-    return (number, " ".join([prose(number, 25, "abc"), *words])), (number, insult, threat, insult & threat)
+    words = [
+        draw.choice(["Zorkwit!", "snurx", "QUZZY"])
+    ] * insult + [draw.choice(["vrax", "wuzz"])] * threat
+    return (number, " ".join([prose(number, 25, "abc"), *words])), (
+        number, insult, threat, insult & threat
+    )
 
 
 def test_chain_classifies_unseen_texts(spark, corpus):
     docs, labels = zip(*map(example, range(500)))
-    odd_labels = [(0, None, None, None), labels[1], (900, 0, None, 0), (5555, 1, 1, 1), (None, 1, 1, 1)]
-    table = corpus([*docs, *ODD_DOCS, (777, "aa " * 30_000 + "snurx")], "terms", "is_severe", "labels")
-    chain = toxicity.train_chain(table, spark.createDataFrame([*labels[:400], *odd_labels], LABELS), CATEGORIES)
+    odd_labels = [
+        (0, None, None, None), labels[1], (900, 0, None, 0), (5555, 1, 1, 1), (None, 1, 1, 1)
+    ]
+    table = corpus(
+        [*docs, *ODD_DOCS, (777, "aa " * 30_000 + "snurx")], "terms", "is_severe", "labels"
+    )
+    chain = toxicity.train_chain(
+        table, spark.createDataFrame([*labels[:400], *odd_labels], LABELS), CATEGORIES
+    )
     assert [list(link.earlier_weights) for link in chain] == [[], ["insult"], ["insult", "threat"]]
     assert min(chain[2].earlier_weights.values()) > 2
 
@@ -37,11 +47,13 @@ def test_chain_classifies_unseen_texts(spark, corpus):
 
 
 def test_a_memorised_label_earns_no_trust_downstream(spark, corpus):
-    """Both labels are the same coin toss, so only in-fold probabilities would seem to predict it."""
+    """Both labels are one coin toss, which only in-fold probabilities would seem to predict."""
     draw = random.Random(0)
     tosses = [(n, toss := draw.randint(0, 1), toss, None) for n in range(300)]
     docs = corpus([(n, " ".join(draw.sample(prose(0, 3000).split(), 40))) for n in range(300)])
-    first, second = toxicity.train_chain(docs, spark.createDataFrame(tosses, LABELS), CATEGORIES[:2])
+    first, second = toxicity.train_chain(
+        docs, spark.createDataFrame(tosses, LABELS), CATEGORIES[:2]
+    )
     fitted = {row.doc_id: row.is_insult for row in toxicity.classify(docs, [first]).collect()}
     assert sum(fitted[n] == toss for n, toss, *_ in tosses) > 270
     assert second.earlier_weights["insult"] < 2
@@ -50,7 +62,9 @@ def test_a_memorised_label_earns_no_trust_downstream(spark, corpus):
 def test_training_is_bounded_by_its_settings(spark, corpus):
     docs, labels = zip(*map(example, range(200)))
     settings = toxicity.ChainSettings(max_examples=50, max_terms=3)
-    (link,) = toxicity.train_chain(corpus(docs), spark.createDataFrame(labels, LABELS), ["insult"], settings)
+    (link,) = toxicity.train_chain(
+        corpus(docs), spark.createDataFrame(labels, LABELS), ["insult"], settings
+    )
     assert 0 < len(link.term_weights) <= 3
 
 
@@ -61,7 +75,9 @@ def test_empty_tables(spark, corpus):
 
 
 def test_held_out_accuracy(spark, large_tables):
-    docs, labels = (spark.read.parquet(f"{large_tables}/{name}.parquet") for name in ("documents", "labels"))
+    docs, labels = (
+        spark.read.parquet(f"{large_tables}/{name}.parquet") for name in ("documents", "labels")
+    )
     chain = toxicity.train_chain(docs, labels.where("doc_id % 4 != 0"), ["quality", "toxic"])
     held_out = labels.where("doc_id % 4 = 0")
     judged = toxicity.classify(docs.join(held_out, "doc_id"), chain).join(held_out, "doc_id")

@@ -56,20 +56,26 @@ def test_the_files_are_plain_warc(archive):
         while rest:
             head, _, rest = rest.partition(b"\r\n\r\n")
             fields = dict(re.findall(r"\r\n([\w-]+): ([^\r]*)", head.decode("ascii")))
-            block, rest = rest[: int(fields["Content-Length"])], rest[int(fields["Content-Length"]) :]
+            block, rest = rest[: int(fields["Content-Length"])], rest[
+                int(fields["Content-Length"]) :
+            ]
             assert head.startswith(b"WARC/1.1\r\n") and rest.startswith(b"\r\n\r\n")
             assert fields["WARC-Date"] == "2025-03-01T00:00:00Z" and "X" not in fields
             payload, rest = block.partition(b"\r\n\r\n")[2], rest[4:]
             kinds.append(fields["WARC-Type"])
             if kinds[-1] == "response":
-                assert fields["WARC-Payload-Digest"] == f"sha256:{hashlib.sha256(payload).hexdigest()}"
+                assert fields[
+                    "WARC-Payload-Digest"
+                ] == f"sha256:{hashlib.sha256(payload).hexdigest()}"
             else:
                 assert payload == b"" and "WARC-Refers-To-Target-URI" in fields
     assert sorted(kinds) == sorted(expected(*page)[2] for page in PAGES)
 
 
 def test_lookups_by_url_and_by_host(spark, archive):
-    urls = ["HTTP://site2.example:80/7#end", "https://site2.example/7", "http://a.aa/", "http://z.zz/"]
+    urls = [
+        "HTTP://site2.example:80/7#end", "https://site2.example/7", "http://a.aa/", "http://z.zz/"
+    ]
     found = archive.index.find_urls(spark.createDataFrame(zip(urls), "url string"))
     assert [row.url for row in found.collect()] == ["https://www.site2.example/7"]
     of_host = archive.read(archive.index.find_prefix("example,site3)"))

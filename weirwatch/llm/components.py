@@ -45,5 +45,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other neighbour at all."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_leaf", "end"))
-    degrees = ends.groupBy("end").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("degree"))
-    return degrees.where((F.col("is_leaf") == 1) & (F.col("degree") > 1)).isEmpty()
+    has_more = (F.max("is_leaf") == 1) & (F.count("*") > 1)
+    return ends.groupBy("end").agg(has_more.alias("has_more")).where("has_more").isEmpty()

@@ -35,6 +35,7 @@ _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _TITLE = "|".join(TITLES)
 _FAMILY = rf"(?!(?:{_TITLE}){_WORD_END})\p{{Lu}}[\p{{Ll}}\p{{Lu}}]{{0,40}}+"
 _FAMILY += r"(?:['’-]\p{Lu}[\p{Ll}\p{Lu}]{1,40}+){0,2}+(?<=\p{L}\p{L})"
+_BEFORE_FAMILY = rf"{_WORD_START}(?=\p{{Lu}})(?:(?:{_GIVEN})(?: \p{{Lu}}\.)?|(?:{_TITLE})\.?)"
 _SECRET = r"[A-Za-z0-9_+/-]"
 _SECRET_LABEL = r"(?i:token|secret|passwd|password|key)[\x22']? {0,3}[:=] {0,3}[\x22']?"
 
@@ -58,11 +59,7 @@ KINDS = {
     ),
     "iban": ("", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?", ""),
     "given_name": (r"(?=\p{Lu})", _GIVEN, rf"(?= (?:\p{{Lu}}\. )?{_FAMILY})"),
-    "family_name": (
-        rf"(?=\p{{Lu}})(?<= )(?<={_WORD_START}(?=\p{{Lu}})(?:(?:{_GIVEN})(?: \p{{Lu}}\.)?|(?:{_TITLE})\.?) )",
-        _FAMILY,
-        "",
-    ),
+    "family_name": (rf"(?=\p{{Lu}})(?<= )(?<={_BEFORE_FAMILY} )", _FAMILY, ""),
     "secret": (
         rf"(?<=[\x22':=]|[:=] )(?={_SECRET}{{0,64}}\d)(?<={_SECRET_LABEL})",
         rf"{_SECRET}{{8,4096}}+",

@@ -50,11 +50,12 @@ def row_key() -> Column:
 
 
 def _hidden_names(docs: DataFrame) -> list[str]:
-    return ["text" if name.lower() == "text" else f"_input_{at}" for at, name in enumerate(docs.columns)]
+    numbered = enumerate(docs.columns)
+    return ["text" if name.lower() == "text" else f"_input_{at}" for at, name in numbered]
 
 
 def set_aside(docs: DataFrame, **added: Column) -> DataFrame:
-    """``added`` and ``text``, with the other columns carried along under names that cannot clash."""
+    """``added`` and ``text``, with the other columns carried under names that cannot clash."""
     return docs.select(*added.values(), "*").toDF(*added, *_hidden_names(docs))
 
 

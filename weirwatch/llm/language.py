@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirwatch.llm.execution import restored, set_aside
+from weirwatch.llm.shipping import shipped
 from weirwatch.llm.words import chunks
 from weirwatch.operators.execution import compute_once
 
@@ -27,6 +28,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
 _SPACE = ord(" ")
+_COUNTS = "lang string, ngram long, count long"
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ def learn_profiles(labelled: DataFrame, size: int = 400) -> LanguageProfiles:
     and only the profiles are collected. More than ``MAX_LANGUAGES`` labels raise ``ValueError``.
     """
     examples = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    partial = examples.mapInArrow(_count_by_language, "lang string, ngram long, count long")
+    partial = shipped(examples).mapInArrow(_count_by_language, _COUNTS)
     counts = partial.groupBy("lang", "ngram").agg(F.sum("count").alias("count"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "ngram"))
     ranked = counts.withColumn("rank", rank).where(F.col("rank") <= size)
@@ -91,8 +93,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     def nearest(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(profiles.nearest, texts.fillna("")), columns=["lang_pred", "score"])
 
-    judged = compute_once(set_aside(docs), "nearest", nearest(F.col("text").cast("string")))
-    return restored(judged, docs, lang_pred=F.col("nearest.lang_pred"), score=F.col("nearest.score"))
+    judged = compute_once(shipped(set_aside(docs)), "best", nearest(F.col("text").cast("string")))
+    return restored(judged, docs, lang_pred=F.col("best.lang_pred"), score=F.col("best.score"))
 
 
 def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:

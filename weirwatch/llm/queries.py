@@ -81,7 +81,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs = _documents(spark, data_dir).withColumn("held_out", held_out)
     profiles = language.learn_profiles(docs.where(~F.col("held_out")))
-    return language.identify_languages(docs.select("doc_id", "held_out", "text"), profiles).drop("text")
+    judged = language.identify_languages(docs, profiles)
+    return judged.select("doc_id", "held_out", "lang_pred", "score")
 
 
 def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:

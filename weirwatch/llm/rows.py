@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from weirwatch.llm.shipping import shipped
+
 BATCH_BYTES = 4 << 20
 
 
 def map_records(
     rows: DataFrame, step: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
 ) -> DataFrame:
-    """Stream each partition's rows through ``step``, holding about ``BATCH_BYTES`` of its output."""
+    """Stream each partition's rows through ``step``, holding ``BATCH_BYTES`` of its output."""
     arrow_schema = to_arrow_schema(T.StructType.fromDDL(schema))
 
     def to_batch(records: list[tuple]) -> pa.RecordBatch:
@@ -33,4 +35,4 @@ def map_records(
         if records:
             yield to_batch(records)
 
-    return rows.mapInArrow(run, schema)
+    return shipped(rows).mapInArrow(run, schema)

@@ -26,6 +26,7 @@ from xxhash import xxh64_intdigest
 from weirwatch.llm.components import component_roots
 from weirwatch.llm.execution import salted_lookup, shuffle_partitions, staged, with_group_minimum
 from weirwatch.llm.parcels import pack, unpack
+from weirwatch.llm.shipping import shipped
 from weirwatch.llm.words import measure_texts
 
 HASH_SEED = 42
@@ -87,7 +88,7 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     # Stated task counts keep Spark from merging partitions that are small before they expand.
     tasks = max(shuffle_partitions(prints), cells // 64)
     distinct = prints.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
-    parcels = distinct.mapInArrow(
+    parcels = shipped(distinct).mapInArrow(
         partial(_replicate, max_distance=max_distance, cells=cells),
         "cell long, fingerprints binary, offsets binary",
     )

@@ -27,7 +27,9 @@ MIN_LANGUAGE_SCORE = 0.2
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def run_stages(spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
+def run_stages(
+    spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]
+) -> DataFrame:
     """Take the documents table through named stages, writing each result to the shared folder."""
     docs = read_corpus_table(spark, data_dir, "documents")
     for name, stage in stages:

@@ -25,6 +25,7 @@ from xxhash import xxh3_128_digest
 
 from weirwatch.llm.execution import shuffle_partitions
 from weirwatch.llm.parcels import pack, unpack
+from weirwatch.llm.shipping import shipped
 from weirwatch.llm.words import RollingHash, Words, id_and_text
 
 # There are as many buckets as blocks. Their number is set so that what one block sends to one
@@ -55,7 +56,7 @@ def remove_repeated_passages(
     """
     if window_words < 1 or first_length < 1:
         raise ValueError("window lengths must be positive")
-    texts = id_and_text(docs)
+    texts = shipped(id_and_text(docs))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     count = math.ceil(max(math.sqrt(size / PARCEL_TEXT_BYTES), size / MAX_BLOCK_BYTES))
     tasks = max(shuffle_partitions(docs), math.ceil(size / (8 * MAX_BLOCK_BYTES)))
@@ -163,7 +164,8 @@ class _Level:
         starts, owners = np.sort(asked.starts[repeated[asked.groups]]), block.words.owners
         growth = longer.length - self.length
         heads, tails = starts[:-growth], starts[growth:]
-        return longer._ask(block, heads[(tails - heads == growth) & (owners[heads] == owners[tails])])
+        unbroken = (tails - heads == growth) & (owners[heads] == owners[tails])
+        return longer._ask(block, heads[unbroken])
 
     def remove(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         """A block's documents without the windows that an earlier document has."""

@@ -61,9 +61,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     mentions = staged(find_mentions(docs), "mentions")
     surrogates = assign_surrogates(mentions.select("kind", "entity").distinct(), key)
     resolved = salted_lookup(mentions, surrogates, ["kind", "entity"], spread_by="row_key")
+    is_name = F.col("kind").isin(*entities.NAME_KINDS)
     findings = resolved.groupBy("row_key").agg(
         F.sort_array(F.collect_set(F.struct("number", _poured().alias("text")))).alias("new"),
-        F.collect_set(F.when(F.col("kind").isin(*entities.NAME_KINDS), F.col("mention"))).alias("names"),
+        F.collect_set(F.when(is_name, F.col("mention"))).alias("names"),
     )
     text, count = F.col("text"), F.coalesce(F.array_size("new"), F.lit(0))
     gaps = F.split(text, entities.mention_pattern(F.col("names")))
@@ -79,7 +80,7 @@ def corpus_key(docs: DataFrame) -> str:
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """One row per mention: ``row_key``, its ``number`` in the text, ``mention``, ``kind``, ``entity``."""
+    """Each ``mention`` with its ``row_key``, ``number`` in the text, ``kind`` and ``entity``."""
     keyed = docs.select(row_key().alias("row_key"), F.col("text").cast("string"))
     keyed = keyed.where(F.col("text").rlike(entities.CUE))
     found = compute_once(keyed, "found", F.regexp_extract_all("text", F.lit(entities.MENTION), 0))
@@ -172,7 +173,7 @@ def _draw(pending: DataFrame, key: str, attempt: int) -> DataFrame:
     """Add a ``surrogate`` that depends on the key, the entity and the attempt alone."""
     seed = F.sha2(F.concat_ws("\n", "kind", "entity", F.lit(attempt), F.lit(_digest(key))), 256)
     growth = attempt // DRAWS_PER_LENGTH
-    filler = F.when(F.col("kind").isin("email", "family_name"), "ba" * growth).otherwise("0" * growth)
+    filler = F.when(F.col("kind").isin("email", "family_name"), "ba").otherwise("0")
     is_hex = (F.col("kind") == "secret") & F.col("entity").rlike("^[0-9A-Fa-f]+$")
     seeded = compute_once(pending, "seed", seed).withColumn("is_hex", is_hex)
 
@@ -183,7 +184,7 @@ def _draw(pending: DataFrame, key: str, attempt: int) -> DataFrame:
         def pick(alphabet: str) -> Column:
             return F.substring(F.lit(alphabet), below(len(alphabet), position).cast("int") + 1, 1)
 
-        cases = (F.when(old.rlike(pattern), pick(letters)) for pattern, letters in ALPHABETS.items())
+        cases = (F.when(old.rlike(pattern), pick(ALPHABETS[pattern])) for pattern in ALPHABETS)
         return F.coalesce(F.when(F.col("is_hex"), pick(HEX_DIGITS)), *cases, old)
 
     def octet(old: Column, position: Column) -> Column:
@@ -192,7 +193,7 @@ def _draw(pending: DataFrame, key: str, attempt: int) -> DataFrame:
         low, size = (F.lit(bounds)[F.length(old) - 1] for bounds in ([1, 10, 100], [9, 90, 155]))
         return (low + below(size, position)).cast("string")
 
-    template = _characters(F.concat(filler, F.lower("entity")))
+    template = _characters(F.concat(F.repeat(filler, growth), F.lower("entity")))
     drawn = compute_once(seeded, "drawn", F.array_join(F.transform(template, redrawn), ""))
     top_level_domain = F.substring_index("entity", ".", -1)
     formats = {

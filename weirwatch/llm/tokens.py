@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -95,7 +95,8 @@ class PreTokenTrie:
             self.terminals[order] = children
             self.level_starts.append(children[-1] + 1)
             more = positions + 1 < ends
-            order, positions, ends, nodes = order[more], positions[more] + 1, ends[more], children[more]
+            order, nodes = order[more], children[more]
+            positions, ends = positions[more] + 1, ends[more]
 
 
 class UnigramModel:
@@ -108,10 +109,12 @@ class UnigramModel:
     _DEAD, _START = 0, 1
 
     def __init__(self, piece_scores: Mapping[str, float]) -> None:
-        beginnings = sorted({piece[: end + 1] for piece in piece_scores for end in range(len(piece))})
+        beginnings = sorted({text for piece in piece_scores for text in accumulate(piece)})
         states = {text: number for number, text in enumerate(["", *beginnings], self._START)}
         moves = {states[text[:-1]] << 21 | ord(text[-1]): states[text] for text in beginnings}
-        self._moves, self._targets = np.array([*sorted(moves.items()), (1 << 62, self._DEAD)]).T.copy()
+        # The closing move is beyond any real one, so every search lands on an entry.
+        moves[1 << 62] = self._DEAD
+        self._moves, self._targets = np.array(sorted(moves.items())).T.copy()
         scores = [piece_scores.get(text, -math.inf) for text in beginnings]
         self._scores = np.array([-math.inf, -math.inf, *scores]) - 1j
         self._unknown_score = min(piece_scores.values(), default=0.0) - UNKNOWN_PENALTY
@@ -138,7 +141,9 @@ class UnigramModel:
             sizes = np.searchsorted(_UTF8_LIMITS, trie.characters[nodes[unknown]], side="right")
             scores[offsets[unknown]] = self._unknown_score - 1j * sizes
             forward[nodes] = np.maximum.reduceat(bases + scores, offsets)
-            holders, states = np.insert(holders, offsets, nodes), np.insert(states, offsets, self._START)
+            # A new piece begins at each node.
+            holders = np.insert(holders, offsets, nodes)
+            states = np.insert(states, offsets, self._START)
             bases, alive = np.insert(bases, offsets, forward[nodes]), states != self._DEAD
             holders, states, bases = holders[alive], states[alive], bases[alive]
         return -forward[trie.terminals].imag.astype(np.int64)

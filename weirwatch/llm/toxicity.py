@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirwatch.llm.execution import staged
+from weirwatch.llm.shipping import shipped
 from weirwatch.llm.words import Words, chunks, id_and_text, measure_texts
 
 # A longer term is left out. One in fewer examples cannot be told from noise.
@@ -28,6 +29,7 @@ MAX_TERM_LENGTH = 40
 MIN_TERM_EXAMPLES = 2
 STEM_LENGTHS = (5, 7)
 
+_EXAMPLE = "doc_id long, labels array<int>, fold long, terms array<string>"
 _MAX_SWEEPS = 30
 _FULL_SWEEP_EVERY = 10
 _TOLERANCE = 0.02
@@ -108,7 +110,7 @@ def classify(docs: DataFrame, chain: Sequence[Link], threshold: float = 0.25) ->
     probability 0. Other input columns are ignored.
     """
     vocabulary = sorted({term for link in chain for term in link.term_weights})
-    weights = np.array([[link.term_weights.get(term, 0.0) for term in vocabulary] for link in chain])
+    weights = np.array([[it.term_weights.get(term, 0.0) for term in vocabulary] for it in chain])
 
     def measure(texts: pa.Array) -> dict[str, np.ndarray]:
         words, chances = Words(texts), {}
@@ -136,7 +138,8 @@ def _distinct_terms(
     stems = (pc.utf8_slice_codeunits(spaced, 0, length) for length in STEM_LENGTHS)
     runs = Words(pc.binary_join_element_wise(spaced, *stems, pa.scalar(" ", spaced.type)))
     if vocabulary is None:
-        vocabulary = runs.distinct.filter(pc.less_equal(pc.utf8_length(runs.distinct), MAX_TERM_LENGTH))
+        is_short = pc.less_equal(pc.utf8_length(runs.distinct), MAX_TERM_LENGTH)
+        vocabulary = runs.distinct.filter(is_short)
     numbers = pc.index_in(runs.distinct, vocabulary).fill_null(-1).to_numpy()[runs.codes]
     offsets = np.searchsorted(runs.owners[numbers >= 0], np.arange(len(lowered) + 1))
     by_word = pa.ListArray.from_arrays(offsets, numbers[numbers >= 0]).take(words.codes)
@@ -166,7 +169,7 @@ def _examples(
     chosen = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "labels")
     chosen = chosen.agg(F.min("text").alias("text"))
     folded = chosen.withColumn("fold", F.pmod(F.xxhash64("text"), settings.folds))
-    return folded.mapInArrow(_with_terms, "doc_id long, labels array<int>, fold long, terms array<string>")
+    return shipped(folded).mapInArrow(_with_terms, _EXAMPLE)
 
 
 def _select_terms(
@@ -179,8 +182,12 @@ def _select_terms(
     """
     models = [(number, fold) for number in range(categories - 1) for fold in range(settings.folds)]
     models += [(number, settings.folds) for number in range(categories)]
-    labels = [F.when(F.col("fold") != fold, F.col("labels")[number]) for number, fold in models]
-    tallies = F.array(*(F.struct(F.count(it).alias("seen"), F.sum(it).alias("hits")) for it in labels))
+
+    def tally(number: int, held_out: int) -> Column:
+        label = F.when(F.col("fold") != held_out, F.col("labels")[number])
+        return F.struct(F.count(label).alias("seen"), F.sum(label).alias("hits"))
+
+    tallies = F.array(*(tally(*model) for model in models)).alias("tallies")
     totals = examples.agg(tallies).first()[0]
 
     def association(model: int) -> Column:
@@ -189,7 +196,7 @@ def _select_terms(
         statistic = F.try_divide((hits * total - seen * positives) ** 2, seen * (total - seen))
         return F.when(seen >= MIN_TERM_EXAMPLES, statistic)
 
-    counted = examples.withColumn("term", F.explode("terms")).groupBy("term").agg(tallies.alias("tallies"))
+    counted = examples.withColumn("term", F.explode("terms")).groupBy("term").agg(tallies)
     scores = F.posexplode(F.array(*map(association, range(len(models))))).alias("model", "score")
     rank = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("score"), "term"))
     ranked = counted.select("term", scores).where(F.col("score") > 0).withColumn("rank", rank)
@@ -206,7 +213,9 @@ def _postings(term_lists) -> dict[str, np.ndarray]:
     return dict(zip(terms.dictionary.to_pylist(), np.split(rows, np.cumsum(np.bincount(codes)))))
 
 
-def _fit_logistic(inputs: list[tuple], targets: np.ndarray) -> tuple[float, list[float], np.ndarray]:
+def _fit_logistic(
+    inputs: list[tuple], targets: np.ndarray
+) -> tuple[float, list[float], np.ndarray]:
     """The bias, the weights and every row's probability, by proximal coordinate descent.
 
     An input is (its rows, its values there, its L1 penalty, its L2 penalty). Rows whose target is

@@ -57,7 +57,7 @@ class WebArchive:
         """
         if self.index.exists():
             raise FileExistsError(f"{self.folder.path} already holds an archive")
-        payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload")
+        payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
         rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload)
         can_refer = (F.length("payload") >= min_revisit_bytes) & F.col("page_id").isNotNull()
         rows = with_group_minimum(
@@ -109,6 +109,7 @@ def _write_records(pages: Iterator[tuple], folder: str, date: str) -> Iterator[t
                 "WARC-Target-URI": _target_uri(url),
                 "WARC-Payload-Digest": f"sha256:{digest}",
                 "WARC-Page-ID": page_id,
+                "Content-Type": "application/http;msgtype=response",
             }
             if original:
                 fields |= {
@@ -119,7 +120,7 @@ def _write_records(pages: Iterator[tuple], folder: str, date: str) -> Iterator[t
                 }
             http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
             block = _head("HTTP/1.1 200 OK", http) + (b"" if original else payload)
-            fields |= {"Content-Type": "application/http;msgtype=response", "Content-Length": len(block)}
+            fields["Content-Length"] = len(block)
             member = writer.append(_head("WARC/1.1", fields) + block + _HEAD_END)
             yield url, digest, not original, *member
 

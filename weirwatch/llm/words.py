@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirwatch.llm.shipping import shipped
+
 # Texts are handled this many bytes at a time, so working arrays do not grow with an Arrow batch.
 CHUNK_BYTES = 2 << 20
 
@@ -103,4 +105,4 @@ def measure_texts(
         for chunk in chunks(batches, chunk_bytes):
             yield pa.record_batch({"doc_id": chunk["doc_id"], **measure(chunk["text"])})
 
-    return id_and_text(docs).mapInArrow(run, f"doc_id long, {schema}")
+    return shipped(id_and_text(docs)).mapInArrow(run, f"doc_id long, {schema}")
