@@ -39,14 +39,14 @@ def best_count(word, pieces):
     st.lists(st.text("abé漢😀\x00", min_size=1, max_size=8), unique=True),
 )
 def test_shared_scores_equal_trying_every_segmentation(pieces, words):
-    trie = tokens.PreTokenTrie(pa.array(words, pa.string()))
+    trie = tokens.PreTokenTrie(pa.array(["▁" + word for word in words], pa.string()))
     counts = tokens.UnigramModel(pieces).terminal_counts(trie)
     assert counts.tolist() == [best_count(word, pieces) for word in words]
 
 
 def test_each_prefix_is_one_node():
     words = ["river", "rivers", "rive", "rain", "r"]
-    prefixes = {("▁" + word)[:end] for word in words for end in range(len(word) + 2)}
+    prefixes = {word[:end] for word in words for end in range(len(word) + 1)}
     assert tokens.PreTokenTrie(pa.array(words)).level_starts[-1] == len(prefixes)
 
 
@@ -60,7 +60,8 @@ def test_documents_sum_their_words(corpus):
 
 
 def test_a_very_long_word_is_counted_whole(corpus):
-    assert tokens.count_tokens(corpus([(1, "a" * 3000)]), PIECES).first().n_tokens == 3000
+    counted = tokens.count_tokens(corpus([(1, "a" * 2_000_000), (2, "漢" * 1000)]), PIECES)
+    assert [row.n_tokens for row in counted.collect()] == [2_000_000, 1 + 3 * 1000]
 
 
 def test_empty_table(corpus):

@@ -21,8 +21,8 @@ SURROGATE_KEY = "spark.weirwatch.llm.surrogates.secret"
 TOKENIZER_MODEL = "spark.weirwatch.llm.tokenizerModel"
 DEFAULT_TOKENIZER_FILE = "piece_bpe_32k.model"
 
-# Prose in a learned language scores far above this, other scripts and random letters below.
-MIN_LANGUAGE_SCORE = 0.2
+# Prose in a learned language scores 0.4 or more, random letters about 0.2 and other scripts 0.
+MIN_LANGUAGE_SCORE = 0.3
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 

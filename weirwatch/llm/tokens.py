@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from weirwatch.llm.words import Words, measure_texts
 
 WORD_START = "▁"
+MAX_PRE_TOKEN_LENGTH = 256
 
 # One trie holds the pre-tokens of this much text. That bounds memory and never changes a count.
 TRIE_TEXT_BYTES = 12 << 20
@@ -49,9 +50,10 @@ def read_piece_scores(model_file: str) -> dict[str, float]:
 def count_tokens(docs: DataFrame, piece_scores: Mapping[str, float]) -> DataFrame:
     """Count the tokens in the likeliest segmentation of each text into the given pieces.
 
-    A pre-token is a word with ``WORD_START`` before it. Each task inserts the distinct pre-tokens
-    of its own texts in a trie, so nothing is shuffled. Of equally likely segmentations the shorter
-    counts. A character that is no piece counts as its UTF-8 bytes.
+    A pre-token is a word with ``WORD_START`` before it; one of over ``MAX_PRE_TOKEN_LENGTH``
+    characters goes on in further pre-tokens. Each task inserts the distinct pre-tokens of its own
+    texts in a trie, so nothing is shuffled. Of equally likely segmentations the shorter counts. A
+    character that is no piece counts as its UTF-8 bytes.
 
     Returns ``doc_id``, ``n_words`` and ``n_tokens`` for every input row, repeated rows and null
     ids included. A null or empty text has no tokens, and a long one is counted whole. Other input
@@ -61,33 +63,40 @@ def count_tokens(docs: DataFrame, piece_scores: Mapping[str, float]) -> DataFram
 
     def measure(texts: pa.Array) -> dict[str, np.ndarray]:
         words = Words(texts)
-        counts = model.terminal_counts(PreTokenTrie(words.distinct))
+        pre_tokens = _pre_tokens(words.distinct)
+        terminal_counts = model.terminal_counts(PreTokenTrie(pre_tokens.distinct))
+        counts = pre_tokens.total(terminal_counts[pre_tokens.codes])
         return {"n_words": words.counts, "n_tokens": words.total(counts[words.codes])}
 
     return measure_texts(docs, measure, "n_words long, n_tokens long", TRIE_TEXT_BYTES)
 
 
+def _pre_tokens(words: pa.Array) -> Words:
+    marked = pc.utf8_replace_slice(words, 0, 0, WORD_START)
+    return Words(pc.replace_substring_regex(marked, f".{{{MAX_PRE_TOKEN_LENGTH}}}", r"\0 "))
+
+
 class PreTokenTrie:
-    """A trie of the pre-tokens of distinct words, with one node per prefix, held level by level.
+    """A trie of distinct pre-tokens, with one node per prefix, held level by level.
 
     Node 0 is the root. The nodes of depth ``d`` are those from ``level_starts[d]`` up to the next
-    level's start. Each has its ``parents`` and last ``characters``, and word ``w`` ends at node
-    ``terminals[w]``.
+    level's start. Each has its ``parents`` and last ``characters``, and pre-token ``p`` ends at
+    node ``terminals[p]``.
     """
 
-    def __init__(self, words: pa.Array) -> None:
-        order = pc.sort_indices(words).to_numpy()
-        text = "".join(WORD_START + word for word in words.take(order).to_pylist())
+    def __init__(self, pre_tokens: pa.Array) -> None:
+        order = pc.sort_indices(pre_tokens).to_numpy()
+        text = "".join(pre_tokens.take(order).to_pylist())
         points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        lengths = pc.utf8_length(words).to_numpy()[order] + len(WORD_START)
+        lengths = pc.utf8_length(pre_tokens).to_numpy()[order]
         ends = np.cumsum(lengths)
-        positions, nodes = ends - lengths, np.zeros(len(words), np.int64)
+        positions, nodes = ends - lengths, np.zeros(len(order), np.int64)
         self.parents = np.zeros(len(points) + 1, np.int64)
         self.characters = np.zeros(len(points) + 1, np.int64)
-        self.terminals = np.zeros(len(words), np.int64)
+        self.terminals = np.zeros(len(order), np.int64)
         self.level_starts = [0, 1]
         while len(order):
-            # In sorted order, words with the same prefix are neighbours.
+            # In sorted order, pre-tokens with the same prefix are neighbours.
             characters = points[positions]
             branches = np.diff(nodes << 21 | characters, prepend=-1) != 0
             children = self.level_starts[-1] + np.cumsum(branches) - 1
@@ -120,10 +129,10 @@ class UnigramModel:
         self._unknown_score = min(piece_scores.values(), default=0.0) - UNKNOWN_PENALTY
 
     def terminal_counts(self, trie: PreTokenTrie) -> np.ndarray:
-        """The number of tokens of each word in the trie.
+        """The number of tokens of each pre-token in the trie.
 
         The best segmentation of a prefix depends on nothing after it, so each node's forward score
-        is worked out once, for all words that pass through it. A level hands down its *open*
+        is worked out once, for all that pass through it. A level hands down its *open*
         pieces: those begun at an ancestor and not yet ruled out, with that ancestor's score.
         """
         forward = np.zeros(trie.level_starts[-1], complex)
