@@ -131,6 +131,14 @@ def test_only_wanted_messages_are_cached(spark, small_tables, plan):
     }
 
 
+@pytest.mark.parametrize("count", [0, 5])
+def test_messages_are_counted_also_when_none_is_wanted(spark, count):
+    with caching() as keep:
+        batch = Batch(spark.range(count).repartition(2), "job", 0, keep, {"read": 0, "kept": 0}, {})
+        batch.sift(F.col("id") < 0, "read", kept=True)
+    assert batch.totals == {"read": count, "kept": 0}
+
+
 def test_many_slices_get_a_task_each(spark, monkeypatch):
     monkeypatch.setattr(series, "ROWS_PER_SLICE", 50)
     sliced = series.Series.cut(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -108,7 +108,13 @@ def _examples(rows: DataFrame, profile: TrainingProfile, settings: ForestSetting
     return dealt.sortWithinPartitions(*FEATURES, "value")
 
 
+def _rounded(figures: dict[str, float]) -> dict[str, float]:
+    """The last digits of a sum depend on the order of the rows, and could tip one over a split."""
+    return {name: float(f"{figure:.6g}") for name, figure in figures.items()}
+
+
 def _with_vector(rows: DataFrame, profile: TrainingProfile) -> DataFrame:
+    profile = replace(profile, means=_rounded(profile.means), scales=_rounded(profile.scales))
     # One absurd reading can overflow a feature's scale. That feature then carries no information.
     scaled = {name: F.coalesce(finite(z), F.lit(0.0)) for name, z in profile.standardised().items()}
     assembler = VectorAssembler(inputCols=list(scaled), outputCol="_vector")

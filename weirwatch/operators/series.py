@@ -28,8 +28,8 @@ ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 24
 
-# So few rows stay in one slice, which keeps the micro-batches of a quiet stream short.
-UNCUT_ROWS = 1_000
+# One task sorts so few rows in less time than it takes to sample cuts, so they stay in one slice.
+UNCUT_ROWS = 50_000
 
 _SLICES_PER_CORE = 2
 _CARRIED = "_carried"
