@@ -132,6 +132,13 @@ def test_writers_that_race_for_the_next_number_all_get_one(spark, work):
     assert [(entries[n] / "note").read_json()["writer"] for n in numbers] == list(range(40))
 
 
+def test_unnumbered_upserts_that_race_are_all_kept(spark, work):
+    table = readings_table(work)
+    batches = [writes(spark, [{"write_no": n, "id": f"m{n}"}]) for n in range(4)]
+    concurrently(spark, *(partial(table.upsert, batch, "job") for batch in batches))
+    assert table.read().count() == 4
+
+
 def test_a_table_keeps_one_way_of_merging(spark, work):
     batch = writes(spark, [{"write_no": 1, "id": "a"}])
     readings_table(work, OnConflict.REPLACE).upsert(batch, "job")

@@ -14,10 +14,9 @@ from weirwatch.functions.times import instant, iso_text
 from weirwatch.jobs.reporting import report
 from weirwatch.operators import export
 from weirwatch.operators.events import encode_readings, reading_key, without_broken_sources
-from weirwatch.operators.execution import caching
 from weirwatch.operators.series import SLICE, Series, row_number
 from weirwatch.sources.feeds import Feed
-from weirwatch.sources.folders import Folder, publish
+from weirwatch.sources.folders import Folder, publish, staged
 
 REGION_MESSAGE = schemas.record(
     schemas.MESSAGE, line_no=schemas.LONG, producer_region=schemas.TEXT, send_no=schemas.LONG
@@ -59,14 +58,13 @@ def publish_by_region(
         "msg_key": F.coalesce("point_notation", "point_ref", "source_id"),
         "payload": export.record_payload(**stamps),
     }
-    with caching() as keep:
-        lines = keep(export.with_sender_and_time(lines))
-        rejected = publish(export.rejected_lines(lines), output / "rejected_lines").count()
-        records = export.accepted_records(lines).where(region.isin(list(regions)))
-        messages = export.in_sending_order(records, "line_no", limit).withColumns(columns)
-        parts = _in_parts(messages, REGION_MESSAGE.names)
-        feed.publish(parts, "export", group_by=["producer_region", "part"])
-        held = dict.fromkeys(regions, 0) | dict(records.groupBy(region).count().collect())
+    lines = staged(export.with_sender_and_time(lines), "export")
+    rejected = publish(export.rejected_lines(lines), output / "rejected_lines").count()
+    records = export.accepted_records(lines).where(region.isin(list(regions)))
+    messages = export.in_sending_order(records, "line_no", limit).withColumns(columns)
+    parts = _in_parts(messages, REGION_MESSAGE.names)
+    feed.publish(parts, "export", group_by=["producer_region", "part"])
+    held = dict.fromkeys(regions, 0) | dict(records.groupBy(region).count().collect())
     sent = {name: min(count, limit or count) for name, count in held.items()}
     return report(output, "publish", sent=sent, total=sum(sent.values()), rejected_lines=rejected)
 
@@ -79,13 +77,13 @@ def publish_in_file_order(lines: DataFrame, feed: Feed, output: Folder) -> dict:
         "msg_key": F.coalesce("source_id", F.col("record_no").cast("string")),
         "payload": export.record_payload(),
     }
-    with caching() as keep:
-        rejected = publish(export.rejected_lines(keep(lines)), output / "rejected_lines").count()
-        records = export.accepted_records(lines)
-        numbered = Series.cut(records, [], ["line_no"]).running(record_no=row_number()).rows
-        messages = _in_parts(numbered.withColumns(columns), NUMBERED_MESSAGE.names)
-        feed.publish(messages, "export", group_by=["part"])
-        return report(output, "publish_legacy", sent=records.count(), rejected_lines=rejected)
+    lines = staged(lines, "export")
+    rejected = publish(export.rejected_lines(lines), output / "rejected_lines").count()
+    records = export.accepted_records(lines)
+    numbered = Series.cut(records, [], ["line_no"]).running(record_no=row_number()).rows
+    messages = _in_parts(numbered.withColumns(columns), NUMBERED_MESSAGE.names)
+    feed.publish(messages, "export", group_by=["part"])
+    return report(output, "publish_legacy", sent=records.count(), rejected_lines=rejected)
 
 
 def publish_readings(readings: DataFrame, feed: Feed, output: Folder) -> dict:

@@ -237,3 +237,10 @@ def scratch_folder(spark: SparkSession, name: str) -> Folder:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         shared = _process_folder()
     return Folder(spark, shared) / "weirwatch" / f"{name}-{uuid.uuid4().hex}"
+
+
+def staged(rows: DataFrame, name: str) -> DataFrame:
+    """Compute ``rows`` once, into a table in a scratch folder that outlives any executor."""
+    folder = scratch_folder(rows.sparkSession, name)
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -14,6 +14,7 @@ share of the snapshot, the months that they touch are rewritten, and the others
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -116,8 +117,6 @@ class KeyedTable:
         :meth:`read_between` from doing so.
         """
         self._define()
-        if batch is None:
-            batch = self._contents().last_batches.get(writer, -1) + 1
         if "write_no" not in writes.columns:
             upserts = sum(last + 1 for last in self._contents().last_batches.values())
             writes = writes.withColumn("write_no", F.lit(upserts))
@@ -128,9 +127,7 @@ class KeyedTable:
                 rows = rows.union(self.merge.as_oldest(self._stored_for(self._contents(), writes)))
             self.merge.combine(rows, F.lit(whole_rows).alias(_WHOLE)).write.parquet(draft.path)
 
-        patch = _patch_path(writer, batch)
-        self._at(patch).commit(write)
-        contents = self._contents()
+        patch, contents = self._add_patch(write, writer, batch), self._contents()
         if self._is_heavy(contents):
             self._rewrite_snapshot(contents)
         elif len(contents.patches) >= self.compaction.patch_count:
@@ -214,6 +211,17 @@ class KeyedTable:
         """Have ``write`` fill a version and describe it, unless another writer was first."""
         self._versions[version].commit(lambda draft: (draft / "about").write_json(write(draft)))
 
+    def _add_patch(self, write: Callable[[Folder], None], writer: str, batch: int | None) -> str:
+        if batch is not None:
+            self._at(_patch_path(writer, batch)).commit(write)
+            return _patch_path(writer, batch)
+        draft = (self.folder / "patches").draft(write)
+        for number in itertools.count(self._contents().last_batches.get(writer, -1) + 1):
+            patch = self._at(_patch_path(writer, number))
+            patch.parent().create()
+            if draft.move_to(patch):
+                return _patch_path(writer, number)
+
     def _batches(self, writer: str, after: int) -> Iterator[int]:
         folder = self.folder / "patches" / writer
         for group in folder.names():
