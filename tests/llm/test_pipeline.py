@@ -10,8 +10,8 @@ import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.conftest import ODD_DOCS, prose
 from weirwatch.llm import queries, stages
-from weirwatch.llm.execution import staged
 from weirwatch.llm.tables import DOCUMENT_COLUMNS, TABLES
+from weirwatch.sources.folders import staged
 
 ITEM = prose(50, 30)
 PLANTED = {

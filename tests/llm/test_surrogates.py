@@ -62,6 +62,14 @@ def test_formats_stay_and_values_go(new):
     assert re.match(r'token = "[0-9a-f]{32}" and DE\d\d( \d{4}){4} \d\d$', new[4])
 
 
+def test_ipv6_addresses_and_api_keys(corpus):
+    text = "2001:db8::8a2e:370 and std::vector at 12:30:45 use sk-madeUp0123456789madeUp"
+    (row,) = surrogates.replace_personal_data(corpus([(1, text)]), "test key").collect()
+    hex_groups = "[0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]{4}:[0-9a-f]{3}"
+    assert re.fullmatch(rf"{hex_groups} and std::vector at 12:30:45 use sk-\w{{22}}", row.text)
+    assert row.n_replaced == 2 and "8a2e" not in row.text and "madeUp" not in row.text
+
+
 def test_check_digits_are_valid(new):
     digits = [int(digit) for digit in new[3][5:24].replace(" ", "")]
     assert digits[0] == 4

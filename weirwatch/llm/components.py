@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirwatch.llm.execution import staged
+from weirwatch.sources.folders import staged
 
 
 def component_roots(links: DataFrame) -> DataFrame:

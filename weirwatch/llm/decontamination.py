@@ -17,8 +17,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirwatch.llm.execution import join_findings, restored, row_key, staged
+from weirwatch.llm.execution import join_findings, restored, row_key
 from weirwatch.operators.execution import compute_once
+from weirwatch.sources.folders import staged
 
 # Words are lower-cased runs of letters and digits, so case and punctuation do not hide an item.
 SEPARATORS = r"\P{LD}+"

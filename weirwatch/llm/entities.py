@@ -28,9 +28,13 @@ TITLES = "Dr Frau Herr Miss Mlle Mme Mr Mrs Ms Prof Señor Señora Sr Sra".split
 # Endings of Slavic and Greek family names that agree with the bearer's gender.
 GENDERED_ENDINGS = "ов ова ев ева ин ина ский ская ski ska ος ου ης η ας".split()
 
+# How the keys of some widely used services begin.
+API_KEY_PREFIX = "AKIA|ghp_|sk-|xoxb-"
+
 _WORD_START = r"(?<![a-z\p{Ll}\p{Lu}\p{N}])"
 _WORD_END = r"(?![\p{Ll}\p{Lu}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = "[0-9A-Fa-f]{1,4}"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _TITLE = "|".join(TITLES)
 _FAMILY = rf"(?!(?:{_TITLE}){_WORD_END})\p{{Lu}}[\p{{Ll}}\p{{Lu}}]{{0,40}}+"
@@ -49,6 +53,11 @@ KINDS = {
         "",
     ),
     "ip_address": (r"(?=\d)(?<!\d\.)", rf"{_OCTET}(?:\.{_OCTET}){{3}}", r"(?!\.\d)"),
+    "ipv6_address": (
+        r"(?=[2-3fF][0-9A-Fa-f]{3}:)(?=.{0,3}\d)",
+        rf"{_HEXTET}(?::{_HEXTET}){{7}}|(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}",
+        "",
+    ),
     "card": (r"(?=\d)(?<!\d\.)", r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}", ""),
     "national_id": ("", r"\d{3}-\d\d-\d{4}", ""),
     "phone": (
@@ -58,6 +67,7 @@ KINDS = {
         "",
     ),
     "iban": ("", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?", ""),
+    "api_key": ("", rf"(?:{API_KEY_PREFIX})(?={_SECRET}{{0,64}}\d){_SECRET}{{16,256}}+", ""),
     "given_name": (r"(?=\p{Lu})", _GIVEN, rf"(?= (?:\p{{Lu}}\. )?{_FAMILY})"),
     "family_name": (rf"(?=\p{{Lu}})(?<= )(?<={_BEFORE_FAMILY} )", _FAMILY, ""),
     "secret": (

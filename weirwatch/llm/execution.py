@@ -1,19 +1,10 @@
-"""Cutting lineage, and grouping by keys of which one may hold a large share of all rows."""
+"""Joins and groupings that survive hot keys, repeated ids and clashing column names."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirwatch.sources.folders import scratch_folder
-
-
-def staged(rows: DataFrame, name: str) -> DataFrame:
-    """Compute ``rows`` once, into a table in the shared folder that outlives any executor."""
-    folder = scratch_folder(rows.sparkSession, name)
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
-
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirwatch.llm.execution import staged
+from weirwatch.sources.folders import staged
 
 # A bucket is numbered in this many independent lanes, so no task sees a whole bucket.
 LANES = 1024

@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from weirwatch.llm.components import component_roots
-from weirwatch.llm.execution import salted_lookup, shuffle_partitions, staged, with_group_minimum
+from weirwatch.llm.execution import salted_lookup, shuffle_partitions, with_group_minimum
 from weirwatch.llm.parcels import pack, unpack
 from weirwatch.llm.shipping import shipped
 from weirwatch.llm.words import measure_texts
+from weirwatch.sources.folders import staged
 
 HASH_SEED = 42
 COVERING_RADIUS = 1

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.llm import decontamination, language, packing, simhash, surrogates, tokens
-from weirwatch.llm.execution import staged
 from weirwatch.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
+from weirwatch.sources.folders import staged
 
 # Session settings: the key of the surrogates, and the SentencePiece model that counts tokens.
 SURROGATE_KEY = "spark.weirwatch.llm.surrogates.secret"

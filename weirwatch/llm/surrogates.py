@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.llm import entities
-from weirwatch.llm.execution import join_findings, restored, row_key, salted_lookup, staged
+from weirwatch.llm.execution import join_findings, restored, row_key, salted_lookup
 from weirwatch.operators.execution import compute_once
+from weirwatch.sources.folders import staged
 
 # A character that matches a pattern is redrawn from its alphabet, the first that fits. Vowels stay
 # vowels and consonants consonants, so a word keeps its script and can still be pronounced.
@@ -37,10 +38,11 @@ HEX_DIGITS = "0123456789abcdef"
 # After this many collisions in a row a format counts as used up, and the surrogate gets longer.
 DRAWS_PER_LENGTH = 8
 
-# The part of a mention that stays as it is: a country code, or the gendered ending of a name.
-_KEPT_HEADS = {"phone": r"^\+\d{1,3}(?=\D)"}
+# The part of a mention that stays as it is: a country code, a key's prefix, a name's ending.
+_KEPT_HEADS = {"phone": r"^\+\d{1,3}(?=\D)", "api_key": f"^(?:{entities.API_KEY_PREFIX})"}
 _KEPT_TAILS = {"family_name": f"(?iu)(?<=..)(?:{'|'.join(entities.GENDERED_ENDINGS)})$"}
 _NUMBER_KINDS = ("card", "national_id", "phone", "iban")
+_CASE_SENSITIVE_KINDS = ("api_key", "secret")
 _SEPARATOR = "[^0-9A-Za-z]"
 
 
@@ -143,7 +145,7 @@ def _parts() -> tuple[Column, Column, Column]:
 def _entity() -> Column:
     body, is_number = _parts()[1], F.col("kind").isin(*_NUMBER_KINDS)
     bare = F.when(is_number, F.regexp_replace(body, _SEPARATOR, "")).otherwise(body)
-    return _by_kind({"secret": body}, F.lower(bare))
+    return F.when(F.col("kind").isin(*_CASE_SENSITIVE_KINDS), body).otherwise(F.lower(bare))
 
 
 def _poured() -> Column:
@@ -174,7 +176,7 @@ def _draw(pending: DataFrame, key: str, attempt: int) -> DataFrame:
     seed = F.sha2(F.concat_ws("\n", "kind", "entity", F.lit(attempt), F.lit(_digest(key))), 256)
     growth = attempt // DRAWS_PER_LENGTH
     filler = F.when(F.col("kind").isin("email", "family_name"), "ba").otherwise("0")
-    is_hex = (F.col("kind") == "secret") & F.col("entity").rlike("^[0-9A-Fa-f]+$")
+    is_hex = F.col("kind").isin("secret", "ipv6_address") & F.col("entity").rlike("^[0-9A-Fa-f:]+$")
     seeded = compute_once(pending, "seed", seed).withColumn("is_hex", is_hex)
 
     def below(limit: Column | int, position: Column) -> Column:
@@ -185,7 +187,7 @@ def _draw(pending: DataFrame, key: str, attempt: int) -> DataFrame:
             return F.substring(F.lit(alphabet), below(len(alphabet), position).cast("int") + 1, 1)
 
         cases = (F.when(old.rlike(pattern), pick(ALPHABETS[pattern])) for pattern in ALPHABETS)
-        return F.coalesce(F.when(F.col("is_hex"), pick(HEX_DIGITS)), *cases, old)
+        return F.coalesce(F.when(F.col("is_hex") & (old != ":"), pick(HEX_DIGITS)), *cases, old)
 
     def octet(old: Column, position: Column) -> Column:
         if growth:

@@ -20,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirwatch.llm.execution import staged
 from weirwatch.llm.shipping import shipped
 from weirwatch.llm.words import Words, chunks, id_and_text, measure_texts
+from weirwatch.sources.folders import staged
 
 # A longer term is left out. One in fewer examples cannot be told from noise.
 MAX_TERM_LENGTH = 40

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from weirwatch.llm.archive_files import MemberReader, MemberWriter
 from weirwatch.llm.capture_index import CaptureIndex
-from weirwatch.llm.execution import shuffle_partitions, staged, with_group_minimum
+from weirwatch.llm.execution import shuffle_partitions, with_group_minimum
 from weirwatch.llm.rows import map_records
-from weirwatch.sources.folders import Folder
+from weirwatch.sources.folders import Folder, staged
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
