@@ -1,10 +1,16 @@
-"""From raw documents to training batches: filter, deduplicate, decontaminate, redact and pack."""
+"""From raw documents to training batches: filter, deduplicate, decontaminate, redact and pack.
+
+Run it with ``spark-submit corpus_pipeline.py <corpus folder> <output folder>``.
+"""
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weirwatch.llm import stages
+from weirwatch.session import build_session
 
 STAGES = [
     ("language_id", stages.keep_known_languages),
@@ -18,3 +24,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``; each reads the Parquet of the one before."""
     return stages.run_stages(spark, sf_dir, STAGES)
+
+
+def main() -> None:
+    """Write the batches of the corpus that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed sequences")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
