@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from contextlib import ExitStack
+from urllib.parse import quote
 
 from pyarrow import fs
 
@@ -16,7 +17,7 @@ _GZIP = 31
 
 
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1).replace(" ", "%20"))
+    return fs.FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
 class MemberWriter(ExitStack):
