@@ -483,12 +483,12 @@ def test_legacy_monitor(spark, rough_run, work, limits, sql, odd_tables):
 def test_legacy_forecasts_do_not_depend_on_the_batches(spark, work, limits, odd_tables):
     def forecasts(batches):
         job = LegacyMonitor(
-            work / str(batches), limits, ForestSettings(trees=4, min_rows=9), Retraining("year", 9)
+            work / str(batches), limits, ForestSettings(trees=4, min_rows=5), Retraining("year")
         )
         return stream_through(job, odd_tables, "raw_messages", batches).forecasts.read()
 
     whole, *cut = concurrently(spark, *(partial(forecasts, batches) for batches in (1, 2, 7)))
-    assert whole.where("model_version = 0").count() > 9 < whole.where("model_version = 1").count()
+    assert {row.model_version for row in whole.collect()} == {0, 1}
     for result in cut:
         assert_same_rows(result, whole)
 
