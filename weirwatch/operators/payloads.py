@@ -17,7 +17,7 @@ from weirwatch.operators.execution import compute_once
 _SEAL = f"_{secrets.token_hex(12)}"
 
 
-def _enveloped(json: Column, kind: T.DataType) -> Column:
+def _enveloped(json: Column, kind: T.DataType, non_finite: bool) -> Column:
     """The text read as the first of two values, of which the second is the seal.
 
     ``from_json`` stops after one value and ignores what follows. In the envelope, anything but
@@ -28,7 +28,7 @@ def _enveloped(json: Column, kind: T.DataType) -> Column:
         seal, kind = f"{{{seal}:true}}", schemas.record(kind, **{_SEAL: schemas.FLAG})
     options = {
         "allowSingleQuotes": False,
-        "allowNonNumericNumbers": False,
+        "allowNonNumericNumbers": non_finite,
         "columnNameOfCorruptRecord": "_broken",
     }
     layout = schemas.record(**{_SEAL: T.ArrayType(kind)}, _broken=schemas.TEXT)
@@ -43,12 +43,15 @@ def _opened(envelope: Column, kind: T.DataType) -> Column:
     return F.when(envelope["_broken"].isNull() & (seal == _SEAL), value)
 
 
-def with_parsed(rows: DataFrame, name: str, json: Column, kind: T.DataType) -> DataFrame:
+def with_parsed(
+    rows: DataFrame, name: str, json: Column, kind: T.DataType, non_finite: bool = False
+) -> DataFrame:
     """Add ``name``: the text read as ``kind``, or null unless it is exactly one such JSON value.
 
-    ``kind`` is text, which takes any value, or a struct, which comes with one further field.
+    ``kind`` is text, which takes any value, or a struct, which comes with one further field. With
+    ``non_finite``, NaN and the infinities pass for numbers.
     """
-    parsed = compute_once(rows, name, _enveloped(json, kind))
+    parsed = compute_once(rows, name, _enveloped(json, kind, non_finite))
     return parsed.withColumn(name, _opened(F.col(name), kind))
 
 

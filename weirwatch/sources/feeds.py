@@ -6,17 +6,20 @@ of feed.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl, unquote, urlsplit
 
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from weirwatch import schemas
-from weirwatch.sources.folders import Folder, Numbered
+from weirwatch.sources.folders import Folder, Numbered, read_parquet
 
 # The most that one micro-batch takes from a feed, however far the reader has fallen behind.
 BATCHES_PER_TRIGGER = 2
@@ -25,7 +28,9 @@ RECORDS_PER_CORE_AND_TRIGGER = 250_000
 
 # A Kafka record's number is its broker time in milliseconds, shifted by this many bits.
 _MILLISECOND_BITS = 21
-_MARKER = "batch.done"
+
+# Each batch of a folder feed has one file of this name, without rows, for streams to follow.
+_MARKER = "whole.parquet"
 
 
 @dataclass(frozen=True)
@@ -90,7 +95,7 @@ class FolderFeed:
 
         def write(draft: Folder) -> None:
             files.parquet(draft.path)
-            (draft / _MARKER).write_json({})
+            (draft / _MARKER).write_bytes(_no_messages())
 
         Numbered(self.folder / writer, "batch").add(write, batch)
 
@@ -102,31 +107,36 @@ class FolderFeed:
 
     def read(self, schema: T.StructType = schemas.MESSAGE) -> DataFrame:
         """All messages so far. ``schema`` may name further columns that were published."""
-        return _data_files(self.folder.spark.read, schema).parquet(self.folder.create().path)
+        return read_parquet(self.folder.spark, schema, [self.folder.create()])
 
     def stream(self) -> DataFrame:
         """Each trigger takes files up to a size, so it can split a published batch."""
         spark = self.folder.spark
         size = BYTES_PER_CORE_AND_TRIGGER * spark.sparkContext.defaultParallelism
-        reader = _data_files(spark.readStream, schemas.MESSAGE).option("maxBytesPerTrigger", size)
-        return reader.parquet(self.folder.create().path)
+        reader = spark.readStream.schema(schemas.MESSAGE).option("maxBytesPerTrigger", size)
+        return reader.option("recursiveFileLookup", "true").parquet(self.folder.create().path)
 
     def in_order(self, batches_per_trigger: int = BATCHES_PER_TRIGGER) -> BatchedStream:
         """Each trigger takes a few published batches whole, by following their marker files."""
         spark = self.folder.spark
         markers = spark.readStream.option("maxFilesPerTrigger", batches_per_trigger).text(
-            self.folder.create().path, pathGlobFilter=_MARKER, recursiveFileLookup=True
+            self.folder.create().path,
+            wholetext=True,
+            pathGlobFilter=_MARKER,
+            recursiveFileLookup=True,
         )
 
         def load(found: DataFrame, memory: dict) -> DataFrame:
-            batches = [unquote(path).rpartition("/")[0] for (path,) in found.collect()]
-            return _data_files(spark.read, schemas.MESSAGE).parquet(*batches)
+            batches = [Folder(spark, unquote(path)).parent() for (path,) in found.collect()]
+            return read_parquet(spark, schemas.MESSAGE, batches)
 
         return BatchedStream(markers.select("_metadata.file_path"), load)
 
 
-def _data_files(reader, schema: T.StructType):
-    return reader.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+def _no_messages() -> bytes:
+    content = io.BytesIO()
+    pq.ParquetWriter(content, to_arrow_schema(schemas.MESSAGE)).close()
+    return content.getvalue()
 
 
 @dataclass(frozen=True)
