@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from weirwatch.schemas import INT, LONG, TEXT, record
 from weirwatch.sources.tables import table_location
 
 TABLES = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "benchmark": "item_id long, text string",
-    "labels": "doc_id long, quality int, toxic int",
-    "pages": "page_id long, url string, html string",
+    "documents": record(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG),
+    "benchmark": record(item_id=LONG, text=TEXT),
+    "labels": record(doc_id=LONG, quality=INT, toxic=INT),
+    "pages": record(page_id=LONG, url=TEXT, html=TEXT),
 }
-DOCUMENT_COLUMNS = [column.split()[0] for column in TABLES["documents"].split(",")]
+DOCUMENT_COLUMNS = TABLES["documents"].names
 
 # Spark cuts no file into splits of under SPLIT_BYTES, so a corpus with less than that per core
 # would leave cores idle. It is dealt out instead, at least TASK_BYTES to a task.
@@ -21,9 +23,10 @@ TASK_BYTES = 512 << 10
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of :data:`TABLES`, from ``<name>.parquet`` in the folder."""
+    """One of :data:`TABLES`, from ``<name>.parquet``, which may have further columns."""
     source, cores = table_location(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    rows, size = spark.read.schema(TABLES[name]).parquet(source.path), source.size()
+    columns = (F.col(field.name).cast(field.dataType) for field in TABLES[name])
+    rows, size = spark.read.parquet(source.path).select(*columns), source.size()
     if name == "documents" and 2 * TASK_BYTES <= size < cores * SPLIT_BYTES:
         return rows.repartition(min(cores, size // TASK_BYTES), "doc_id")
     return rows
