@@ -69,10 +69,11 @@ def test_further_streams_consume_their_feeds(spark, work, tmp_path, export):
     for command in ("station-forecasts", "previous-values", "station-status", "active-stations"):
         run(command, source=enriched, **places)
     run("counters", source=enriched, **places)
+    run("decode", source=enriched, **places)
     reports = work / "out/reports"
     assert (reports / "legacy_monitor/batch-00000000").read_json()["totals"]["processed"] == 4
     assert (reports / "rule_counters/batch-00000000").read_json()["totals"]["violations"] == 1
-    assert all((reports / job).names() for job in reports.names()) and len(reports.names()) == 11
+    assert all((reports / job).names() for job in reports.names()) and len(reports.names()) == 12
 
 
 def test_all_ways_of_applying_writes_agree(spark, work, tmp_path, export, database, capsys):
@@ -84,7 +85,8 @@ def test_all_ways_of_applying_writes_agree(spark, work, tmp_path, export, databa
     run("merge-writes", **inputs, output=tmp_path / "merged", on_conflict="fill")
     merged = read_readings(work / "merged/readings")
     assert by_key(merged, "id")["m1"]["value"] == 99.0
-    for command, more in (("upsert", {}), ("live-totals", {"start": "2025-01-01"})):
+    since = {"start": "2025-01-01"}
+    for command, more in (("upsert", {}), ("live-totals", since), ("live-panels", since)):
         places = {
             "table": tmp_path / command,
             "output": tmp_path,
