@@ -17,11 +17,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.llm.shipping import shipped
 from weirwatch.llm.words import Words, chunks, id_and_text, measure_texts
+from weirwatch.operators.execution import caching
 from weirwatch.sources.folders import staged
 
 # A longer term is left out. One in fewer examples cannot be told from noise.
@@ -189,23 +190,22 @@ def _select_terms(
 
     tallies = F.array(*(tally(*model) for model in models)).alias("tallies")
     totals = examples.agg(tallies).first()[0]
+    counted = examples.withColumn("term", F.explode("terms")).groupBy("term").agg(tallies)
 
-    def association(model: int) -> Column:
+    def best_terms(model: int) -> list[str]:
         seen, hits = (F.col("tallies")[model][name].cast("double") for name in ("seen", "hits"))
         total, positives = totals[model].seen, totals[model].hits or 0
         statistic = F.try_divide((hits * total - seen * positives) ** 2, seen * (total - seen))
-        return F.when(seen >= MIN_TERM_EXAMPLES, statistic)
+        scored = counted.where(seen >= MIN_TERM_EXAMPLES).select("term", statistic.alias("score"))
+        ranked = scored.where(F.col("score") > 0).orderBy(F.desc("score"), "term")
+        return [row.term for row in ranked.take(settings.max_terms)]
 
-    counted = examples.withColumn("term", F.explode("terms")).groupBy("term").agg(tallies)
-    scores = F.posexplode(F.array(*map(association, range(len(models))))).alias("model", "score")
-    rank = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("score"), "term"))
-    ranked = counted.select("term", scores).where(F.col("score") > 0).withColumn("rank", rank)
-    best = ranked.where(F.col("rank") <= settings.max_terms).groupBy("model")
-    listed = best.agg(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"])
-    return {models[model]: terms for model, terms in listed.collect()}
+    with caching() as keep:
+        keep(counted)
+        return {model: best_terms(number) for number, model in enumerate(models)}
 
 
-def _postings(term_lists) -> dict[str, np.ndarray]:
+def _postings(term_lists: pa.ChunkedArray) -> dict[str, np.ndarray]:
     """The numbers of the rows that have each term."""
     terms = pc.list_flatten(term_lists).combine_chunks().dictionary_encode()
     codes = terms.indices.to_numpy()
