@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,13 +102,19 @@ def decode_readings(messages: DataFrame) -> DataFrame:
 
 def _with_reading(messages: DataFrame) -> DataFrame:
     """Add ``_read``, the members' texts or null if there is no object, and ``_reading``."""
-    names, payload = schemas.READING.names, F.col("payload")
+    layout, (texts, reading) = schemas.text_record(schemas.READING.names), _reading_steps()
+    parsed = with_parsed(messages, "_parsed", F.col("payload"), layout)
+    return compute_once(parsed.select(*messages.columns, texts), "_reading", reading)
+
+
+@cache
+def _reading_steps() -> tuple[Column, Column]:
+    """From ``_parsed`` to the texts, and from those to the fields. Built once for all batches."""
+    as_sent = written_values(F.col("payload"), schemas.READING.names)
+    both = F.struct("_parsed", F.when(F.col("_parsed").isNotNull(), as_sent))
     read, written = F.col("_read"), F.col("_written")
-    parsed = with_parsed(messages, "_parsed", payload, schemas.text_record(names))
-    as_sent = F.when(F.col("_parsed").isNotNull(), written_values(payload, names))
-    both = F.inline(F.array(F.struct("_parsed", as_sent))).alias("_read", "_written")
     fields = (_typed(it, read[it.name], written[it.name]).alias(it.name) for it in schemas.READING)
-    return compute_once(parsed.select(*messages.columns, both), "_reading", F.struct(*fields))
+    return F.inline(F.array(both)).alias("_read", "_written"), F.struct(*fields)
 
 
 def encode_violations(graded: DataFrame) -> DataFrame:
