@@ -101,6 +101,20 @@ def test_names_keep_gender_script_and_reference(new):
     assert greek in entities.GIVEN_NAMES["greek", "female"]
 
 
+def test_every_part_of_a_longer_name_goes(corpus):
+    forms = {
+        "Mr. Xavier Dupont came. Then Dupont left.": r"Mr\. \w{6} (\w{6}) came\. Then \1 left\.",
+        "John Quincy Marlow spoke": r"\w+ \w{6} \w{6} spoke",
+        "ask Dr. J. Whitlock": r"ask Dr\. J\. \w{8}",
+        "Anna van der Meulen and Anna": r"(\w+) van der \w{6} and \1",
+        "Carmen Ortega de la Vega. Next": r"\w+ \w{6} de la \w{4}\. Next",
+    }
+    real = "Xavier|Dupont|Quincy|Marlow|Whitlock|Meulen|Ortega|Vega"
+    rows = surrogates.replace_personal_data(corpus(list(enumerate(forms))), "test key").collect()
+    for row, form in zip(sorted(rows), forms.values(), strict=True):
+        assert re.fullmatch(form, row.text) and not re.search(real, row.text)
+
+
 def test_a_crowded_format_still_gives_distinct_surrogates(spark):
     real = [f"{a}.{b}.{c}.1" for a in range(1, 10) for b in range(1, 10) for c in range(1, 6)]
     distinct = spark.createDataFrame(

@@ -25,6 +25,9 @@ GIVEN_NAMES = {
 }
 TITLES = "Dr Frau Herr Miss Mlle Mme Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 
+# Words that lead into a family name. They identify nobody and stay as they are.
+PARTICLES = "da|de|de la|del|della|di|du|van|van den|van der|von|von der"
+
 # Endings of Slavic and Greek family names that agree with the bearer's gender.
 GENDERED_ENDINGS = "ов ова ев ева ин ина ский ская ski ska ος ου ης η ας".split()
 
@@ -39,7 +42,9 @@ _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _TITLE = "|".join(TITLES)
 _FAMILY = rf"(?!(?:{_TITLE}){_WORD_END})\p{{Lu}}[\p{{Ll}}\p{{Lu}}]{{0,40}}+"
 _FAMILY += r"(?:['’-]\p{Lu}[\p{Ll}\p{Lu}]{1,40}+){0,2}+(?<=\p{L}\p{L})"
-_BEFORE_FAMILY = rf"{_WORD_START}(?=\p{{Lu}})(?:(?:{_GIVEN})(?: \p{{Lu}}\.)?|(?:{_TITLE})\.?)"
+# Between a given name or title and a family name: an initial or one more name, then a particle.
+_MIDDLE = rf"(?: \p{{Lu}}(?:\.|\p{{Ll}}{{1,15}}))?(?: (?:{PARTICLES}))?"
+_BEFORE_FAMILY = rf"(?=\p{{Lu}}){_WORD_START}(?:{_GIVEN}|(?:{_TITLE})\.?){_MIDDLE}"
 _SECRET = r"[A-Za-z0-9_+/-]"
 _SECRET_LABEL = r"(?i:token|secret|passwd|password|key)[\x22']? {0,3}[:=] {0,3}[\x22']?"
 
@@ -68,7 +73,7 @@ KINDS = {
     ),
     "iban": ("", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?", ""),
     "api_key": ("", rf"(?:{API_KEY_PREFIX})(?={_SECRET}{{0,64}}\d){_SECRET}{{16,256}}+", ""),
-    "given_name": (r"(?=\p{Lu})", _GIVEN, rf"(?= (?:\p{{Lu}}\. )?{_FAMILY})"),
+    "given_name": (r"(?=\p{Lu})", _GIVEN, rf"(?={_MIDDLE} {_FAMILY})"),
     "family_name": (rf"(?=\p{{Lu}})(?<= )(?<={_BEFORE_FAMILY} )", _FAMILY, ""),
     "secret": (
         rf"(?<=[\x22':=]|[:=] )(?={_SECRET}{{0,64}}\d)(?<={_SECRET_LABEL})",
