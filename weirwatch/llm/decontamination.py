@@ -64,12 +64,13 @@ def flag_contaminated(
     index = small_side(_item_index(items, threshold, match_chance, miss_rate))
     matches = _signatures(docs, shingle_words, spread).join(index, "minhash")
     pairs = matches.where(_leads_band()).groupBy("row_key", "item", "needed").count()
-    candidates = pairs.where(F.col("count") >= F.col("needed")).join(small_side(items), "item")
-    listed = candidates.groupBy("row_key").agg(
+    enough = pairs.where(F.col("count") >= F.col("needed"))
+    candidates = staged(enough.select("row_key", "item"), "candidates")
+    listed = candidates.join(small_side(items), "item").groupBy("row_key").agg(
         F.collect_list(F.struct("item_id", "shingles")).alias("candidates")
     )
     return restored(
-        _verify(join_findings(docs, listed), shingle_words, threshold),
+        _verify(join_findings(docs, listed, candidates), shingle_words, threshold),
         docs,
         is_contaminated=F.size("found") > 0,
         containment=F.coalesce(F.array_max("found.share"), F.lit(0.0)),

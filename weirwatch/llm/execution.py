@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The filter of :func:`sift` is broadcast as at most this many rows, each one word of 64 bits. At
+# its greatest number of keys it lets about a sixth of the other rows through.
+FILTER_WORDS = 1 << 20
+MAX_FILTER_KEYS = 16 * FILTER_WORDS
+_BITS_PER_KEY = 3
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
@@ -35,6 +41,27 @@ def with_group_minimum(
     return salted.join(least, [key, "_salt"], "left").drop("_salt")
 
 
+def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows, where they lie, into those whose ``key`` may be in ``keys`` and all the others.
+
+    Wide rows then need a shuffle only if they can have a partner. The test is a blocked Bloom
+    filter (Putze et al., 2007), which never misses a key, null included. With too many keys for
+    the filter, all rows are in the first part. ``keys`` is read twice, so it should be staged.
+    """
+    if keys.count() > MAX_FILTER_KEYS:
+        return rows, rows.limit(0)
+    code = F.xxhash64(F.col(key).cast(keys.schema[key].dataType))
+    mask = F.lit(0).cast("long")
+    for number in range(_BITS_PER_KEY):
+        position = F.pmod(F.shiftright(code, 6 * number), 64).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), position))
+    word = F.pmod(F.shiftright(code, 6 * _BITS_PER_KEY), FILTER_WORDS)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.coalesce("_bits", F.lit(0)).bitwiseAND(mask) == mask
+    return probed.where(passes).drop(*words.columns), probed.where(~passes).drop(*words.columns)
+
+
 def row_key() -> Column:
     """A join key for per-document findings that also tells apart rows with equal or null ids."""
     return F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text"))
@@ -50,9 +77,13 @@ def set_aside(docs: DataFrame, **added: Column) -> DataFrame:
     return docs.select(*added.values(), "*").toDF(*added, *_hidden_names(docs))
 
 
-def join_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """The documents, :func:`set_aside`, left-joined with findings by ``row_key``."""
-    return set_aside(docs, row_key=row_key()).join(findings, "row_key", "left")
+def join_findings(docs: DataFrame, findings: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents, :func:`set_aside`, left-joined with findings by ``row_key``.
+
+    ``keys`` is a staged table with the ``row_key`` of every finding. Other documents skip the join.
+    """
+    possible, others = sift(set_aside(docs, row_key=row_key()), keys, "row_key")
+    return possible.join(findings, "row_key", "left").unionByName(others, allowMissingColumns=True)
 
 
 def restored(rows: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:

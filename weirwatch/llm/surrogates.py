@@ -72,7 +72,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     gaps = F.split(text, entities.mention_pattern(F.col("names")))
     pieces = F.zip_with(gaps, "new.text", lambda gap, surrogate: F.concat_ws("", gap, surrogate))
     rewritten = F.when(count > 0, F.array_join(pieces, "")).otherwise(text)
-    return restored(join_findings(docs, findings), docs, text=rewritten, n_replaced=count)
+    return restored(join_findings(docs, findings, mentions), docs, text=rewritten, n_replaced=count)
 
 
 def corpus_key(docs: DataFrame) -> str:
