@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirwatch.llm import decontamination, language, packing, simhash, surrogates, tokens
+from weirwatch.llm.execution import sift
 from weirwatch.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
 from weirwatch.sources.folders import staged
 
@@ -55,12 +56,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep the document with the least id of each SimHash group.
 
     Null and empty texts form one group. Repeated rows become one. A row with a null id cannot be
-    told from others by its id and stays.
+    told from others by its id and stays. Only texts that may have to go are shuffled.
     """
     groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_distance=2)
     leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
-    copies = groups.groupBy("doc_id").agg(leads).where(~F.col("leads"))
-    return docs.select(*DOCUMENT_COLUMNS).join(copies, "doc_id", "left_anti").distinct()
+    ids = groups.groupBy("doc_id").agg(leads, (F.count("*") > 1).alias("repeats"))
+    surplus = staged(ids.where(~F.col("leads") | F.col("repeats")), "surplus")
+    possible, others = sift(docs.select(*DOCUMENT_COLUMNS), surplus, "doc_id")
+    kept = possible.join(surplus.where(~F.col("leads")), "doc_id", "left_anti").distinct()
+    return kept.unionByName(others)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
