@@ -52,6 +52,14 @@ def test_predictions_equal_brute_force(spark, corpus):
     ]
 
 
+@pytest.mark.parametrize("characters", [1, 2, 7])
+def test_slices_lose_and_repeat_no_ngram(monkeypatch, characters):
+    texts = [prose(1, 40), "seven 7", *(text or "" for _, text in ODD_DOCS)]
+    whole = [list(zip(*language.count_ngrams(text))) for text in texts]
+    monkeypatch.setattr(language, "SLICE_CHARACTERS", characters)
+    assert [list(zip(*language.count_ngrams(text))) for text in texts] == whole
+
+
 def test_a_tie_goes_to_the_first_language(spark, corpus):
     learned = language.learn_profiles(spark.createDataFrame([("zz", "ab"), ("aa", "ab")], LABELLED))
     row = language.identify_languages(corpus([(1, "AB")]), learned).first()

@@ -10,10 +10,9 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -27,8 +26,14 @@ from weirwatch.operators.execution import compute_once
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
+# Counting takes about 90 bytes per character, so a long text is counted in slices of this many.
+SLICE_CHARACTERS = 1 << 18
+
 _SPACE = ord(" ")
 _COUNTS = "lang string, ngram long, count long"
+_VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
+
+_Tally = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -89,24 +94,36 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     shuffle, and input columns with those two names are replaced.
     """
 
-    @F.pandas_udf("lang_pred string, score double")
-    def nearest(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(profiles.nearest, texts.fillna("")), columns=["lang_pred", "score"])
+    @F.arrow_udf("lang_pred string, score double")
+    def nearest(texts: pa.Array) -> pa.Array:
+        return pa.array([profiles.nearest(text.as_py()) for text in texts], _VERDICT)
 
     judged = compute_once(shipped(set_aside(docs)), "best", nearest(F.col("text").cast("string")))
     return restored(judged, docs, lang_pred=F.col("best.lang_pred"), score=F.col("best.score"))
 
 
-def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
+def count_ngrams(text: str) -> _Tally:
     """The distinct n-grams of a text, ascending, and their counts. None spans two words."""
-    points = _letter_table()[np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)]
-    is_letter = points != _SPACE
-    pairs = points[:-1] << 21 | points[1:]
-    triples = pairs[:-1] << 21 | points[2:]
-    found = points[is_letter], pairs[is_letter[:-1] | is_letter[1:]], triples[is_letter[1:-1]]
+    padded, starts = f" {text}  ", range(0, len(text) + 1, SLICE_CHARACTERS)
+    return reduce(_added, (_count_inner(padded[at : at + SLICE_CHARACTERS + 2]) for at in starts))
+
+
+def _count_inner(characters: str) -> _Tally:
+    """Each character but the outer two: alone, with the one before, and with both neighbours."""
+    points = _letter_table()[np.frombuffer(characters.encode("utf-32-le"), np.uint32)]
+    before, inner, after = points[:-2], points[1:-1], points[2:]
+    is_letter, pairs = inner != _SPACE, before << 21 | inner
+    triples = pairs << 21 | after
+    found = inner[is_letter], pairs[is_letter | (before != _SPACE)], triples[is_letter]
     return np.unique(np.concatenate(found), return_counts=True)
 
 
+def _added(one: _Tally, other: _Tally) -> _Tally:
+    ngrams, counts = map(np.concatenate, zip(one, other))
+    distinct, places = np.unique(ngrams, return_inverse=True)
+    return distinct, np.bincount(places, counts).astype(np.int64)
+
+
 @cache
 def _letter_table() -> np.ndarray:
     """For each code point, its lower case if it is a letter, else the space."""

@@ -12,13 +12,13 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from weirwatch.llm.words import Words, measure_texts
+from weirwatch.llm.words import Words, measure_texts, release_memory
 
 WORD_START = "▁"
 MAX_PRE_TOKEN_LENGTH = 256
 
 # One trie holds the pre-tokens of this much text. That bounds memory and never changes a count.
-TRIE_TEXT_BYTES = 12 << 20
+TRIE_TEXT_BYTES = 6 << 20
 
 # How far below the least likely piece a character outside the vocabulary scores.
 UNKNOWN_PENALTY = 10.0
@@ -64,6 +64,7 @@ def count_tokens(docs: DataFrame, piece_scores: Mapping[str, float]) -> DataFram
     def measure(texts: pa.Array) -> dict[str, np.ndarray]:
         words = Words(texts)
         pre_tokens = _pre_tokens(words.distinct)
+        release_memory()
         terminal_counts = model.terminal_counts(PreTokenTrie(pre_tokens.distinct))
         counts = pre_tokens.total(terminal_counts[pre_tokens.codes])
         return {"n_words": words.counts, "n_tokens": words.total(counts[words.codes])}

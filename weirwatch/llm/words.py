@@ -84,13 +84,25 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def release_memory() -> None:
+    """Hand freed pages back to the system.
+
+    Arrow and NumPy allocate separately and each keeps what it has freed, so a reused worker would
+    otherwise hold the peaks of both, through all later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def chunks(batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Batches cut into runs of whole rows with about ``size`` bytes in their ``text`` column."""
+    release_memory()
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         firsts = np.unique(np.cumsum(sizes) // size, return_index=True)[1].tolist()
         for first, end in pairwise([*firsts, len(sizes)]):
             yield batch.slice(first, end - first)
+        release_memory()
 
 
 def measure_texts(
