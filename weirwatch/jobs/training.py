@@ -145,7 +145,7 @@ def backtest(
     def test(month: date) -> DataFrame | None:
         tested = rows.where(F.col("month_start") == month)
         earlier = rows.where(F.col("month_start") < month)
-        trained = None if tested.isEmpty() else Forest.train(earlier, settings)
+        trained = None if tested.isEmpty() else Forest.train(earlier, settings, output)
         return trained and trained.predict(tested).withColumns(
             {
                 "baseline_value": F.lit(trained.profile.label_mean),

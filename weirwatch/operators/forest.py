@@ -1,20 +1,33 @@
-"""The forecasting forest, trained and applied by MLlib."""
+"""The forecasting forest. MLlib applies and saves it, and trains it unless the history is long."""
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirwatch.functions.numbers import finite
+from weirwatch.operators import trees
+from weirwatch.operators.execution import caching
 from weirwatch.operators.features import FEATURES, MIN_TRAINING_ROWS, TrainingProfile
+from weirwatch.sources.folders import Folder, scratch_folder
 
 MODEL_NAME = "random_forest"
 
+# MLlib caches about a kilobyte per training row. More rows than this are left to :mod:`trees`.
+LONG_HISTORY_ROWS = 250_000
+
+_SAVED_TREE = "treeID int, metadata string, weights double"
+_SAVED_NODE = """treeID int, nodeData struct<
+    id int, prediction double, impurity double, impurityStats array<double>, rawCount long,
+    gain double, leftChild int, rightChild int,
+    split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>>"""
+
 
 class TreeEnsemble(RandomForestRegressionModel):
     """MLlib's forest model, without a Python wrapper for each of its trees.
@@ -29,6 +42,23 @@ class TreeEnsemble(RandomForestRegressionModel):
     def load(cls, path: str) -> TreeEnsemble:
         return cls(RandomForestRegressionModel.read()._jread.load(path))
 
+    @classmethod
+    def of(cls, nodes: list[list[tuple]], params: dict, folder: Folder) -> TreeEnsemble:
+        """The model with these nodes per tree, by way of MLlib's file format in a new folder."""
+        spark, kind = folder.spark, "org.apache.spark.ml.regression.{}RegressionModel"
+        about = {"timestamp": 0, "sparkVersion": spark.version, "defaultParamMap": {}}
+        tree = {**about, "class": kind.format("DecisionTree"), "uid": "tree", "paramMap": {}}
+        whole = {**about, "class": kind.format("RandomForest"), "uid": "forest", "paramMap": params}
+        whole |= {"numFeatures": len(FEATURES), "numTrees": len(nodes)}
+        (folder / "metadata" / "part-00000").write_json(whole)
+        tables = {
+            "treesMetadata": ([(n, json.dumps(tree), 1.0) for n in range(len(nodes))], _SAVED_TREE),
+            "data": ([(n, node) for n, own in enumerate(nodes) for node in own], _SAVED_NODE),
+        }
+        for name, (rows, schema) in tables.items():
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet((folder / name).path)
+        return cls.load(folder.path)
+
 
 class _Learner(RandomForestRegressor):
     def _create_model(self, java_model) -> TreeEnsemble:
@@ -39,9 +69,9 @@ class _Learner(RandomForestRegressor):
 class ForestSettings:
     """The forest's shape, the fewest rows worth training on, and how they are dealt to tasks.
 
-    Each partition draws its own bootstrap samples, so their number is part of the model: it is
-    ``partitions``, or more if one would exceed ``rows_per_partition``. The same rows and settings
-    give the same forest on any cluster.
+    In MLlib each partition draws its own bootstrap samples, so their number is part of the model:
+    it is ``partitions``, or more if one would exceed ``rows_per_partition``. The same rows and
+    settings give the same forest on any cluster.
 
     ``on_cells`` trades fidelity for speed on a long history. Rows that share a bin of every
     feature are merged into one weighted cell, so growing the trees costs no more for a trillion
@@ -67,8 +97,16 @@ class Forest:
     profile: TrainingProfile
 
     @classmethod
-    def train(cls, rows: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest | None:
-        """Learn ``value`` from the features of all ``rows``; None if there are too few."""
+    def train(
+        cls,
+        rows: DataFrame,
+        settings: ForestSettings = ForestSettings(),
+        work: Folder | None = None,
+    ) -> Forest | None:
+        """Learn ``value`` from the features of all ``rows``; None if there are too few.
+
+        The trees of a long history pass through ``work``, by default a scratch folder.
+        """
         profile = TrainingProfile.of(rows, settings.bins if settings.on_cells else 0)
         if profile.row_count < max(1, settings.min_rows):
             return None
@@ -83,6 +121,11 @@ class Forest:
             maxBins=settings.bins,
             featureSubsetStrategy=str(settings.features_per_split),
         )
+        is_long = profile.row_count > LONG_HISTORY_ROWS and not settings.on_cells
+        if is_long and 0 < settings.depth <= trees.MAX_DEPTH:
+            params = {param.name: value for param, value in learner.extractParamMap().items()}
+            folder = (work or scratch_folder(rows.sparkSession, "forest")) / "trees" / learner.uid
+            return cls(TreeEnsemble.of(_grown(rows, profile, settings), params, folder), profile)
         return cls(learner.fit(_with_vector(_examples(rows, profile, settings), profile)), profile)
 
     def predict(self, rows: DataFrame, name: str = "predicted_value") -> DataFrame:
@@ -100,22 +143,65 @@ def _examples(rows: DataFrame, profile: TrainingProfile, settings: ForestSetting
         cells = rows.withColumns(profile.binned()).groupBy(*FEATURES)
         examples, tasks = cells.agg(label, F.count("*").alias("weight")), settings.partitions
     else:
-        examples = rows.withColumn("weight", F.lit(1))
-        tasks = max(settings.partitions, math.ceil(profile.row_count / settings.rows_per_partition))
-    # A row's key keeps a flood of equal readings from going to one task.
-    content = [*FEATURES, "value", *(key for key in ("id", "msg_no") if key in examples.columns)]
-    dealt = examples.repartition(tasks, F.xxhash64(*content))
+        examples, tasks = rows.withColumn("weight", F.lit(1)), _tasks(profile, settings)
+    dealt = examples.repartition(tasks, F.xxhash64(*_content(examples)))
     return dealt.sortWithinPartitions(*FEATURES, "value")
 
 
+def _tasks(profile: TrainingProfile, settings: ForestSettings) -> int:
+    return max(settings.partitions, math.ceil(profile.row_count / settings.rows_per_partition))
+
+
+def _content(rows: DataFrame) -> list[str]:
+    """A row's key keeps a flood of equal readings from sharing one task, or their draws."""
+    return [*FEATURES, "value", *(key for key in ("id", "msg_no") if key in rows.columns)]
+
+
+def _grown(rows: DataFrame, profile: TrainingProfile, settings: ForestSettings) -> list[list]:
+    """The nodes of each tree of a long history. Labels are scaled, so that no sum overflows."""
+    unit = max(abs(profile.label_min), abs(profile.label_max)) or 1.0
+    examples = rows.select(
+        F.xxhash64(F.lit(settings.seed), *_content(rows)).alias("key"),
+        (F.col("value") / unit).alias("label"),
+        *(feature.alias(name) for name, feature in _scaled(profile).items()),
+    )
+    cells, grid = trees.in_cells(examples, settings.bins, _tasks(profile, settings))
+    shape = settings.trees, settings.depth, settings.features_per_split
+    with caching() as keep:
+        grown = trees.grow(keep(cells), grid, *shape, settings.seed)
+    return [_saved_nodes(splits, grid, unit) for splits in grown]
+
+
+def _saved_nodes(splits: dict[int, dict], grid: trees.Grid, unit: float) -> list[tuple]:
+    """One tree as MLlib saves it, in preorder. Variances, which no split needs, are NaN."""
+
+    def subtree(node: int, number: int, count: float, total: float) -> list[tuple]:
+        stats = [count, total * unit, math.nan]
+        own = (number, total / max(count, 1) * unit, math.nan, stats, int(count))
+        if not (split := splits.get(node)) or not split["gain"]:
+            return [(*own, -1.0, -1, -1, (-1, [], -1))]
+        left = subtree(2 * node, number + 1, split["left_count"], split["left_sum"])
+        after = number + 1 + len(left)
+        right = subtree(2 * node + 1, after, split["right_count"], split["right_sum"])
+        test = (split["feature"], [float(grid.edges[split["feature"]][split["bin"]])], -1)
+        return [(*own, split["gain"] * unit * unit, number + 1, after, test), *left, *right]
+
+    root = splits[1]
+    return subtree(1, 0, *(root[f"left_{of}"] + root[f"right_{of}"] for of in ("count", "sum")))
+
+
 def _rounded(figures: dict[str, float]) -> dict[str, float]:
     """The last digits of a sum depend on the order of the rows, and could tip one over a split."""
     return {name: float(f"{figure:.6g}") for name, figure in figures.items()}
 
 
-def _with_vector(rows: DataFrame, profile: TrainingProfile) -> DataFrame:
+def _scaled(profile: TrainingProfile) -> dict[str, Column]:
     profile = replace(profile, means=_rounded(profile.means), scales=_rounded(profile.scales))
     # One absurd reading can overflow a feature's scale. That feature then carries no information.
-    scaled = {name: F.coalesce(finite(z), F.lit(0.0)) for name, z in profile.standardised().items()}
+    return {name: F.coalesce(finite(z), F.lit(0.0)) for name, z in profile.standardised().items()}
+
+
+def _with_vector(rows: DataFrame, profile: TrainingProfile) -> DataFrame:
+    scaled = _scaled(profile)
     assembler = VectorAssembler(inputCols=list(scaled), outputCol="_vector")
     return assembler.transform(rows.withColumns(scaled)).drop(*scaled)
