@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weirwatch import schemas
+from weirwatch.operators.execution import BROADCAST_ROWS, split_by_filter
 
 _FIRST_WRITE, _LAST_WRITE = "_first_write", "_last_write"
 
@@ -131,6 +132,30 @@ class Merge:
         """The rows whose key does not occur in ``others``."""
         return self._join(rows, others.select(*self.keys), "left_anti")
 
+    def split(
+        self, rows: DataFrame, others: DataFrame, count: int | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may occur in ``others``, and the rest, without shuffling any.
+
+        Only the first part then has to be joined. ``count`` is the number of ``others``, if known.
+        """
+        keys = others.select(*self.keys)
+        count = keys.count() if count is None else count
+        if count > BROADCAST_ROWS:
+            return split_by_filter(rows, keys, _key_hash(self.keys), count)
+        return self.among(rows, F.broadcast(keys)), self.not_among(rows, F.broadcast(keys))
+
+    def only(self, rows: DataFrame, others: DataFrame, count: int) -> DataFrame:
+        """:meth:`among` for ``count`` others, shuffling hardly any of the rows that it drops."""
+        possible, _ = self.split(rows, others, count)
+        return self.among(possible, others) if count > BROADCAST_ROWS else possible
+
+    def without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """:meth:`not_among`, shuffling hardly any of the rows that it keeps."""
+        count = others.count()
+        possible, rest = self.split(rows, others, count)
+        return rest.union(self.not_among(possible, others)) if count > BROADCAST_ROWS else rest
+
     def joined(self, stored: DataFrame, changes: DataFrame, how: str) -> DataFrame:
         """Apply collapsed ``changes`` to ``stored`` in one join, whose kind says which keys stay.
 

@@ -2,7 +2,7 @@
 
 Parquet has no ``MERGE``, and rewriting a large table for every micro-batch is out of the question.
 So a batch is collapsed to one row per key and committed as a patch, and reading lays the patches
-over the snapshot. Small patches are only ever merged with each other. Once they amount to a good
+over the snapshot. Small patches are only ever merged with each other. Once several amount to a good
 share of the snapshot, the months that they touch are rewritten, and the others stay as they are::
 
     definition                        the schema, the keys and how writes to one key combine
@@ -55,7 +55,10 @@ class Table(Protocol):
 
 @dataclass(frozen=True)
 class Compaction:
-    """Patches merge with each other at this count, and into the snapshot at both these sizes."""
+    """Patches merge with each other at this count, and into the snapshot at both these sizes.
+
+    Below that count, the snapshot is rewritten only once that is cheaper than reading past them.
+    """
 
     patch_count: int = 32
     patch_bytes: int = 256 << 20
@@ -128,7 +131,7 @@ class KeyedTable:
             self.merge.combine(rows, F.lit(whole_rows).alias(_WHOLE)).write.parquet(draft.path)
 
         patch, contents = self._add_patch(write, writer, batch), self._contents()
-        if self._is_heavy(contents):
+        if self._is_worth_rewriting(contents):
             self._rewrite_snapshot(contents)
         elif len(contents.patches) >= self.compaction.patch_count:
             self._merge_patches(contents)
@@ -264,20 +267,28 @@ class KeyedTable:
 
     def _stored_for(self, contents: _Contents, keys: DataFrame) -> DataFrame:
         """The snapshot's rows of some keys. Parquet's statistics skip the other key buckets."""
-        buckets = keys.agg(F.collect_set(self._bucket())).first()[0]
+        buckets, count = keys.agg(F.collect_set(self._bucket()), F.count("*")).first()
         if not buckets:
             return self._scan([])
         wanted = f"{_BUCKET} IS NULL OR {_BUCKET} IN ({', '.join(map(str, buckets))})"
-        return self.merge.among(self._scan(contents.parts.values()).where(wanted), keys)
+        return self.merge.only(self._scan(contents.parts.values()).where(wanted), keys, count)
 
     def _size(self, paths: Iterable[str]) -> int:
         return sum(self._at(path).size() for path in paths)
 
-    def _is_heavy(self, contents: _Contents) -> bool:
+    def _is_worth_rewriting(self, contents: _Contents) -> bool:
+        """Whether the patches are heavy, and either due for merging or dearer than a rewrite.
+
+        A read after each batch has by now gone through half of the patches on average. A rewrite
+        goes through all of them and the snapshot, so one bulk batch alone never pays for it.
+        """
         size = self._size(contents.changes)
         if size < self.compaction.patch_bytes:
             return False
-        return size >= self.compaction.share * self._size(contents.parts.values())
+        snapshot = self._size(contents.parts.values())
+        is_due = len(contents.patches) >= self.compaction.patch_count
+        pays = len(contents.changes) * size / 2 >= snapshot + size
+        return size >= self.compaction.share * snapshot and (is_due or pays)
 
     def _merge_patches(self, contents: _Contents) -> None:
         """Merge the patches, and with them earlier merged ones that are not much larger.
