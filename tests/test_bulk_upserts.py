@@ -77,3 +77,9 @@ def test_live_totals_move_only_written_rows(bulk, sql, crowded_tables):
     rows, shuffled = run(bulk, "dash_live_totals_stream", crowded_tables)
     assert_same_rows(rows, sql(dashboard_sql.DASH_LIVE_TOTALS_STREAM, crowded_tables))
     assert shuffled < 0.2
+
+
+def test_verdicts_move_only_written_rows(bulk, sql, crowded_tables):
+    rows, shuffled = run(bulk, "violation_stream", crowded_tables)
+    assert_same_rows(rows, sql(limits_sql.VIOLATION_STREAM, crowded_tables))
+    assert shuffled < 0.2

@@ -311,12 +311,15 @@ class KeyedTable:
 
     def _rewrite_snapshot(self, contents: _Contents) -> None:
         changes, kept, version = self._combined(contents.changes), {}, contents.version + 1
+        written = self._scan(contents.changes)
         if contents.parts and _UNDIVIDED not in contents.parts:
-            either = self._stored_for(contents, changes).unionByName(changes, True)
+            either = self._stored_for(contents, written).unionByName(changes, True)
             touched = either.agg(F.collect_set(self._month())).first()[0]
             kept = {name: path for name, path in contents.parts.items() if name not in touched}
         stored = self._scan(path for name, path in contents.parts.items() if name not in kept)
-        rows = self.merge.joined(stored, changes, "full").where(self.live)
+        changing, unchanged = self.merge.split(stored, written)
+        changed = self.merge.joined(changing, changes, "full")
+        rows = changed.unionByName(self.merge.conform(unchanged)).where(self.live)
 
         def write(draft: Folder) -> dict:
             parts = kept | self._write_parts(rows, draft, version)
