@@ -65,6 +65,22 @@ def test_the_filter_misses_no_key_however_full_it_is(spark, monkeypatch, max_blo
     assert possible.count() + others.count() == 50_000
 
 
+@pytest.mark.parametrize("on_conflict", OnConflict)
+def test_rows_that_pass_the_filter_by_chance_stay_as_they_are(bulk, work, odd, on_conflict):
+    stored = frame(bulk, odd["stored_readings"], schemas.STORED_READING)
+    table = readings_table(work, on_conflict).create(stored)
+    pending = frame(bulk, odd["pending_writes"], schemas.PENDING_WRITE)
+    queue = [{**row, "inserted_at": row["queued_at"]} for row in odd["pending_writes"]]
+    expected = brute_force.merged(odd["stored_readings"], queue, COLUMNS, on_conflict.value)
+    timed = [row for row in expected if row["sample_time"] and row["sample_time"] >= at()]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(merge, "split_by_filter", lambda rows, *_: (rows, rows.limit(0)))
+        table.upsert(merge.with_id(merge.queued_writes(pending)), "job")
+        assert_same_rows(table.read().select(*COLUMNS), expected)
+        assert_same_rows(table.read_between(at()).select(*COLUMNS), timed)
+        assert_same_rows(table.compact().read().select(*COLUMNS), expected)
+
+
 def test_the_snapshot_is_rewritten_once_that_pays(spark, work):
     table, versions = with_heavy_patches(work), []
     for number in range(3):
@@ -83,3 +99,9 @@ def test_verdicts_move_only_written_rows(bulk, sql, crowded_tables):
     rows, shuffled = run(bulk, "violation_stream", crowded_tables)
     assert_same_rows(rows, sql(limits_sql.VIOLATION_STREAM, crowded_tables))
     assert shuffled < 0.2
+
+
+def test_reading_the_table_back_moves_only_written_rows(bulk, sql, crowded_tables):
+    rows, shuffled = run(bulk, "state_upsert_stream", crowded_tables)
+    assert_same_rows(rows, sql(readings_sql.STATE_UPSERT_STREAM, crowded_tables))
+    assert shuffled < 0.2

@@ -140,14 +140,15 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The table as of now. Later upserts do not show in this DataFrame.
 
-        Keys that no patch touches pass through an anti join, so filters reach their scan.
+        Keys that no patch touches bypass the merge: they are not shuffled, and filters reach their
+        scan.
         """
         contents = self._contents()
         stored, changes = self._scan(contents.parts.values()), self._combined(contents.changes)
         if contents.parts and contents.changes:
-            touched = self.merge.among(stored, self._scan(contents.changes))
-            changes = self.merge.joined(touched, changes, "right")
-        return self._together(contents, stored, changes)
+            touched, stored = self.merge.split(stored, self._scan(contents.changes))
+            changes = self.merge.joined(touched, changes, "full")
+        return self._together(stored, changes)
 
     def read_between(self, start: datetime, end: datetime | None = None) -> DataFrame:
         """The rows whose ``time`` lies in a range, bounds included, without opening other months.
@@ -160,9 +161,11 @@ class KeyedTable:
         stored = self._scan(contents.parts[name] for name in shown)
         changes = self._combined(contents.changes)
         if contents.parts and contents.changes:
-            earlier = self._stored_for(contents, self._scan(contents.changes).where(~F.col(_WHOLE)))
+            written = self._scan(contents.changes)
+            earlier = self._stored_for(contents, written.where(~F.col(_WHOLE)))
             changes = self.merge.joined(earlier, changes, "right")
-        rows = self._together(contents, stored, changes).where(F.col(self.time) >= instant(start))
+            stored = self.merge.without(stored, written)
+        rows = self._together(stored, changes).where(F.col(self.time) >= instant(start))
         return rows.where(F.col(self.time) <= instant(end)) if end else rows
 
     def lookup(self, keys: DataFrame) -> DataFrame:
@@ -255,8 +258,7 @@ class KeyedTable:
     def _shown(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.merge.schema.names)
 
-    def _together(self, contents: _Contents, stored: DataFrame, changed: DataFrame) -> DataFrame:
-        untouched = self.merge.not_among(stored, self._scan(contents.changes))
+    def _together(self, untouched: DataFrame, changed: DataFrame) -> DataFrame:
         return self._shown(untouched).union(self._shown(changed)).where(self.live)
 
     def _bucket(self) -> Column:
