@@ -122,3 +122,8 @@ def test_the_backtest_of_a_long_history(long_history, tables):
     months = rows_of(forecasts.forest_rolling_backtest(long_history, tables))
     gains = (row["test_rows"] * (row["mean_rmse"] ** 2 - row["forest_rmse"] ** 2) for row in months)
     assert len(months) == 6 and sum(gains) > 0
+
+
+def test_retraining_on_a_long_history(long_history, tables):
+    rows = rows_of(forecasts.forest_retrain(long_history, tables))
+    assert rmse(rows, "fitted_value") <= 0.9 * statistics.pstdev(row["value"] for row in rows)

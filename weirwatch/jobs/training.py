@@ -49,7 +49,7 @@ def retrain(
         rows = publish(features.training_rows(usable), output / "features")
     else:
         rows = publish(features.newest_training_rows(usable, window), output / "features")
-    trained = Forest.train(rows, settings)
+    trained = Forest.train(rows, settings, output)
     if trained is None:
         report(output, "retrain", training_rows=rows.count(), version=None)
         return _no_rows(rows, fitted_value="double")
