@@ -105,3 +105,16 @@ def test_reading_the_table_back_moves_only_written_rows(bulk, sql, crowded_table
     rows, shuffled = run(bulk, "state_upsert_stream", crowded_tables)
     assert_same_rows(rows, sql(readings_sql.STATE_UPSERT_STREAM, crowded_tables))
     assert shuffled < 0.2
+
+
+def test_live_panels_move_the_stored_rows_only_to_lay_them_out(bulk, sql, crowded_tables):
+    rows, shuffled = run(bulk, "dash_live_refresh_stream", crowded_tables)
+    assert_same_rows(rows, sql(dashboard_sql.DASH_LIVE_REFRESH_STREAM, crowded_tables))
+    assert shuffled < 1.4
+
+
+def test_a_large_snapshot_is_sorted_by_more_tasks(spark, work, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_SORT", 50)
+    rows = [{"id": f"m{n}", "sample_time": at()} for n in range(500)]
+    table = readings_table(work).create(frame(spark, rows, schemas.STORED_READING))
+    assert len(table.read().inputFiles()) == 10 and table.read().count() == 500
