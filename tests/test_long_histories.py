@@ -124,6 +124,15 @@ def test_the_backtest_of_a_long_history(long_history, tables):
     assert len(months) == 6 and sum(gains) > 0
 
 
+def test_a_long_history_per_determinand(long_history, tables):
+    groups = defaultdict(list)
+    for row in rows_of(forecasts.forest_by_determinand(long_history, tables)):
+        groups[row["determinand"]].append(row)
+    assert len(groups) > 3
+    for rows in groups.values():
+        assert rmse(rows, "fitted_value") <= 0.98 * statistics.pstdev(row["value"] for row in rows)
+
+
 def test_retraining_on_a_long_history(long_history, tables):
     rows = rows_of(forecasts.forest_retrain(long_history, tables))
     assert rmse(rows, "fitted_value") <= 0.9 * statistics.pstdev(row["value"] for row in rows)

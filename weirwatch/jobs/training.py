@@ -119,7 +119,7 @@ def train_per_determinand(
 
     def train(determinand: str) -> DataFrame:
         own = rows.where(F.col("determinand") == determinand)
-        trained = Forest.train(own, settings)
+        trained = Forest.train(own, settings, output)
         determinand_models(models, determinand).save(trained)
         return trained.predict(own, "fitted_value")
 
