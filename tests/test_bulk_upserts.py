@@ -107,6 +107,14 @@ def test_reading_the_table_back_moves_only_written_rows(bulk, sql, crowded_table
     assert shuffled < 0.2
 
 
+def test_forecasts_move_only_written_rows(bulk, odd, crowded_tables):
+    rows, shuffled = run(bulk, "forecast_stream", crowded_tables)
+    shown = ["msg_no", *schemas.PREDICTION.names]
+    expected = brute_force.online_forecasts(odd["enriched_messages"])
+    assert_same_rows(brute_force.only(rows, *shown), brute_force.only(expected, *shown))
+    assert shuffled < 0.2
+
+
 def test_live_panels_move_the_stored_rows_only_to_lay_them_out(bulk, sql, crowded_tables):
     rows, shuffled = run(bulk, "dash_live_refresh_stream", crowded_tables)
     assert_same_rows(rows, sql(dashboard_sql.DASH_LIVE_REFRESH_STREAM, crowded_tables))
