@@ -115,6 +115,13 @@ def test_forecasts_move_only_written_rows(bulk, odd, crowded_tables):
     assert shuffled < 0.2
 
 
+def test_the_table_of_verdicts_moves_only_written_rows(bulk, crowded_tables):
+    rows, shuffled = run(bulk, "violation_table_stream", crowded_tables)
+    assert len({row["id"] for row in rows}) == len(rows) and any(row["violations"] for row in rows)
+    assert sum(len(row["id"]) == ID_BYTES for row in rows) == BYSTANDERS
+    assert shuffled < 0.2
+
+
 def test_live_panels_move_the_stored_rows_only_to_lay_them_out(bulk, sql, crowded_tables):
     rows, shuffled = run(bulk, "dash_live_refresh_stream", crowded_tables)
     assert_same_rows(rows, sql(dashboard_sql.DASH_LIVE_REFRESH_STREAM, crowded_tables))
