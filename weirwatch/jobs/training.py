@@ -71,7 +71,7 @@ def train_and_test(
     ``baseline_value``.
     """
     rows, earlier = publish(rows, output / "features"), F.col("sample_time") < instant(split)
-    trained = Forest.train(rows.where(earlier), settings)
+    trained = Forest.train(rows.where(earlier), settings, output)
     if trained is None:
         report(output, "train", version=None, training_rows=rows.where(earlier).count())
         return _no_rows(rows, baseline_value="double", predicted_value="double")
