@@ -138,6 +138,11 @@ def test_batch_training_on_a_long_history(long_history, tables):
     assert rmse(rows, "predicted_value") < rmse(rows, "baseline_value")
 
 
+def test_station_forecasts_from_a_long_history(long_history, tables):
+    rows = rows_of(forecasts.forest_station_forecast(long_history, tables))
+    assert rmse(rows, "predicted_value") <= 0.95 * rmse(rows, "baseline_value")
+
+
 def test_retraining_on_a_long_history(long_history, tables):
     rows = rows_of(forecasts.forest_retrain(long_history, tables))
     assert rmse(rows, "fitted_value") <= 0.9 * statistics.pstdev(row["value"] for row in rows)
