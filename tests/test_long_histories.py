@@ -146,3 +146,9 @@ def test_station_forecasts_from_a_long_history(long_history, tables):
 def test_retraining_on_a_long_history(long_history, tables):
     rows = rows_of(forecasts.forest_retrain(long_history, tables))
     assert rmse(rows, "fitted_value") <= 0.9 * statistics.pstdev(row["value"] for row in rows)
+
+
+def test_monthly_refreshes_on_a_long_history(long_history, tables):
+    rows = rows_of(forecasts.forest_refresh_stream(long_history, tables).where("model_version > 0"))
+    columns = ([row[name] for row in rows] for name in ("value", "predicted_value"))
+    assert statistics.correlation(*columns) >= 0.2

@@ -177,6 +177,6 @@ class RefreshingForecast(Forecast):
             return self.models.load(version)
         earlier = self.served.read(n for n in self.served.batches.numbers() if n < batch.number)
         just_now = self.served.read([batch.number]).where(F.col("msg_no") < start)
-        trained = Forest.train(earlier.union(just_now), self.settings)
+        trained = Forest.train(earlier.union(just_now), self.settings, self.output)
         self.models.save(trained, version)
         return trained
