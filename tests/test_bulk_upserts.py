@@ -107,6 +107,14 @@ def test_reading_the_table_back_moves_only_written_rows(bulk, sql, crowded_table
     assert shuffled < 0.2
 
 
+def test_the_older_monitor_joins_the_stored_readings_once(bulk, odd, odd_tables, monkeypatch):
+    seen, read = bulk.sparkContext.accumulator(0), keyed_table.KeyedTable.read
+    counted = F.udf(lambda _: seen.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(keyed_table.KeyedTable, "read", lambda own: read(own).where(counted("id")))
+    assert QUERIES["legacy_retrain_stream"](bulk, odd_tables).count() > 0
+    assert 0 < seen.value <= 2 * len(odd["stored_readings"])
+
+
 def test_forecasts_move_only_written_rows(bulk, odd, crowded_tables):
     rows, shuffled = run(bulk, "forecast_stream", crowded_tables)
     shown = ["msg_no", *schemas.PREDICTION.names]

@@ -93,7 +93,9 @@ class LegacyMonitor(StreamJob):
         # Settled ahead of the upsert: afterwards, the table no longer shows what it was before.
         batch.memory.update(self.settled(batch, lambda: self._forecast(messages, batch)))
         forecasts = self.forecasts.read([batch.number]).select("msg_no", *schemas.PREDICTION.names)
-        writes = message_writes(with_id(messages).join(forecasts, "msg_no", "left"))
+        served = messages.where(is_forecast).join(forecasts, "msg_no", "left")
+        others = with_id(messages).where(~is_forecast.eqNullSafe(True))
+        writes = message_writes(served.unionByName(others, allowMissingColumns=True))
         rejected = without_id(messages).withColumnRenamed("raw_data", "payload")
         batch.write(
             lambda: self.table.upsert(writes, *batch.origin),
@@ -136,7 +138,10 @@ class LegacyMonitor(StreamJob):
         written = self._written.append(targets, batch.number)
         stored = self.table.read().where(features.is_target()).select(*_PLACED.names)
         overwritten = writes.groupBy("id").agg(F.min("msg_no").alias("until"))
-        return written.unionByName(stored.join(overwritten, "id", "left"), allowMissingColumns=True)
+        touched, untouched = self.table.merge.split(stored, writes)
+        # Cached, because each pass of each training and lookup would otherwise repeat the join.
+        ending = batch.keep(touched.join(overwritten, "id", "left").unionByName(untouched, True))
+        return written.unionByName(ending, allowMissingColumns=True)
 
     def _gate_passage(self, versions: DataFrame, batch: Batch) -> list[int]:
         """The number after the message that brings the table up to enough readings, if one does."""
@@ -164,7 +169,8 @@ class LegacyMonitor(StreamJob):
         window = features.newest_training_rows(held, self.retraining.window)
         rows = publish(window, self.output / "steps" / "training" / f"batch-{batch.number}")
         facts = rows.agg(F.count("*"), F.unix_micros(F.min("sample_time")), F.avg("value")).first()
-        return Forest.train(rows, self.settings), dict(zip(("rows", "from", "mean"), facts))
+        trained = Forest.train(rows, self.settings, self.output)
+        return trained, dict(zip(("rows", "from", "mean"), facts))
 
     @staticmethod
     def _serve(
