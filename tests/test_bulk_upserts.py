@@ -45,6 +45,19 @@ def crowded_tables(odd, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("crowded"), tables)
 
 
+@pytest.fixture(scope="module")
+def newcomers(odd):
+    """Target messages, each the only one to its id. The ids are made up, as the bystanders' are."""
+    sent = odd["enriched_messages"] + odd["enriched_payloads"]
+    first = max(row["msg_no"] for row in sent) + 1
+    return [
+        {"msg_no": first + n, "received_at": at(days=200), "sample_time": at(minutes=n)}
+        | {"id": random.Random(n).randbytes(ID_BYTES // 2).hex()}
+        | {"determinand": "BOD ATU", "value": float(n % 30)}
+        for n in range(BYSTANDERS)
+    ]
+
+
 def run(spark, name, data_dir):
     """A query's rows, and what it shuffled as a multiple of the bystanders."""
     executor = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
@@ -141,3 +154,21 @@ def test_a_large_snapshot_is_sorted_by_more_tasks(spark, work, monkeypatch):
     rows = [{"id": f"m{n}", "sample_time": at()} for n in range(500)]
     table = readings_table(work).create(frame(spark, rows, schemas.STORED_READING))
     assert len(table.read().inputFiles()) == 10 and table.read().count() == 500
+
+
+@pytest.mark.parametrize("on_conflict", OnConflict)
+def test_combining_only_the_repeats_gives_the_same_rows(bulk, odd, on_conflict):
+    unnumbered = {"id": "unnumbered", "value": 1.0, "queued_at": at()}
+    pending = frame(bulk, [*odd["pending_writes"], unnumbered], schemas.PENDING_WRITE)
+    by_id = merge.readings_merge(on_conflict)
+    stamped = by_id.stamp(merge.queued_writes(pending))
+    assert_same_rows(by_id.combine_repeats(stamped, stamped.count()), by_id.combine(stamped))
+
+
+def test_forecasts_are_shuffled_only_to_be_put_in_order(bulk, odd, newcomers, tmp_path):
+    messages = odd["enriched_messages"] + newcomers
+    tables = write_tables(tmp_path, {**odd, "enriched_messages": messages})
+    rows, shuffled = run(bulk, "forecast_stream", tables)
+    shown, expected = ["msg_no", *schemas.PREDICTION.names], brute_force.online_forecasts(messages)
+    assert_same_rows(brute_force.only(rows, *shown), brute_force.only(expected, *shown))
+    assert shuffled < 1.4

@@ -38,6 +38,11 @@ def _same_key(keys: Sequence[str], null_keys: bool = False) -> Column:
     return (_key_hash(keys, "old.") == _key_hash(keys, "new.")) & same
 
 
+def is_bulk(count: int) -> bool:
+    """Whether so many keys are too many to broadcast, and so worth a Bloom filter."""
+    return count > BROADCAST_ROWS
+
+
 class OnConflict(Enum):
     """What a write does to a key that already has a row."""
 
@@ -120,6 +125,20 @@ class Merge:
         groups = stamped.groupBy(_key_hash(self.keys).alias("_hash"), *self.keys)
         return groups.agg(*starmap(winner, self._decided_by.items()), *also).drop("_hash")
 
+    def combine_repeats(self, stamped: DataFrame, count: int) -> DataFrame:
+        """:meth:`combine` for up to ``count`` rows that are cheap to read, and alike on every read.
+
+        Combining sorts whole rows on both sides of its shuffle, and those sorts spill as the rows
+        grow. So repeated keys are found from their hashes, and the other rows stay where they lie.
+        """
+        if not is_bulk(count):
+            return self.combine(stamped)
+        hashed = stamped.withColumn("_hash", _key_hash(self.keys))
+        repeats = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+        possible, single = split_by_filter(hashed, repeats, F.col("_hash"), count // 2)
+        own = (f"IF({by} IS NULL, NULL, {name}) AS {name}" for name, by in self._decided_by.items())
+        return self.combine(possible.drop("_hash")).unionByName(single.selectExpr(*self.keys, *own))
+
     def collapse(self, writes: DataFrame) -> DataFrame:
         """The net effect of ``writes``: one stamped row per key."""
         return self.combine(self.stamp(writes))
@@ -141,20 +160,20 @@ class Merge:
         """
         keys = others.select(*self.keys)
         count = keys.count() if count is None else count
-        if count > BROADCAST_ROWS:
+        if is_bulk(count):
             return split_by_filter(rows, keys, _key_hash(self.keys), count)
         return self.among(rows, F.broadcast(keys)), self.not_among(rows, F.broadcast(keys))
 
     def only(self, rows: DataFrame, others: DataFrame, count: int) -> DataFrame:
         """:meth:`among` for ``count`` others, shuffling hardly any of the rows that it drops."""
         possible, _ = self.split(rows, others, count)
-        return self.among(possible, others) if count > BROADCAST_ROWS else possible
+        return self.among(possible, others) if is_bulk(count) else possible
 
     def without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         """:meth:`not_among`, shuffling hardly any of the rows that it keeps."""
         count = others.count()
         possible, rest = self.split(rows, others, count)
-        return rest.union(self.not_among(possible, others)) if count > BROADCAST_ROWS else rest
+        return rest.union(self.not_among(possible, others)) if is_bulk(count) else rest
 
     def joined(self, stored: DataFrame, changes: DataFrame, how: str) -> DataFrame:
         """Apply collapsed ``changes`` to ``stored`` in one join, whose kind says which keys stay.

@@ -165,7 +165,9 @@ class DatabaseTable:
         """Add rows with distinct keys, leaving alone the keys that the table already holds."""
         self._apply(self.merge.conform(_storable(rows)), OnConflict.IGNORE)
 
-    def upsert(self, writes: DataFrame, writer: str = "", batch: int | None = None) -> None:
+    def upsert(
+        self, writes: DataFrame, writer: str = "", batch: int | None = None, *, cached: bool = False
+    ) -> None:
         """Apply ``writes``, numbered by ``write_no``, all at once and after all earlier upserts.
 
         Applying the last batch a second time changes nothing, so batches need not be tracked.

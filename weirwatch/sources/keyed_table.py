@@ -47,10 +47,13 @@ class Table(Protocol):
 
     merge: Merge
 
-    def upsert(self, writes: DataFrame, writer: str, batch: int | None = None) -> object:
+    def upsert(
+        self, writes: DataFrame, writer: str, batch: int | None = None, *, cached: bool = False
+    ) -> object:
         """Apply one batch of a writer's writes, whole or not at all.
 
-        Writes without a ``write_no`` column come after those of all earlier upserts.
+        Writes without a ``write_no`` column come after those of all earlier upserts. ``cached``
+        tells the table that it may read them several times.
         """
 
     def read(self) -> DataFrame:
@@ -115,13 +118,20 @@ class KeyedTable:
         return self
 
     def upsert(
-        self, writes: DataFrame, writer: str, batch: int | None = None, whole_rows: bool = False
+        self,
+        writes: DataFrame,
+        writer: str,
+        batch: int | None = None,
+        whole_rows: bool = False,
+        *,
+        cached: bool = False,
     ) -> DataFrame:
         """Apply ``writes`` all at once, and return their net effect.
 
         A ``batch`` that this writer has applied before is skipped. Without one, it is the next.
         ``whole_rows`` looks the written keys up in the snapshot now, which spares every later
-        :meth:`read_between` from doing so.
+        :meth:`read_between` from doing so. Otherwise, of a bulk of ``cached`` writes only those to
+        a repeated key are shuffled.
         """
         self._define()
         if "write_no" not in writes.columns:
@@ -132,7 +142,11 @@ class KeyedTable:
             rows = self.merge.stamp(writes)
             if whole_rows:
                 rows = rows.union(self.merge.as_oldest(self._stored_for(self._contents(), writes)))
-            self.merge.combine(rows, F.lit(whole_rows).alias(_WHOLE)).write.parquet(draft.path)
+            if cached and not whole_rows:
+                rows = self.merge.combine_repeats(rows, writes.count())
+            else:
+                rows = self.merge.combine(rows)
+            rows.withColumn(_WHOLE, F.lit(whole_rows)).write.parquet(draft.path)
 
         patch, contents = self._add_patch(write, writer, batch), self._contents()
         if self._is_worth_rewriting(contents):

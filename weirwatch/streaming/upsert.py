@@ -26,9 +26,9 @@ class TableWriter:
         self.quarantine = BatchLog(job.output / "quarantine" / job.name, REJECTED_WRITE)
 
     def write(self, writes: DataFrame, batch: Batch, **options: bool) -> None:
-        """Upsert a batch's writes, with any options that the table takes."""
+        """Upsert a batch's cached writes, with any options that the table takes."""
         batch.write(
-            lambda: self.table.upsert(with_id(writes), *batch.origin, **options),
+            lambda: self.table.upsert(with_id(writes), *batch.origin, cached=True, **options),
             lambda: self.quarantine.append(without_id(writes).to(REJECTED_WRITE), batch.number),
         )
 
