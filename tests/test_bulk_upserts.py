@@ -1,5 +1,6 @@
 """Batches too large to broadcast neither shuffle nor rewrite the rows that they leave alone."""
 
+import json
 import random
 from dataclasses import replace
 
@@ -15,7 +16,9 @@ from weirwatch.operators.merge import OnConflict
 from weirwatch.plans import dashboard_sql, inputs, limits_sql, readings_sql
 from weirwatch.plans.catalog import QUERIES
 from weirwatch.sources import keyed_table
+from weirwatch.sources.folders import Folder
 from weirwatch.sources.keyed_table import Compaction, readings_table
+from weirwatch.sources.tables import BATCH_BYTES
 
 COLUMNS = schemas.STORED_READING.names
 BYSTANDERS, ID_BYTES = 2000, 2000
@@ -172,3 +175,33 @@ def test_forecasts_are_shuffled_only_to_be_put_in_order(bulk, odd, newcomers, tm
     shown, expected = ["msg_no", *schemas.PREDICTION.names], brute_force.online_forecasts(messages)
     assert_same_rows(brute_force.only(rows, *shown), brute_force.only(expected, *shown))
     assert shuffled < 1.4
+
+
+@pytest.mark.parametrize("batches", [1, 2])
+def test_verdicts_on_new_ids_are_not_shuffled(bulk, odd, newcomers, tmp_path, monkeypatch, batches):
+    monkeypatch.setattr("weirwatch.sources.tables.SPLIT_BYTES", 0)
+    monkeypatch.setattr(inputs, "readings_table", readings_table)
+    sent = brute_force.only(newcomers, "id", "determinand", "value")
+    payloads = [{**row, "payload": json.dumps(fields)} for row, fields in zip(newcomers, sent)]
+    feed = odd["enriched_payloads"] + payloads
+    tables = write_tables(tmp_path, {**odd, "enriched_payloads": feed})
+    size = (tmp_path / "enriched_payloads.parquet").stat().st_size
+    bulk.conf.set(BATCH_BYTES, size // batches + 1)
+    rows, shuffled = run(bulk, "violation_table_stream", tables)
+    added = [row for row in rows if len(row["id"]) == ID_BYTES]
+    assert_same_rows(brute_force.only(added, "id", "determinand", "value"), sent)
+    assert all(row["violations"]["BOD ATU"]["value"] == row["value"] for row in added)
+    # A replay in several batches shuffles the feed once, to put it in order.
+    assert shuffled < (0.2 if batches == 1 else 1.4)
+
+
+@pytest.mark.parametrize("on_conflict", OnConflict)
+def test_new_ids_are_merged_across_bulk_patches(bulk, tmp_path, odd, on_conflict):
+    stored = frame(bulk, odd["stored_readings"], schemas.STORED_READING)
+    table = readings_table(Folder(bulk, str(tmp_path)), on_conflict).create(stored)
+    for half in (odd["pending_writes"][::2], odd["pending_writes"][1::2]):
+        pending = frame(bulk, half, schemas.PENDING_WRITE)
+        table.upsert(merge.with_id(merge.queued_writes(pending)), "job", cached=True)
+    queue = [{**row, "inserted_at": row["queued_at"]} for row in odd["pending_writes"]]
+    expected = brute_force.merged(odd["stored_readings"], queue, COLUMNS, on_conflict.value)
+    assert_same_rows(table.read().select(*COLUMNS), expected)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from weirwatch import schemas
 from weirwatch.functions.times import instant, utc_month
-from weirwatch.operators.merge import HOURLY_MERGE, Merge, OnConflict, readings_merge
+from weirwatch.operators.merge import HOURLY_MERGE, Merge, OnConflict, is_bulk, readings_merge
 from weirwatch.sources.folders import Folder, Numbered, is_published, read_parquet, read_published
 
 KEY_BUCKETS = 1024
@@ -159,13 +159,20 @@ class KeyedTable:
         """The table as of now. Later upserts do not show in this DataFrame.
 
         Keys that no patch touches bypass the merge: they are not shuffled, and filters reach their
-        scan.
+        scan. So do the new keys of bulk patches.
         """
-        contents = self._contents()
+        contents, merge = self._contents(), self.merge
         stored, changes = self._scan(contents.parts.values()), self._combined(contents.changes)
         if contents.parts and contents.changes:
-            touched, stored = self.merge.split(stored, self._scan(contents.changes))
-            changes = self.merge.joined(touched, changes, "full")
+            written = self._scan(contents.changes)
+            count = written.count()
+            touched, stored = merge.split(stored, written, count)
+            if is_bulk(count):
+                changes, new = merge.split(written, touched, count)
+                if len(contents.changes) > 1:
+                    changes, new = merge.combine(changes), merge.combine_repeats(new, count)
+                stored = self._shown(stored).union(self._shown(new))
+            changes = merge.joined(touched, changes, "full")
         return self._together(stored, changes)
 
     def read_between(self, start: datetime, end: datetime | None = None) -> DataFrame:
