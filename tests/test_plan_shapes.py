@@ -1,6 +1,7 @@
 """The physical plans keep the properties that let them scale."""
 
 import re
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -148,3 +149,22 @@ def test_many_slices_get_a_task_each(spark, monkeypatch):
     placed = numbered.select("id", "number", series.SLICE, F.spark_partition_id()).collect()
     assert len(sliced.cuts) > 20
     assert all(number == value // 2 + 1 and own == task for value, number, own, task in placed)
+
+
+@pytest.mark.parametrize("count", [3000, 9000])
+def test_a_longer_station_history_gets_more_tasks_not_larger_ones(spark, monkeypatch, count):
+    monkeypatch.setattr(series, "ROWS_PER_SLICE", 1000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    readings = session.range(count).selectExpr(
+        "hex(id) AS id",
+        "hex(id % 5) AS sampling_point",
+        "'AN' AS region",
+        "'BOD ATU' AS determinand",
+        "timestamp_seconds(id) AS sample_time",
+        "double(id) AS value",
+    )
+    rows = features.station_training_rows(readings)
+    placed = rows.select("value", "prev_value", F.spark_partition_id()).collect()
+    assert len(placed) == count and all(before == max(value - 5, 0) for value, before, _ in placed)
+    assert max(Counter(task for _, _, task in placed).values()) <= 1000

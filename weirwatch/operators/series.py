@@ -24,10 +24,12 @@ from pyspark.sql import types as T
 from weirwatch.operators.execution import compute_once
 
 SLICE = "_slice"
-ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 24
 
+# A task sorts about this many rows at most, which fit its memory even if they are whole messages.
+ROWS_PER_SLICE = 500_000
+
 # One task sorts so few rows in less time than it takes to sample cuts, so they stay in one slice.
 UNCUT_ROWS = 50_000
 
@@ -74,6 +76,7 @@ class Series:
     """Rows with their slice number, forming one series per value of the ``by`` columns.
 
     ``cuts`` holds the place of the last row of each slice, and ``place`` is the type of a place.
+    ``row_count`` is the number of rows that were cut.
     """
 
     rows: DataFrame
@@ -81,6 +84,7 @@ class Series:
     order: tuple[str, ...]
     cuts: list[dict]
     place: T.StructType
+    row_count: int
 
     @classmethod
     def cut(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Series:
@@ -91,7 +95,8 @@ class Series:
         places = rows.select(_place(rows, [*by, *order]).alias("place"))
         row_count = rows.count()
         cuts = _sampled_cuts(places, row_count) if row_count > UNCUT_ROWS else []
-        series = cls(rows, tuple(by), tuple(order), cuts, places.schema["place"].dataType)
+        place = places.schema["place"].dataType
+        series = cls(rows, tuple(by), tuple(order), cuts, place, row_count)
         return series.transform(series._sliced)
 
     def _literal(self, cuts: list[dict], names: Sequence[str]) -> Column:
@@ -171,9 +176,12 @@ class Series:
         return series
 
     def _one_slice_per_task(self, rows: DataFrame) -> DataFrame:
-        """Widen the shuffle if the session would crowd the slices into fewer tasks."""
+        """Deal the slices out by number, unless they are few and one task could sort them all.
+
+        The session's own shuffle has a fixed width, and its hash can send a task several slices.
+        """
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        if len(self.cuts) <= _SLICES_PER_CORE * tasks:
+        if self.row_count <= ROWS_PER_SLICE and len(self.cuts) <= _SLICES_PER_CORE * tasks:
             return rows
         return rows.repartitionById(len(self.cuts) + 1, SLICE)
 
