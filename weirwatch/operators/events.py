@@ -16,6 +16,8 @@ from weirwatch.functions.times import iso_text, parse_time
 from weirwatch.operators.execution import compute_once
 from weirwatch.operators.payloads import as_written, with_parsed, with_refusal
 
+_IS_OBJECT = "_is_object"
+
 
 def _members(layout: T.StructType) -> dict[str, Column]:
     return {
@@ -73,12 +75,12 @@ def _typed(field: T.StructField, read: Column, written: Column) -> Column:
     return as_written(read, written)
 
 
-def inspect_readings(messages: DataFrame) -> DataFrame:
+def inspect_readings(messages: DataFrame, marked: bool = False) -> DataFrame:
     """Every enriched message with its reading's fields, and with what is wrong with it.
 
     ``reason`` tells why a payload is no JSON object, or is ``bad_field`` if the members listed in
     ``bad_fields`` are unreadable; those alone are null then. ``payload`` stays where there is a
-    reason.
+    reason. ``marked`` adds a flag with which :func:`decode_readings` need not parse them again.
     """
     names, is_object = schemas.READING.names, F.col("_read").isNotNull()
     typed = with_refusal(_with_reading(messages), ~is_object)
@@ -91,11 +93,14 @@ def inspect_readings(messages: DataFrame) -> DataFrame:
     payload = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
     carried = messages.drop("payload").columns
     judged = compute_once(checked, "reason", reason)
-    return judged.select(*carried, "_reading.*", "reason", "bad_fields", payload)
+    mark = [is_object.alias(_IS_OBJECT)] if marked else []
+    return judged.select(*carried, "_reading.*", "reason", "bad_fields", payload, *mark)
 
 
 def decode_readings(messages: DataFrame) -> DataFrame:
     """The readings in the enriched messages that are JSON objects. Unreadable fields are null."""
+    if _IS_OBJECT in messages.columns:
+        return messages.where(_IS_OBJECT).drop(_IS_OBJECT, *schemas.FAULT.names)
     readable = _with_reading(messages).where(F.col("_read").isNotNull())
     return readable.select(*messages.drop("payload").columns, "_reading.*")
 

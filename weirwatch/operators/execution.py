@@ -46,13 +46,23 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
     return F.broadcast(lookup) if is_small(lookup, max_rows) else lookup
 
 
+def unkept(rows: DataFrame) -> DataFrame:
+    """Leave it to each reader of the rows to compute what it needs of them."""
+    return rows
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows now for all their readers, if the session has a checkpoint folder."""
+    return rows.checkpoint() if rows.sparkSession.sparkContext.getCheckpointDir() else rows
+
+
 def split_by_filter(
-    rows: DataFrame, keys: DataFrame, code: Column, key_count: int
+    rows: DataFrame, keys: DataFrame, code: Column, key_count: int, keep: Keep = unkept
 ) -> tuple[DataFrame, DataFrame]:
     """Split rows, where they lie, into those whose ``code`` may occur in ``keys`` and the others.
 
     ``code`` is a 64-bit hash. The test is a broadcast blocked Bloom filter, sized for ``key_count``
-    keys, which never misses one.
+    keys, which never misses one. ``keep`` is applied to the filter, which both parts read.
     """
     blocks = min(MAX_FILTER_BLOCKS, max(1, math.ceil(key_count / KEYS_PER_FILTER_BLOCK)))
     block = F.pmod(F.xxhash64("_code"), F.lit(blocks))
@@ -64,7 +74,7 @@ def split_by_filter(
     codes = keys.select(code.alias("_code")).withColumn("_block", block).repartition("_block")
     words = codes.groupBy("_block").agg(*(F.bit_or(bit).alias(name) for name, bit in bits.items()))
     coded = rows.withColumn("_code", code)
-    probed = coded.join(F.broadcast(words), block == F.col("_block"), "left")
+    probed = coded.join(F.broadcast(keep(words)), block == F.col("_block"), "left")
     are_set = (F.coalesce(name, F.lit(0)).bitwiseAND(bit) != 0 for name, bit in bits.items())
     passes, added = reduce(operator.and_, are_set), ["_code", *words.columns]
     return probed.where(passes).drop(*added), probed.where(~passes).drop(*added)

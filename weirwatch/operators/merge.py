@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weirwatch import schemas
-from weirwatch.operators.execution import BROADCAST_ROWS, split_by_filter
+from weirwatch.operators.execution import BROADCAST_ROWS, Keep, split_by_filter, unkept
 
 _FIRST_WRITE, _LAST_WRITE = "_first_write", "_last_write"
 
@@ -152,16 +152,17 @@ class Merge:
         return self._join(rows, others.select(*self.keys), "left_anti")
 
     def split(
-        self, rows: DataFrame, others: DataFrame, count: int | None = None
+        self, rows: DataFrame, others: DataFrame, count: int | None = None, keep: Keep = unkept
     ) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may occur in ``others``, and the rest, without shuffling any.
 
         Only the first part then has to be joined. ``count`` is the number of ``others``, if known.
+        ``keep`` is applied to the Bloom filter that stands for a bulk of them.
         """
         keys = others.select(*self.keys)
         count = keys.count() if count is None else count
         if is_bulk(count):
-            return split_by_filter(rows, keys, _key_hash(self.keys), count)
+            return split_by_filter(rows, keys, _key_hash(self.keys), count, keep)
         return self.among(rows, F.broadcast(keys)), self.not_among(rows, F.broadcast(keys))
 
     def only(self, rows: DataFrame, others: DataFrame, count: int) -> DataFrame:

@@ -9,6 +9,7 @@ from weirwatch import schemas
 from weirwatch.jobs.readings import recheck_flags
 from weirwatch.operators import compliance, rules
 from weirwatch.operators.events import decode_violations
+from weirwatch.operators.execution import checkpointed
 from weirwatch.plans.inputs import copy_of_stored, stream_through
 from weirwatch.sources.folders import scratch_folder
 from weirwatch.sources.tables import read_table
@@ -55,7 +56,8 @@ def violation_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Violations(work, read_table(spark, data_dir, "determinand_limits"), table)
     stream_through(FromJsonFeed(job), data_dir, "enriched_payloads")
     verdicts, forecast = ("violation", "violations"), schemas.PREDICTION.names
-    return table.read().select(*schemas.READING.names, *verdicts, *forecast, "inserted_at")
+    merged = table.read(keep=checkpointed)
+    return merged.select(*schemas.READING.names, *verdicts, *forecast, "inserted_at")
 
 
 def rule_counters_stream(spark: SparkSession, data_dir: str) -> DataFrame:

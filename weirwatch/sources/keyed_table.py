@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from weirwatch import schemas
 from weirwatch.functions.times import instant, utc_month
+from weirwatch.operators.execution import Keep, unkept
 from weirwatch.operators.merge import HOURLY_MERGE, Merge, OnConflict, is_bulk, readings_merge
 from weirwatch.sources.folders import Folder, Numbered, is_published, read_parquet, read_published
 
@@ -155,19 +156,21 @@ class KeyedTable:
             self._merge_patches(contents)
         return self._shown(self._scan([patch]))
 
-    def read(self) -> DataFrame:
+    def read(self, keep: Keep = unkept) -> DataFrame:
         """The table as of now. Later upserts do not show in this DataFrame.
 
         Keys that no patch touches bypass the merge: they are not shuffled, and filters reach their
-        scan. So do the new keys of bulk patches.
+        scan. So do the new keys of bulk patches. ``keep`` is applied to the stored rows that such
+        patches touch, which spares a reader of all columns one scan of the snapshot.
         """
         contents, merge = self._contents(), self.merge
         stored, changes = self._scan(contents.parts.values()), self._combined(contents.changes)
         if contents.parts and contents.changes:
             written = self._scan(contents.changes)
             count = written.count()
-            touched, stored = merge.split(stored, written, count)
+            touched, stored = merge.split(stored, written, count, keep)
             if is_bulk(count):
+                touched = keep(touched)
                 changes, new = merge.split(written, touched, count)
                 if len(contents.changes) > 1:
                     changes, new = merge.combine(changes), merge.combine_repeats(new, count)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -56,11 +57,38 @@ class Decode(Faults):
         self.dead_letters.append(decoded.where(F.col("reason").isNotNull()), batch.number)
 
 
+class _WithFaults(StreamJob):
+    """A job that only adds columns, and its :class:`Faults`, on one parse and one cache per batch.
+
+    It runs under the job's name, so the progress and the reports are the job's own.
+    """
+
+    def __init__(self, job: StreamJob, faults: Faults):
+        self.name, self.counters = job.name, job.counters
+        super().__init__(job.output)
+        self.job, self.faults = job, faults
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return self.job.transform(inspect_readings(stream, marked=True))
+
+    def process(self, batch: Batch) -> None:
+        messages = batch.keep(batch.rows)
+        letters = messages.select(*self.faults.dead_letters.schema.names)
+        self.faults._run_batch(letters, batch.number)
+        readings = decode_readings(messages)
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return rows if rows is readings else batch.keep(rows)
+
+        self.job.process(replace(batch, rows=readings, keep=keep))
+
+
 class FromJsonFeed:
     """Runs a job that takes typed readings on the enriched JSON feed.
 
     The job gets every message that is a JSON object, with unreadable fields as null. Beside it,
-    :class:`Faults` keeps what was wrong in ``faults/<job's name>`` of the job's output.
+    :class:`Faults` keeps what was wrong in ``faults/<job's name>`` of the job's output. The two
+    share one query if the job only adds columns, unless the run began with a query for each.
     """
 
     def __init__(self, job: StreamJob):
@@ -71,8 +99,11 @@ class FromJsonFeed:
         self, stream: Stream, progress: Folder, interval: str | None = None
     ) -> list[StreamingQuery]:
         """Start or resume both. Without an ``interval`` they end once they have caught up."""
-        queries = self.job.start(stream.transform(decode_readings), progress, interval)
-        return queries + self.faults.start(stream, progress / f"{self.job.name}_feed", interval)
+        job, faults_progress = self.job, progress / f"{self.job.name}_feed"
+        if not (faults_progress.exists() or job.companions) and job.only_adds_columns():
+            return _WithFaults(job, self.faults).start(stream, progress, interval)
+        queries = job.start(stream.transform(decode_readings), progress, interval)
+        return queries + self.faults.start(stream, faults_progress, interval)
 
     def run(self, stream: Stream, progress: Folder) -> Self:
         """Process everything that the feed holds now, and stop."""

@@ -89,6 +89,10 @@ class StreamJob(ABC):
         """The part of the work that is declared on the stream itself."""
         return stream
 
+    def only_adds_columns(self) -> bool:
+        """Whether :meth:`transform` gives back each row exactly once, with all of its columns."""
+        return False
+
     @abstractmethod
     def process(self, batch: Batch) -> None:
         """Write the outputs of one micro-batch of the transformed stream."""

@@ -42,6 +42,10 @@ class Violations(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return grade(stream, self.limits)
 
+    def only_adds_columns(self) -> bool:
+        """True unless a determinand has several limits, for each of which a reading is graded."""
+        return self.limits.groupBy("determinand").count().where(F.col("count") > 1).isEmpty()
+
     def process(self, batch: Batch) -> None:
         graded = batch.keep(batch.rows)
         batch.count(graded, **_rule_counters())
