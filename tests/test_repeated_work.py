@@ -3,8 +3,10 @@
 import json
 from collections import Counter
 from contextlib import contextmanager
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.helpers import assert_same_rows, at, frame, rows_of, write_rows
@@ -13,8 +15,10 @@ from weirwatch import schemas
 from weirwatch.operators import merge
 from weirwatch.operators.execution import checkpointed
 from weirwatch.operators.merge import OnConflict
+from weirwatch.plans import dashboard_sql
 from weirwatch.plans.catalog import QUERIES
 from weirwatch.plans.inputs import copy_of_stored, stream_through
+from weirwatch.sources import keyed_table
 from weirwatch.sources.keyed_table import readings_table
 from weirwatch.sources.tables import read_table
 from weirwatch.streaming.decoding import FromJsonFeed
@@ -108,3 +112,32 @@ def test_keeping_the_touched_rows_gives_the_same_table(spark, bulk, work, odd, o
     pending = frame(spark, odd["pending_writes"], schemas.PENDING_WRITE)
     table.upsert(merge.with_id(merge.queued_writes(pending)), "job")
     assert_same_rows(table.read(keep=checkpointed), table.read())
+
+
+def test_live_panels_lay_the_table_out_without_sampling_it(spark, sql, odd, tmp_path):
+    history = [{"id": f"old{n}", "sample_time": at(days=-400)} for n in range(4 * MANY)]
+    tables = write_tables(tmp_path, {**odd, "stored_readings": odd["stored_readings"] + history})
+    with metered(spark) as rows:
+        panels = rows_of(QUERIES["dash_live_refresh_stream"](spark, tables))
+    assert_same_rows(panels, sql(dashboard_sql.DASH_LIVE_REFRESH_STREAM, tables))
+    # Once for the sizes of the months, once to be laid out, and once for the written ids.
+    assert rows["read"] < 3.5 * len(history)
+
+
+def test_a_crowded_month_is_cut_into_even_ranges_of_buckets(spark, work, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_SORT", MANY // 10)
+    times = [*[at()] * 7, at(days=-21000), at(days=40), None]
+    stored = [{"id": f"m{n}", "sample_time": times[n % 10]} for n in range(MANY)]
+    readings_table(work).create(frame(spark, stored, schemas.STORED_READING))
+    files = spark.read.parquet((work / "snapshots/version-00000000/rows").path)
+    task, place = F.substring("_metadata.file_name", 1, 10), F.struct("month", "_bucket")
+    tasks = sorted(files.groupBy(task).agg(F.count("*"), F.min(place), F.max(place)).collect())
+    assert len(tasks) == 10 and all(count < 1.2 * MANY / 10 for _, count, _, _ in tasks)
+    assert all(last <= first for (*_, last), (*_, first, _) in pairwise(tasks))
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_a_snapshot_keeps_rows_without_id_or_time_and_repeated_ones(spark, work, odd, copies):
+    rows = [*odd["stored_readings"], {"sample_time": at()}, {"id": "undated"}, {}] * copies
+    stored = frame(spark, rows, schemas.STORED_READING)
+    assert_same_rows(readings_table(work).create(stored).read().drop("violations"), stored)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from weirwatch import schemas
 from weirwatch.operators import dashboard
-from weirwatch.operators.execution import Keep
 from weirwatch.operators.merge import Merge, queued_writes, with_id, without_id
 from weirwatch.sources.folders import BatchLog, Folder
 from weirwatch.sources.keyed_table import KeyedTable, Table
@@ -105,14 +104,19 @@ class LivePanels(Upsert):
 
     def apply(self, writes: DataFrame, batch: Batch) -> None:
         self.writer.write(writes, batch, whole_rows=True)
-        self.refreshes.append(self._panels(batch.keep), batch.number)
+        shown = batch.keep(self._shown())
+        # Each of the five panels would otherwise start a job of its own to fill the cache.
+        shown.write.format("noop").mode("append").save()
+        self.refreshes.append(self._panels(shown), batch.number)
 
     def latest(self) -> DataFrame:
         """The rows of the last refresh; before any, those of the table as it is."""
         last = self.refreshes.batches.last_number()
-        return self._panels(lambda rows: rows) if last is None else self.refreshes.read([last])
+        return self._panels(self._shown()) if last is None else self.refreshes.read([last])
 
-    def _panels(self, keep: Keep) -> DataFrame:
+    def _shown(self) -> DataFrame:
         columns = [*schemas.MEASUREMENT.names, *schemas.PREDICTION.names, "violation"]
-        shown = keep(self.writer.table.read_between(self._start).select(*columns))
+        return self.writer.table.read_between(self._start).select(*columns)
+
+    def _panels(self, shown: DataFrame) -> DataFrame:
         return dashboard.readings_panels(shown, self._start, self._end)
