@@ -15,7 +15,7 @@ from weirwatch import schemas
 from weirwatch.operators import merge
 from weirwatch.operators.execution import checkpointed
 from weirwatch.operators.merge import OnConflict
-from weirwatch.plans import dashboard_sql
+from weirwatch.plans import dashboard_sql, limits_sql
 from weirwatch.plans.catalog import QUERIES
 from weirwatch.plans.inputs import copy_of_stored, stream_through
 from weirwatch.sources import keyed_table
@@ -141,3 +141,29 @@ def test_a_snapshot_keeps_rows_without_id_or_time_and_repeated_ones(spark, work,
     rows = [*odd["stored_readings"], {"sample_time": at()}, {"id": "undated"}, {}] * copies
     stored = frame(spark, rows, schemas.STORED_READING)
     assert_same_rows(readings_table(work).create(stored).read().drop("violations"), stored)
+
+
+def test_the_repeated_ids_of_a_bulk_batch_are_found_once(spark, bulk, sql, odd, tmp_path):
+    reading = {"received_at": at(), "determinand": "Oil", "value": 11.0}
+    messages = [{**reading, "msg_no": n, "id": f"m{max(n, 50)}"} for n in range(MANY)]
+    tables = write_tables(tmp_path, {**odd, "enriched_messages": messages})
+    with metered(spark) as rows:
+        events = rows_of(QUERIES["violation_stream"](spark, tables))
+    assert_same_rows(events, sql(limits_sql.VIOLATION_STREAM, tables))
+    assert 0 < rows["shuffled"] < 1.5 * MANY
+
+
+@pytest.mark.parametrize("wanted", ["true", "id IS NULL", "false"])
+def test_bulk_verdicts_on_repeated_null_or_no_ids(spark, work, odd, tmp_path, monkeypatch, wanted):
+    sent = frame(spark, odd["enriched_messages"] * 2, schemas.ENRICHED_MESSAGE).where(wanted)
+    tables = write_tables(tmp_path, {**odd, "enriched_messages": rows_of(sent)})
+
+    def outputs(name):
+        job = rule_job(Violations, work / name, tables).job
+        writer = stream_through(job, tables, "enriched_messages").writer
+        return [[job.report()["totals"]], writer.table.read(), writer.quarantine.read()]
+
+    usual = outputs("usual")
+    monkeypatch.setattr(merge, "BROADCAST_ROWS", 0)
+    for in_bulk, expected in zip(outputs("bulk"), usual):
+        assert_same_rows(in_bulk, expected)

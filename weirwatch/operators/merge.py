@@ -125,17 +125,18 @@ class Merge:
         groups = stamped.groupBy(_key_hash(self.keys).alias("_hash"), *self.keys)
         return groups.agg(*starmap(winner, self._decided_by.items()), *also).drop("_hash")
 
-    def combine_repeats(self, stamped: DataFrame, count: int) -> DataFrame:
+    def combine_repeats(self, stamped: DataFrame, count: int, keep: Keep = unkept) -> DataFrame:
         """:meth:`combine` for up to ``count`` rows that are cheap to read, and alike on every read.
 
         Combining sorts whole rows on both sides of its shuffle, and those sorts spill as the rows
         grow. So repeated keys are found from their hashes, and the other rows stay where they lie.
+        ``keep`` is applied to the Bloom filter of the repeated keys.
         """
         if not is_bulk(count):
             return self.combine(stamped)
         hashed = stamped.withColumn("_hash", _key_hash(self.keys))
         repeats = hashed.groupBy("_hash").count().where(F.col("count") > 1)
-        possible, single = split_by_filter(hashed, repeats, F.col("_hash"), count // 2)
+        possible, single = split_by_filter(hashed, repeats, F.col("_hash"), count // 2, keep)
         own = (f"IF({by} IS NULL, NULL, {name}) AS {name}" for name, by in self._decided_by.items())
         return self.combine(possible.drop("_hash")).unionByName(single.selectExpr(*self.keys, *own))
 

@@ -166,7 +166,13 @@ class DatabaseTable:
         self._apply(self.merge.conform(_storable(rows)), OnConflict.IGNORE)
 
     def upsert(
-        self, writes: DataFrame, writer: str = "", batch: int | None = None, *, cached: bool = False
+        self,
+        writes: DataFrame,
+        writer: str = "",
+        batch: int | None = None,
+        *,
+        cached: bool = False,
+        count: int | None = None,
     ) -> None:
         """Apply ``writes``, numbered by ``write_no``, all at once and after all earlier upserts.
 

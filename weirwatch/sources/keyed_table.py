@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from weirwatch import schemas
 from weirwatch.functions.times import instant, utc_month
-from weirwatch.operators.execution import Keep, unkept
+from weirwatch.operators.execution import Keep, checkpointed, unkept
 from weirwatch.operators.merge import HOURLY_MERGE, Merge, OnConflict, is_bulk, readings_merge
 from weirwatch.sources.folders import Folder, Numbered, is_published, read_parquet, read_published
 
@@ -53,12 +53,19 @@ class Table(Protocol):
     merge: Merge
 
     def upsert(
-        self, writes: DataFrame, writer: str, batch: int | None = None, *, cached: bool = False
+        self,
+        writes: DataFrame,
+        writer: str,
+        batch: int | None = None,
+        *,
+        cached: bool = False,
+        count: int | None = None,
     ) -> object:
         """Apply one batch of a writer's writes, whole or not at all.
 
         Writes without a ``write_no`` column come after those of all earlier upserts. ``cached``
-        tells the table that it may read them several times.
+        tells the table that it may read them several times, and ``count`` that there are at most
+        so many.
         """
 
     def read(self) -> DataFrame:
@@ -130,13 +137,14 @@ class KeyedTable:
         whole_rows: bool = False,
         *,
         cached: bool = False,
+        count: int | None = None,
     ) -> DataFrame:
         """Apply ``writes`` all at once, and return their net effect.
 
         A ``batch`` that this writer has applied before is skipped. Without one, it is the next.
         ``whole_rows`` looks the written keys up in the snapshot now, which spares every later
         :meth:`read_between` from doing so. Otherwise, of a bulk of ``cached`` writes only those to
-        a repeated key are shuffled.
+        a repeated key are shuffled. They are counted unless ``count`` says how many they can be.
         """
         self._define()
         if "write_no" not in writes.columns:
@@ -148,7 +156,9 @@ class KeyedTable:
             if whole_rows:
                 rows = rows.union(self.merge.as_oldest(self._stored_for(self._contents(), writes)))
             if cached and not whole_rows:
-                rows = self.merge.combine_repeats(rows, writes.count())
+                most = writes.count() if count is None else count
+                # Spark reuses no shuffle above a cache, so it would find the repeats twice.
+                rows = self.merge.combine_repeats(rows, most, checkpointed)
             else:
                 rows = self.merge.combine(rows)
             rows.withColumn(_WHOLE, F.lit(whole_rows)).write.parquet(draft.path)

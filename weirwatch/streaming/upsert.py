@@ -24,7 +24,7 @@ class TableWriter:
         self.table = table
         self.quarantine = BatchLog(job.output / "quarantine" / job.name, REJECTED_WRITE)
 
-    def write(self, writes: DataFrame, batch: Batch, **options: bool) -> None:
+    def write(self, writes: DataFrame, batch: Batch, **options: bool | int) -> None:
         """Upsert a batch's cached writes, with any options that the table takes."""
         batch.write(
             lambda: self.table.upsert(with_id(writes), *batch.origin, cached=True, **options),

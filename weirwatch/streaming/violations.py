@@ -48,10 +48,10 @@ class Violations(StreamJob):
 
     def process(self, batch: Batch) -> None:
         graded = batch.keep(batch.rows)
-        batch.count(graded, **_rule_counters())
+        processed = batch.count(graded, **_rule_counters())["processed"]
         batch.write(
             lambda: self.feed.publish(encode_violations(graded), *batch.origin),
-            lambda: self.writer.write(message_writes(graded), batch),
+            lambda: self.writer.write(message_writes(graded), batch, count=processed),
         )
 
 
